@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from claimwright.datasets import DATASETS
 from claimwright.operators.frames import require_columns, small_frame
+from claimwright.storage import files
 
 SCHEMAS = {
     **{dataset.raw_table: dataset.raw_schema for dataset in DATASETS},
@@ -39,6 +40,9 @@ class InputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self._path_of(name))
+
     def read(self, name: str) -> DataFrame:
         """The table in its declared schema.
 
@@ -46,10 +50,17 @@ class InputFolder:
         an absent column as nulls.
         """
         schema = StructType.fromDDL(SCHEMAS[name])
-        stored = self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        stored = self.spark.read.parquet(self._path_of(name))
         require_columns(stored, schema.names, name)
         return stored.to(schema)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is a folder, or start it."""
+        rows.to(StructType.fromDDL(SCHEMAS[name])).write.mode("append").parquet(self._path_of(name))
+
+    def _path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
 
 class EmptyInputs:
     """Every input table without rows, which shows the columns of whatever is derived from them."""

@@ -20,6 +20,9 @@ type Scope = Iterable[Sequence]
 
 WHOLE_TABLE: Scope = ((),)
 
+_SCHEMA_NOTE = "_schema.json"
+_REDO_SUFFIX = "_redo"
+
 
 class Table:
     """A Parquet folder that exists once a write has finished and left its schema beside the data."""
@@ -28,7 +31,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self._schema_note = f"{path}/_schema.json"
+        self._schema_note = f"{path}/{_SCHEMA_NOTE}"
 
     def exists(self) -> bool:
         return files.read_note(self.spark, self._schema_note) is not None
@@ -72,7 +75,7 @@ class Table:
         the table. A swap that was cut short is finished from that copy by the next call, and a
         repeat of the latest ``change_id`` does nothing more.
         """
-        redo = Table(self.spark, f"{self.path}_redo")
+        redo = Table(self.spark, self.path + _REDO_SUFFIX)
         saved = files.read_note(self.spark, f"{redo.path}/_change.json")
         if saved:
             change = json.loads(saved)
@@ -137,3 +140,12 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table by ``rows`` and read it back."""
         return self.table(name, partition_by).replace(rows).read()
+
+    def create_views(self) -> list[str]:
+        """Make each top-level table a temporary view of its name, for Spark SQL; return the names."""
+        notes = files.matching(self.spark, f"{self.root}/*/{_SCHEMA_NOTE}")
+        folders = sorted(posixpath.basename(posixpath.dirname(note)) for note in notes)
+        names = [name for name in folders if not name.endswith(_REDO_SUFFIX)]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
