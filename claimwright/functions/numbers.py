@@ -8,35 +8,39 @@ from pyspark.sql import functions as F
 INTEGER_NOTATION = r"^ *+[+-]?[0-9]++ *+\z"
 DECIMAL_NOTATION = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
-# The usual spellings, which are tried first because they are much cheaper to read.
-_PLAIN_COUNT = r"^[0-9]{1,9}\z"
-_PLAIN_AMOUNT = r"^[0-9]++\.[0-9]++\z"
-
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 _WHOLE = "decimal(38,0)"
 
 
-def _read_number(column: str, plain: str, rounded_as: str, result_type: str) -> Column:
-    # Values next to zero bypass the decimal cast, which stalls on '1e-999999999' and refuses '0e99'.
+def _read_number(text: str, is_plain: str, rounded_as: str, result_type: str) -> Column:
+    """Cast plain text straight away; only what is left pays for the pattern.
+
+    Values next to zero bypass the decimal cast, which stalls on '1e-999999999' and refuses '0e99'.
+    """
+    digit_at_both_ends = f"{text} >= '0' AND {text} < ':' AND contains('0123456789', substring({text}, -1))"
     return F.expr(
-        f"""CASE
-            WHEN `{column}` RLIKE r'{plain}' THEN try_cast(`{column}` AS {result_type})
-            WHEN `{column}` NOT RLIKE r'{DECIMAL_NOTATION}' THEN NULL
-            WHEN abs(try_cast(`{column}` AS double)) < 0.001 THEN cast(0 AS {result_type})
-            ELSE try_cast(try_cast(`{column}` AS {rounded_as}) AS {result_type})
-        END"""
+        f"""coalesce(
+            IF({digit_at_both_ends} AND {is_plain}, try_cast({text} AS {result_type}), NULL),
+            CASE
+                WHEN {text} NOT RLIKE r'{DECIMAL_NOTATION}' THEN NULL
+                WHEN abs(try_cast({text} AS double)) < 0.001 THEN cast(0 AS {result_type})
+                ELSE try_cast(try_cast({text} AS {rounded_as}) AS {result_type})
+            END
+        )"""
     )
 
 
 def read_count(column: str) -> Column:
     """Text as an int, rounded half away from zero; null if unreadable or too large."""
-    return _read_number(column, _PLAIN_COUNT, "decimal(10,0)", "int")
+    text = f"`{column}`"
+    return _read_number(text, f"NOT contains({text}, '.')", "decimal(10,0)", "int")
 
 
 def read_amount(column: str) -> Column:
     """Text as money, rounded half away from zero to cents; null if unreadable or too large."""
-    return _read_number(column, _PLAIN_AMOUNT, AMOUNT, AMOUNT)
+    text = f"`{column}`"
+    return _read_number(text, f"NOT contains({text}, '-') AND length({text}) = octet_length({text})", AMOUNT, AMOUNT)
 
 
 def as_column(value: Column | str) -> Column:
