@@ -73,7 +73,7 @@ def cost_index(physician_claims: DataFrame) -> DataFrame:
         money_ratio(physician_payment(), F.sum("total_services")).alias("national_price")
     )
     return (
-        join_lookup(claims, checkpoint(prices), PROCEDURE_YEAR)
+        join_lookup(claims, prices, PROCEDURE_YEAR)
         .groupBy(*PROVIDER_YEAR)
         .agg(
             F.sum("total_services").alias("total_services"),

@@ -50,7 +50,7 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of each numeric column."""
     numbers = F.array(*[F.col(name).cast("double") for name in columns])
     figures = (
-        distribution.of(rows.select(F.posexplode(numbers).alias("place", "number")), ["place"], "number")
+        distribution.of_large_groups(rows.select(F.posexplode(numbers).alias("place", "number")), ["place"], "number")
         .groupBy("place")
         .agg(
             F.sum("weight").alias("value_count"),

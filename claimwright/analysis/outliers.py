@@ -79,7 +79,7 @@ def overbilling(physician_claims: DataFrame, factor: float = OVERBILLING_FACTOR)
     flagged = (relative > factor) & (F.round(relative, 6) > factor)
     flagged_services = F.sum(F.when(flagged, F.col("total_services")))
     return (
-        join_lookup(markups, checkpoint(medians), PROCEDURE_YEAR)
+        join_lookup(markups, medians, PROCEDURE_YEAR)
         .groupBy(*PROVIDER_YEAR)
         .agg(
             F.count("*").alias("row_count"),

@@ -1,12 +1,14 @@
 """Specialty benchmarks with outliers removed repeatedly, so that extreme ones hide no lesser ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.statistics import OUTLIER_DEVIATIONS, mean, outlier_distance, sample_stddev
+from claimwright.functions.numbers import ratio
+from claimwright.functions.statistics import OUTLIER_DEVIATIONS, is_outlier, mean, outlier_distance, sample_stddev
 from claimwright.models.features import SPECIALTY_YEAR
 from claimwright.operators.frames import union_all
 from claimwright.operators.lookup import LookupJoin
+from claimwright.operators.sizing import by_group_size, measure
 from claimwright.operators.versions import keep_greatest
 from claimwright.storage.scratch import checkpoint
 
@@ -31,17 +33,15 @@ def _summarize(values: DataFrame, deviations: float) -> DataFrame:
     )
 
 
-def trimmed_benchmarks(
-    stats: DataFrame, deviations: float = OUTLIER_DEVIATIONS, max_trims: int = MAX_TRIMS
-) -> DataFrame:
-    """Per specialty and year, the mean and spread that remain once trimming removes nothing more.
+def _trim_large_groups(values: DataFrame, deviations: float, max_trims: int) -> DataFrame:
+    """One aggregation per trim.
 
     What remains of a group is always an interval of its values. So each pass only stores one
-    summary row per unsettled group, and the values themselves are written just once.
+    summary row per unsettled group, and the values themselves are never written again.
     """
-    values = checkpoint(stats.select(*SPECIALTY_YEAR, "avg_payment").where("provider_specialty IS NOT NULL"))
-    passes = [checkpoint(_summarize(values, deviations))]
-    by_group = LookupJoin.choose(values, passes[0], SPECIALTY_YEAR)
+    first = measure(_summarize(values, deviations))
+    by_group = LookupJoin.choose(values, first, SPECIALTY_YEAR)
+    passes = [first.rows]
     for _ in range(max_trims):
         intervals = passes[-1].where("NOT converged").select(*SPECIALTY_YEAR, "low", "high")
         if intervals.isEmpty():
@@ -54,3 +54,35 @@ def trimmed_benchmarks(
     at_start = F.max("kept_count").alias("provider_count")
     last = keep_greatest(history, SPECIALTY_YEAR, ["rounds", "kept_count", *figures], at_start)
     return last.select(*SPECIALTY_YEAR, "provider_count", "kept_count", "rounds", *figures)
+
+
+def _trim_small_groups(values: DataFrame, deviations: float, max_trims: int) -> DataFrame:
+    """One window per trim, all after a single shuffle. One trim more shows whether it has settled."""
+    group = Window.partitionBy(*SPECIALTY_YEAR)
+    remaining = F.expr("IF(removed_by IS NULL, avg_payment, NULL)")
+    stands_out = is_outlier(ratio(remaining - F.avg(remaining).over(group), F.stddev(remaining).over(group)), deviations)
+    marked = values.selectExpr("*", "int(NULL) AS removed_by")
+    for trim in range(1, max_trims + 2):
+        marked = marked.withColumn("removed_by", F.coalesce("removed_by", F.when(stands_out, trim)))
+
+    kept = F.expr(f"IF(removed_by <= {max_trims:d}, NULL, avg_payment)")
+    return marked.groupBy(*SPECIALTY_YEAR).agg(
+        F.count("*").alias("provider_count"),
+        F.count(kept).alias("kept_count"),
+        F.expr(f"least(zeroifnull(max(removed_by)), {max_trims:d}) AS rounds"),
+        mean(kept).alias("trimmed_avg_payment"),
+        sample_stddev(kept).alias("trimmed_stddev_payment"),
+        F.expr(f"zeroifnull(max(removed_by)) <= {max_trims:d} AS converged"),
+    )
+
+
+def trimmed_benchmarks(
+    stats: DataFrame, deviations: float = OUTLIER_DEVIATIONS, max_trims: int = MAX_TRIMS
+) -> DataFrame:
+    """Per specialty and year, the mean and spread that remain once trimming removes nothing more."""
+    return by_group_size(
+        checkpoint(stats.select(*SPECIALTY_YEAR, "avg_payment").where("provider_specialty IS NOT NULL")),
+        SPECIALTY_YEAR,
+        lambda small: _trim_small_groups(small, deviations, max_trims),
+        lambda large: _trim_large_groups(large, deviations, max_trims),
+    )

@@ -23,6 +23,12 @@ def sample_stddev(value: Column | str) -> Column:
     return F.when(F.min(value) < F.max(value), spread).when(spread.isNotNull(), 0.0)
 
 
+def median_of_sorted(numbers: Column) -> Column:
+    """The middle of a sorted array, halfway between the two middle numbers for an even count."""
+    count = F.size(numbers)
+    return (F.get(numbers, F.shiftright(count - 1, 1)) + F.get(numbers, F.shiftright(count, 1))) / 2
+
+
 def z_score(value: Column | str, center: Column | str, spread: Column | str) -> Column:
     """Distance from the center in deviations; null without spread."""
     return ratio(as_column(value).cast("double") - as_column(center), spread)

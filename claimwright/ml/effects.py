@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY
 from claimwright.operators.lookup import LookupJoin
+from claimwright.operators.sizing import measure
 from claimwright.storage.scratch import checkpoint
 
 PRICE_EFFECT_SWEEPS = 10
@@ -41,14 +42,15 @@ def fit_effects(cells: DataFrame, factors: Sequence[Factor], sweeps: int) -> dic
                 rows = joins[other].join(rows, effects[other].drop("row_count"))
                 unexplained -= F.col("row_count") * F.col(other.name)
             row_count = F.sum("row_count")
-            effects[factor] = checkpoint(
+            fitted = measure(
                 rows.groupBy(*factor.keys).agg(
                     row_count.alias("row_count"),
                     (F.sum(unexplained) / (row_count + factor.shrinkage)).alias(factor.name),
                 )
             )
+            effects[factor] = fitted.rows
             if factor not in joins:
-                joins[factor] = LookupJoin.choose(cells, effects[factor], factor.keys)
+                joins[factor] = LookupJoin.choose(cells, fitted, factor.keys)
     return effects
 
 

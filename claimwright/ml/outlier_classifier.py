@@ -37,7 +37,7 @@ def _examples(measures: DataFrame) -> DataFrame:
         deviation = clamp(F.col(name), MAX_DEVIATIONS)
         inputs += [F.greatest(deviation, F.lit(0.0)), F.greatest(-deviation, F.lit(0.0)), F.isnull(name).cast("double")]
     return (
-        join_lookup(rows, checkpoint(peers), SPECIALTY_YEAR)
+        join_lookup(rows, peers, SPECIALTY_YEAR)
         .withColumns(z)
         .select(*FEATURE_GRAIN, is_outlier("avg_payment").alias(LABEL), F.array(*inputs).alias("inputs"))
     )
@@ -58,7 +58,7 @@ def area_under_curve(scores: DataFrame) -> DataFrame:
     per_score = scores.groupBy("claim_year", "outlier_score").agg(
         F.count_if(LABEL).alias("outliers"), F.count_if(~F.col(LABEL)).alias("others")
     )
-    ranked = with_total_before(per_score, ["claim_year"], F.col("outlier_score"), F.col("others"), "others_below")
+    ranked = with_total_before(per_score, ["claim_year"], ["outlier_score"], "others", "others_below")
     return ranked.selectExpr(
         "try_divide(sum(outliers * (others_below + others / 2)), double(sum(outliers)) * sum(others)) AS roc_auc"
     )

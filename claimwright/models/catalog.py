@@ -8,11 +8,9 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.datasets import PART_A, PART_B, Dataset
+from claimwright.datasets import PART_A, PART_B
 from claimwright.models import features, intermediate, marts, staging
-from claimwright.operators.frames import spread
 from claimwright.sources.inputs import Tables
-from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Table, Warehouse
 
 LAYERS = ("staging", "intermediate", "marts")
@@ -45,10 +43,6 @@ class Model:
         return self.table(warehouse).replace(self.audited(rows))
 
 
-def _stage_whole_table(dataset: Dataset, raw: DataFrame) -> DataFrame:
-    return staging.stage_claims(spread(raw), dataset)
-
-
 # Every model comes after the models that it reads.
 MODELS = {
     model.name: model
@@ -57,7 +51,7 @@ MODELS = {
             "stg_claims_parta",
             "staging",
             ("claims_part_a",),
-            partial(_stage_whole_table, PART_A),
+            partial(staging.stage_claims, dataset=PART_A),
             control_column="total_discharges",
             audit_column="loaded_at",
         ),
@@ -65,7 +59,7 @@ MODELS = {
             "stg_claims_partb",
             "staging",
             ("claims_part_b",),
-            partial(_stage_whole_table, PART_B),
+            partial(staging.stage_claims, dataset=PART_B),
             partition_by=("claim_year",),
             audit_column="loaded_at",
         ),
@@ -125,7 +119,5 @@ class UnstoredModels:
         with self._locks[name]:
             if name not in self._derived:
                 model = MODELS[name]
-                rows = model.build(*map(self.read, model.inputs))
-                # The provider directory is measured and joined by the models that read it.
-                self._derived[name] = checkpoint(rows) if name == "stg_providers" else rows
+                self._derived[name] = model.build(*map(self.read, model.inputs))
             return self._derived[name]

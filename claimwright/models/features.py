@@ -8,10 +8,10 @@ from claimwright.functions.statistics import is_outlier, sample_stddev, z_score
 from claimwright.models.intermediate import physician_payment
 from claimwright.models.staging import PROVIDER_ATTRIBUTES
 from claimwright.operators import distribution
-from claimwright.operators.lookup import join_lookup
+from claimwright.operators.lookup import LookupJoin, join_lookup
 from claimwright.operators.peers import with_peer_z_score
 from claimwright.operators.ranking import with_rank
-from claimwright.storage.scratch import checkpoint
+from claimwright.operators.sizing import measure
 
 PROVIDER_YEAR = ["provider_npi", "claim_year"]
 SPECIALTY_YEAR = ["provider_specialty", "claim_year"]
@@ -66,7 +66,10 @@ def provider_stats(physician_claims: DataFrame) -> DataFrame:
 
 
 def specialty_benchmarks(stats: DataFrame) -> DataFrame:
-    """Mean, spread and exact median of the providers' average payments, per specialty and year."""
+    """Mean, spread and exact median of the providers' average payments, per specialty and year.
+
+    ``stats`` is read more than once, so it should be stored or checkpointed.
+    """
     return (
         distribution.of(stats, SPECIALTY_YEAR, "avg_payment")
         .groupBy(*SPECIALTY_YEAR)
@@ -78,28 +81,38 @@ def specialty_benchmarks(stats: DataFrame) -> DataFrame:
     )
 
 
-def year_over_year(stats: DataFrame) -> DataFrame:
-    """Growth of each ``provider_stats`` row against each of the NPI's rows a calendar year earlier.
+def _as_current(stats: DataFrame) -> DataFrame:
+    return stats.selectExpr(*PROVIDER_YEAR, "total_services AS curr_total_services", "avg_payment AS curr_payment")
 
-    A row without such a partner appears once, with nulls. ``stats`` is read several times, so it
-    should be stored or checkpointed.
-    """
-    current = stats.selectExpr(*PROVIDER_YEAR, "total_services AS curr_total_services", "avg_payment")
-    previous = stats.selectExpr(
+
+def _as_previous(stats: DataFrame) -> DataFrame:
+    """Each row's figures, filed under the year that they are compared with."""
+    return stats.selectExpr(
         "provider_npi",
         "claim_year + 1 AS claim_year",
         "total_services AS prev_total_services",
-        "avg_payment AS prev_avg_payment",
-    )
-    return join_lookup(current, previous, PROVIDER_YEAR, "left", unique=False).select(
-        *PROVIDER_YEAR,
-        "curr_total_services",
-        "prev_total_services",
-        growth("curr_total_services", "prev_total_services").alias("yoy_service_growth"),
-        growth("avg_payment", "prev_avg_payment").alias("yoy_payment_growth"),
+        "avg_payment AS prev_payment",
     )
 
 
+def _growth_rates() -> dict[str, Column]:
+    return {
+        "yoy_service_growth": growth("curr_total_services", "prev_total_services"),
+        "yoy_payment_growth": growth("curr_payment", "prev_payment"),
+    }
+
+
+def year_over_year(stats: DataFrame) -> DataFrame:
+    """Growth of each ``provider_stats`` row against each of the NPI's rows a calendar year earlier.
+
+    A row without such a partner appears once, with nulls.
+    """
+    yearly = measure(stats.select(*PROVIDER_YEAR, "total_services", "avg_payment"))
+    by_provider = LookupJoin.choose(yearly.rows, yearly, PROVIDER_YEAR, fan_out=1)
+    pairs = by_provider.join(_as_current(yearly.rows), _as_previous(yearly.rows), "left")
+    return pairs.withColumns(_growth_rates()).drop("curr_payment", "prev_payment")
+
+
 def ml_features(physician_claims: DataFrame) -> DataFrame:
     """The flat feature table: provider figures, specialty z-scores, growth and the outlier label.
 
@@ -107,15 +120,14 @@ def ml_features(physician_claims: DataFrame) -> DataFrame:
     state in a year and p in the year before therefore has k * k * max(p, 1) rows.
     ``quality.checks.feature_grain`` warns of those, and ``provider_year_features`` avoids them.
     """
-    stats = checkpoint(provider_stats(physician_claims))
-    benchmarked = join_lookup(stats, checkpoint(specialty_benchmarks(stats)), SPECIALTY_YEAR, "left")
-    rates = checkpoint(year_over_year(stats).drop("curr_total_services", "prev_total_services"))
+    measured = measure(provider_stats(physician_claims))
+    stats = measured.rows
+    by_provider = LookupJoin.choose(stats, measured, PROVIDER_YEAR, fan_out=2)
+    benchmarked = join_lookup(stats, specialty_benchmarks(stats), SPECIALTY_YEAR, "left")
+    compared = by_provider.join(by_provider.join(benchmarked, _as_current(stats)), _as_previous(stats), "left")
     z = z_score("avg_payment", "specialty_avg_payment", "specialty_stddev_payment")
-    return (
-        join_lookup(benchmarked, rates, PROVIDER_YEAR, unique=False)
-        .withColumn("payment_z_score", z)
-        .select(*STATS_KEY, *NUMERIC_FEATURES, is_outlier("payment_z_score").alias("is_high_cost_outlier"))
-    )
+    derived = {"payment_z_score": z, "is_high_cost_outlier": is_outlier(z), **_growth_rates()}
+    return compared.withColumns(derived).selectExpr(*STATS_KEY, *NUMERIC_FEATURES, "is_high_cost_outlier")
 
 
 def provider_year_measures(physician_claims: DataFrame) -> DataFrame:
@@ -152,13 +164,13 @@ def provider_year_features(physician_claims: DataFrame) -> DataFrame:
     # After the aggregation even the busiest NPI has only one row per specialty and year.
     career = Window.partitionBy("provider_npi").orderBy("claim_year")
     year_before = Window.partitionBy("provider_npi", "provider_specialty").orderBy("claim_year").rangeBetween(-1, -1)
-    yearly = checkpoint(
+    yearly = (
         provider_year_measures(physician_claims)
         .select(*FEATURE_GRAIN, *measures, F.dense_rank().over(career).alias("years_active"))
         .withColumn("yoy_volume_change", growth("total_services", F.max("total_services").over(year_before)))
     )
     ranked = with_rank(yearly, SPECIALTY_YEAR, "total_allowed_amount", "rank_in_specialty")
-    return with_outlier_label(checkpoint(ranked)).select(
+    return with_outlier_label(ranked).select(
         *FEATURE_GRAIN,
         *measures,
         "rank_in_specialty",

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import AMOUNT, money_ratio, prorate, ratio, total_amount
-from claimwright.models.intermediate import PROCEDURE_YEAR, physician_payment, provider_counts
+from claimwright.functions.statistics import median_of_sorted, sample_stddev
+from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY, PROCEDURE_YEAR, physician_payment, provider_counts
 from claimwright.operators import distribution
-from claimwright.operators.lookup import LookupJoin
+from claimwright.operators.lookup import join_lookup
 from claimwright.operators.ranking import with_rank
-from claimwright.storage.scratch import checkpoint
+from claimwright.operators.sizing import by_group_size
+
+PROCEDURE_AREA = [*PROCEDURE_YEAR, "geo_level", "geo_name"]
 
 
 def provider_totals(physician_claims: DataFrame) -> DataFrame:
@@ -27,46 +30,66 @@ def provider_utilization(physician_claims: DataFrame, providers: DataFrame) -> D
     directory = providers.selectExpr(
         "provider_npi", "provider_name", "provider_specialty AS specialty", "provider_state AS state"
     )
-    described = checkpoint(directory.join(provider_totals(physician_claims), "provider_npi"))
+    described = directory.join(provider_totals(physician_claims), "provider_npi")
     return with_rank(described, ["specialty"], "total_allowed_amount", "rank_in_specialty")
 
 
-def procedure_benchmarks(physician_claims: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """What each procedure pays per year in the nation, in each region and in each listed state.
+def _in_each_area(claims: DataFrame) -> DataFrame:
+    """Each row once for the nation and, if it has a ``region_name``, for its region and its state."""
+    areas = """stack(3, 'national', 'ALL', 'region', region_name,
+                     'state', IF(region_name IS NULL, NULL, provider_state)) AS (geo_level, geo_name)"""
+    return claims.selectExpr("*", areas).where("geo_name IS NOT NULL")
 
-    Claims from a null or unlisted state count only nationally.
-    """
-    area = [*PROCEDURE_YEAR, "geo_level", "geo_name"]
-    regions = state_codes.selectExpr("state_code AS provider_state", "region_name")
-    by_state = LookupJoin.choose(physician_claims, regions, ["provider_state"])
 
-    def in_each_area(rows: DataFrame) -> DataFrame:
-        areas = """stack(3, 'national', 'ALL', 'region', region_name,
-                         'state', IF(region_name IS NULL, NULL, provider_state)) AS (geo_level, geo_name)"""
-        return by_state.join(rows, regions, "left").selectExpr("*", areas).where("geo_name IS NOT NULL")
+def _with_national_ratio(areas: DataFrame) -> DataFrame:
+    # The window holds one row per listed state and region.
+    national = F.expr("max(IF(geo_level = 'national', avg_payment, NULL))").over(Window.partitionBy(*PROCEDURE_YEAR))
+    return areas.withColumn("ratio_to_national", ratio("avg_payment", national))
+
 
-    # Equal prices are merged per state before the rows are copied to the three levels.
-    prices = physician_claims.groupBy(*PROCEDURE_YEAR, "provider_state", "avg_medicare_payment").agg(
-        F.count("*").alias("row_count"), F.sum("total_services").alias("total_services")
-    )
-    payments = (
-        distribution.of(in_each_area(prices), area, "avg_medicare_payment", "row_count", ["total_services"])
-        .groupBy(*area)
+def _benchmark_ordinary_procedures(claims: DataFrame) -> DataFrame:
+    """One shuffle brings a procedure's year together, and all its areas are worked out in that task."""
+    areas = (
+        _in_each_area(claims.repartition(*PROCEDURE_YEAR))
+        .groupBy(*PROCEDURE_AREA)
         .agg(
+            F.size(F.collect_set("provider_npi")).cast("bigint").alias("provider_count"),
             F.sum("total_services").alias("total_services"),
-            money_ratio(total_amount("total_services", "value"), F.sum("total_services")).alias("avg_payment"),
-            distribution.percentile(0.5).alias("median_payment"),
-            distribution.stddev().alias("stddev_payment"),
+            money_ratio(physician_payment(), F.sum("total_services")).alias("avg_payment"),
+            median_of_sorted(F.expr("sort_array(collect_list(double(avg_medicare_payment)))")).alias("median_payment"),
+            sample_stddev("avg_medicare_payment").alias("stddev_payment"),
         )
     )
-    billers = in_each_area(physician_claims.select(*PROCEDURE_YEAR, "provider_state", "provider_npi"))
-    # The window holds one row per listed state and region.
-    national = F.max(F.when(F.col("geo_level") == "national", F.col("avg_payment")))
-    return (
-        provider_counts(billers, area)
-        .join(payments, area)
-        .withColumn("ratio_to_national", ratio("avg_payment", national.over(Window.partitionBy(*PROCEDURE_YEAR))))
+    return _with_national_ratio(areas)
+
+
+def _benchmark_busy_procedures(claims: DataFrame) -> DataFrame:
+    """Prices are spread over the tasks by their value, and providers by their NPI."""
+    # Equal prices are merged per state before the rows are copied to the three levels.
+    prices = claims.groupBy(*PROCEDURE_YEAR, "provider_state", "region_name", "avg_medicare_payment").agg(
+        F.count("*").alias("row_count"), F.sum("total_services").alias("total_services")
+    )
+    placed = distribution.of_large_groups(
+        _in_each_area(prices), PROCEDURE_AREA, "avg_medicare_payment", "row_count", sums=["total_services"]
     )
+    payments = placed.groupBy(*PROCEDURE_AREA).agg(
+        F.sum("total_services").alias("total_services"),
+        money_ratio(total_amount("total_services", "value"), F.sum("total_services")).alias("avg_payment"),
+        distribution.percentile(0.5).alias("median_payment"),
+        distribution.stddev().alias("stddev_payment"),
+    )
+    return _with_national_ratio(provider_counts(_in_each_area(claims), PROCEDURE_AREA).join(payments, PROCEDURE_AREA))
+
+
+def procedure_benchmarks(physician_claims: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """What each procedure pays per year in the nation, in each region and in each listed state.
+
+    Claims from a null or unlisted state count only nationally.
+    """
+    claims = physician_claims.select(*PHYSICIAN_CLAIM_KEY, "provider_state", "total_services", "avg_medicare_payment")
+    regions = state_codes.selectExpr("state_code AS provider_state", "region_name")
+    located = join_lookup(claims, regions, ["provider_state"], "left")
+    return by_group_size(located, PROCEDURE_YEAR, _benchmark_ordinary_procedures, _benchmark_busy_procedures)
 
 
 def _paid_stays(inpatient_claims: DataFrame) -> DataFrame:
@@ -92,7 +115,7 @@ def hospital_utilization(inpatient_claims: DataFrame) -> DataFrame:
             money_ratio(charged, received).alias("markup_ratio"),
         )
     )
-    return with_rank(checkpoint(hospitals), ["provider_state", "claim_year"], "total_payment", "rank_in_state")
+    return with_rank(hospitals, ["provider_state", "claim_year"], "total_payment", "rank_in_state")
 
 
 def drg_benchmarks(inpatient_claims: DataFrame) -> DataFrame:

@@ -81,13 +81,13 @@ def provider_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialty_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and median of the providers' average payments per specialty and year."""
-    return features.specialty_benchmarks(provider_stats(spark, data_dir))
+    payments = provider_stats(spark, data_dir).select(*features.SPECIALTY_YEAR, "avg_payment")
+    return features.specialty_benchmarks(checkpoint(payments))
 
 
 def provider_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's growth in services and average payment against the year before."""
-    stats = provider_stats(spark, data_dir).select(*features.PROVIDER_YEAR, "total_services", "avg_payment")
-    return features.year_over_year(checkpoint(stats))
+    return features.year_over_year(provider_stats(spark, data_dir))
 
 
 def mart_ml_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

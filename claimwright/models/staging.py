@@ -52,11 +52,6 @@ def read_staged(spark: SparkSession, data_dir: str, dataset: Dataset, keep: Sequ
     return stage_claims(InputFolder(spark, data_dir).read(dataset.raw_table), dataset, keep)
 
 
-def claim_years(claims: DataFrame) -> list[int]:
-    """The years that the rows belong to, for choosing the partitions to read or rewrite."""
-    return sorted(row.claim_year for row in claims.select("claim_year").distinct().collect())
-
-
 def rejected_claims(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The raw rows that ``stage_claims`` drops, whole and unchanged, with all their ``reasons``."""
     failed = {rule.reason: F.expr(f"({rule.column} {rule.test}) IS NOT TRUE") for rule in dataset.rules}

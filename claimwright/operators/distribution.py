@@ -1,8 +1,7 @@
 """Exact percentiles of groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. ``of`` instead
-gives every distinct value its place in the group, in parallel. The other functions are ordinary
-aggregates over its result::
+gives every value its place in the group, and the other functions are ordinary aggregates over that::
 
     distribution.of(claims, ["hcpcs_code"], "avg_medicare_payment")
         .groupBy("hcpcs_code")
@@ -11,55 +10,78 @@ aggregates over its result::
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.operators.running import with_total_before
+from claimwright.operators.running import earlier_rows, with_total_before
+from claimwright.operators.sizing import by_group_size
 
 
-def of(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, sums: Sequence[str] = ()
+def _group_sums() -> dict[str, Column]:
+    return {"group_weight": F.col("weight"), "group_sum": F.expr("double(value) * weight")}
+
+
+def of_large_groups(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", sums: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and distinct non-null value, with the weight at, below and around it.
+    """``of`` for groups that are known to be large: equal values are merged, then placed across tasks.
 
-    A row counts ``weight`` times, a whole number above zero, or else once. The columns in ``sums``
-    are summed per value and carried along.
+    The columns in ``sums`` are summed per value and carried along.
     """
     values = (
         rows.where(F.isnotnull(value))
         .groupBy(*keys, F.col(value).alias("value"))
-        .agg(
-            (F.sum(weight) if weight else F.count("*")).alias("weight"),
-            *[F.sum(column).alias(column) for column in sums],
-        )
+        .agg(F.expr(f"sum({weight}) AS weight"), *[F.sum(column).alias(column) for column in sums])
+    )
+    return with_total_before(values, keys, ["value"], "weight", "weight_below", _group_sums())
+
+
+def _of_small_groups(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    earlier = earlier_rows(keys, ["value"])
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = rows.where(F.isnotnull(value)).selectExpr(*keys, f"{value} AS value", f"bigint({weight}) AS weight")
+    return values.select(
+        "*",
+        F.zeroifnull(F.sum("weight").over(earlier)).alias("weight_below"),
+        *[F.sum(term).over(whole).alias(name) for name, term in _group_sums().items()],
+    )
+
+
+def of(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+    """Each group's non-null values, each with the weight that it has and that lies before it.
+
+    ``weight`` is SQL for how many times a row counts, a whole number above zero. ``rows`` should
+    be a scan or a checkpoint.
+    """
+    return by_group_size(
+        rows,
+        keys,
+        lambda small: _of_small_groups(small, keys, value, weight),
+        lambda large: of_large_groups(large, keys, value, weight),
     )
-    group_sums = {"group_weight": F.col("weight"), "group_sum": F.expr("double(value) * weight")}
-    return with_total_before(values, keys, F.col("value"), F.col("weight"), "weight_below", group_sums)
 
 
 def percentile(fraction: float) -> Column:
     """The exact percentile as a double, interpolated linearly between neighbouring values."""
-    position = (F.col("group_weight") - 1) * fraction
-    number = F.col("value").cast("double")
-    lower = F.max(F.when(F.col("weight_below") <= F.floor(position), number))
-    upper = F.max(F.when(F.col("weight_below") <= F.ceil(position), number))
-    return lower + (upper - lower) * F.max(position % 1)
+    position = f"(group_weight - 1) * {fraction!r}D"
+    lower = f"max(IF(weight_below <= floor({position}), double(value), NULL))"
+    upper = f"max(IF(weight_below <= ceil({position}), double(value), NULL))"
+    return F.expr(f"{lower} + ({upper} - {lower}) * max({position} % 1)")
 
 
 def least_value_covering(percent: int) -> Column:
     """The least value such that it and all smaller ones hold at least ``percent`` of the weight."""
-    covered = (F.col("weight_below") + F.col("weight")) * 100 >= F.col("group_weight") * percent
-    return F.min(F.when(covered, F.col("value")))
+    return F.expr(f"min(IF((weight_below + weight) * 100 >= group_weight * {percent:d}, value, NULL))")
 
 
 def mean() -> Column:
     """The mean, which is exactly the common value when all values are equal."""
-    return F.expr("IF(count(*) = 1, double(min(value)), max(group_sum / group_weight))")
+    return F.expr("IF(min(value) = max(value), double(min(value)), max(group_sum / group_weight))")
 
 
 def stddev() -> Column:
     """The sample standard deviation; null for one row, exactly 0 for equal ones."""
-    deviation = F.col("value").cast("double") - F.col("group_sum") / F.col("group_weight")
-    freedom = F.sum("weight") - 1
-    variance = F.sum(F.col("weight") * deviation * deviation) / freedom
-    return F.when(F.count("*") > 1, F.sqrt(variance)).when(freedom > 0, 0.0)
+    squares = "sum(weight * pow(double(value) - group_sum / group_weight, 2))"
+    return F.expr(
+        f"CASE WHEN min(value) < max(value) THEN sqrt({squares} / (sum(weight) - 1)) WHEN sum(weight) > 1 THEN 0D END"
+    )

@@ -4,12 +4,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimwright.errors import MissingColumnsError
+from claimwright.storage.scratch import checkpoint_observing
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,22 +25,32 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal a scan out to all cores before costly work if its few splits would leave most idle.
 
     A large table has many more splits than there are cores, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, unique_key) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
-def within_range_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Narrow ``rows`` to the range of ``key`` in ``wanted``, ahead of a join or grouping on it.
+def checkpoint_with_range(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """Checkpoint ``rows``, and give the condition that ``key`` lies in the range that they span.
 
-    No matching row is lost, but the scan can skip the files and row groups outside the range.
+    As a filter ahead of a join on the key it loses no match, and lets the scan of the other table
+    skip the files and row groups outside the range.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    saved, span = checkpoint_observing(rows, lowest=F.min(key), highest=F.max(key))
+    return saved, F.col(key).between(F.lit(span["lowest"]), F.lit(span["highest"]))
+
+
+def checkpoint_with_values(rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    """Checkpoint ``rows``, and give the condition that ``column`` has one of their values.
+
+    The values are gathered in one place, so this is for partition columns such as a year or a day.
+    """
+    saved, found = checkpoint_observing(rows, values=F.collect_set(column))
+    return saved, F.col(column).isin(found["values"])
 
 
 def require_columns(rows: DataFrame, needed: Iterable[str], what: str) -> None:

@@ -8,68 +8,31 @@ many slices as its share of the work calls for.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from claimwright.storage.scratch import checkpoint
-
-BROADCAST_BYTES_SETTING = "spark.claimwright.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from claimwright.operators.sizing import Measured, measure
+from claimwright.storage.scratch import checkpoint, checkpoint_observing
 
 _SLICES_PER_TASK = 4
-_FIXED_FIELD_BYTES = 16
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _variable_bytes(field: StructField) -> Column:
-    text = field.name if isinstance(field.dataType, StringType) else F.to_json(field.name)
-    return F.coalesce(F.octet_length(text), F.lit(0))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` as they lie in memory, and say whether every executor may hold a copy."""
-    limit = _broadcast_limit(rows.sparkSession)
-    if limit <= 0:
-        return False
-    row_bytes = F.lit(_FIXED_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType):
-            row_bytes += _variable_bytes(field)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if the measured size allows it; for joins on keys that cannot be hot."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], partners: DataFrame | None) -> DataFrame:
+def _hot_keys(facts: DataFrame, keys: Sequence[str], fan_out: int) -> DataFrame:
     """The keys that need more than one slice of the work, with how many they need.
 
     The work is cut into a fixed number of slices, so there are fewer hot keys than slices however
     large the table is. That is what makes the result safe to broadcast.
     """
     slices = _SLICES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*keys).alias("_key")
-    loads = facts.groupBy(key).agg(F.count("*").alias("rows"))
-    work = F.col("rows").cast("double")
-    if partners is not None:
-        loads = loads.join(partners.groupBy(key).count(), "_key", "left")
-        work *= F.coalesce("count", F.lit(1))
-    loads = checkpoint(loads.select("_key", "rows", work.alias("work")))
-    needed = F.ceil(F.col("work") * slices / loads.agg(F.sum("work")).scalar())
-    return checkpoint(loads.select("_key", F.least(needed, "rows").alias("_salts")).where("_salts > 1"))
+    work = F.pow("count", 1 + fan_out)
+    loads, total = checkpoint_observing(facts.groupBy(*keys).count(), work=F.sum(work))
+    salts = F.least(F.ceil(work * slices / (total["work"] or 1)), "count")
+    return checkpoint(loads.select(F.struct(*keys).alias("_key"), salts.alias("_salts")).where("_salts > 1"))
 
 
 @dataclass(frozen=True)
 class LookupJoin:
-    """A join strategy, chosen once and usable for every lookup of the same size and keys.
+    """A join strategy, chosen once and usable for every lookup on these keys that is no larger.
 
     ``hot_keys`` is None when the lookup side is broadcast.
     """
@@ -78,13 +41,9 @@ class LookupJoin:
     hot_keys: DataFrame | None
 
     @classmethod
-    def choose(
-        cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str], *, unique: bool = True
-    ) -> "LookupJoin":
-        """Measure both sides. Without ``unique`` lookup keys, a key's work is its output rows."""
-        if fits_broadcast(lookup):
-            return cls(list(keys), None)
-        return cls(list(keys), _hot_keys(facts, keys, None if unique else lookup))
+    def choose(cls, facts: DataFrame, lookup: Measured, keys: Sequence[str], fan_out: int = 0) -> "LookupJoin":
+        """``fan_out`` is the number of joins in which each fact meets as many rows as its key has."""
+        return cls(list(keys), None if lookup.fits_broadcast else _hot_keys(facts, keys, fan_out))
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The rows of ``facts.join(lookup, keys, how)``, for inner, left, semi and anti joins."""
@@ -95,18 +54,18 @@ class LookupJoin:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         salted = self._with_salts(facts).select(*facts.columns, salt.alias("_salt"))
         copies = self._with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        # The measured size overrules Spark's estimate, which starts from compressed files.
+        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.struct(*self.keys))
         return keyed.join(F.broadcast(self.hot_keys), "_key", "left").fillna({"_salts": 1})
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, unique: bool = True
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``lookup`` without sending a hot key to one task. Null keys match nothing.
 
-    ``lookup`` is read once more to be measured, so it should be stored or checkpointed.
+    ``lookup`` is computed once, now. The keys of ``facts`` are read once more if it proves large.
     """
-    return LookupJoin.choose(facts, lookup, keys, unique=unique).join(facts, lookup, how)
+    measured = measure(lookup)
+    return LookupJoin.choose(facts, measured, keys).join(facts, measured.rows, how)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.statistics import mean, sample_stddev, z_score
 from claimwright.operators.lookup import join_lookup
-from claimwright.storage.scratch import checkpoint
 
 
 def peer_figures(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -23,7 +22,7 @@ def with_peer_z_score(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     """Add ``peer_figures`` and the row's ``z_score``; a row with a null key has no peers.
 
     This aggregates and joins back, as a window would put each group into one task. ``rows`` is
-    read twice, so it should be stored or checkpointed.
+    read twice, so it should be a scan or a checkpoint.
     """
-    compared = join_lookup(rows, checkpoint(peer_figures(rows, keys, value)), keys, "left")
+    compared = join_lookup(rows, peer_figures(rows, keys, value), keys, "left")
     return compared.withColumn("z_score", z_score(value, "peer_avg", "peer_stddev"))

@@ -2,23 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.running import with_total_before
+from claimwright.operators.sizing import by_group_size
 from claimwright.storage.scratch import checkpoint
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add SQL's ``rank()`` by ``value`` descending, nulls last; null keys form groups too.
 
-    Ties are counted first, so neither a huge group nor a huge tie lands in one task. ``rows`` is
-    read twice, so it should be stored or checkpointed.
+    Small groups take a plain window. In a large one the ties are counted, ranked across tasks and
+    joined back, so that neither a huge group nor a huge tie lands in one task.
     """
-    tie = F.struct(*keys, value).alias("_tie")
-    ties = rows.groupBy(*keys, value).count()
-    ranks = with_total_before(ties, keys, -F.col(value), F.col("count"), "ahead").select(
-        tie, (F.col("ahead") + 1).cast("int").alias(name)
-    )
-    return join_lookup(rows.select("*", tie), checkpoint(ranks), ["_tie"]).drop("_tie")
+    highest_first = F.desc_nulls_last(value)
+
+    def in_one_window(small: DataFrame) -> DataFrame:
+        return small.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(highest_first)))
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        tie = F.struct(*keys, value).alias("_tie")
+        ties = with_total_before(large.groupBy(*keys, value).count(), keys, [highest_first], "count", "ahead")
+        ranks = ties.select(tie, F.expr("int(ahead + 1)").alias(name))
+        return join_lookup(large.select("*", tie), ranks, ["_tie"]).drop("_tie")
+
+    return by_group_size(checkpoint(rows), keys, in_one_window, across_tasks)

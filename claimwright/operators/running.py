@@ -1,80 +1,80 @@
 """Running totals and maxima over groups that are too large for one task.
 
-A window partitioned by the group would sort all of a hot group on one core. Here the order is cut
-into bands. One window runs inside each band, and a second one runs over one summary row per band
-to find what the earlier bands carry in. A band is a fixed function of the ordered value, so nothing
-is sampled and a recomputed task gives the same answer.
+A window partitioned by the group would sort all of a hot group on one core. Here the rows are cut
+by range into bands of about equal size. One window runs inside each band, and a second one over one
+summary row per band finds what the earlier bands carry in. Spark draws the ranges from a sample, so
+the banded rows are checkpointed: both windows, and any task that is retried, see the same bands.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BANDS_PER_E_FOLD = 512
+from claimwright.operators.sizing import by_group_size
+from claimwright.storage.scratch import checkpoint
 
+type Order = Sequence[Column | str]
 
-def magnitude_band(value: Column) -> Column:
-    """An order-preserving band for numbers of any size, about 0.2 percent wide."""
-    number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
 
+def earlier_rows(keys: Sequence[Column | str], order: Order) -> WindowSpec:
+    """The window of the rows that come before a row in its group."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-def _aggregate_earlier_rows(
+
+def _aggregate_in_bands(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Column,
-    band: Column,
-    value: Column,
-    aggregate: Callable[[Column | str], Column],
+    order: Order,
+    value: str,
+    aggregate: Callable[[str], Column],
     group_sums: Mapping[str, Column],
 ) -> DataFrame:
     """Add ``_carried`` over earlier bands and ``_inside`` over earlier rows of the row's band."""
+    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     # Structs compare null fields as equal, so groups with a null key need no special join.
-    banded = rows.withColumn("_band", F.struct(*keys, band.alias("_position")))
-    group = Window.partitionBy(*[F.col("_band")[key] for key in keys])
-    earlier_bands = group.orderBy(F.asc_nulls_last("_band._position"))
-    earlier_rows = Window.partitionBy("_band").orderBy(order.asc_nulls_last())
-    before = (Window.unboundedPreceding, -1)
-
+    banded = ranged.withColumn("_band", F.struct(*keys, "_range"))
+    group = [F.col("_band")[key] for key in keys]
     summaries = banded.groupBy("_band").agg(
-        aggregate(value).alias("_summary"),
-        *[F.sum(term).alias(name) for name, term in group_sums.items()],
+        aggregate(value).alias("_summary"), *[F.sum(term).alias(name) for name, term in group_sums.items()]
     )
     carried = summaries.select(
         "_band",
-        aggregate("_summary").over(earlier_bands.rowsBetween(*before)).alias("_carried"),
-        *[F.sum(name).over(group).alias(name) for name in group_sums],
+        aggregate("_summary").over(earlier_rows(group, ["_band._range"])).alias("_carried"),
+        *[F.sum(name).over(Window.partitionBy(*group)).alias(name) for name in group_sums],
     )
-    inside = aggregate(value).over(earlier_rows.rowsBetween(*before))
-    return banded.withColumn("_inside", inside).join(carried, "_band")
+    return banded.withColumn("_inside", aggregate(value).over(earlier_rows(["_band"], order))).join(carried, "_band")
 
 
 def with_total_before(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Column,
-    weight: Column,
+    order: Order,
+    weight: str,
     name: str,
     group_sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``name``: the summed weight of the group's rows with a smaller ``order``, nulls last.
+    """Add ``name``: the summed ``weight`` of the group's earlier rows, 0 for its first.
 
-    ``order`` is a number and must be unique within a group. ``group_sums`` adds further columns,
-    each summed over the whole group.
+    ``order`` must be unique within a group. ``group_sums`` adds further columns, each summed over
+    the whole group.
     """
     group_sums = group_sums or {}
-    parts = _aggregate_earlier_rows(rows, keys, order, magnitude_band(order), weight, F.sum, group_sums)
-    total = F.expr("coalesce(_carried, 0) + coalesce(_inside, 0)")
-    return parts.select(*rows.columns, total.alias(name), *group_sums)
+    parts = _aggregate_in_bands(rows, keys, order, weight, F.sum, group_sums)
+    return parts.select(*rows.columns, F.expr("zeroifnull(_carried) + zeroifnull(_inside)").alias(name), *group_sums)
 
 
-def with_max_before(
-    rows: DataFrame, keys: Sequence[str], order: Column, band: Column, value: Column, name: str
-) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the group's rows with a smaller ``order``.
+def with_max_before(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the group's earlier rows, null for its first.
 
-    ``order`` must be unique within a group, and ``band`` must never fall as ``order`` rises.
+    ``order`` must be unique within a group. ``rows`` should be a scan or a checkpoint.
     """
-    parts = _aggregate_earlier_rows(rows, keys, order, band, value, F.max, {})
-    return parts.select(*rows.columns, F.greatest("_carried", "_inside").alias(name))
+
+    def in_one_window(small: DataFrame) -> DataFrame:
+        return small.withColumn(name, F.max(value).over(earlier_rows(keys, order)))
+
+    def in_bands(large: DataFrame) -> DataFrame:
+        parts = _aggregate_in_bands(large, keys, order, value, F.max, {})
+        return parts.select(*rows.columns, F.greatest("_carried", "_inside").alias(name))
+
+    return by_group_size(rows, keys, in_one_window, in_bands)

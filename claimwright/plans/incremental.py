@@ -1,5 +1,6 @@
 """Tables that are brought up to date by rewriting only the claim years that new rows touch."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from claimwright.datasets import PART_B
 from claimwright.models.catalog import MODELS
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY, current_claims
-from claimwright.models.staging import claim_years, stage_claims
+from claimwright.models.staging import stage_claims
+from claimwright.operators.frames import checkpoint_with_values
 from claimwright.storage import files
-from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Warehouse
 
 _CLAIM_VALUES = ["total_services", "avg_medicare_payment", "run_date"]
@@ -43,11 +44,11 @@ class CurrentClaims:
 
     def merge(self, records: DataFrame) -> None:
         """Upsert raw records. Only a strictly later run replaces a row, so merging twice is harmless."""
-        updates = checkpoint(current_claims(stage_claims(records, PART_B, keep=["run_date"])))
-        years = claim_years(updates)
+        newest = current_claims(stage_claims(records, PART_B, keep=["run_date"]))
+        updates, is_touched = checkpoint_with_values(newest, "claim_year")
 
         def merged() -> DataFrame:
-            stored = self.table.read().where(F.col("claim_year").isin(years))
+            stored = self.table.read().where(is_touched)
             old = stored.select(*PHYSICIAN_CLAIM_KEY, F.struct(*_CLAIM_VALUES).alias("old"), "action")
             new = updates.select(*PHYSICIAN_CLAIM_KEY, F.struct(*_CLAIM_VALUES).alias("new"))
             return (
@@ -63,28 +64,30 @@ class CurrentClaims:
         self.table.revise(uuid.uuid4().hex, merged)
 
 
+def _loads_per_year(claims: DataFrame) -> dict[str, list[int]]:
+    """For each calendar year, its number of staged rows and the time of their latest load."""
+    loads = claims.groupBy("claim_year").agg(F.count("*"), F.unix_micros(F.max("loaded_at")))
+    return {str(year): figures for year, *figures in loads.collect()}
+
+
 def refresh_features(raw: DataFrame, warehouse: Warehouse) -> list[int]:
-    """Bring the stored feature table up to the raw physician claims; return the years rewritten.
+    """Bring the stored feature table up to the raw physician claims; return the years affected.
 
-    The first call builds the whole table. Later ones look at the rows loaded since: each affects
-    its own year and, through growth rates, the next. The mark of how far loads are processed moves
-    last, so a stopped refresh is repeated. It relies on ``loaded_at`` rising from load to load.
+    A year whose rows changed affects itself and, through growth rates, the next. How far loads are
+    processed is kept per year with its row count, as a caught-up run may carry an old ``loaded_at``
+    that a single high-water mark would miss. That record moves last, so a stopped refresh is repeated.
     """
     spark, model = warehouse.spark, MODELS["mart_ml_features"]
     table = model.table(warehouse)
-    mark_path = f"{table.path}/_loaded_through"
-    mark = files.read_note(spark, mark_path)
-    newest = raw.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    record_path = f"{table.path}/_loads_processed.json"
     claims = stage_claims(raw, PART_B, keep=["loaded_at"])
-
-    if mark is None:
-        years = claim_years(model.write(warehouse, model.build(claims)).read())
-    else:
-        arrived = claim_years(claims.where(F.col("loaded_at") > F.timestamp_micros(F.lit(int(mark)))))
-        years = sorted({*arrived, *(year + 1 for year in arrived)})
-        if years:
-            needed = claims.where(F.col("claim_year").isin([*years, *(year - 1 for year in years)]))
-            table.replace_partitions(model.audited(model.build(needed).where(F.col("claim_year").isin(years))))
-    if newest is not None:
-        files.write_note(spark, mark_path, str(newest))
+    loads, processed = _loads_per_year(claims), json.loads(files.read_note(spark, record_path) or "{}")
+
+    changed = [int(year) for year in loads | processed if loads.get(year) != processed.get(year)]
+    years = sorted({*changed, *(year + 1 for year in changed)})
+    if years or not table.exists():
+        needed = claims.where(F.col("claim_year").isin([*years, *(year - 1 for year in years)]))
+        rows = model.build(needed).where(F.col("claim_year").isin(years))
+        table.replace_partitions(model.audited(rows), [(year,) for year in years])
+        files.write_note(spark, record_path, json.dumps(loads))
     return years

@@ -7,10 +7,10 @@ from claimwright.datasets import PART_B, Dataset
 from claimwright.functions.numbers import money_ratio
 from claimwright.models.intermediate import CLAIM_VERSION_ORDER, PHYSICIAN_CLAIM_KEY, physician_payment
 from claimwright.models.staging import stage_claims
+from claimwright.operators.frames import checkpoint_with_values
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.versions import keep_greatest
 from claimwright.sources.landing import LandingZone
-from claimwright.storage.scratch import checkpoint
 
 
 def repeated_loads(dated_claims: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def restatements(zone: LandingZone) -> DataFrame:
     """Physician claims that the source added, removed or restated between a year's last two runs."""
     # The window holds one row per run date of a year.
     newest_first = Window.partitionBy(F.year("run_date")).orderBy(F.desc("run_date"))
-    compared_runs = checkpoint(
+    compared_runs, is_compared = checkpoint_with_values(
         _run_dates(zone, PART_B)
         .select(
             F.col("run_date").alias("later_run"),
@@ -57,11 +57,11 @@ def restatements(zone: LandingZone) -> DataFrame:
             F.row_number().over(newest_first).alias("recency"),
         )
         .where("recency = 1 AND earlier_run IS NOT NULL")
-        .selectExpr("explode(array(earlier_run, later_run)) AS run_date", "earlier_run", "later_run")
+        .selectExpr("explode(array(earlier_run, later_run)) AS run_date", "earlier_run", "later_run"),
+        "run_date",
     )
     # Two dates per calendar year; as a filter they keep all other pages from being decoded.
-    dates = [row.run_date for row in compared_runs.collect()]
-    claims = stage_claims(zone.records(PART_B).where(F.col("run_date").isin(dates)), PART_B, keep=["run_date"])
+    claims = stage_claims(zone.records(PART_B).where(is_compared), PART_B, keep=["run_date"])
     figures = "struct(total_services AS services, avg_medicare_payment AS payment)"
     return (
         join_lookup(claims.select(*PHYSICIAN_CLAIM_KEY, *CLAIM_VERSION_ORDER), compared_runs, ["run_date"])
@@ -92,7 +92,7 @@ def reconciliation(zone: LandingZone, raw: DataFrame, dataset: Dataset) -> DataF
     """
     keys = ["run_date", dataset.provider, dataset.code]
     landed = zone.records(dataset).selectExpr(*keys, "true AS landed")
-    stored = join_lookup(raw.select(*keys), checkpoint(_run_dates(zone, dataset)), ["run_date"], "left_semi")
+    stored = join_lookup(raw.select(*keys), _run_dates(zone, dataset), ["run_date"], "left_semi")
     return (
         landed.unionByName(stored.selectExpr(*keys, "false AS landed"))
         .groupBy(*keys)

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.clock import utc_stamp
 from claimwright.functions.text import name_set, sorted_list
-from claimwright.operators.lookup import join_lookup
 from claimwright.operators.running import with_max_before
 from claimwright.operators.versions import keep_greatest
-from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Warehouse
 
 HISTORY_TABLE = "schema_snapshots"
@@ -60,22 +58,18 @@ def drift(pulls: DataFrame, history: DataFrame) -> DataFrame:
     Snapshots and start times are merged into one timeline per dataset, along which the latest
     snapshot is carried forward. No pull is ever paired with more than that one.
     """
-    moment = ["dataset", "started_at"]
     saved = history.select(
         "dataset",
+        "file_name",
         F.col("captured_at").alias("started_at"),
         F.struct("file_name", name_set("column_names").alias("names")).alias("saved"),
     )
-    timeline = (
-        saved.unionByName(pulls.select(*moment), allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.max("saved").alias("saved"))
-    )
-    minute = F.floor(F.unix_seconds("started_at") / 60)
-    carried = with_max_before(timeline, ["dataset"], F.col("started_at"), minute, F.col("saved"), "earlier")
-    in_force = checkpoint(carried.select(*moment, F.greatest("earlier", "saved").alias("snapshot")))
+    timeline = pulls.select("pull_id", "dataset", "started_at", "columns").unionByName(saved, allowMissingColumns=True)
+    # A snapshot has no pull id, so it sorts before the pulls that start at its very moment.
+    order = ["started_at", F.asc_nulls_first("pull_id"), "file_name"]
+    compared = with_max_before(timeline, ["dataset"], order, "saved", "snapshot").where("pull_id IS NOT NULL")
     known = F.coalesce("snapshot.names", "columns")
-    return join_lookup(pulls.select("pull_id", *moment, "columns"), in_force, moment).select(
+    return compared.select(
         "pull_id",
         "dataset",
         F.col("snapshot.file_name").alias("snapshot_file"),
@@ -88,10 +82,8 @@ def drift(pulls: DataFrame, history: DataFrame) -> DataFrame:
 def history_changes(history: DataFrame) -> DataFrame:
     """Every column that a snapshot added to or removed from its dataset's snapshot before it."""
     snapshots = history.select("file_name", "dataset", "captured_at", name_set("column_names").alias("names"))
-    file_name = F.col("file_name")
-    # Cutting all of a dataset's file names at one length keeps their order; this length ends a day.
-    day = F.left(file_name, F.length("dataset") + len("_schema_YYYYMMDD"))
-    paired = with_max_before(snapshots, ["dataset"], file_name, day, F.struct("file_name", "names"), "previous")
+    timeline = snapshots.withColumn("saved", F.struct("file_name", "names"))
+    paired = with_max_before(timeline, ["dataset"], ["file_name"], "saved", "previous")
     changed = F.concat(F.array_except("names", "previous.names"), F.array_except("previous.names", "names"))
     return paired.withColumn("column_name", F.explode(changed)).selectExpr(
         "file_name",

@@ -8,7 +8,6 @@ from claimwright.functions.numbers import DECIMAL_NOTATION, INTEGER_NOTATION
 from claimwright.functions.text import sorted_list
 from claimwright.operators.lookup import join_lookup
 from claimwright.sources.json_pages import page_value_types
-from claimwright.storage.scratch import checkpoint
 
 
 def specs_in_force(runs: DataFrame, column_specs: DataFrame) -> DataFrame:
@@ -29,12 +28,10 @@ def specs_in_force(runs: DataFrame, column_specs: DataFrame) -> DataFrame:
 
 def type_check(records: DataFrame, dataset: Dataset, specs: DataFrame) -> DataFrame:
     """Per run and numeric spec of ``specs_in_force``: how many values do not fit, and one of them."""
-    numeric = checkpoint(
-        specs.where(
-            (F.col("dataset") == dataset.name)
-            & F.col("value_type").isin("integer", "decimal")
-            & F.col("column_name").isin(dataset.raw_columns)
-        )
+    numeric = specs.where(
+        (F.col("dataset") == dataset.name)
+        & F.col("value_type").isin("integer", "decimal")
+        & F.col("column_name").isin(dataset.raw_columns)
     )
     values = records.unpivot("run_date", dataset.raw_columns, "column_name", "value")
     value = F.col("value")

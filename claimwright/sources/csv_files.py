@@ -47,7 +47,7 @@ class CsvDeliveries:
         body = F.col("body")
         text = F.when(body.startswith(_BYTE_ORDER_MARK), F.expr("substring(body, 2)")).otherwise(body)
         headed = (
-            spread(self.files)
+            spread(self.files, "file_id")
             .withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
             .withColumn("columns", F.transform(_fields(F.get("lines", 0)), lambda name: F.lower(_unquoted(name))))
         )

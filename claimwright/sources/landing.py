@@ -2,14 +2,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.datasets import Dataset, dataset_named
 from claimwright.errors import MissingColumnsError, UnusablePullError
 from claimwright.functions.text import name_set
-from claimwright.operators.frames import spread, within_range_of
-from claimwright.operators.lookup import broadcast_if_small, join_lookup
+from claimwright.operators.frames import checkpoint_with_range, spread
+from claimwright.operators.lookup import join_lookup
+from claimwright.operators.sizing import broadcast_if_small
 from claimwright.schemas.validation import with_column_verdict
 from claimwright.sources import paging
 from claimwright.sources.inputs import Tables
@@ -41,37 +42,33 @@ class LandingZone:
 
     @classmethod
     def of(cls, tables: Tables) -> "LandingZone":
-        return cls(tables.read("api_pulls"), spread(tables.read("api_pages")))
+        return cls(tables.read("api_pulls"), spread(tables.read("api_pages"), "request_id"))
 
     def where(self, condition: Column) -> "LandingZone":
         """The part of the zone whose pulls meet a condition; other bodies are never decoded."""
-        pulls = self.pulls.where(condition)
-        nearby = within_range_of(self.requests, pulls, "pull_id")
+        pulls, is_nearby = checkpoint_with_range(self.pulls.where(condition), "pull_id")
+        nearby = self.requests.where(is_nearby)
         return LandingZone(pulls, join_lookup(nearby, pulls.select("pull_id"), ["pull_id"], "left_semi"))
 
-    @cached_property
-    def _pages_reached(self) -> DataFrame:
-        reached = paging.pages_reached(self.pulls, paging.first_answers(self.requests))
-        # Most pages repeat the keys of the page before, and need not carry them any further.
-        repeated = F.lag("keys").over(paging.in_page_order()).eqNullSafe(F.col("keys"))
-        return checkpoint(reached.withColumn("keys", F.when(F.col("reached") & ~repeated, F.col("keys"))))
-
     @cached_property
     def verdicts(self) -> DataFrame:
-        """One row per pull: how reading it ended, which columns it has, and its ``status``.
+        """One row per pull: how reading it ended, which pages and columns it has, and its ``status``.
 
         The status is 'accepted' or the reason for refusing the pull: 'failed', 'empty',
         'unknown_dataset' or 'missing_columns'.
         """
-        outlines = F.collect_list(F.when(F.isnotnull("keys"), F.struct("page_offset", "keys")))
-        spelled = F.array_distinct(F.flatten(F.sort_array(outlines)["keys"]))
-        outcomes = (
-            self._pages_reached.groupBy("pull_id", "dataset", "run_date", "started_at")
-            .agg(*paging.outcome_measures(), spelled.alias("spelled_columns"))
-            .withColumn("columns", name_set("spelled_columns"))
+        # Both lists are bounded by the page cap. Most pages repeat the keys of the page before.
+        repeated = F.lag("keys").over(Window.partitionBy("pull_id").orderBy("page_offset")).eqNullSafe(F.col("keys"))
+        reached = paging.pages_reached(self.pulls, paging.first_answers(self.requests))
+        outcomes = paging.pull_outcomes(
+            self.pulls,
+            reached.withColumn("outline", F.when(~repeated, F.struct("page_offset", "keys"))),
+            F.expr("collect_list(struct(request_id, first_record)) FILTER (WHERE record_count > 0) AS pages"),
+            F.expr("array_distinct(flatten(sort_array(collect_list(outline)).keys)) AS spelled_columns"),
         )
+        judged = with_column_verdict(outcomes.withColumn("columns", name_set("spelled_columns")))
         status = F.when(has_records(), F.col("status")).otherwise(F.col("outcome"))
-        return checkpoint(with_column_verdict(outcomes).withColumn("status", status))
+        return checkpoint(judged.withColumn("status", status))
 
     @property
     def accepted_pulls(self) -> DataFrame:
@@ -80,11 +77,7 @@ class LandingZone:
     def accepted_pages(self, dataset: Dataset | None = None) -> DataFrame:
         """The bodies that accepted pulls read, each with its pull and its ``first_record``."""
         pulls = self.accepted_pulls.where(F.col("dataset") == dataset.name) if dataset else self.accepted_pulls
-        wanted = checkpoint(
-            self._pages_reached.where("record_count > 0")
-            .join(pulls.select("pull_id"), "pull_id", "left_semi")
-            .select("request_id", "pull_id", "dataset", "run_date", "started_at", "first_record")
-        )
+        wanted = pulls.select("pull_id", "dataset", "run_date", "started_at", F.inline("pages"))
         return self.requests.select("request_id", "body").join(broadcast_if_small(wanted), "request_id")
 
     def records(self, dataset: Dataset) -> DataFrame:

@@ -1,13 +1,15 @@
 """The paging rules of the source, and audits of the requests that a pull made.
 
 Bodies are reduced to an outline before the first shuffle, and retries and repeats to one row per
-page before anything is grouped by pull. The windows over a pull therefore hold at most
-``max_pages`` small rows, however many requests and records the pull has.
+page before anything is grouped by pull. Pages past the cap are set aside next, so a window over a
+pull holds at most ``max_pages`` small rows, however many requests and records the pull has.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.operators.lookup import join_lookup
+from claimwright.operators.running import earlier_rows
 from claimwright.sources.json_pages import page_outline
 
 # The source's paging and retry limits.
@@ -26,10 +28,6 @@ def is_answered() -> Column:
     return F.col("http_status") == HTTP_OK
 
 
-def in_page_order() -> WindowSpec:
-    return Window.partitionBy("pull_id").orderBy("page_offset")
-
-
 def first_answers(requests: DataFrame) -> DataFrame:
     """One row per page: the outline of its earliest answer, and its ``answer_count``.
 
@@ -44,47 +42,55 @@ def first_answers(requests: DataFrame) -> DataFrame:
     )
 
 
+def _with_page_limits(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+    limits = pulls.where("page_size > 0").select("pull_id", "page_size", "max_pages")
+    return join_lookup(pages, limits, ["pull_id"])
+
+
 def pages_reached(pulls: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each pull with the pages that reading it in offset order gets to.
+    """The pages that reading each pull in offset order gets to: those that only full pages precede.
 
     Reading ends at a gap, after a short or unreadable page, and at the page cap. ``first_record``
-    is the number of records before the page. A pull that gets to no page keeps one row, on which
-    ``reached`` is false.
+    is the number of records before the page.
     """
-    page_number = F.expr(
-        """CASE WHEN page_size > 0 AND page_offset >= 0 AND try_mod(page_offset, page_size) = 0
-                 AND page_offset < bigint(page_size) * max_pages
-            THEN page_offset div page_size END"""
-    )
-    pages = pages.withColumnRenamed("pull_id", "page_pull_id")
-    earlier = in_page_order().rowsBetween(Window.unboundedPreceding, -1)
-    full_pages_before = F.count_if(F.expr("record_count >= page_size")).over(earlier)
+    earlier = earlier_rows(["pull_id"], ["page_offset"])
     return (
-        pulls.join(pages, F.expr("pull_id = page_pull_id") & page_number.isNotNull(), "left")
+        _with_page_limits(pages, pulls)
+        .where("page_offset % page_size = 0 AND page_offset div page_size BETWEEN 0 AND max_pages - 1L")
         .select(
             "*",
-            page_number.eqNullSafe(full_pages_before).alias("reached"),
+            F.expr("count_if(record_count >= page_size)").over(earlier).alias("full_pages_before"),
             F.zeroifnull(F.sum("record_count").over(earlier)).alias("first_record"),
-            F.row_number().over(in_page_order()).alias("position"),
         )
-        .where("reached OR position = 1")
-        .drop("page_pull_id", "position")
+        .where("page_offset div page_size = full_pages_before")
     )
 
 
-def outcome_measures(on_gap: str = "failed") -> list[Column]:
-    """Aggregates over one pull's ``pages_reached``: ``outcome``, ``pages_read``, ``record_count``."""
-    pages_read = F.expr("count(record_count) FILTER (WHERE reached)")
-    record_count = F.expr("zeroifnull(sum(record_count) FILTER (WHERE reached))")
-    saw_last_page = F.expr("count_if(reached AND record_count < page_size) > 0")
-    outcome = (
-        F.when(F.expr("any(page_size < 1 OR max_pages < 1 OR (reached AND record_count IS NULL))"), "failed")
-        .when(~saw_last_page & (pages_read < F.max("max_pages")), on_gap)
-        .when(record_count == 0, "empty")
-        .when(~saw_last_page, "capped")
-        .otherwise("complete")
+def pull_outcomes(pulls: DataFrame, reached: DataFrame, *measures: Column, on_gap: str = "failed") -> DataFrame:
+    """Each pull with its ``outcome``, ``pages_read`` and ``record_count``.
+
+    ``measures`` are further aggregates over its ``pages_reached``; they are null without pages.
+    """
+    read = reached.groupBy("pull_id").agg(
+        F.expr("count(record_count) AS pages_read"),
+        F.expr("sum(record_count) AS record_count"),
+        F.expr("any(record_count IS NULL) AS ends_unreadable"),
+        F.expr("any(record_count < page_size) AS ends_short"),
+        *measures,
+    )
+    outcome = F.expr(
+        """CASE
+            WHEN page_size < 1 OR max_pages < 1 OR ends_unreadable THEN 'failed'
+            WHEN ends_short THEN IF(record_count = 0, 'empty', 'complete')
+            WHEN pages_read = max_pages THEN 'capped'
+        END"""
+    )
+    return (
+        pulls.join(read, "pull_id", "left")
+        .withColumn("outcome", outcome)
+        .fillna({"outcome": on_gap, "pages_read": 0, "record_count": 0})
+        .drop("ends_unreadable", "ends_short")
     )
-    return [outcome.alias("outcome"), pages_read.alias("pages_read"), record_count.alias("record_count")]
 
 
 def page_completeness(pulls: DataFrame, requests: DataFrame) -> DataFrame:
@@ -92,32 +98,36 @@ def page_completeness(pulls: DataFrame, requests: DataFrame) -> DataFrame:
 
     All pages count here, also those that reading would never get to.
     """
-    sized_pulls = pulls.where("page_size > 0").select("pull_id", "page_size", "max_pages")
+    faults = ["missing_pages", "repeated_pages", "unreadable_pages", "short_pages"]
     counted = (
-        sized_pulls.join(first_answers(requests), "pull_id", "left")
-        .groupBy(*sized_pulls.columns)
+        _with_page_limits(first_answers(requests), pulls)
+        .groupBy("pull_id")
         .agg(
-            F.expr("count(page_offset) AS page_count"),
+            F.expr("count(*) AS page_count"),
             F.expr("count_if(page_offset >= 0 AND page_offset % page_size = 0) AS aligned_pages"),
             F.expr("count_if(answer_count > 1) AS repeated_pages"),
-            F.expr("count(page_offset) - count(record_count) AS unreadable_pages"),
+            F.expr("count_if(record_count IS NULL) AS unreadable_pages"),
             F.expr("count_if(record_count < page_size) AS short_pages"),
             F.expr("max(page_offset) AS last_offset"),
             F.expr("max_by(record_count, page_offset) AS last_records"),
         )
     )
-    return counted.selectExpr(
-        "pull_id",
-        "page_count",
-        "IF(last_offset >= 0, last_offset div page_size - aligned_pages + 1, 0) AS missing_pages",
-        "repeated_pages",
-        "unreadable_pages",
-        "short_pages - IF(last_records < page_size, 1, 0) AS short_pages",
-        "(page_count >= max_pages AND last_records >= page_size) IS TRUE AS hit_cap",
-        "(last_records < page_size) IS TRUE AS ends_short",
-    ).selectExpr(
-        "* EXCEPT (ends_short)",
-        "ends_short AND greatest(missing_pages, repeated_pages, unreadable_pages, short_pages) = 0 AS passed",
+    return (
+        pulls.where("page_size > 0")
+        .join(counted, "pull_id", "left")
+        .selectExpr(
+            "pull_id",
+            "page_count",
+            "IF(last_offset >= 0, last_offset div page_size - aligned_pages + 1, 0) AS missing_pages",
+            "repeated_pages",
+            "unreadable_pages",
+            "short_pages - IF(last_records < page_size, 1, 0) AS short_pages",
+            "(page_count >= max_pages AND last_records >= page_size) IS TRUE AS hit_cap",
+            "(last_records < page_size) IS TRUE AS ends_short",
+        )
+        .fillna(0)
+        .withColumn("passed", F.col("ends_short") & (F.greatest(*faults) == 0))
+        .drop("ends_short")
     )
 
 

@@ -12,7 +12,8 @@ def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull is complete, capped, empty or failed when read under the stop rules."""
     zone = LandingZone.of(InputFolder(spark, data_dir))
     reached = paging.pages_reached(zone.pulls, paging.first_answers(zone.requests))
-    return reached.groupBy("pull_id", "dataset", "run_date").agg(*paging.outcome_measures())
+    outcomes = paging.pull_outcomes(zone.pulls, reached)
+    return outcomes.select("pull_id", "dataset", "run_date", "outcome", "pages_read", "record_count")
 
 
 def landed_records_parta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import Dataset
-from claimwright.operators.frames import small_frame, spread
+from claimwright.operators.frames import small_frame
 from claimwright.storage.lake import Lake
 from claimwright.storage.tables import Warehouse
 
@@ -36,7 +36,7 @@ class RawTable:
         """Create the table in its declared schema unless it exists, with any rows from before."""
         if not self.table.exists():
             empty = small_frame(self.spark, [], self.dataset.raw_schema)
-            rows = empty if starting_rows is None else spread(starting_rows.to(empty.schema))
+            rows = empty if starting_rows is None else starting_rows.to(empty.schema)
             self.table.replace(rows.withColumns({"lake_year": F.year("run_date"), "load_id": F.lit(STARTING_LOAD)}))
         return self
 

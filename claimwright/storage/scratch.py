@@ -5,8 +5,9 @@ import threading
 import uuid
 from functools import cache
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimwright.errors import ClaimsError
 
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ClaimsError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     with _setup_lock:
         return f"file:{Path(_single_machine_folder().name).as_posix()}"
@@ -44,3 +45,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def checkpoint_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and the values of some small aggregates over the rows, without a second pass."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *[column.alias(name) for name, column in aggregates.items()]))
+    return saved, observation.get

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import DATASETS, PART_A, PART_B
@@ -10,22 +10,21 @@ from claimwright.functions.clock import utc_date
 from claimwright.functions.statistics import is_outlier, z_score
 from claimwright.models.features import PROVIDER_YEAR
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY, PROCEDURE_YEAR, current_claims, physician_payment
-from claimwright.models.staging import claim_years, is_dropped, rejected_claims, stage_claims, with_typed_columns
-from claimwright.operators.frames import union_all
+from claimwright.models.staging import is_dropped, rejected_claims, stage_claims, with_typed_columns
+from claimwright.operators.frames import checkpoint_with_values, union_all
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.peers import peer_figures
 from claimwright.operators.versions import keep_greatest
 from claimwright.session import concurrently
-from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Table, Warehouse
 from claimwright.streaming.job import StreamJob, append_batch
 
 MIN_BENCHMARK_ROWS = 10
 
 
-def _with_stored_years(table: Table, rows: DataFrame, years: list[int]) -> DataFrame:
-    """``rows`` together with what the table holds for these years; no other year is read."""
-    return rows.unionByName(table.read().where(F.col("claim_year").isin(years))) if table.exists() else rows
+def _with_stored(table: Table, rows: DataFrame, is_touched: Column) -> DataFrame:
+    """``rows`` together with the table's touched partitions; no other partition is read."""
+    return rows.unionByName(table.read().where(is_touched)) if table.exists() else rows
 
 
 class PhysicianStaging(StreamJob):
@@ -72,10 +71,9 @@ class InpatientUpsert(StreamJob):
         return claims.where("claim_year IS NOT NULL").withColumn("version_count", F.lit(1))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updates = checkpoint(self._newest(batch))
-        years = claim_years(updates)
+        updates, is_touched = checkpoint_with_values(self._newest(batch), "claim_year")
         # Version counts add up, so it matters that the table applies each batch only once.
-        self.current.revise(f"batch {batch_id}", lambda: self._newest(_with_stored_years(self.current, updates, years)))
+        self.current.revise(f"batch {batch_id}", lambda: self._newest(_with_stored(self.current, updates, is_touched)))
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -96,12 +94,11 @@ class ProviderTotals(StreamJob):
         return stage_claims(raw, PART_B, keep=["run_date"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updates = checkpoint(current_claims(batch))
-        years = claim_years(updates)
-        self.claims.revise(f"batch {batch_id}", lambda: current_claims(_with_stored_years(self.claims, updates, years)))
+        updates, is_touched = checkpoint_with_values(current_claims(batch), "claim_year")
+        self.claims.revise(f"batch {batch_id}", lambda: current_claims(_with_stored(self.claims, updates, is_touched)))
         self.totals.replace_partitions(
             self.claims.read()
-            .where(F.col("claim_year").isin(years))
+            .where(is_touched)
             .groupBy(*PROVIDER_YEAR)
             .agg(
                 F.count("*").alias("procedure_count"),

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import DATASET_NAMES, DATASETS
-from claimwright.operators.frames import within_range_of
-from claimwright.operators.lookup import broadcast_if_small, join_lookup
+from claimwright.operators.frames import checkpoint_with_range, checkpoint_with_values
+from claimwright.operators.lookup import join_lookup
+from claimwright.operators.sizing import broadcast_if_small
 from claimwright.session import concurrently
 from claimwright.sources import paging
 from claimwright.sources.json_pages import page_outline, page_values
 from claimwright.sources.paging import PAGE_KEY
-from claimwright.storage.scratch import checkpoint
+from claimwright.storage.scratch import checkpoint, checkpoint_observing
 from claimwright.storage.tables import Table, Warehouse
 from claimwright.streaming.job import StreamJob, append_batch
 
@@ -51,11 +52,11 @@ class PageIngest(StreamJob):
 
     def _earliest_so_far(self, answers: DataFrame, batch_id: int) -> DataFrame:
         """The batch's answers that precede all others of their page, with the one each displaces."""
-        offered = checkpoint(answers.groupBy(*PAGE_KEY).agg(F.min("request_id").alias("request_id")))
+        earliest = answers.groupBy(*PAGE_KEY).agg(F.min("request_id").alias("request_id"))
+        offered, is_nearby = checkpoint_with_range(earliest, "pull_id")
         seen = offered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self.ledger.exists():
-            earlier = self.ledger.read().where(F.col("batch_id") < batch_id)
-            seen = seen.unionByName(within_range_of(earlier, offered, "pull_id"))
+            seen = seen.unionByName(self.ledger.read().where(is_nearby & (F.col("batch_id") < batch_id)))
         is_new = F.col("batch_id") == batch_id
         contests = seen.groupBy(*PAGE_KEY).agg(
             F.min(F.when(is_new, F.col("request_id"))).alias("request_id"),
@@ -63,7 +64,7 @@ class PageIngest(StreamJob):
             F.max(F.when(~is_new, F.col("batch_id"))).alias("displaced_batch"),
         )
         winners = contests.where("request_id IS NOT NULL AND (request_id < displaced_request) IS NOT FALSE")
-        return checkpoint(join_lookup(winners, self.pulls, ["pull_id"]))
+        return join_lookup(winners, self.pulls.where(is_nearby), ["pull_id"])
 
     def _withdraw(self, table: Table, winners: DataFrame, partitions: list, batch_id: int) -> None:
         def remaining() -> DataFrame:
@@ -75,7 +76,9 @@ class PageIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         answers = batch.where(paging.is_answered())
-        winners = self._earliest_so_far(answers, batch_id)
+        # Two partitions per earlier batch at most.
+        outdated = F.expr("collect_set(IF(displaced_batch IS NULL, NULL, struct(dataset, displaced_batch)))")
+        winners, found = checkpoint_observing(self._earliest_so_far(answers, batch_id), partitions=outdated)
         page = [*PAGE_KEY, "request_id", "dataset"]
         decoded = checkpoint(
             answers.select("request_id", "body")
@@ -91,8 +94,7 @@ class PageIngest(StreamJob):
         }
         concurrently(self.spark, [partial(append_batch, table, rows, batch_id) for table, rows in outputs.items()])
 
-        # Two rows per earlier batch at most.
-        if partitions := winners.select("dataset", "displaced_batch").dropna().distinct().collect():
+        if partitions := found["partitions"]:
             for table in (self.records, self.quarantine):
                 self._withdraw(table, winners, partitions, batch_id)
 
@@ -131,20 +133,15 @@ class PullTracker(StreamJob):
             F.lit(1).alias("request_count"),
             F.col("fetched_at").alias("last_fetched_at"),
         )
-        run_of_pull = self.pulls.select("pull_id", "run_date")
-        arrived = checkpoint(join_lookup(checkpoint(self._per_page(requests)), run_of_pull, ["pull_id"]))
+        outlines, is_nearby = checkpoint_with_range(self._per_page(requests), "pull_id")
+        run_of_pull = self.pulls.where(is_nearby).select("pull_id", "run_date")
+        arrived, is_touched = checkpoint_with_values(join_lookup(outlines, run_of_pull, ["pull_id"]), "run_date")
         append_batch(self.log, arrived, batch_id)
 
-        # One row per calendar day at most.
-        is_touched = F.col("run_date").isin([row.run_date for row in arrived.select("run_date").distinct().collect()])
-        pages = self._per_page(self.log.read().where(is_touched))
-        active = self.pulls.where(is_touched).join(pages.groupBy("pull_id").agg(*self._activity()), "pull_id")
+        pulls, pages = self.pulls.where(is_touched), self._per_page(self.log.read().where(is_touched))
         answered = pages.where("answer IS NOT NULL").select(*PAGE_KEY, "answer.record_count")
-        self.status.replace_partitions(
-            paging.pages_reached(active, answered)
-            .groupBy("pull_id", "run_date", "request_count", "last_fetched_at")
-            .agg(*paging.outcome_measures(on_gap="waiting"))
-        )
+        outcomes = paging.pull_outcomes(pulls, paging.pages_reached(pulls, answered), on_gap="waiting")
+        self.status.replace_partitions(outcomes.join(pages.groupBy("pull_id").agg(*self._activity()), "pull_id"))
 
     def result(self) -> DataFrame:
         return self.status.read().select(

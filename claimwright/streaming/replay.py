@@ -1,12 +1,10 @@
 """Replaying stored tables through a streaming job, to fill its tables from history."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.operators.frames import spread
 from claimwright.session import concurrently
 from claimwright.sources.inputs import Tables
 from claimwright.storage import files
@@ -14,34 +12,37 @@ from claimwright.streaming.job import StreamJob, read_feed
 
 ARRIVAL_COLUMNS = {"claims_part_a": "loaded_at", "claims_part_b": "loaded_at", "api_pages": "fetched_at"}
 
-# The history arrives in two parts, each to be read in this many batches.
-_BATCHES = {"earlier": 2, "later": 1}
+# The parts of the history that are waiting in the inbox each time the job is started.
+_STARTS = ((0, 1), (2,))
 
 
-def _parts(rows: DataFrame, arrival_column: str) -> dict[str, DataFrame]:
-    """All rows, cut at the moment that gives every batch about the same number of them."""
-    arrival = F.unix_micros(arrival_column)
-    share = _BATCHES["earlier"] / sum(_BATCHES.values())
-    cut = F.timestamp_micros(F.lit(rows.agg(F.percentile_approx(arrival, share, 100)).first()[0] or 0))
-    return {"earlier": rows.where(F.col(arrival_column) <= cut), "later": rows.where(F.col(arrival_column) > cut)}
+def _thirds(rows: DataFrame, arrival_column: str) -> list[DataFrame]:
+    """All rows in three parts of about equal size, in order of arrival."""
+    arrival = F.col(arrival_column)
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(arrival), [1 / 3, 2 / 3], 100)).first()[0] or [0, 0]
+    first, second = (F.timestamp_micros(F.lit(cut)) for cut in cuts)
+    return [rows.where(part) for part in (arrival <= first, (arrival > first) & (arrival <= second), arrival > second)]
 
 
 def replay(job: StreamJob, history: Tables) -> DataFrame:
     """Deliver every row of the job's feeds as files, drain them, and return the job's table.
 
-    The job stops after the earlier part of the history and restarts from its saved progress for
-    the later one, as a scheduled stream does. A second replay into a warehouse delivers nothing.
+    The job stops after the earlier parts of the history and restarts from its saved progress for
+    the last one, as a scheduled stream does. A second replay into a warehouse delivers nothing.
     """
     spark, inbox = job.spark, f"stream_inbox/{job.name}"
-    parts = {feed: _parts(history.read(feed), ARRIVAL_COLUMNS[feed]) for feed in job.feeds}
+    parts = {feed: _thirds(history.read(feed), ARRIVAL_COLUMNS[feed]) for feed in job.feeds}
 
-    def deliver(feed: str, part: str) -> DataFrame:
-        delivery = job.warehouse.table(f"{inbox}/{feed}/{part}")
+    def deliver(feed: str, number: int) -> int:
+        delivery = job.warehouse.table(f"{inbox}/{feed}/part_{number}")
         if not delivery.exists():
-            delivery.replace(spread(parts[feed][part]))
-        files_per_batch = math.ceil(files.count_matching(spark, f"{delivery.path}/*.parquet") / _BATCHES[part])
-        return read_feed(spark, f"{job.warehouse.root}/{inbox}", feed, files_per_batch)
+            delivery.replace(parts[feed][number])
+        return files.count_matching(spark, f"{delivery.path}/*.parquet")
 
-    for part in _BATCHES:
-        job.start(*concurrently(spark, [partial(deliver, feed, part) for feed in job.feeds])).awaitTermination()
+    def feed_after(numbers: tuple[int, ...], feed: str) -> DataFrame:
+        file_counts = concurrently(spark, [partial(deliver, feed, number) for number in numbers])
+        return read_feed(spark, f"{job.warehouse.root}/{inbox}", feed, files_per_batch=max(file_counts))
+
+    for numbers in _STARTS:
+        job.start(*concurrently(spark, [partial(feed_after, numbers, feed) for feed in job.feeds])).awaitTermination()
     return job.result()
