@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.numbers import money_ratio, prorate, ratio
-from claimwright.models.features import PROVIDER_YEAR
-from claimwright.models.intermediate import PROCEDURE_YEAR, physician_payment, procedure_totals, provider_counts
+from claimwright.functions.numbers import money_ratio, prorate, ratio, total_amount
+from claimwright.models.intermediate import PROCEDURE_YEAR, procedure_totals, provider_counts
+from claimwright.models.marts import paid_stays
 from claimwright.operators.lookup import join_lookup
 from claimwright.storage.scratch import checkpoint
 
@@ -66,19 +66,43 @@ def cost_growth(rollup: DataFrame) -> DataFrame:
     )
 
 
-def cost_index(physician_claims: DataFrame) -> DataFrame:
-    """Each provider's yearly payments against the cost of the same services at national prices."""
-    claims = physician_claims.select("provider_npi", *PROCEDURE_YEAR, "total_services", "avg_medicare_payment")
-    prices = claims.groupBy(*PROCEDURE_YEAR).agg(
-        money_ratio(physician_payment(), F.sum("total_services")).alias("national_price")
-    )
+def _cost_index(claims: DataFrame, provider: str, code: str, volume: str) -> DataFrame:
+    priced_by = [code, "claim_year"]
+    claims = claims.select(provider, *priced_by, volume, "avg_medicare_payment")
+    paid = total_amount(volume, "avg_medicare_payment")
+    prices = claims.groupBy(*priced_by).agg(money_ratio(paid, F.sum(volume)).alias("national_price"))
     return (
-        join_lookup(claims, prices, PROCEDURE_YEAR)
-        .groupBy(*PROVIDER_YEAR)
+        join_lookup(claims, prices, priced_by)
+        .groupBy(provider, "claim_year")
         .agg(
-            F.sum("total_services").alias("total_services"),
-            physician_payment().alias("actual_payment"),
-            F.expr("sum(total_services * national_price) AS expected_payment"),
+            F.sum(volume).alias(volume),
+            paid.alias("actual_payment"),
+            total_amount(volume, "national_price").alias("expected_payment"),
         )
         .withColumn("cost_index", ratio("actual_payment", "expected_payment"))
     )
+
+
+def provider_cost_index(physician_claims: DataFrame) -> DataFrame:
+    """Each provider's yearly payments against the cost of the same services at national prices."""
+    return _cost_index(physician_claims, "provider_npi", "hcpcs_code", "total_services")
+
+
+def hospital_cost_index(inpatient_claims: DataFrame) -> DataFrame:
+    """Each hospital's yearly payments against the cost of the same case mix at national prices."""
+    return _cost_index(paid_stays(inpatient_claims), "provider_ccn", "drg_code", "total_discharges")
+
+
+def specialty_payment_variance(joined_claims: DataFrame) -> DataFrame:
+    """Per specialty and year, how much of the allowed amount the insurer left to patients and other payers."""
+    return (
+        joined_claims.where("payment_variance IS NOT NULL")
+        .groupBy("provider_specialty", "claim_year")
+        .agg(
+            F.sum("volume").alias("total_services"),
+            total_amount("volume", "avg_allowed_amount").alias("total_allowed_amount"),
+            total_amount("volume", "payment_variance").alias("total_variance"),
+            F.expr("count_if(payment_variance < 0) AS overpaid_rows"),
+        )
+        .withColumn("variance_share", money_ratio("total_variance", "total_allowed_amount"))
+    )

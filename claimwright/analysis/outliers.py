@@ -7,6 +7,7 @@ from claimwright.functions.numbers import mean_amount, money_ratio, ratio
 from claimwright.functions.statistics import OUTLIER_DEVIATIONS, is_outlier
 from claimwright.models.features import PROVIDER_YEAR, SPECIALTY_YEAR, STATS_KEY
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY, PROCEDURE_YEAR
+from claimwright.models.marts import paid_stays
 from claimwright.operators import distribution
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.peers import with_peer_z_score
@@ -44,15 +45,14 @@ def utilization_outliers(stats: DataFrame, deviations: float = OUTLIER_DEVIATION
     )
 
 
-def procedure_outliers(physician_claims: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
-    """Providers paid far more or less for a procedure than all who billed it that year."""
+def _price_outliers(claims: DataFrame, provider: str, code: str, volume: str, deviations: float) -> DataFrame:
     entries = checkpoint(
-        physician_claims.groupBy(*PHYSICIAN_CLAIM_KEY).agg(
-            F.sum("total_services").alias("total_services"), mean_amount("avg_medicare_payment").alias("payment")
+        claims.groupBy(provider, code, "claim_year").agg(
+            F.sum(volume).alias(volume), mean_amount("avg_medicare_payment").alias("payment")
         )
     )
     return (
-        with_peer_z_score(entries, PROCEDURE_YEAR, "payment")
+        with_peer_z_score(entries, [code, "claim_year"], "payment")
         .where(is_outlier("z_score", deviations))
         .selectExpr(
             *entries.columns,
@@ -60,11 +60,21 @@ def procedure_outliers(physician_claims: DataFrame, deviations: float = OUTLIER_
             "peer_avg AS peer_avg_payment",
             "peer_stddev AS peer_stddev_payment",
             "z_score",
-            "total_services * (payment - peer_avg) AS excess_payment",
+            f"{volume} * (payment - peer_avg) AS excess_payment",
         )
     )
 
 
+def procedure_outliers(physician_claims: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+    """Providers paid far more or less for a procedure than all who billed it that year."""
+    return _price_outliers(physician_claims, "provider_npi", "hcpcs_code", "total_services", deviations)
+
+
+def drg_outliers(inpatient_claims: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+    """Hospitals paid far more or less for a diagnosis group than all that treated it that year."""
+    return _price_outliers(paid_stays(inpatient_claims), "provider_ccn", "drg_code", "total_discharges", deviations)
+
+
 def overbilling(physician_claims: DataFrame, factor: float = OVERBILLING_FACTOR) -> DataFrame:
     """Provider-years with a claim marked up over ``factor`` times its procedure's median markup."""
     markup = money_ratio("avg_submitted_charge", "avg_medicare_allowed_amount").alias("markup")

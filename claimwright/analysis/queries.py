@@ -27,6 +27,11 @@ def procedure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.procedure_outliers(read_staged(spark, data_dir, PART_B))
 
 
+def drg_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals paid unusually much or little for a diagnosis group in a year."""
+    return outliers.drg_outliers(read_staged(spark, data_dir, PART_A))
+
+
 def overbilling_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers who mark up their charges over twice as much as is usual for the procedure."""
     return outliers.overbilling(read_staged(spark, data_dir, PART_B))
@@ -44,7 +49,17 @@ def trimmed_specialty_benchmarks(spark: SparkSession, data_dir: str) -> DataFram
 
 def provider_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's yearly payments against the same mix of procedures at national prices."""
-    return costs.cost_index(read_staged(spark, data_dir, PART_B))
+    return costs.provider_cost_index(read_staged(spark, data_dir, PART_B))
+
+
+def hospital_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's yearly payments against the same case mix at national prices."""
+    return costs.hospital_cost_index(read_staged(spark, data_dir, PART_A))
+
+
+def specialty_payment_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each specialty's yearly allowed amount the insurer left to others."""
+    return costs.specialty_payment_variance(UnstoredModels(InputFolder(spark, data_dir)).read("int_claims_joined"))
 
 
 def top_procedures_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:

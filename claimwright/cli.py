@@ -13,7 +13,7 @@ from claimwright.datasets import PART_B
 from claimwright.errors import ClaimsError, UnusablePullError
 from claimwright.models.catalog import LAYERS, MODELS
 from claimwright.models.staging import stage_claims
-from claimwright.plans import load
+from claimwright.plans import extract, load
 from claimwright.plans.build import StoredModels
 from claimwright.plans.daily import STAGES, DailyRun
 from claimwright.plans.fetch import fetch_runs
@@ -24,7 +24,8 @@ from claimwright.quality.freshness import FRESHNESS_LIMIT_HOURS, freshness, requ
 from claimwright.quality.suite import require_passed, run_tests, standard_tests
 from claimwright.registry import all_queries
 from claimwright.session import open_session
-from claimwright.sources.inputs import InputFolder
+from claimwright.sources.file_drop import FileDrop
+from claimwright.sources.inputs import InputFolder, Tables
 from claimwright.sources.landing import LandingZone
 from claimwright.sources.paging import DEFAULT_MAX_PAGES, DEFAULT_PAGE_SIZE
 from claimwright.sources.web import WebService
@@ -34,6 +35,8 @@ from claimwright.streaming.claims import InpatientUpsert, LoadMonitor, OutlierAl
 from claimwright.streaming.job import StreamJob, read_feed
 from claimwright.streaming.pages import PageIngest, PullTracker
 
+type AddOption = Callable[..., argparse.Action]
+
 _CLAIM_STREAMS = {job.name: job for job in (PhysicianStaging, InpatientUpsert, ProviderTotals, LoadMonitor)}
 _PAGE_STREAMS = {job.name: job for job in (PageIngest, PullTracker)}
 
@@ -44,7 +47,10 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
-        self.inputs = InputFolder(spark, options.data)
+        self.folder = InputFolder(spark, options.data)
+        self.inputs: Tables = self.folder
+        if getattr(options, "drop", None):
+            self.inputs = FileDrop(options.drop, self.folder, options.page_size, options.max_pages)
 
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
@@ -63,7 +69,9 @@ class Commands:
     def fetch(self) -> None:
         """Fetch the year of each run date from the web service into the data folder."""
         options, service = self.options, WebService(dict(self.options.url))
-        pulls = fetch_runs(self.inputs, service, options.dates, options.page_size, options.max_pages, options.connections)
+        pulls = fetch_runs(
+            self.folder, service, options.dates, options.page_size, options.max_pages, options.connections
+        )
         if not self._show(pulls).where("status <> 'accepted'").isEmpty():
             raise UnusablePullError("not every pull was accepted")
 
@@ -79,6 +87,14 @@ class Commands:
         load.create_raw_tables(self._warehouse(), self.inputs)
         self._show(load.backfill(LandingZone.of(self.inputs), self._warehouse(), self.options.first, self.options.last))
 
+    def extract(self) -> None:
+        """Land all pulls, or all CSV deliveries, in the lake without loading them."""
+        if self.options.channel == "csv":
+            self._show(extract.ingest_csv(self.inputs.read("csv_files"), self._warehouse()))
+        else:
+            zone = LandingZone.of(self.inputs)
+            self._show(extract.extraction_report(zone, extract.extract_pages(zone, self._warehouse())))
+
     def load(self) -> None:
         """Append the lake's unloaded runs to the raw tables, or let the newest replace each year."""
         job = load.replace_years if self.options.replace_years else load.load_lake
@@ -113,9 +129,9 @@ class Commands:
         self._show(write_profile_report(self._stored(), self._warehouse()))
 
     def stream(self) -> None:
-        """Run a streaming job over the Parquet files that arrive under INBOX/<table>/."""
+        """Run a streaming job over the Parquet files that arrive in INBOX/<table>/."""
         job, options = self._stream_job(self.options.job), self.options
-        feeds = [read_feed(self.spark, options.inbox, feed, options.files_per_batch) for feed in job.feeds]
+        feeds = [read_feed(self.spark, f"{options.inbox}/{feed}", feed, options.files_per_batch) for feed in job.feeds]
         job.start(*feeds, every=options.every).awaitTermination()
 
     def _stream_job(self, name: str) -> StreamJob:
@@ -146,12 +162,22 @@ class Commands:
             self._show(rows)
 
 
+def _paging_options(option: AddOption) -> None:
+    option("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="records in a full page")
+    option("--max-pages", type=int, default=DEFAULT_MAX_PAGES, help="most pages that one pull reads")
+
+
+def _drop_options(option: AddOption) -> None:
+    option("--drop", help="take pages and CSV files from plain files under DROP/<dataset>/<run date>/")
+    _paging_options(option)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimwright", description="Claims ingestion and analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List all queries.")
 
-    def command(method: Callable[[Commands], None], needs_warehouse: bool = True) -> Callable[..., argparse.Action]:
+    def command(method: Callable[[Commands], None], needs_warehouse: bool = True) -> AddOption:
         own = commands.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
         own.set_defaults(method=method)
         own.add_argument("--data", required=True, help="folder of the input tables")
@@ -163,17 +189,21 @@ def _parser() -> argparse.ArgumentParser:
     option = command(Commands.fetch, needs_warehouse=False)
     option("dates", nargs="+", type=date.fromisoformat, metavar="RUN_DATE")
     option("--url", nargs=2, action="append", required=True, metavar=("DATASET", "ADDRESS"))
-    option("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
-    option("--max-pages", type=int, default=DEFAULT_MAX_PAGES)
+    _paging_options(option)
     option("--connections", type=int, default=8, help="most requests under way at once")
     option = command(Commands.daily)
+    _drop_options(option)
     option("date", type=date.fromisoformat, metavar="RUN_DATE")
     option("--through", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     option("--redo", action="store_true", help="also repeat the stages that have passed")
     option("--min-rows", type=int, default=MIN_STAGED_ROWS, help="least rows of a healthy staged table")
     option = command(Commands.backfill)
+    _drop_options(option)
     option("--first", type=date.fromisoformat, metavar="RUN_DATE")
     option("--last", type=date.fromisoformat, metavar="RUN_DATE")
+    option = command(Commands.extract)
+    _drop_options(option)
+    option("--channel", choices=CHANNELS, default="pages")
     option = command(Commands.load)
     option("--channel", choices=CHANNELS, default="pages")
     option("--replace-years", action="store_true")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 INTEGER_NOTATION = r"^ *+[+-]?[0-9]++ *+\z"
 DECIMAL_NOTATION = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+# Rules out a number other than zero whose exponent is a billion or more.
+_NOT_VAST = r"^(?![^1-9eE]*+[1-9][^eE]*+[eE]\+?0*+[0-9]{10})"
+
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 _WHOLE = "decimal(38,0)"
@@ -16,14 +19,15 @@ _WHOLE = "decimal(38,0)"
 def _read_number(text: str, is_plain: str, rounded_as: str, result_type: str) -> Column:
     """Cast plain text straight away; only what is left pays for the pattern.
 
-    Values next to zero bypass the decimal cast, which stalls on '1e-999999999' and refuses '0e99'.
+    Extreme exponents bypass the decimal cast, which stalls on '1e-999999999', refuses '0e99' and
+    fails the whole job on '1e2147483647'.
     """
     digit_at_both_ends = f"{text} >= '0' AND {text} < ':' AND contains('0123456789', substring({text}, -1))"
     return F.expr(
         f"""coalesce(
             IF({digit_at_both_ends} AND {is_plain}, try_cast({text} AS {result_type}), NULL),
             CASE
-                WHEN {text} NOT RLIKE r'{DECIMAL_NOTATION}' THEN NULL
+                WHEN {text} NOT RLIKE r'{_NOT_VAST}{DECIMAL_NOTATION}' THEN NULL
                 WHEN abs(try_cast({text} AS double)) < 0.001 THEN cast(0 AS {result_type})
                 ELSE try_cast(try_cast({text} AS {rounded_as}) AS {result_type})
             END
@@ -40,7 +44,9 @@ def read_count(column: str) -> Column:
 def read_amount(column: str) -> Column:
     """Text as money, rounded half away from zero to cents; null if unreadable or too large."""
     text = f"`{column}`"
-    return _read_number(text, f"NOT contains({text}, '-') AND length({text}) = octet_length({text})", AMOUNT, AMOUNT)
+    # A point near the end leaves no room for an extreme exponent.
+    is_plain = f"contains(substring({text}, -7), '.') AND length({text}) = octet_length({text})"
+    return _read_number(text, is_plain, AMOUNT, AMOUNT)
 
 
 def as_column(value: Column | str) -> Column:

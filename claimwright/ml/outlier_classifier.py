@@ -1,25 +1,23 @@
 """Scoring how likely a provider is a payment outlier, without looking at its average payment."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import clamp
 from claimwright.functions.statistics import is_outlier, mean, sample_stddev, z_score
+from claimwright.ml import classification
 from claimwright.ml.holdout import latest_year, report_accuracy
 from claimwright.models.features import FEATURE_GRAIN, SPECIALTY_YEAR
-from claimwright.operators.frames import small_frame
 from claimwright.operators.lookup import join_lookup
-from claimwright.operators.running import with_total_before
 from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Warehouse
 
 MODEL_NAME = "high_cost_outlier"
 LABEL = "is_high_cost_outlier"
 
-# The model sees how far each of these lies above and below the provider's specialty that year.
+# The model sees how far each of these lies above and below the specialty that year, or that it is unknown.
 SIGNALS = ("avg_allowed_amount", "stddev_payment", "cost_per_beneficiary", "procedure_diversity")
+INPUTS_PER_SIGNAL = 3
 MAX_DEVIATIONS = 4.0
 
 
@@ -43,27 +41,6 @@ def _examples(measures: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> LogisticRegressionModel:
-    examples = training.select("inputs", F.col(LABEL).cast("double").alias("label"))
-    if examples.select("label").distinct().count() < 2:
-        # With nothing to tell apart, two alike examples give a model that scores everyone the same.
-        blank = [0.0] * 3 * len(SIGNALS)
-        examples = small_frame(training.sparkSession, [(blank, 0.0), (blank, 1.0)], "inputs array<double>, label double")
-    regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-    return regression.fit(examples.withColumn("features", array_to_vector("inputs")))
-
-
-def area_under_curve(scores: DataFrame) -> DataFrame:
-    """One row: the chance that an outlier outscores another provider of its year, ties counting half."""
-    per_score = scores.groupBy("claim_year", "outlier_score").agg(
-        F.count_if(LABEL).alias("outliers"), F.count_if(~F.col(LABEL)).alias("others")
-    )
-    ranked = with_total_before(per_score, ["claim_year"], ["outlier_score"], "others", "others_below")
-    return ranked.selectExpr(
-        "try_divide(sum(outliers * (others_below + others / 2)), double(sum(outliers)) * sum(others)) AS roc_auc"
-    )
-
-
 def score_latest_year(measures: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train on all years but the latest, store the model, and score that year with the stored one.
 
@@ -72,11 +49,9 @@ def score_latest_year(measures: DataFrame, warehouse: Warehouse) -> DataFrame:
     examples = checkpoint(_examples(measures))
     is_held_out = F.col("claim_year") == latest_year(examples)
     model_path = f"{warehouse.root}/{MODEL_NAME}/model"
-    _fit(examples.where(~is_held_out)).write().overwrite().save(model_path)
+    classification.train(examples.where(~is_held_out), LABEL, INPUTS_PER_SIGNAL * len(SIGNALS), model_path)
 
-    wanted = examples.where(is_held_out).withColumn("features", array_to_vector("inputs"))
-    scored = LogisticRegressionModel.load(model_path).transform(wanted)
-    score = vector_to_array("probability")[1].alias("outlier_score")
-    scores = warehouse.store(f"{MODEL_NAME}/scores", scored.select(*FEATURE_GRAIN, LABEL, score))
-    report_accuracy(warehouse, MODEL_NAME, area_under_curve(scores))
+    scored = classification.with_score(examples.where(is_held_out), model_path, "outlier_score")
+    scores = warehouse.store(f"{MODEL_NAME}/scores", scored)
+    report_accuracy(warehouse, MODEL_NAME, classification.area_under_curve(scores, LABEL, "outlier_score"))
     return scores

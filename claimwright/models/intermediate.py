@@ -15,6 +15,7 @@ from claimwright.operators.streaks import with_streak_number
 from claimwright.operators.versions import keep_greatest
 
 CLAIM_IDENTITY = ["claim_type", "provider_id", "service_code", "claim_year"]
+INPATIENT_CLAIM_KEY = ["provider_ccn", "drg_code", "claim_year"]
 PHYSICIAN_CLAIM_KEY = ["provider_npi", "hcpcs_code", "claim_year"]
 PROCEDURE_YEAR = ["hcpcs_code", "claim_year"]
 
@@ -169,9 +170,7 @@ def procedure_rollup(physician_claims: DataFrame) -> DataFrame:
 def provider_history(physician_claims: DataFrame) -> DataFrame:
     """Dated versions of each provider: stretches of years with one name, specialty and state."""
     yearly = (
-        physician_claims.select("provider_npi", "claim_year", *PROVIDER_ATTRIBUTES)
-        .distinct()
-        .groupBy("provider_npi", "claim_year")
+        physician_claims.groupBy("provider_npi", "claim_year")
         .agg(F.min(F.struct(*nulls_last(*PROVIDER_ATTRIBUTES))).alias("chosen"))
         .select("provider_npi", "claim_year", "chosen.*")
     )

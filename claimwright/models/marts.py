@@ -92,19 +92,19 @@ def procedure_benchmarks(physician_claims: DataFrame, state_codes: DataFrame) ->
     return by_group_size(located, PROCEDURE_YEAR, _benchmark_ordinary_procedures, _benchmark_busy_procedures)
 
 
-def _paid_stays(inpatient_claims: DataFrame) -> DataFrame:
+def paid_stays(inpatient_claims: DataFrame) -> DataFrame:
     """Inpatient staging keeps implausible numbers for the quality tests; the marts leave them out."""
     return inpatient_claims.where("total_discharges > 0 AND avg_medicare_payment >= 0 AND claim_year IS NOT NULL")
 
 
-def hospital_utilization(inpatient_claims: DataFrame) -> DataFrame:
-    """Each hospital's yearly discharges, payments and markup, ranked by payments within its state."""
+def hospital_totals(inpatient_claims: DataFrame) -> DataFrame:
+    """Each hospital's yearly discharges, payments and markup."""
     discharges = F.sum("total_discharges")
     payment = total_amount("total_discharges", "avg_medicare_payment")
     charged = total_amount("total_discharges", F.when(F.isnotnull("avg_total_payment"), F.col("avg_covered_charge")))
     received = total_amount("total_discharges", F.when(F.isnotnull("avg_covered_charge"), F.col("avg_total_payment")))
-    hospitals = (
-        _paid_stays(inpatient_claims)
+    return (
+        paid_stays(inpatient_claims)
         .groupBy("provider_ccn", "claim_year")
         .agg(
             F.min("provider_state").alias("provider_state"),
@@ -115,13 +115,18 @@ def hospital_utilization(inpatient_claims: DataFrame) -> DataFrame:
             money_ratio(charged, received).alias("markup_ratio"),
         )
     )
+
+
+def hospital_utilization(inpatient_claims: DataFrame) -> DataFrame:
+    """``hospital_totals`` with each hospital's rank by payments within its state and year."""
+    hospitals = hospital_totals(inpatient_claims)
     return with_rank(hospitals, ["provider_state", "claim_year"], "total_payment", "rank_in_state")
 
 
 def drg_benchmarks(inpatient_claims: DataFrame) -> DataFrame:
     """What hospitals are paid per diagnosis group and year, with percentiles weighted by discharges."""
     keys = ["drg_code", "claim_year"]
-    stays = _paid_stays(inpatient_claims)
+    stays = paid_stays(inpatient_claims)
     hospitals = stays.groupBy(*keys).agg(F.count_distinct("provider_ccn").alias("hospital_count"))
     payments = (
         distribution.of(stays, keys, "avg_medicare_payment", "total_discharges")

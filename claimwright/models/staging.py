@@ -92,9 +92,7 @@ def providers(physician_claims: DataFrame) -> DataFrame:
     attributes = [*PROVIDER_ATTRIBUTES, "provider_city"]
     newest_first = F.struct((-F.col("claim_year")).alias("age"), *nulls_last(*attributes))
     return (
-        physician_claims.select("provider_npi", "claim_year", *attributes)
-        .distinct()
-        .groupBy("provider_npi")
+        physician_claims.groupBy("provider_npi")
         # Staging admits only the calendar years since the first claim year, so the set stays tiny.
         .agg(F.min(newest_first).alias("newest"), F.collect_set("claim_year").alias("years"))
         .select(

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.datasets import PART_B
-from claimwright.errors import UnusablePullError
 from claimwright.functions.clock import instant
 from claimwright.models.catalog import MODELS, UnstoredModels
+from claimwright.operators.frames import small_frame
 from claimwright.plans import extract, incremental, load
 from claimwright.plans.build import StoredModels
-from claimwright.plans.daily import DailyRun
+from claimwright.plans.daily import REPORT_SCHEMA, DailyRun
 from claimwright.plans.report import write_profile_report
 from claimwright.quality.suite import require_passed, run_tests
 from claimwright.session import concurrently
@@ -35,11 +35,8 @@ class DrillStop(Exception):
     """Stops a job on purpose, to rehearse its recovery."""
 
 
-def _latest_run_date(inputs: InputFolder) -> date:
-    latest = inputs.read("api_pulls").agg(F.max("run_date")).first()[0]
-    if latest is None:
-        raise UnusablePullError("the landing zone has no pulls to take a run date from")
-    return latest
+def _latest_run_date(inputs: InputFolder) -> date | None:
+    return inputs.read("api_pulls").agg(F.max("run_date")).first()[0]
 
 
 def _extract_then(
@@ -60,7 +57,10 @@ def daily_claims_run(
 ) -> DataFrame:
     """Run all stages for a date, by default the latest one pulled, and return the run report."""
     inputs = InputFolder(spark, data_dir)
-    return DailyRun(inputs, Warehouse(spark, output), run_date or _latest_run_date(inputs)).run()
+    run_date = run_date or _latest_run_date(inputs)
+    if run_date is None:
+        return small_frame(spark, [], REPORT_SCHEMA)
+    return DailyRun(inputs, Warehouse(spark, output), run_date).run()
 
 
 def extract_to_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -159,11 +159,13 @@ def resume_stopped_run(
         if step == stop_after:
             raise DrillStop(step)
 
-    with suppress(DrillStop):
-        DailyRun(inputs, warehouse, run_date, progress=stop_at_step).run(through="models")
-    report = DailyRun(inputs, Warehouse(spark, warehouse.root), run_date).run(through="models")
-    extracted = report.where("stage = 'extract' AND status = 'failed'").isEmpty()
-    return (warehouse if extracted else UnstoredModels(EmptyInputs(spark))).read("mart_provider_utilization")
+    if run_date is not None:
+        with suppress(DrillStop):
+            DailyRun(inputs, warehouse, run_date, progress=stop_at_step).run(through="models")
+        report = DailyRun(inputs, Warehouse(spark, warehouse.root), run_date).run(through="models")
+        if report.where("stage = 'extract' AND status = 'failed'").isEmpty():
+            return warehouse.read("mart_provider_utilization")
+    return UnstoredModels(EmptyInputs(spark)).read("mart_provider_utilization")
 
 
 def rebuild_failed_model(

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.datasets import DATASETS, Dataset
+from claimwright.datasets import DATASETS, FIRST_CLAIM_YEAR, Dataset
 from claimwright.functions.identifiers import npi_fault
 from claimwright.functions.text import labels_where
 from claimwright.models.features import PROVIDER_YEAR, STATS_KEY
@@ -14,11 +14,14 @@ from claimwright.models.intermediate import CLAIM_IDENTITY
 from claimwright.operators.frames import union_all
 from claimwright.session import concurrently
 from claimwright.sources.inputs import Tables
+from claimwright.storage.scratch import checkpoint
 
 MIN_STAGED_ROWS = 800_000
 LOWEST_PAYMENT = 0
 HIGHEST_PAYMENT = 1_000_000
 DRUG_INDICATORS = ["Y", "N"]
+MAX_LOST_SHARE = 0.5
+MIN_COMPARED_ROWS = 10
 
 # Keys and critical fields, which must not be null.
 NOT_NULL = {
@@ -119,6 +122,30 @@ def row_counts(tables: Tables, threshold: int = MIN_STAGED_ROWS) -> DataFrame:
     return _per_model(tables, [dataset.staged_model for dataset in DATASETS], check)
 
 
+def volume_drops(lines: DataFrame, max_lost: float = MAX_LOST_SHARE, min_rows: int = MIN_COMPARED_ROWS) -> DataFrame:
+    """The states and years that lost most of their rows since the year before, or all of them.
+
+    A table can pass ``row_counts`` although part of a year never arrived. Years after a claim
+    type's latest are not due yet, and a year with fewer than ``min_rows`` is no yardstick.
+    """
+    keys = ["claim_type", "provider_state", "claim_year"]
+    dated = lines.where(f"claim_year BETWEEN {FIRST_CLAIM_YEAR} AND year(current_date())")
+    counts = checkpoint(dated.withColumnRenamed("claim_state", "provider_state").groupBy(*keys).count())
+    # One row per claim type.
+    latest = F.broadcast(counts.groupBy("claim_type").agg(F.max("claim_year").alias("latest_year")))
+    return (
+        counts.where(F.col("count") >= min_rows)
+        .join(latest, "claim_type")
+        .where("claim_year < latest_year")
+        .selectExpr("claim_type", "provider_state", "claim_year + 1 AS claim_year", "count AS previous_rows")
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.expr("zeroifnull(sum(count)) AS row_count"), F.sum("previous_rows").alias("previous_rows"))
+        .withColumn("lost_share", F.expr("1 - row_count / previous_rows"))
+        .where(F.col("lost_share") > max_lost)
+    )
+
+
 def incomplete_claim_ids(tables: Tables) -> DataFrame:
     """Raw rows with a null in the provider, code or year that stand in for a claim id."""
 

@@ -91,7 +91,7 @@ def reconciliation(zone: LandingZone, raw: DataFrame, dataset: Dataset) -> DataF
     No rows are paired, so repeats cannot multiply.
     """
     keys = ["run_date", dataset.provider, dataset.code]
-    landed = zone.records(dataset).selectExpr(*keys, "true AS landed")
+    landed = zone.records(dataset, [dataset.provider, dataset.code]).selectExpr(*keys, "true AS landed")
     stored = join_lookup(raw.select(*keys), _run_dates(zone, dataset), ["run_date"], "left_semi")
     return (
         landed.unionByName(stored.selectExpr(*keys, "false AS landed"))

@@ -47,6 +47,11 @@ def dq_row_count(spark: SparkSession, data_dir: str, threshold: int = checks.MIN
     return checks.row_counts(UnstoredModels(InputFolder(spark, data_dir)), threshold)
 
 
+def dq_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States and years with under half the rows of the year before, a sign of a partial load."""
+    return checks.volume_drops(read_claim_lines(spark, data_dir))
+
+
 def dq_npi_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider identifiers with a wrong format or check digit."""
     return checks.invalid_npis(read_staged(spark, data_dir, PART_B))

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.datasets import DATASETS
-from claimwright.operators.frames import union_all
 from claimwright.schemas import snapshots, types, validation
 from claimwright.sources.inputs import InputFolder
 from claimwright.sources.landing import LandingZone, has_records
@@ -45,9 +43,7 @@ def schema_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed values that do not fit the numeric types in force on their run date."""
     inputs = InputFolder(spark, data_dir)
-    zone = LandingZone.of(inputs)
-    specs = types.specs_in_force(zone.pulls, inputs.read("column_specs"))
-    return union_all(types.type_check(zone.records(dataset), dataset, specs) for dataset in DATASETS)
+    return types.type_check(LandingZone.of(inputs), inputs.read("column_specs"))
 
 
 def schema_retyped_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.datasets import Dataset
+from claimwright.datasets import DATASETS
 from claimwright.functions.numbers import DECIMAL_NOTATION, INTEGER_NOTATION
 from claimwright.functions.text import sorted_list
+from claimwright.operators.frames import union_all
 from claimwright.operators.lookup import join_lookup
 from claimwright.sources.json_pages import page_value_types
+from claimwright.sources.landing import LandingZone
+from claimwright.storage.scratch import checkpoint_observing
 
 
 def specs_in_force(runs: DataFrame, column_specs: DataFrame) -> DataFrame:
@@ -26,20 +29,26 @@ def specs_in_force(runs: DataFrame, column_specs: DataFrame) -> DataFrame:
     )
 
 
-def type_check(records: DataFrame, dataset: Dataset, specs: DataFrame) -> DataFrame:
-    """Per run and numeric spec of ``specs_in_force``: how many values do not fit, and one of them."""
-    numeric = specs.where(
-        (F.col("dataset") == dataset.name)
-        & F.col("value_type").isin("integer", "decimal")
-        & F.col("column_name").isin(dataset.raw_columns)
+def type_check(zone: LandingZone, column_specs: DataFrame) -> DataFrame:
+    """Per landed run and numeric spec in force: how many values do not fit, and one of them."""
+    raw_columns = sorted({column for dataset in DATASETS for column in dataset.raw_columns})
+    is_checked = F.col("value_type").isin("integer", "decimal") & F.col("column_name").isin(raw_columns)
+    specs, found = checkpoint_observing(
+        specs_in_force(zone.pulls, column_specs).where(is_checked), names=F.collect_set("column_name")
     )
-    values = records.unpivot("run_date", dataset.raw_columns, "column_name", "value")
+    values = []
+    for dataset in DATASETS:
+        # Only columns that some spec calls numeric are decoded; the year keeps the list from being empty.
+        columns = [column for column in dataset.raw_columns if column in (*found["names"], "year")]
+        cells = zone.records(dataset, columns).unpivot("run_date", columns, "column_name", "value")
+        values.append(cells.withColumn("dataset", F.lit(dataset.name)))
+
     value = F.col("value")
     is_integer, is_decimal = value.rlike(INTEGER_NOTATION), value.rlike(DECIMAL_NOTATION)
     fits = F.when(F.col("value_type") == "integer", is_integer).otherwise(is_decimal)
     spec = ["dataset", "run_date", "column_name", "valid_from", "value_type", "spec_id"]
     return (
-        join_lookup(values, numeric, ["run_date", "column_name"])
+        join_lookup(union_all(values), specs, ["dataset", "run_date", "column_name"])
         # All fitting values collapse into one hashed row, which leaves little for the sort of min.
         .groupBy(*spec, F.when(~fits, value).alias("unfit"))
         .agg(F.count(value).alias("occurrences"))

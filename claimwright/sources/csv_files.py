@@ -54,12 +54,13 @@ class CsvDeliveries:
         about_file = ["file_id", "dataset", "run_date", "landed_at", "status", "missing_columns", "columns"]
         records = F.expr("IF(status = 'accepted', slice(lines, 2, size(lines)), NULL)")
         fits_header = F.expr("array_size(fields) = array_size(columns)")
+        tasks = int(self.files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return checkpoint(
             with_column_verdict(headed)
             .withColumn("status", F.expr("IF(status = 'unknown_dataset' OR size(lines) > 1, status, 'empty')"))
             .select(*about_file, F.posexplode_outer(records).alias("record_number", "line"))
-            # One huge file must not leave all its records to the task that read it.
-            .repartition("file_id", "record_number")
+            # Ranges share a huge file among tasks, yet keep a run's records together in few files.
+            .repartitionByRange(tasks, "run_date", "dataset", "file_id", "record_number")
             .withColumn("fields", _fields(F.col("line")))
             .select(
                 *about_file,

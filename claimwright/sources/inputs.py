@@ -41,7 +41,7 @@ class InputFolder:
         self.path = str(path).rstrip("/")
 
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self._path_of(name))
+        return files.exists(self.spark, self.path_of(name))
 
     def read(self, name: str) -> DataFrame:
         """The table in its declared schema.
@@ -50,15 +50,15 @@ class InputFolder:
         an absent column as nulls.
         """
         schema = StructType.fromDDL(SCHEMAS[name])
-        stored = self.spark.read.parquet(self._path_of(name))
+        stored = self.spark.read.parquet(self.path_of(name))
         require_columns(stored, schema.names, name)
         return stored.to(schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is a folder, or start it."""
-        rows.to(StructType.fromDDL(SCHEMAS[name])).write.mode("append").parquet(self._path_of(name))
+        rows.to(StructType.fromDDL(SCHEMAS[name])).write.mode("append").parquet(self.path_of(name))
 
-    def _path_of(self, name: str) -> str:
+    def path_of(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
 

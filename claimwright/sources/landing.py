@@ -1,5 +1,6 @@
 """The landing zone: pulls and their JSON pages, judged and read into records."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,16 +81,19 @@ class LandingZone:
         wanted = pulls.select("pull_id", "dataset", "run_date", "started_at", F.inline("pages"))
         return self.requests.select("request_id", "body").join(broadcast_if_small(wanted), "request_id")
 
-    def records(self, dataset: Dataset) -> DataFrame:
+    def records(self, dataset: Dataset, columns: Sequence[str] = ()) -> DataFrame:
         """Every record of the dataset's accepted pulls as raw text, numbered within its pull.
 
-        ``received_at`` is when the pull started.
+        ``received_at`` is when the pull started. Spark cannot prune inside the decoder, so a caller
+        that needs only some raw ``columns`` should name them.
         """
-        values = {name: F.expr(f"record[{place}]") for place, name in enumerate(dataset.raw_columns)}
-        values["year"] = year_or_run_year(values["year"])
+        columns = columns or dataset.raw_columns
+        values = {name: F.expr(f"record[{place}]") for place, name in enumerate(columns)}
+        if "year" in values:
+            values["year"] = year_or_run_year(values["year"])
         return (
             self.accepted_pages(dataset)
-            .select("*", F.posexplode(page_values("body", dataset.raw_columns)).alias("position", "record"))
+            .select("*", F.posexplode(page_values("body", columns)).alias("position", "record"))
             .select(
                 "pull_id",
                 F.expr("first_record + position AS record_number"),

@@ -9,7 +9,14 @@ from claimwright.datasets import DATASETS, PART_A, PART_B
 from claimwright.functions.clock import utc_date
 from claimwright.functions.statistics import is_outlier, z_score
 from claimwright.models.features import PROVIDER_YEAR
-from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY, PROCEDURE_YEAR, current_claims, physician_payment
+from claimwright.models.intermediate import (
+    CLAIM_VERSION_ORDER,
+    INPATIENT_CLAIM_KEY,
+    PHYSICIAN_CLAIM_KEY,
+    PROCEDURE_YEAR,
+    current_claims,
+    physician_payment,
+)
 from claimwright.models.staging import is_dropped, rejected_claims, stage_claims, with_typed_columns
 from claimwright.operators.frames import checkpoint_with_values, union_all
 from claimwright.operators.lookup import join_lookup
@@ -21,6 +28,9 @@ from claimwright.streaming.job import StreamJob, append_batch
 
 MIN_BENCHMARK_ROWS = 10
 
+_ARRIVAL = ["run_date", "loaded_at"]
+_INPATIENT_FIGURES = ["total_discharges", "avg_medicare_payment"]
+
 
 def _with_stored(table: Table, rows: DataFrame, is_touched: Column) -> DataFrame:
     """``rows`` together with the table's touched partitions; no other partition is read."""
@@ -40,7 +50,7 @@ class PhysicianStaging(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         outputs = {
-            self.staged: stage_claims(batch, PART_B, keep=["run_date", "loaded_at"]),
+            self.staged: stage_claims(batch, PART_B, keep=_ARRIVAL),
             self.quarantine: rejected_claims(batch, PART_B),
         }
         concurrently(self.spark, [partial(append_batch, table, rows, batch_id) for table, rows in outputs.items()])
@@ -59,21 +69,21 @@ class InpatientUpsert(StreamJob):
         super().__init__(warehouse)
         self.current = warehouse.table("current_claims_part_a", ["claim_year"])
 
-    @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
-        key = ["provider_ccn", "drg_code", "claim_year"]
-        arrival, figures = ["run_date", "loaded_at"], ["total_discharges", "avg_medicare_payment"]
-        newest = keep_greatest(versions, key, [*arrival, *figures], F.sum("version_count").alias("version_count"))
-        return newest.select(*key, *figures, *arrival, "version_count")
-
     def transform(self, raw: DataFrame) -> DataFrame:
-        claims = stage_claims(raw, PART_A, keep=["run_date", "loaded_at"])
-        return claims.where("claim_year IS NOT NULL").withColumn("version_count", F.lit(1))
+        claims = stage_claims(raw, PART_A, keep=_ARRIVAL).where("claim_year IS NOT NULL")
+        return claims.selectExpr(*INPATIENT_CLAIM_KEY, *_INPATIENT_FIGURES, *_ARRIVAL, "1L AS version_count")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updates, is_touched = checkpoint_with_values(self._newest(batch), "claim_year")
+        updates, is_touched = checkpoint_with_values(batch, "claim_year")
+
+        def upserted() -> DataFrame:
+            versions = _with_stored(self.current, updates, is_touched)
+            counted = F.sum("version_count").alias("version_count")
+            newest = keep_greatest(versions, INPATIENT_CLAIM_KEY, [*_ARRIVAL, *_INPATIENT_FIGURES], counted)
+            return newest.select(*batch.columns)
+
         # Version counts add up, so it matters that the table applies each batch only once.
-        self.current.revise(f"batch {batch_id}", lambda: self._newest(_with_stored(self.current, updates, is_touched)))
+        self.current.revise(f"batch {batch_id}", upserted)
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -91,10 +101,10 @@ class ProviderTotals(StreamJob):
         self.totals = warehouse.table("provider_totals", ["claim_year"])
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return stage_claims(raw, PART_B, keep=["run_date"])
+        return stage_claims(raw, PART_B, keep=["run_date"]).select(*PHYSICIAN_CLAIM_KEY, *CLAIM_VERSION_ORDER)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updates, is_touched = checkpoint_with_values(current_claims(batch), "claim_year")
+        updates, is_touched = checkpoint_with_values(batch, "claim_year")
         self.claims.revise(f"batch {batch_id}", lambda: current_claims(_with_stored(self.claims, updates, is_touched)))
         self.totals.replace_partitions(
             self.claims.read()

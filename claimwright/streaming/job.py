@@ -10,13 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from claimwright.sources.inputs import SCHEMAS
 from claimwright.storage.tables import Table, Warehouse
 
+_NEVER_AGAIN = "36500 days"
+_POLL_SECONDS = 0.05
 
-def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``<inbox>/<table>``, in the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder, in the declared schema of an input table."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{inbox}/{table}")
+    return reader.parquet(folder)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -64,3 +67,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .start()
         )
+
+    def run_one_batch(self, *streams: DataFrame) -> None:
+        """Go on from the saved progress for one batch, and stop cleanly once it is committed."""
+        query = self.start(*streams, every=_NEVER_AGAIN)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.lastProgress:
+                    return
+        finally:
+            query.stop()

@@ -1,48 +1,36 @@
 """Replaying stored tables through a streaming job, to fill its tables from history."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimwright.session import concurrently
-from claimwright.sources.inputs import Tables
+from claimwright.sources.inputs import InputFolder
 from claimwright.storage import files
 from claimwright.streaming.job import StreamJob, read_feed
 
-ARRIVAL_COLUMNS = {"claims_part_a": "loaded_at", "claims_part_b": "loaded_at", "api_pages": "fetched_at"}
+DEFAULT_BATCHES = 3
 
-# The parts of the history that are waiting in the inbox each time the job is started.
-_STARTS = ((0, 1), (2,))
 
+def _as_feed(job: StreamJob, history: InputFolder, table: str, batches: int) -> DataFrame:
+    """The table as a stream of that many batches, read in place if it has enough files for them."""
+    spark, rows, folder = job.spark, history.read(table), history.path_of(table)
+    if files.count_matching(spark, f"{folder}/*.parquet") < batches:
+        folder = f"{job.warehouse.root}/stream_inbox/{job.name}/{table}"
+        if not files.exists(spark, f"{folder}/_delivered"):
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, "overwrite")
+            files.write_note(spark, f"{folder}/_delivered", "")
+    return read_feed(spark, folder, table, math.ceil(files.count_matching(spark, f"{folder}/*.parquet") / batches))
 
-def _thirds(rows: DataFrame, arrival_column: str) -> list[DataFrame]:
-    """All rows in three parts of about equal size, in order of arrival."""
-    arrival = F.col(arrival_column)
-    cuts = rows.agg(F.percentile_approx(F.unix_micros(arrival), [1 / 3, 2 / 3], 100)).first()[0] or [0, 0]
-    first, second = (F.timestamp_micros(F.lit(cut)) for cut in cuts)
-    return [rows.where(part) for part in (arrival <= first, (arrival > first) & (arrival <= second), arrival > second)]
 
+def replay(job: StreamJob, history: InputFolder, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Stream every row of the job's feeds through it, and return the job's table.
 
-def replay(job: StreamJob, history: Tables) -> DataFrame:
-    """Deliver every row of the job's feeds as files, drain them, and return the job's table.
-
-    The job stops after the earlier parts of the history and restarts from its saved progress for
-    the last one, as a scheduled stream does. A second replay into a warehouse delivers nothing.
+    The job is stopped after its first batch and restarted for the rest, so that progress which
+    cannot be resumed shows at once and not hours later. A second replay finds nothing new.
     """
-    spark, inbox = job.spark, f"stream_inbox/{job.name}"
-    parts = {feed: _thirds(history.read(feed), ARRIVAL_COLUMNS[feed]) for feed in job.feeds}
-
-    def deliver(feed: str, number: int) -> int:
-        delivery = job.warehouse.table(f"{inbox}/{feed}/part_{number}")
-        if not delivery.exists():
-            delivery.replace(parts[feed][number])
-        return files.count_matching(spark, f"{delivery.path}/*.parquet")
-
-    def feed_after(numbers: tuple[int, ...], feed: str) -> DataFrame:
-        file_counts = concurrently(spark, [partial(deliver, feed, number) for number in numbers])
-        return read_feed(spark, f"{job.warehouse.root}/{inbox}", feed, files_per_batch=max(file_counts))
-
-    for numbers in _STARTS:
-        job.start(*concurrently(spark, [partial(feed_after, numbers, feed) for feed in job.feeds])).awaitTermination()
+    feeds = concurrently(job.spark, [partial(_as_feed, job, history, table, batches) for table in job.feeds])
+    job.run_one_batch(*feeds)
+    job.start(*feeds).awaitTermination()
     return job.result()
