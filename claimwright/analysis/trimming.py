@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.numbers import ratio
-from claimwright.functions.statistics import OUTLIER_DEVIATIONS, is_outlier, mean, outlier_distance, sample_stddev
+from claimwright.functions.statistics import (
+    OUTLIER_DEVIATIONS,
+    is_outlier,
+    mean,
+    outlier_distance,
+    sample_stddev,
+    z_score,
+)
 from claimwright.models.features import SPECIALTY_YEAR
 from claimwright.operators.frames import union_all
 from claimwright.operators.lookup import LookupJoin
@@ -60,7 +66,8 @@ def _trim_small_groups(values: DataFrame, deviations: float, max_trims: int) ->
     """One window per trim, all after a single shuffle. One trim more shows whether it has settled."""
     group = Window.partitionBy(*SPECIALTY_YEAR)
     remaining = F.expr("IF(removed_by IS NULL, avg_payment, NULL)")
-    stands_out = is_outlier(ratio(remaining - F.avg(remaining).over(group), F.stddev(remaining).over(group)), deviations)
+    z = z_score(remaining, F.avg(remaining).over(group), F.stddev(remaining).over(group))
+    stands_out = is_outlier(z, deviations)
     marked = values.selectExpr("*", "int(NULL) AS removed_by")
     for trim in range(1, max_trims + 2):
         marked = marked.withColumn("removed_by", F.coalesce("removed_by", F.when(stands_out, trim)))

@@ -22,7 +22,8 @@ def train(examples: DataFrame, label: str, width: int, model_path: str) -> None:
 
 def with_score(examples: DataFrame, model_path: str, name: str) -> DataFrame:
     """Replace ``inputs`` by the stored model's probability that the label is true."""
-    scored = LogisticRegressionModel.load(model_path).transform(examples.withColumn("features", array_to_vector("inputs")))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(examples.withColumn("features", array_to_vector("inputs")))
     return scored.select(*examples.drop("inputs").columns, vector_to_array("probability")[1].alias(name))
 
 

@@ -104,7 +104,10 @@ def predict_latest_year(physician_claims: DataFrame, warehouse: Warehouse) -> Da
     wanted = (
         claims.where(is_held_out & F.lit(not medians.isEmpty()))
         .groupBy(*PHYSICIAN_CLAIM_KEY)
-        .agg(F.min("provider_state").alias("provider_state"), mean_amount("avg_medicare_payment").alias("actual_payment"))
+        .agg(
+            F.min("provider_state").alias("provider_state"),
+            mean_amount("avg_medicare_payment").alias("actual_payment"),
+        )
     )
     predicted = PaymentModel.load(warehouse).predict(wanted).drop("provider_state")
     predictions = warehouse.store(f"{MODEL_NAME}/predictions", predicted)

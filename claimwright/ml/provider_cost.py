@@ -85,7 +85,8 @@ def predict_latest_year(physician_claims: DataFrame, warehouse: Warehouse) -> Da
     predicted = (
         LinearRegressionModel.load(model_path)
         .transform(wanted)
-        .select(*PROVIDER_YEAR, "previous_total", "actual_total", F.greatest(total, F.lit(0.0)).alias("predicted_total"))
+        .withColumn("predicted_total", F.greatest(total, F.lit(0.0)))
+        .select(*PROVIDER_YEAR, "previous_total", "actual_total", "predicted_total")
     )
     predictions = warehouse.store(f"{MODEL_NAME}/predictions", predicted)
 

@@ -65,7 +65,8 @@ def _with_claims_context(stays: DataFrame, inpatient_claims: DataFrame) -> DataF
     """Add the hospital's and the diagnosis group's figures of the year before the discharge."""
     a_year_later = inpatient_claims.withColumn("claim_year", F.try_add("claim_year", F.lit(1)))
     hospital, drg = ["provider_ccn", "claim_year"], ["drg_code", "claim_year"]
-    hospitals = hospital_totals(a_year_later).select(*hospital, "payment_per_discharge", "total_discharges", "markup_ratio")
+    figures = ["payment_per_discharge", "total_discharges", "markup_ratio"]
+    hospitals = hospital_totals(a_year_later).select(*hospital, *figures)
     price = money_ratio(total_amount("total_discharges", "avg_medicare_payment"), F.sum("total_discharges"))
     drgs = paid_stays(a_year_later).groupBy(*drg).agg(price.alias("drg_payment"))
     dated = stays.withColumn("claim_year", F.year("discharged_on"))

@@ -7,7 +7,9 @@ WITH hospitals AS (
         sum(paid) AS total_payment,
         sum(paid) / sum(total_discharges) AS payment_per_discharge,
         sum(total_discharges * avg_covered_charge::DECIMAL(28, 2)) FILTER (avg_total_payment IS NOT NULL) / nullif(
-            greatest(sum(total_discharges * avg_total_payment::DECIMAL(28, 2)) FILTER (avg_covered_charge IS NOT NULL), 0),
+            greatest(
+                sum(total_discharges * avg_total_payment::DECIMAL(28, 2)) FILTER (avg_covered_charge IS NOT NULL), 0
+            ),
             0
         ) AS markup_ratio
     FROM paid_stays

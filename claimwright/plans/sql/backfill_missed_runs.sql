@@ -2,7 +2,8 @@ WITH loaded AS (
     SELECT dataset, run_date, count(*) AS records FROM landed_identities GROUP BY ALL
 ),
 staged AS (
-    SELECT 'part_a' AS dataset, run_date, count(rndrng_prvdr_ccn || drg_cd) AS kept FROM landed_records_parta GROUP BY ALL
+    SELECT 'part_a' AS dataset, run_date, count(rndrng_prvdr_ccn || drg_cd) AS kept
+    FROM landed_records_parta GROUP BY ALL
     UNION ALL
     SELECT 'part_b', run_date, count(*) FROM landed_claims_partb GROUP BY ALL
 )

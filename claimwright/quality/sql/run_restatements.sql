@@ -21,5 +21,6 @@ SELECT
     was.avg_medicare_payment AS old_payment,
     now.avg_medicare_payment AS new_payment
 FROM (SELECT * FROM claims WHERE run_date = earlier) AS was
-FULL JOIN (SELECT * FROM claims WHERE run_date = later) AS now USING (earlier, later, provider_npi, hcpcs_code, claim_year)
+FULL JOIN (SELECT * FROM claims WHERE run_date = later) AS now
+    USING (earlier, later, provider_npi, hcpcs_code, claim_year)
 WHERE (old_services, old_payment) IS DISTINCT FROM (new_services, new_payment)

@@ -15,7 +15,7 @@ def _of_dataset(columns: Callable[[Dataset], list[str]]) -> Column:
 
 
 def with_column_verdict(deliveries: DataFrame) -> DataFrame:
-    """Judge each row's lower-case ``columns`` against the required ones of its ``dataset``.
+    """Check each row's lower-case ``columns`` against the required ones of its ``dataset``.
 
     Adds ``status`` ('accepted', 'missing_columns' or 'unknown_dataset') and the sorted lists
     ``missing_columns`` and ``unexpected_columns``. Unexpected columns never refuse a delivery.

@@ -60,5 +60,9 @@ class FileDrop:
 
     def _csv_files(self) -> DataFrame:
         return self._files("csv").selectExpr(
-            "xxhash64(dataset, run_date, file_name) AS file_id", "dataset", "run_date", "written_at AS landed_at", "body"
+            "xxhash64(dataset, run_date, file_name) AS file_id",
+            "dataset",
+            "run_date",
+            "written_at AS landed_at",
+            "body",
         )

@@ -117,7 +117,8 @@ def _snapshots(chance: random.Random) -> list[dict]:
             for seconds in (-86_400, -61, 1, 2):
                 at = datetime.combine(run_date, time(9), UTC) + timedelta(seconds=seconds)
                 name = f"{dataset}_schema_{at:%Y%m%d_%H%M%S}.json"
-                rows.append({"file_name": name, "dataset": dataset, "captured_at": at, "column_names": chance.choice(lists)})
+                names = chance.choice(lists)
+                rows.append({"file_name": name, "dataset": dataset, "captured_at": at, "column_names": names})
     # A file whose name is out of step with its time.
     return [*rows, rows[9] | {"file_name": "part_a_schema_20241104_000000.json"}]
 

@@ -70,10 +70,23 @@ def request(pull_id: int, page_offset: int, body: list | str | None, http_status
     return {"attempt": 1, "fetched_at": STARTED} | fixed | columns
 
 
+def csv_file(file_id: int, body: str | None, dataset="part_b", run_date=RUN_DATE) -> dict:
+    return {"file_id": file_id, "dataset": dataset, "run_date": run_date, "landed_at": STARTED, "body": body}
+
+
 def page_of(count: int) -> list[dict]:
     return [physician_record(code=f"C{number}") for number in range(count)]
 
 
+def healthy_tables() -> dict[str, list[dict]]:
+    """A landing zone with one run of three physician records and an inpatient one, all flawless."""
+    records = page_of(3)
+    return {
+        "api_pulls": [pull(1, "part_b"), pull(2, "part_a")],
+        "api_pages": [request(1, 0, records[:2]), request(1, 2, records[2:]), request(2, 0, [inpatient_record()])],
+    }
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     fields = (field.split() for field in SCHEMAS[table].split(", "))
     schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in fields})

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from claimwright.operators.sizing import GROUP_ROWS_SETTING
 from claimwright.session import open_session
 from claimwright.storage.tables import Warehouse
 from tests.awkward import write_awkward_inputs
@@ -33,13 +34,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def spark_without_broadcast(spark: SparkSession) -> SparkSession:
-    """A session in which every lookup counts as too large to broadcast, as on a very large input."""
+def spark_with_hot_groups(spark: SparkSession) -> SparkSession:
+    """A session in which a group of a few dozen rows counts as too large for one task."""
     session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "20")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session that plans as on a very large input: every group is large and no lookup is broadcast."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
 
 
+@pytest.fixture(params=["spark", "spark_with_hot_groups", "spark_at_scale"])
+def any_spark(request: pytest.FixtureRequest) -> SparkSession:
+    """Each of the three sessions in turn; a result must be the same in all."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
