@@ -28,7 +28,7 @@ from claimwright.sources.file_drop import FileDrop
 from claimwright.sources.inputs import InputFolder, Tables
 from claimwright.sources.landing import LandingZone
 from claimwright.sources.paging import DEFAULT_MAX_PAGES, DEFAULT_PAGE_SIZE
-from claimwright.sources.web import WebService
+from claimwright.sources.web import DEFAULT_CONNECTIONS, WebService
 from claimwright.storage.lake import CHANNELS, Lake
 from claimwright.storage.tables import Warehouse
 from claimwright.streaming.claims import InpatientUpsert, LoadMonitor, OutlierAlerts, PhysicianStaging, ProviderTotals
@@ -190,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     option("dates", nargs="+", type=date.fromisoformat, metavar="RUN_DATE")
     option("--url", nargs=2, action="append", required=True, metavar=("DATASET", "ADDRESS"))
     _paging_options(option)
-    option("--connections", type=int, default=8, help="most requests under way at once")
+    option("--connections", type=int, default=DEFAULT_CONNECTIONS, help="most requests under way at once")
     option = command(Commands.daily)
     _drop_options(option)
     option("date", type=date.fromisoformat, metavar="RUN_DATE")

@@ -3,10 +3,10 @@
 There are as many effects as keys, so they stay in DataFrames: each step is a join and an aggregate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY
@@ -26,34 +26,62 @@ class Factor:
     shrinkage: float = 0.0
 
 
+_PROCEDURE = Factor("procedure_effect", ("hcpcs_code", "claim_year"))
+_PROVIDER = Factor("provider_effect", ("provider_npi",))
+
+
+def _refit(cells: DataFrame, factor: Factor, others: Iterable[Factor]) -> DataFrame:
+    """The factor's effects: the mean of what the others' effects, which the cells carry, leave unexplained."""
+    unexplained = F.col("total") - F.col("row_count") * sum(F.col(other.name) for other in others)
+    row_count = F.sum("row_count")
+    return cells.groupBy(*factor.keys).agg(
+        row_count.alias("row_count"), (F.sum(unexplained) / (row_count + factor.shrinkage)).alias(factor.name)
+    )
+
+
 def fit_effects(cells: DataFrame, factors: Sequence[Factor], sweeps: int) -> dict[Factor, DataFrame]:
     """Per factor, its keys with their ``row_count`` and their effect under the factor's name.
 
     A cell has every factor's keys, none null, a ``row_count`` and the ``total`` of the modelled
-    value. Effects start at zero. A sweep sets each factor's effects in turn to the mean of what the
-    others leave unexplained. ``cells`` is read in every step, so it should be checkpointed.
+    value. Effects start at zero, and a sweep refits each factor in turn. ``cells`` is read in
+    every step, so it should be checkpointed.
     """
     effects: dict[Factor, DataFrame] = {}
     joins: dict[Factor, LookupJoin] = {}
     for _ in range(sweeps):
         for factor in factors:
-            rows, unexplained = cells, F.col("total")
-            for other in (other for other in effects if other != factor):
+            rows, others = cells, [other for other in effects if other != factor]
+            for other in others:
                 rows = joins[other].join(rows, effects[other].drop("row_count"))
-                unexplained -= F.col("row_count") * F.col(other.name)
-            row_count = F.sum("row_count")
-            fitted = measure(
-                rows.groupBy(*factor.keys).agg(
-                    row_count.alias("row_count"),
-                    (F.sum(unexplained) / (row_count + factor.shrinkage)).alias(factor.name),
-                )
-            )
+            fitted = measure(_refit(rows, factor, others))
             effects[factor] = fitted.rows
             if factor not in joins:
                 joins[factor] = LookupJoin.choose(cells, fitted, factor.keys)
     return effects
 
 
+def _fit_providers_in_place(cells: DataFrame, procedures: DataFrame, sweeps: int) -> DataFrame:
+    """The sweeps from the first procedure effects on, if those are small enough to be broadcast.
+
+    The cells are laid out by provider once and never shuffled again: a sweep finds each provider's
+    effect where its cells lie. A provider has at most one cell per row of ``procedures``.
+    """
+    own_cells = Window.partitionBy(*_PROVIDER.keys)
+    level = F.expr(f"sum(total - row_count * {_PROCEDURE.name})").over(own_cells) / F.sum("row_count").over(own_cells)
+    laid_out = cells.repartition(*_PROVIDER.keys).sortWithinPartitions(*_PROVIDER.keys).persist()
+
+    def priced(effects: DataFrame) -> DataFrame:
+        return laid_out.join(F.broadcast(effects.drop("row_count")), list(_PROCEDURE.keys))
+
+    try:
+        for _ in range(sweeps - 1):
+            levelled = priced(procedures).withColumn(_PROVIDER.name, level)
+            procedures = checkpoint(_refit(levelled, _PROCEDURE, [_PROVIDER]))
+        return checkpoint(_refit(priced(procedures), _PROVIDER, [_PROCEDURE]))
+    finally:
+        laid_out.unpersist()
+
+
 def provider_price_effects(physician_claims: DataFrame, sweeps: int = PRICE_EFFECT_SWEEPS) -> DataFrame:
     """Each provider's price level as a factor, net of the prices of the procedures that it bills."""
     cells = checkpoint(
@@ -61,7 +89,9 @@ def provider_price_effects(physician_claims: DataFrame, sweeps: int = PRICE_EFFE
         .groupBy(*PHYSICIAN_CLAIM_KEY)
         .agg(F.count("*").alias("row_count"), F.sum(F.log("avg_medicare_payment")).alias("total"))
     )
-    procedure = Factor("procedure_effect", ("hcpcs_code", "claim_year"))
-    provider = Factor("provider_effect", ("provider_npi",))
-    effects = fit_effects(cells, [procedure, provider], sweeps)[provider]
-    return effects.select("provider_npi", "row_count", F.exp(provider.name).alias("price_factor"))
+    procedures = measure(_refit(cells, _PROCEDURE, []))
+    if procedures.fits_broadcast:
+        effects = _fit_providers_in_place(cells, procedures.rows, sweeps)
+    else:
+        effects = fit_effects(cells, [_PROCEDURE, _PROVIDER], sweeps)[_PROVIDER]
+    return effects.select("provider_npi", "row_count", F.exp(_PROVIDER.name).alias("price_factor"))

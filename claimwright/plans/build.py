@@ -4,7 +4,6 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,25 +70,23 @@ class StoredModels:
         )
 
     def _build(self, names: list[str]) -> BuildResult:
-        """A model starts as soon as its inputs are stored; a failure stops only its dependents."""
+        """Layer by layer; within a layer, the models whose inputs are settled are built side by side."""
         result = BuildResult()
-        settled = {name: Event() for name in names}
-
-        def build_when_ready(model: Model) -> None:
-            upstream = [name for name in model.inputs if name in settled]
-            try:
-                for name in upstream:
-                    settled[name].wait()
-                if set(upstream) <= set(result.built):
-                    model.write(self.warehouse, model.build(*map(self.read, model.inputs)))
-                    result.built.append(model.name)
-                else:
-                    result.skipped.append(model.name)
-            except Exception as error:
-                log.error("model %s failed: %s", model.name, error)
-                result.failed[model.name] = error
-            finally:
-                settled[model.name].set()
-
-        concurrently(self.spark, [partial(build_when_ready, self.models[name]) for name in names])
+        for layer in LAYERS:
+            waiting = [name for name in names if self.models[name].layer == layer]
+            while ready := [name for name in waiting if set(self.models[name].inputs).isdisjoint(waiting)]:
+                concurrently(self.spark, [partial(self._attempt, self.models[name], result) for name in ready])
+                waiting = [name for name in waiting if name not in ready]
         return result
+
+    def _attempt(self, model: Model, result: BuildResult) -> None:
+        """A failure is noted instead of raised, so that it stops only the model's dependents."""
+        if any(name in result.failed or name in result.skipped for name in model.inputs):
+            result.skipped.append(model.name)
+            return
+        try:
+            model.write(self.warehouse, model.build(*map(self.read, model.inputs)))
+            result.built.append(model.name)
+        except Exception as error:
+            log.error("model %s failed: %s", model.name, error)
+            result.failed[model.name] = error

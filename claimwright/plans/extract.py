@@ -47,9 +47,7 @@ def _landing_writes(
             lake.write(dataset, records(dataset), run_dates)
 
     def set_aside() -> None:
-        layout = ["feed", "run_date"]
-        rows = refusals.select("*", _feed()).hint("rebalance", *layout)
-        warehouse.table(quarantine, layout).replace_partitions(rows, runs)
+        warehouse.table(quarantine, ["feed", "run_date"]).replace_partitions(refusals.select("*", _feed()), runs)
 
     return [*[partial(land, dataset) for dataset in DATASETS], set_aside]
 
@@ -68,7 +66,8 @@ def extract_pages(zone: LandingZone, warehouse: Warehouse) -> Lake:
     A refused pull stops no other. Extracting a run again replaces what it had landed.
     """
     lake = Lake(warehouse)
-    refusals = zone.verdicts.where("status <> 'accepted'").selectExpr(
+    refused = zone.verdicts.where("status <> 'accepted'").hint("rebalance", "run_date")
+    refusals = refused.selectExpr(
         "pull_id", "dataset", "run_date", "status AS reason", "missing_columns", "pages_read", "record_count"
     )
     concurrently(

@@ -12,7 +12,7 @@ from claimwright.operators.frames import small_frame
 from claimwright.sources.inputs import SCHEMAS, InputFolder
 from claimwright.sources.landing import LandingZone
 from claimwright.sources.paging import DEFAULT_MAX_PAGES, DEFAULT_PAGE_SIZE
-from claimwright.sources.web import WebService, fetch_pages
+from claimwright.sources.web import DEFAULT_CONNECTIONS, WebService, fetch_pages
 
 
 def _greatest(landing: InputFolder, table: str, column: str) -> int:
@@ -25,7 +25,7 @@ def fetch_runs(
     run_dates: Iterable[date],
     page_size: int = DEFAULT_PAGE_SIZE,
     max_pages: int = DEFAULT_MAX_PAGES,
-    connections: int = 8,
+    connections: int = DEFAULT_CONNECTIONS,
 ) -> DataFrame:
     """Pull each run date's year of each of the service's datasets; one verdict row per new pull.
 

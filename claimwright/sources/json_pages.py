@@ -97,7 +97,7 @@ def _per_page(decode: Callable, result_type: pa.DataType, body: str) -> Column:
         except UnicodeEncodeError:
             return pa.array(_encodable(decoded), result_type)
 
-    return F.arrow_udf(decode_pages, from_arrow_type(result_type))(body)
+    return F.arrow_udf(decode_pages, from_arrow_type(result_type))(F.try_validate_utf8(body))
 
 
 def page_outline(body: str) -> Column:

@@ -10,7 +10,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimwright.operators.frames import union_all
+from claimwright.operators.sizing import measure
 from claimwright.sources.json_pages import count_records
 from claimwright.sources.paging import HTTP_OK, HTTP_RATE_LIMITED, MAX_ATTEMPTS, PAGE_KEY
-from claimwright.storage.scratch import checkpoint
+from claimwright.storage.scratch import checkpoint_observing
 
 # The request loop travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +39,8 @@ SHORTEST_BACKOFF = 4
 LONGEST_BACKOFF = 60
 DEFAULT_RATE_LIMIT_WAIT = 30
 
+DEFAULT_CONNECTIONS = 8
+
 _ATTEMPT_SCHEMA = pa.schema(
     {
         "pull_id": pa.int64(),
@@ -66,10 +69,6 @@ class WebService:
     urls: Mapping[str, str]
     timeout: float = TIMEOUT
 
-    def prepare(self, pages: DataFrame) -> DataFrame:
-        """Add what ``request`` needs to the wanted pages, leaving out those it cannot ask for."""
-        return pages.where(F.col("dataset").isin(list(self.urls)))
-
     def request(self, page: dict, attempt: int) -> Answer:
         query = urlencode({"filter[year]": page["year"], "size": page["page_size"], "offset": page["page_offset"]})
         call = urllib.request.Request(f"{self.urls[page['dataset']]}?{query}", headers={"Accept": "application/json"})
@@ -116,11 +115,18 @@ def _request_pages(service: WebService, batches: Iterator[pa.RecordBatch]) -> It
             yield pa.RecordBatch.from_pylist(log, _ATTEMPT_SCHEMA)
 
 
-def fetch_pages(pulls: DataFrame, service: WebService, connections: int = 8, first_request_id: int = 1) -> DataFrame:
+def fetch_pages(
+    pulls: DataFrame,
+    service: WebService,
+    connections: int = DEFAULT_CONNECTIONS,
+    first_request_id: int = 1,
+    prepare: Callable[[DataFrame], DataFrame] = lambda pages: pages,
+) -> DataFrame:
     """Carry out the pulls and return the log of all requests, in the columns of ``api_pages``.
 
     ``connections`` is the greatest number of requests under way at once. Request ids start at
     ``first_request_id``, have gaps, and rise from wave to wave and from attempt to attempt.
+    ``prepare`` may add columns to the wanted pages, for a service whose requests need more.
     """
     unfinished = pulls.where("page_size > 0 AND max_pages > 0").selectExpr(
         "pull_id", "dataset", "year(run_date) AS year", "page_size", "max_pages"
@@ -131,17 +137,17 @@ def fetch_pages(pulls: DataFrame, service: WebService, connections: int = 8, fir
         pages = unfinished.selectExpr(
             "*", f"explode(sequence({first_page}L, least({end_page}L, max_pages) - 1)) AS page_number"
         ).withColumn("page_offset", F.expr("page_number * page_size"))
-        wave = checkpoint(
-            service.prepare(pages)
+        requests = (
+            prepare(pages)
             .repartition(connections, *PAGE_KEY)
             .mapInArrow(partial(_request_pages, service), from_arrow_schema(_ATTEMPT_SCHEMA))
             .select((F.monotonically_increasing_id() + first_request_id).alias("request_id"), "*")
         )
+        wave, ids = checkpoint_observing(requests, last=F.max("request_id"))
         waves.append(wave.drop("is_full"))
 
         all_full = wave.where("is_full").groupBy("pull_id").count().where(F.col("count") == end_page - first_page)
-        unfinished = checkpoint(unfinished.where(F.col("max_pages") > end_page).join(all_full, "pull_id", "left_semi"))
-        if unfinished.isEmpty():
+        going_on = measure(unfinished.where(F.col("max_pages") > end_page).join(all_full, "pull_id", "left_semi"))
+        if going_on.row_count == 0:
             return union_all(waves)
-        first_page = end_page
-        first_request_id = wave.agg(F.max("request_id")).first()[0] + 1
+        unfinished, first_page, first_request_id = going_on.rows, end_page, ids["last"] + 1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import Dataset
-from claimwright.operators.frames import small_frame, union_all
+from claimwright.operators.frames import small_frame
 from claimwright.session import concurrently
 from claimwright.storage import files
 from claimwright.storage.scratch import new_folder
@@ -43,10 +43,11 @@ class Lake:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The dataset's records of all years; a filter on ``run_date`` skips the other folders."""
-        paths = files.matching(self.spark, f"{self.root}/year=*/{dataset.name}")
-        folders = [Table(self.spark, path) for path in paths]
-        if years := [folder.read() for folder in folders if folder.exists()]:
-            return union_all(years)
         text = ", ".join(f"{column} string" for column in dataset.raw_columns)
-        origin = f"{CHANNELS[self.channel]} bigint, record_number bigint, run_date date"
-        return small_frame(self.spark, [], f"{origin}, {text}, received_at timestamp, extracted_at timestamp")
+        origin = f"{CHANNELS[self.channel]} bigint, record_number bigint"
+        schema = f"{origin}, {text}, received_at timestamp, extracted_at timestamp, run_date date"
+        years = files.matching(self.spark, f"{self.root}/year=*/{dataset.name}")
+        if not years:
+            return small_frame(self.spark, [], schema)
+        # The option lets one scan span several partitioned folders.
+        return self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*years)

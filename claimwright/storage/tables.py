@@ -59,7 +59,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, scope: Scope = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other ones in ``scope``."""
-        old_files = self._one_file_per_partition(scope)
+        old_files = self._one_file_per_partition(scope) if files.exists(self.spark, self.path) else []
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for old_file in old_files:

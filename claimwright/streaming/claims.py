@@ -30,6 +30,9 @@ MIN_BENCHMARK_ROWS = 10
 
 _ARRIVAL = ["run_date", "loaded_at"]
 _INPATIENT_FIGURES = ["total_discharges", "avg_medicare_payment"]
+_OPTIONAL_COLUMNS = tuple(
+    field.raw for dataset in DATASETS for field in dataset.fields if field.need != "required" and field.raw != "year"
+)
 
 
 def _with_stored(table: Table, rows: DataFrame, is_touched: Column) -> DataFrame:
@@ -64,6 +67,7 @@ class InpatientUpsert(StreamJob):
 
     name = "inpatient_upsert"
     feeds = (PART_A.raw_table,)
+    unused_columns = _OPTIONAL_COLUMNS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -94,6 +98,7 @@ class ProviderTotals(StreamJob):
 
     name = "provider_totals"
     feeds = (PART_B.raw_table,)
+    unused_columns = _OPTIONAL_COLUMNS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -131,6 +136,7 @@ class LoadMonitor(StreamJob):
     name = "load_monitor"
     feeds = tuple(dataset.raw_table for dataset in DATASETS)
     output_mode = "complete"
+    unused_columns = _OPTIONAL_COLUMNS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -169,6 +175,7 @@ class OutlierAlerts(StreamJob):
 
     name = "outlier_alerts"
     feeds = (PART_B.raw_table,)
+    unused_columns = _OPTIONAL_COLUMNS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

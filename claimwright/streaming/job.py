@@ -38,6 +38,8 @@ class StreamJob(ABC):
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    # Columns of the feeds that play no part in the result, and that a delivery may leave out.
+    unused_columns: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark

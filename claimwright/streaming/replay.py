@@ -15,7 +15,7 @@ DEFAULT_BATCHES = 3
 
 def _as_feed(job: StreamJob, history: InputFolder, table: str, batches: int) -> DataFrame:
     """The table as a stream of that many batches, read in place if it has enough files for them."""
-    spark, rows, folder = job.spark, history.read(table), history.path_of(table)
+    spark, rows, folder = job.spark, history.read(table).drop(*job.unused_columns), history.path_of(table)
     if files.count_matching(spark, f"{folder}/*.parquet") < batches:
         folder = f"{job.warehouse.root}/stream_inbox/{job.name}/{table}"
         if not files.exists(spark, f"{folder}/_delivered"):

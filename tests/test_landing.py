@@ -84,6 +84,11 @@ def test_anything_but_an_array_of_objects_is_unreadable(body):
     assert count_records(body) is None
 
 
+def test_a_body_cut_inside_a_character_is_unreadable_and_fails_no_job(spark):
+    cut = spark.range(1).selectExpr("""concat('[{"a": "', string(X'C3')) AS body""")
+    assert tuples(cut.select(page_values("body", ["a"]))) == [(None,)]
+
+
 def test_plain_files_are_served_as_the_landing_tables(spark, tmp_path):
     run = tmp_path / "part_b" / "2024-03-01"
     run.mkdir(parents=True)

@@ -107,7 +107,9 @@ def test_peer_groups_are_tight_and_repeatable(spark, fitted, medium_data):
     assert again == sorted(zip(rows.provider_npi, rows.peer_group))
 
 
-def test_price_effects_equal_alternating_means_in_pandas(spark, awkward_data):
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_price_effects_equal_alternating_means_in_pandas(session, awkward_data, request):
+    spark = request.getfixturevalue(session)
     claims = _expected("stg_claims_partb", awkward_data, "avg_medicare_payment").query("avg_medicare_payment > 0")
     logged, provider = np.log(claims.avg_medicare_payment), 0
     for _ in range(10):
