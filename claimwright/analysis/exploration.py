@@ -49,8 +49,9 @@ def staged_column_profile(inpatient_claims: DataFrame, physician_claims: DataFra
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of each numeric column."""
     numbers = F.array(*[F.col(name).cast("double") for name in columns])
+    counted = checkpoint(rows.select(F.posexplode(numbers).alias("place", "number")).groupBy("place", "number").count())
     figures = (
-        distribution.of_large_groups(rows.select(F.posexplode(numbers).alias("place", "number")), ["place"], "number")
+        distribution.of(counted, ["place"], "number", weight="count")
         .groupBy("place")
         .agg(
             F.sum("weight").alias("value_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.operators.frames import small_frame
-from claimwright.operators.running import with_total_before
+from claimwright.operators.running import with_totals_before
 
 
 def train(examples: DataFrame, label: str, width: int, model_path: str) -> None:
@@ -32,6 +32,6 @@ def area_under_curve(scores: DataFrame, label: str, score: str) -> DataFrame:
     per_score = scores.groupBy("claim_year", score).agg(
         F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("others")
     )
-    return with_total_before(per_score, ["claim_year"], [score], "others", "others_below").selectExpr(
+    return with_totals_before(per_score, ["claim_year"], [score], {"others_below": "others"}).selectExpr(
         "try_divide(sum(hits * (others_below + others / 2)), double(sum(hits)) * sum(others)) AS roc_auc"
     )

@@ -15,7 +15,7 @@ MODEL_NAME = "peer_groups"
 COMPONENTS = ("total_claims", "unique_procedures", "avg_payment_per_claim")
 GROUPS = 8
 
-_POINTS_PER_TASK = 250_000
+_POINTS_PER_TASK = 25_000
 _SEED = 1
 
 

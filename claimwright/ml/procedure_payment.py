@@ -86,7 +86,8 @@ class PaymentModel:
 def _median_payments(training: DataFrame) -> DataFrame:
     """The median payment of each code and, under a null code, of all."""
     twice = training.selectExpr("explode(array(hcpcs_code, NULL)) AS hcpcs_code", "avg_medicare_payment")
-    medians = distribution.of_large_groups(twice, ["hcpcs_code"], "avg_medicare_payment").groupBy("hcpcs_code")
+    counted = checkpoint(twice.groupBy(*twice.columns).count())
+    medians = distribution.of(counted, ["hcpcs_code"], "avg_medicare_payment", weight="count").groupBy("hcpcs_code")
     return checkpoint(medians.agg(distribution.percentile(0.5).alias("median_payment")))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.operators.running import earlier_rows, with_total_before
+from claimwright.operators.running import earlier_rows, with_totals_before
 from claimwright.operators.sizing import by_group_size
 
 
@@ -33,7 +33,7 @@ def of_large_groups(
         .groupBy(*keys, F.col(value).alias("value"))
         .agg(F.expr(f"sum({weight}) AS weight"), *[F.sum(column).alias(column) for column in sums])
     )
-    return with_total_before(values, keys, ["value"], "weight", "weight_below", _group_sums())
+    return with_totals_before(values, keys, ["value"], {"weight_below": "weight"}, _group_sums())
 
 
 def _of_small_groups(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

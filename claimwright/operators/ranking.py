@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.operators.lookup import join_lookup
-from claimwright.operators.running import with_total_before
+from claimwright.operators.running import with_totals_before
 from claimwright.operators.sizing import by_group_size
 from claimwright.storage.scratch import checkpoint
 
@@ -24,7 +24,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
 
     def across_tasks(large: DataFrame) -> DataFrame:
         tie = F.struct(*keys, value).alias("_tie")
-        ties = with_total_before(large.groupBy(*keys, value).count(), keys, [highest_first], "count", "ahead")
+        ties = with_totals_before(large.groupBy(*keys, value).count(), keys, [highest_first], {"ahead": "count"})
         ranks = ties.select(tie, F.expr("int(ahead + 1)").alias(name))
         return join_lookup(large.select("*", tie), ranks, ["_tie"]).drop("_tie")
 

@@ -1,8 +1,8 @@
 """Running totals and maxima over groups that are too large for one task.
 
-A window partitioned by the group would sort all of a hot group on one core. Here the rows are cut
-by range into bands of about equal size. One window runs inside each band, and a second one over one
-summary row per band finds what the earlier bands carry in. Spark draws the ranges from a sample, so
+A window partitioned by the group would sort all of a hot group on one core. Here the rows are sorted
+across all tasks and cut into short bands. One window runs inside each band, and a second one over one
+summary row per band finds what the earlier bands carry in. Spark draws a sort's ranges at random, so
 the banded rows are checkpointed: both windows, and any task that is retried, see the same bands.
 """
 
@@ -11,57 +11,70 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimwright.operators.sizing import by_group_size
+from claimwright.operators.sizing import by_group_size, group_limit
 from claimwright.storage.scratch import checkpoint
 
 type Order = Sequence[Column | str]
 
+# Bands are much shorter than a task could take, so that hashing deals them out evenly.
+_BANDS_PER_GROUP_LIMIT = 10
+
 
 def earlier_rows(keys: Sequence[Column | str], order: Order) -> WindowSpec:
     """The window of the rows that come before a row in its group."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _aggregate_in_bands(
+def _in_bands(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add ``_band``: the row's keys, and a ``_number`` that rises along the order."""
+    band_rows = max(group_limit(rows.sparkSession) // _BANDS_PER_GROUP_LIMIT, 1)
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    numbered = checkpoint(in_order.withColumn("_number", F.expr(f"monotonically_increasing_id() div {band_rows}")))
+    # Structs compare null fields as equal, so groups with a null key need no special join.
+    return numbered.withColumn("_band", F.struct(*keys, "_number"))
+
+
+def _aggregate_earlier_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    value: str,
     aggregate: Callable[[str], Column],
+    columns: Mapping[str, str],
     group_sums: Mapping[str, Column],
 ) -> DataFrame:
-    """Add ``_carried`` over earlier bands and ``_inside`` over earlier rows of the row's band."""
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    # Structs compare null fields as equal, so groups with a null key need no special join.
-    banded = ranged.withColumn("_band", F.struct(*keys, "_range"))
+    """Per name in ``columns``, add ``<name>_carried`` over earlier bands and ``<name>_inside`` within the band."""
+    banded = _in_bands(rows, keys, order)
     group = [F.col("_band")[key] for key in keys]
+    earlier_bands, earlier_in_band = earlier_rows(group, ["_band._number"]), earlier_rows(["_band"], order)
     summaries = banded.groupBy("_band").agg(
-        aggregate(value).alias("_summary"), *[F.sum(term).alias(name) for name, term in group_sums.items()]
+        *[aggregate(column).alias(name) for name, column in columns.items()],
+        *[F.sum(term).alias(name) for name, term in group_sums.items()],
     )
     carried = summaries.select(
         "_band",
-        aggregate("_summary").over(earlier_rows(group, ["_band._range"])).alias("_carried"),
+        *[aggregate(name).over(earlier_bands).alias(f"{name}_carried") for name in columns],
         *[F.sum(name).over(Window.partitionBy(*group)).alias(name) for name in group_sums],
     )
-    return banded.withColumn("_inside", aggregate(value).over(earlier_rows(["_band"], order))).join(carried, "_band")
+    inside = {f"{name}_inside": aggregate(column).over(earlier_in_band) for name, column in columns.items()}
+    return banded.withColumns(inside).join(carried, "_band")
 
 
-def with_total_before(
+def with_totals_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    weight: str,
-    name: str,
+    totals: Mapping[str, str],
     group_sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``name``: the summed ``weight`` of the group's earlier rows, 0 for its first.
+    """Add, under each name in ``totals``, its column's sum over the group's earlier rows; 0 without any.
 
     ``order`` must be unique within a group. ``group_sums`` adds further columns, each summed over
     the whole group.
     """
     group_sums = group_sums or {}
-    parts = _aggregate_in_bands(rows, keys, order, weight, F.sum, group_sums)
-    return parts.select(*rows.columns, F.expr("zeroifnull(_carried) + zeroifnull(_inside)").alias(name), *group_sums)
+    parts = _aggregate_earlier_rows(rows, keys, order, F.sum, totals, group_sums)
+    sums = [F.expr(f"zeroifnull({name}_carried) + zeroifnull({name}_inside) AS {name}") for name in totals]
+    return parts.select(*rows.columns, *sums, *group_sums)
 
 
 def with_max_before(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
@@ -73,8 +86,8 @@ def with_max_before(rows: DataFrame, keys: Sequence[str], order: Order, value: s
     def in_one_window(small: DataFrame) -> DataFrame:
         return small.withColumn(name, F.max(value).over(earlier_rows(keys, order)))
 
-    def in_bands(large: DataFrame) -> DataFrame:
-        parts = _aggregate_in_bands(large, keys, order, value, F.max, {})
-        return parts.select(*rows.columns, F.greatest("_carried", "_inside").alias(name))
+    def across_tasks(large: DataFrame) -> DataFrame:
+        parts = _aggregate_earlier_rows(large, keys, order, F.max, {name: value}, {})
+        return parts.select(*rows.columns, F.greatest(f"{name}_carried", f"{name}_inside").alias(name))
 
-    return by_group_size(rows, keys, in_one_window, in_bands)
+    return by_group_size(rows, keys, in_one_window, across_tasks)

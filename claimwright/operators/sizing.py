@@ -32,6 +32,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a single task may sort or collect."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def _row_bytes(schema: StructType) -> Column:
     """About what a row takes in memory, where it is not compressed."""
     terms = [f"{_FIXED_FIELD_BYTES * (len(schema) + 1)}L"]
@@ -67,7 +72,7 @@ def by_group_size(
     each in one task. ``large`` must work for a group of any size. Null keys form groups too.
     ``rows`` is read up to three times, so it should be a scan or a checkpoint.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    limit = group_limit(rows.sparkSession)
     # Structs compare null fields as equal.
     group = F.struct(*keys)
     oversized = measure(rows.groupBy(*keys).count().where(f"count > {limit}").select(group.alias("_group")))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import Dataset, dataset_named
@@ -29,6 +29,13 @@ def has_records() -> Column:
     return F.col("outcome").isin("complete", "capped")
 
 
+def _spelled_columns(pages: DataFrame) -> DataFrame:
+    """Each pull's keys in order of first appearance. Pages with the same keys are merged beforehand."""
+    outlines = pages.where("record_count > 0").groupBy("pull_id", "keys").agg(F.min("page_offset").alias("since"))
+    in_order = "sort_array(collect_list(struct(since, keys))).keys"
+    return outlines.groupBy("pull_id").agg(F.expr(f"array_distinct(flatten({in_order})) AS spelled_columns"))
+
+
 class LandingZone:
     """Pulls with the log of their requests.
 
@@ -51,22 +58,19 @@ class LandingZone:
         nearby = self.requests.where(is_nearby)
         return LandingZone(pulls, join_lookup(nearby, pulls.select("pull_id"), ["pull_id"], "left_semi"))
 
+    @cached_property
+    def _pages_reached(self) -> DataFrame:
+        return checkpoint(paging.pages_reached(self.pulls, paging.first_answers(self.requests)))
+
     @cached_property
     def verdicts(self) -> DataFrame:
-        """One row per pull: how reading it ended, which pages and columns it has, and its ``status``.
+        """One row per pull: how reading it ended, which columns it has, and its ``status``.
 
         The status is 'accepted' or the reason for refusing the pull: 'failed', 'empty',
         'unknown_dataset' or 'missing_columns'.
         """
-        # Both lists are bounded by the page cap. Most pages repeat the keys of the page before.
-        repeated = F.lag("keys").over(Window.partitionBy("pull_id").orderBy("page_offset")).eqNullSafe(F.col("keys"))
-        reached = paging.pages_reached(self.pulls, paging.first_answers(self.requests))
-        outcomes = paging.pull_outcomes(
-            self.pulls,
-            reached.withColumn("outline", F.when(~repeated, F.struct("page_offset", "keys"))),
-            F.expr("collect_list(struct(request_id, first_record)) FILTER (WHERE record_count > 0) AS pages"),
-            F.expr("array_distinct(flatten(sort_array(collect_list(outline)).keys)) AS spelled_columns"),
-        )
+        reached = self._pages_reached
+        outcomes = paging.pull_outcomes(self.pulls, reached).join(_spelled_columns(reached), "pull_id", "left")
         judged = with_column_verdict(outcomes.withColumn("columns", name_set("spelled_columns")))
         status = F.when(has_records(), F.col("status")).otherwise(F.col("outcome"))
         return checkpoint(judged.withColumn("status", status))
@@ -78,7 +82,8 @@ class LandingZone:
     def accepted_pages(self, dataset: Dataset | None = None) -> DataFrame:
         """The bodies that accepted pulls read, each with its pull and its ``first_record``."""
         pulls = self.accepted_pulls.where(F.col("dataset") == dataset.name) if dataset else self.accepted_pulls
-        wanted = pulls.select("pull_id", "dataset", "run_date", "started_at", F.inline("pages"))
+        pages = self._pages_reached.where("record_count > 0").select("pull_id", "request_id", "first_record")
+        wanted = join_lookup(pages, pulls.select("pull_id", "dataset", "run_date", "started_at"), ["pull_id"])
         return self.requests.select("request_id", "body").join(broadcast_if_small(wanted), "request_id")
 
     def records(self, dataset: Dataset, columns: Sequence[str] = ()) -> DataFrame:

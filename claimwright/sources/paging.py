@@ -1,16 +1,18 @@
 """The paging rules of the source, and audits of the requests that a pull made.
 
 Bodies are reduced to an outline before the first shuffle, and retries and repeats to one row per
-page before anything is grouped by pull. Pages past the cap are set aside next, so a window over a
-pull holds at most ``max_pages`` small rows, however many requests and records the pull has.
+page before anything is grouped by pull. So the rules see one small row per page, however many
+requests and records a pull has.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.operators.lookup import join_lookup
-from claimwright.operators.running import earlier_rows
+from claimwright.operators.running import earlier_rows, with_totals_before
+from claimwright.operators.sizing import by_group_size, group_limit
 from claimwright.sources.json_pages import page_outline
+from claimwright.storage.scratch import checkpoint
 
 # The source's paging and retry limits.
 DEFAULT_PAGE_SIZE = 5000
@@ -53,30 +55,35 @@ def pages_reached(pulls: DataFrame, pages: DataFrame) -> DataFrame:
     Reading ends at a gap, after a short or unreadable page, and at the page cap. ``first_record``
     is the number of records before the page.
     """
-    earlier = earlier_rows(["pull_id"], ["page_offset"])
-    return (
+    within_cap = (
         _with_page_limits(pages, pulls)
         .where("page_offset % page_size = 0 AND page_offset div page_size BETWEEN 0 AND max_pages - 1L")
-        .select(
-            "*",
-            F.expr("count_if(record_count >= page_size)").over(earlier).alias("full_pages_before"),
-            F.zeroifnull(F.sum("record_count").over(earlier)).alias("first_record"),
-        )
-        .where("page_offset div page_size = full_pages_before")
+        .withColumn("is_full", F.expr("int(record_count >= page_size)"))
     )
+    totals = {"full_pages_before": "is_full", "first_record": "record_count"}
 
+    def in_one_window(short: DataFrame) -> DataFrame:
+        earlier = earlier_rows(["pull_id"], ["page_offset"])
+        return short.withColumns({name: F.zeroifnull(F.sum(column).over(earlier)) for name, column in totals.items()})
 
-def pull_outcomes(pulls: DataFrame, reached: DataFrame, *measures: Column, on_gap: str = "failed") -> DataFrame:
-    """Each pull with its ``outcome``, ``pages_read`` and ``record_count``.
+    def across_tasks(long: DataFrame) -> DataFrame:
+        return with_totals_before(long, ["pull_id"], ["page_offset"], totals)
 
-    ``measures`` are further aggregates over its ``pages_reached``; they are null without pages.
-    """
+    # Usually the caps alone prove that every pull is short, and the pages need not be counted.
+    if pulls.where(F.col("max_pages") > group_limit(pulls.sparkSession)).isEmpty():
+        counted = in_one_window(within_cap)
+    else:
+        counted = by_group_size(checkpoint(within_cap), ["pull_id"], in_one_window, across_tasks)
+    return counted.where("page_offset div page_size = full_pages_before")
+
+
+def pull_outcomes(pulls: DataFrame, reached: DataFrame, on_gap: str = "failed") -> DataFrame:
+    """Each pull with the ``outcome``, ``pages_read`` and ``record_count`` of its ``pages_reached``."""
     read = reached.groupBy("pull_id").agg(
         F.expr("count(record_count) AS pages_read"),
         F.expr("sum(record_count) AS record_count"),
         F.expr("any(record_count IS NULL) AS ends_unreadable"),
         F.expr("any(record_count < page_size) AS ends_short"),
-        *measures,
     )
     outcome = F.expr(
         """CASE

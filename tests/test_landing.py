@@ -46,6 +46,15 @@ def test_pages_of_the_default_size_are_read_whole_and_numbered_through(spark):
     assert tuples(records, "record_number", "hcpcs_cd") == [(n, f"C{n % size}") for n in range(size + 77)]
 
 
+def test_a_pull_of_very_many_pages_stops_at_its_first_gap_or_short_page(any_spark):
+    pulls = [pull(pull_id, page_size=1, max_pages=2**31 - 1) for pull_id in (1, 2, 3)]
+    with_gap = [request(1, offset, page_of(1)) for offset in range(90) if offset != 70]
+    with_end = [request(2, offset, page_of(0 if offset == 80 else 2)) for offset in range(90)]
+    zone = _zone(any_spark, pulls, [*with_gap, *with_end, request(3, 0, [])])
+    assert tuples(zone.verdicts, "outcome", "record_count") == [("complete", 160), ("empty", 0), ("failed", 70)]
+    assert tuples(zone.records(PART_B), "record_number") == [(number,) for number in range(160)]
+
+
 def test_a_year_without_usable_records_raises(spark):
     pulls = [pull(1, run_date=date(2022, 5, 1)), pull(2, run_date=date(2023, 5, 1))]
     zone = _zone(spark, pulls, [request(1, 0, []), request(2, 0, [{"rndrng_npi": "1"}])])

@@ -9,7 +9,7 @@ from claimwright.operators import distribution
 from claimwright.operators.frames import checkpoint_with_range, checkpoint_with_values, small_frame
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.ranking import with_rank
-from claimwright.operators.running import earlier_rows, with_max_before, with_total_before
+from claimwright.operators.running import earlier_rows, with_max_before, with_totals_before
 from claimwright.operators.sizing import BROADCAST_BYTES_SETTING, by_group_size, measure
 from claimwright.operators.streaks import with_streak_number
 from claimwright.operators.versions import keep_greatest
@@ -75,7 +75,7 @@ def test_a_salted_join_shares_out_a_key_with_half_of_the_rows(spark_with_many_ta
 
 def test_a_running_total_shares_out_one_group_of_close_values(spark_with_many_tasks):
     rows = spark_with_many_tasks.range(20_000).selectExpr("id", "'only' AS key", "2 + id * 1e-12 AS x", "1 AS one")
-    totals = with_total_before(rows, ["key"], ["x"], "one", "before").where("before = id")
+    totals = with_totals_before(rows, ["key"], ["x"], {"before": "one"}).where("before = id")
     assert totals.count() == 20_000
     assert _largest_task_share(totals) < 0.25
 
