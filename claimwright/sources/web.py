@@ -1,9 +1,9 @@
 """Fetching pages from the web service, spread over the executors.
 
-Pulls advance side by side in waves. Each wave asks for as many pages of an unfinished pull as it
-has had so far, so a long pull is shared among tasks and 500 pages take ten waves. The price is
-some requests past a pull's end, which reading ignores. Every wave is checkpointed, so a lost
-executor never causes a finished wave to be requested again.
+A task asks for a stretch of consecutive pages and stops at the first one that is not full. Pulls
+advance side by side in waves, each of which gives an unfinished pull more stretches, so a long pull
+is shared among tasks and 500 pages take four waves. A stretch past a pull's end costs one request,
+which reading ignores. Every wave is checkpointed, so a lost executor never repeats a finished one.
 """
 
 import sys
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import urlencode
 
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from claimwright.operators.frames import union_all
 from claimwright.operators.sizing import measure
 from claimwright.sources.json_pages import count_records
-from claimwright.sources.paging import HTTP_OK, HTTP_RATE_LIMITED, MAX_ATTEMPTS, PAGE_KEY
+from claimwright.sources.paging import HTTP_OK, HTTP_RATE_LIMITED, MAX_ATTEMPTS
 from claimwright.storage.scratch import checkpoint_observing
 
 # The request loop travels with the task, so executors need not have this package installed.
@@ -40,7 +41,9 @@ LONGEST_BACKOFF = 60
 DEFAULT_RATE_LIMIT_WAIT = 30
 
 DEFAULT_CONNECTIONS = 8
+PAGES_PER_STRETCH = 8
 
+_WAVE_GROWTH = 4
 _ATTEMPT_SCHEMA = pa.schema(
     {
         "pull_id": pa.int64(),
@@ -98,21 +101,29 @@ def attempts_at(service: WebService, page: dict) -> Iterator[tuple[int, Answer]]
         service.wait(pause)
 
 
-def _request_pages(service: WebService, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for page in batch.to_pylist():
-            log = [
-                {
-                    **page,
-                    "attempt": attempt,
-                    "http_status": answer.status,
-                    "fetched_at": datetime.now(UTC),
-                    "body": answer.body,
-                    "is_full": answer.status == HTTP_OK and (count_records(answer.body) or 0) >= page["page_size"],
-                }
-                for attempt, answer in attempts_at(service, page)
-            ]
+def _request_page(service: WebService, page: dict) -> list[dict]:
+    """One log row per attempt."""
+    return [
+        {
+            **page,
+            "attempt": attempt,
+            "http_status": answer.status,
+            "fetched_at": datetime.now(UTC),
+            "body": answer.body,
+            "is_full": answer.status == HTTP_OK and (count_records(answer.body) or 0) >= page["page_size"],
+        }
+        for attempt, answer in attempts_at(service, page)
+    ]
+
+
+def _request_stretches(service: WebService, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for wanted in chain.from_iterable(batch.to_pylist() for batch in batches):
+        first_page = wanted["stretch"] * PAGES_PER_STRETCH
+        for number in range(first_page, min(first_page + PAGES_PER_STRETCH, wanted["max_pages"])):
+            log = _request_page(service, wanted | {"page_offset": number * wanted["page_size"]})
             yield pa.RecordBatch.from_pylist(log, _ATTEMPT_SCHEMA)
+            if not log[-1]["is_full"]:
+                break
 
 
 def fetch_pages(
@@ -120,34 +131,34 @@ def fetch_pages(
     service: WebService,
     connections: int = DEFAULT_CONNECTIONS,
     first_request_id: int = 1,
-    prepare: Callable[[DataFrame], DataFrame] = lambda pages: pages,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stretches: stretches,
 ) -> DataFrame:
     """Carry out the pulls and return the log of all requests, in the columns of ``api_pages``.
 
     ``connections`` is the greatest number of requests under way at once. Request ids start at
     ``first_request_id``, have gaps, and rise from wave to wave and from attempt to attempt.
-    ``prepare`` may add columns to the wanted pages, for a service whose requests need more.
+    ``prepare`` may add columns to a wave's stretches, for a service whose requests need more.
     """
     unfinished = pulls.where("page_size > 0 AND max_pages > 0").selectExpr(
         "pull_id", "dataset", "year(run_date) AS year", "page_size", "max_pages"
     )
-    waves, first_page = [], 0
+    waves, first, end = [], 0, 1
     while True:
-        end_page = max(1, 2 * first_page)
-        pages = unfinished.selectExpr(
-            "*", f"explode(sequence({first_page}L, least({end_page}L, max_pages) - 1)) AS page_number"
-        ).withColumn("page_offset", F.expr("page_number * page_size"))
+        last = f"least({end - 1}L, (max_pages - 1) div {PAGES_PER_STRETCH})"
         requests = (
-            prepare(pages)
-            .repartition(connections, *PAGE_KEY)
-            .mapInArrow(partial(_request_pages, service), from_arrow_schema(_ATTEMPT_SCHEMA))
+            prepare(unfinished.selectExpr("*", f"explode(sequence({first}L, {last})) AS stretch"))
+            .repartition(connections, "pull_id", "stretch")
+            .mapInArrow(partial(_request_stretches, service), from_arrow_schema(_ATTEMPT_SCHEMA))
             .select((F.monotonically_increasing_id() + first_request_id).alias("request_id"), "*")
         )
         wave, ids = checkpoint_observing(requests, last=F.max("request_id"))
         waves.append(wave.drop("is_full"))
 
-        all_full = wave.where("is_full").groupBy("pull_id").count().where(F.col("count") == end_page - first_page)
-        going_on = measure(unfinished.where(F.col("max_pages") > end_page).join(all_full, "pull_id", "left_semi"))
+        full_pages = wave.where("is_full").groupBy("pull_id").count()
+        all_full = full_pages.where(F.col("count") == (end - first) * PAGES_PER_STRETCH)
+        below_cap = unfinished.where(F.col("max_pages") > end * PAGES_PER_STRETCH)
+        going_on = measure(below_cap.join(all_full, "pull_id", "left_semi"))
         if going_on.row_count == 0:
             return union_all(waves)
-        unfinished, first_page, first_request_id = going_on.rows, end_page, ids["last"] + 1
+        unfinished, first_request_id = going_on.rows, ids["last"] + 1
+        first, end = end, end * _WAVE_GROWTH

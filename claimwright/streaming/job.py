@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from claimwright.sources.inputs import SCHEMAS
 from claimwright.storage.tables import Table, Warehouse
 
-_NEVER_AGAIN = "36500 days"
+_CENTURY_DAYS = 36_500
 _POLL_SECONDS = 0.05
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, in the declared schema of an input table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", f"{_CENTURY_DAYS}d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -72,7 +73,8 @@ class StreamJob(ABC):
 
     def run_one_batch(self, *streams: DataFrame) -> None:
         """Go on from the saved progress for one batch, and stop cleanly once it is committed."""
-        query = self.start(*streams, every=_NEVER_AGAIN)
+        # The first batch starts at once, and the second is not due before the query is stopped.
+        query = self.start(*streams, every=f"{_CENTURY_DAYS} days")
         try:
             while not query.awaitTermination(_POLL_SECONDS):
                 if query.lastProgress:

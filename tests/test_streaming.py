@@ -1,5 +1,6 @@
 """Streams must lose and double nothing, however batches fall. The small inputs are made up for the tests."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from claimwright.storage.tables import Warehouse
 from claimwright.streaming import claims, pages
 from claimwright.streaming.job import StreamJob, read_feed
 from claimwright.streaming.replay import replay
-from tests.builders import data_files, frame, page_of, physician, pull, request, tuples
+from tests.builders import arrow_table, data_files, frame, page_of, physician, pull, request, tuples
 from tests.comparing import assert_same_rows, expected_rows
 
 
@@ -89,6 +90,16 @@ def test_a_pull_waits_until_its_gap_is_filled(spark, warehouse):
     assert tuples(job.result(), "outcome", "record_count") == [("complete", 5)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, warehouse, tmp_path):
+    job, inbox = claims.PhysicianStaging(warehouse), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, written_at in (("recent.parquet", 1_700_000_000), ("restored.parquet", 1_400_000_000)):
+        pq.write_table(arrow_table("claims_part_b", [physician()]), inbox / name)
+        os.utime(inbox / name, (written_at, written_at))
+        job.start(read_feed(spark, str(inbox), "claims_part_b")).awaitTermination()
+    assert job.result().count() == 2
+
+
 def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, warehouse, tmp_path):
     history = InputFolder(spark, tmp_path / "inputs")
     history.append("claims_part_b", frame(spark, "claims_part_b", [physician()] * 6).coalesce(1).repartition(3))

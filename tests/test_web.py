@@ -11,8 +11,8 @@ from claimwright.datasets import PART_B
 from claimwright.plans.fetch import fetch_runs
 from claimwright.sources.inputs import InputFolder
 from claimwright.sources.landing import LandingZone
-from claimwright.sources.web import WebService, attempts_at
-from tests.builders import RUN_DATE, page_of, tuples
+from claimwright.sources.web import WebService, attempts_at, fetch_pages
+from tests.builders import RUN_DATE, frame, page_of, pull, tuples
 from tests.fake_service import FakeService
 
 PAGE = {"dataset": "part_b", "year": 2021, "page_size": 40, "page_offset": 80}
@@ -64,6 +64,14 @@ def test_other_errors_are_not_tried_again(ask):
     assert ask(_refusal(500), b"[]")[:2] == ([500], [])
 
 
+def test_a_long_pull_is_fetched_whole_with_few_requests_past_its_end_and_none_past_its_cap(spark):
+    pulls = frame(spark, "api_pulls", [pull(1, page_size=1, max_pages=60), pull(2, page_size=1, max_pages=11)])
+    requests = fetch_pages(pulls, FakeService({"part_b": page_of(35)}))
+    asked = tuples(requests.where("http_status = 200"), "pull_id", "page_offset")
+    assert asked == [*[(1, offset) for offset in (*range(36), 40, 48, 56)], *[(2, offset) for offset in range(11)]]
+    assert requests.select("request_id").distinct().count() == 2 * len(asked)
+
+
 def test_fetched_runs_read_back_as_the_records_of_the_source(spark, tmp_path):
     landing, service = InputFolder(spark, tmp_path), FakeService({"part_b": page_of(9), "part_a": []})
     first = fetch_runs(landing, service, [RUN_DATE], page_size=2, connections=2)
