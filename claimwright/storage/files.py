@@ -3,37 +3,38 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def first_matching(spark: SparkSession, pattern: str) -> str | None:
     """One path that matches a glob pattern, without fetching the others."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     statuses = system.globStatus(location)
     return statuses[0].getPath().toString() if statuses else None
 
 
 def count_matching(spark: SparkSession, pattern: str) -> int:
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return len(system.globStatus(location) or ())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if it is absent, or empty because its writer was stopped."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -44,7 +45,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())

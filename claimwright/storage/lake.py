@@ -11,7 +11,7 @@ from claimwright.datasets import Dataset
 from claimwright.operators.frames import small_frame
 from claimwright.session import concurrently
 from claimwright.storage import files
-from claimwright.storage.scratch import new_folder
+from claimwright.storage.scratch import scratch_folder
 from claimwright.storage.tables import Table, Warehouse
 
 # The ways in which records arrive, each with the column that names a record's delivery.
@@ -30,16 +30,19 @@ class Lake:
         """Make ``records`` the dataset's content for ``run_dates``, leaving other dates alone."""
         years = sorted({run_date.year for run_date in run_dates})
         stamped = records.withColumns({"extracted_at": F.current_timestamp(), "lake_year": F.year("run_date")})
-        if len(years) > 1:
-            # Each year folder takes a write of its own; sorted out first, the source is read once.
-            stamped = Table(self.spark, new_folder(self.spark, "records"), ["lake_year"]).replace(stamped).read()
 
-        def write_year(year: int) -> None:
+        def write_year(rows: DataFrame, year: int) -> None:
             folder = Table(self.spark, f"{self.root}/year={year}/{dataset.name}", ["run_date"])
             scope = [(run_date,) for run_date in run_dates if run_date.year == year]
-            folder.replace_partitions(stamped.where(F.col("lake_year") == year).drop("lake_year"), scope)
-
-        concurrently(self.spark, [partial(write_year, year) for year in years])
+            folder.replace_partitions(rows.where(F.col("lake_year") == year).drop("lake_year"), scope)
+
+        if len(years) == 1:
+            write_year(stamped, *years)
+            return
+        # Each year folder takes a write of its own; sorted out first, the source is decoded only once.
+        with scratch_folder(self.spark) as scratch:
+            by_year = Table(self.spark, scratch, ["lake_year"]).replace(stamped).read()
+            concurrently(self.spark, [partial(write_year, by_year, year) for year in years])
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The dataset's records of all years; a filter on ``run_date`` skips the other folders."""

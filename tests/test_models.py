@@ -2,15 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from claimwright.datasets import PART_A, PART_B, dataset_named
 from claimwright.errors import MissingColumnsError
 from claimwright.models import features, marts, staging
-from claimwright.models.catalog import with_dependents
+from claimwright.models.catalog import MODELS, UnstoredModels, with_dependents
 from claimwright.quality.checks import feature_grain
-from claimwright.sources.inputs import InputFolder
+from claimwright.sources.inputs import EmptyInputs, InputFolder
 from tests.builders import frame, inpatient, physician, staged_physicians, tuples
 
 
@@ -105,6 +106,14 @@ def test_the_label_marks_the_low_tail_too_but_never_a_flat_fee_or_a_null_special
     assert table.where("payment_z_score IS NULL AND NOT is_high_cost_outlier").count() == 20
 
 
+def test_the_data_dictionary_describes_every_field_of_every_model(spark):
+    dictionary = (Path(__file__).parents[1] / "docs" / "data_dictionary.md").read_text(encoding="utf-8")
+    sections = dict(section.split("\n", 1) for section in dictionary.split("\n### "))
+    for name, model in MODELS.items():
+        fields = model.audited(UnstoredModels(EmptyInputs(spark)).read(name)).columns
+        assert [field for field in fields if f"`{field}`" not in sections[name]] == []
+
+
 def test_dependents_come_in_build_order_and_unknown_names_are_refused():
     assert with_dependents(["stg_providers"]) == ["stg_providers", "int_claims_joined", "mart_provider_utilization"]
     with pytest.raises(ValueError, match="unknown models"):

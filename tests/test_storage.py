@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from claimwright.errors import ClaimsError
-from claimwright.storage.scratch import SHARED_FOLDER_SETTING, checkpoint, shared_folder
+from claimwright.storage.scratch import SHARED_FOLDER_SETTING, checkpoint, scratch_folder, shared_folder
 from claimwright.storage.tables import Table, Warehouse
 from tests.builders import data_files, tuples
 
@@ -81,6 +81,13 @@ def test_checkpoints_and_unnamed_warehouses_lie_in_the_shared_folder(spark):
     assert Path(Warehouse(spark).root).is_relative_to(shared)
 
 
+def test_a_scratch_folder_takes_nothing_else_with_it(spark):
+    neighbour = Path(Warehouse(spark).root)
+    with scratch_folder(spark) as scratch:
+        Path(scratch, "rows").write_text("passing")
+    assert neighbour.exists() and not Path(scratch).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
