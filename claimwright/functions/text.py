@@ -1,6 +1,7 @@
 """Lists of names and labels, and orderings of text."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +12,15 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
 
 
+def lower_name(name: Column | str) -> Column:
+    """``lower`` for column names. Its first call costs each executor seconds of set-up, which ASCII can skip."""
+    is_ascii = F.length(name) == F.octet_length(name)
+    return F.when(is_ascii, F.translate(name, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(name))
+
+
 def name_set(names: Column | str) -> Column:
     """A list of column names as a lower-case set without nulls; a null list is empty."""
-    lowered = F.array_distinct(F.transform(F.array_compact(names), lambda name: F.lower(name)))
+    lowered = F.array_distinct(F.transform(F.array_compact(names), lower_name))
     return F.coalesce(lowered, F.array().cast("array<string>"))
 
 

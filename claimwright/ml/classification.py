@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from claimwright.operators.frames import small_frame
 from claimwright.operators.running import with_totals_before
 
+# Beyond this a score varies with the order in which the tasks of the fit happened to finish.
+_SCORE_DECIMALS = 6
+
 
 def train(examples: DataFrame, label: str, width: int, model_path: str) -> None:
     """Learn the boolean ``label`` from the array ``inputs`` of ``width`` numbers, and store the model."""
@@ -24,7 +27,8 @@ def with_score(examples: DataFrame, model_path: str, name: str) -> DataFrame:
     """Replace ``inputs`` by the stored model's probability that the label is true."""
     model = LogisticRegressionModel.load(model_path)
     scored = model.transform(examples.withColumn("features", array_to_vector("inputs")))
-    return scored.select(*examples.drop("inputs").columns, vector_to_array("probability")[1].alias(name))
+    score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
+    return scored.select(*examples.drop("inputs").columns, score.alias(name))
 
 
 def area_under_curve(scores: DataFrame, label: str, score: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import FIRST_CLAIM_YEAR
@@ -16,6 +16,11 @@ def latest_year(rows: DataFrame) -> int:
     return rows.agg(F.max("claim_year")).first()[0] or FIRST_CLAIM_YEAR
 
 
+def predicted_amount(logged: Column) -> Column:
+    """A prediction of ln(1 + amount) as money. In whole cents, it does not vary with the order of sums."""
+    return F.round(F.greatest(F.expm1(logged), F.lit(0.0)), 2)
+
+
 def report_accuracy(warehouse: Warehouse, model_name: str, figures: DataFrame) -> None:
     """Store and log a model's one row of figures for the held-out year."""
     log.info("%s: %s", model_name, warehouse.store(f"{model_name}/accuracy", figures).first().asDict())

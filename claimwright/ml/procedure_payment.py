@@ -14,7 +14,7 @@ from claimwright.datasets import FIRST_CLAIM_YEAR
 from claimwright.functions.numbers import mean_amount
 from claimwright.functions.statistics import mean_log_error
 from claimwright.ml.effects import Factor, fit_effects
-from claimwright.ml.holdout import latest_year, report_accuracy
+from claimwright.ml.holdout import latest_year, predicted_amount, report_accuracy
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY
 from claimwright.operators import distribution
 from claimwright.operators.frames import small_frame
@@ -80,7 +80,7 @@ class PaymentModel:
         for factor, effects in self.effects.items():
             joined = join_lookup(joined, effects.drop("row_count"), factor.keys, "left")
             logged += F.zeroifnull(factor.name)
-        return joined.select(*rows.columns, F.greatest(F.expm1(logged), F.lit(0.0)).alias("predicted_payment"))
+        return joined.select(*rows.columns, predicted_amount(logged).alias("predicted_payment"))
 
 
 def _median_payments(training: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import clamp
 from claimwright.functions.statistics import mean_log_error
-from claimwright.ml.holdout import latest_year, report_accuracy
+from claimwright.ml.holdout import latest_year, predicted_amount, report_accuracy
 from claimwright.models.features import PROVIDER_YEAR
 from claimwright.models.intermediate import physician_payment
 from claimwright.operators import distribution
@@ -81,12 +81,11 @@ def predict_latest_year(physician_claims: DataFrame, warehouse: Warehouse) -> Da
     _fit(examples.where(~is_held_out)).write().overwrite().save(model_path)
 
     wanted = examples.where(is_held_out).withColumn("features", array_to_vector("known"))
-    total = F.expm1(F.log1p("previous_total") + clamp(F.col("prediction"), MAX_LOG_GROWTH))
+    total = predicted_amount(F.log1p("previous_total") + clamp(F.col("prediction"), MAX_LOG_GROWTH))
     predicted = (
         LinearRegressionModel.load(model_path)
         .transform(wanted)
-        .withColumn("predicted_total", F.greatest(total, F.lit(0.0)))
-        .select(*PROVIDER_YEAR, "previous_total", "actual_total", "predicted_total")
+        .select(*PROVIDER_YEAR, "previous_total", "actual_total", total.alias("predicted_total"))
     )
     predictions = warehouse.store(f"{MODEL_NAME}/predictions", predicted)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimwright.datasets import DATASETS
 from claimwright.functions.numbers import DECIMAL_NOTATION, INTEGER_NOTATION
-from claimwright.functions.text import sorted_list
+from claimwright.functions.text import lower_name, sorted_list
 from claimwright.operators.frames import union_all
 from claimwright.operators.lookup import join_lookup
 from claimwright.sources.json_pages import page_value_types
@@ -68,7 +68,7 @@ def retyped_columns(accepted_pages: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("dataset", "column_name").orderBy("run_date")
     return (
         accepted_pages.select("dataset", "run_date", F.inline(page_value_types("body")))
-        .groupBy("dataset", F.lower("key").alias("column_name"), "run_date")
+        .groupBy("dataset", lower_name("key").alias("column_name"), "run_date")
         .agg(sorted_list(F.collect_set("json_type")).alias("new_types"))
         .select(
             "dataset",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import Dataset
+from claimwright.functions.text import lower_name
 from claimwright.operators.frames import spread
 from claimwright.schemas.validation import with_column_verdict
 from claimwright.sources.landing import year_or_run_year
@@ -49,7 +50,7 @@ class CsvDeliveries:
         headed = (
             spread(self.files, "file_id")
             .withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-            .withColumn("columns", F.transform(_fields(F.get("lines", 0)), lambda name: F.lower(_unquoted(name))))
+            .withColumn("columns", F.transform(_fields(F.get("lines", 0)), lambda name: lower_name(_unquoted(name))))
         )
         about_file = ["file_id", "dataset", "run_date", "landed_at", "status", "missing_columns", "columns"]
         records = F.expr("IF(status = 'accepted', slice(lines, 2, size(lines)), NULL)")

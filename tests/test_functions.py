@@ -12,6 +12,7 @@ from claimwright.functions.clock import instant, utc_date, utc_stamp
 from claimwright.functions.identifiers import npi_fault, surrogate_key
 from claimwright.functions.numbers import mean_amount, prorate, ratio, read_amount, read_count
 from claimwright.functions.statistics import is_outlier, mean, median_of_sorted, sample_stddev
+from claimwright.functions.text import name_set
 from claimwright.operators.frames import small_frame
 from tests.builders import VALID_NPI, tuples
 
@@ -92,6 +93,11 @@ def test_median_of_sorted(spark):
     assert _evaluate(spark, arrays, median_of_sorted(F.col("x")), "array<double>") == [3, 1.5, 2]
 
 
+def test_names_become_a_lower_case_set_in_any_script(spark):
+    lists = [["Year", "YEAR", None, " ÅR_1"], None]
+    assert _evaluate(spark, lists, name_set("x"), "array<string>") == [["year", " år_1"], []]
+
+
 def test_npi_faults(spark):
     malformed = ["", "123", VALID_NPI + "\n", VALID_NPI + "0", "123456789x", "١٢٣٤٥٦٧٨٩٣"]
     faults = _evaluate(spark, [VALID_NPI, "1234567894", *malformed], npi_fault(F.col("x")))
