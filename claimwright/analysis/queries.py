@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.analysis import costs, exploration, outliers, sketches, trimming
 from claimwright.datasets import PART_A, PART_B
 from claimwright.models.catalog import UnstoredModels
-from claimwright.models.features import provider_stats
+from claimwright.models.features import provider_figures
 from claimwright.models.intermediate import PROCEDURE_YEAR, procedure_totals, read_claim_lines
 from claimwright.models.staging import read_staged
 from claimwright.sources.inputs import InputFolder
@@ -19,7 +19,7 @@ def provider_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utilization_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers whose yearly number of services is over two deviations from their specialty's."""
-    return outliers.utilization_outliers(provider_stats(read_staged(spark, data_dir, PART_B)))
+    return outliers.utilization_outliers(provider_figures(read_staged(spark, data_dir, PART_B)))
 
 
 def procedure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +39,12 @@ def overbilling_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers who stay payment outliers for several years in a row."""
-    return outliers.persistent_outliers(provider_stats(read_staged(spark, data_dir, PART_B)))
+    return outliers.persistent_outliers(provider_figures(read_staged(spark, data_dir, PART_B)))
 
 
 def trimmed_specialty_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specialty benchmarks after outliers are removed again and again."""
-    return trimming.trimmed_benchmarks(provider_stats(read_staged(spark, data_dir, PART_B)))
+    return trimming.trimmed_benchmarks(provider_figures(read_staged(spark, data_dir, PART_B)))
 
 
 def provider_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ class Model:
     """A table that ``build`` derives from the tables named in ``inputs``.
 
     The sum of ``control_column`` is reported with each build, so that builds can be compared.
-    ``audit_column`` holds the time of the build in the stored table.
+    ``audit_column`` holds the time of the build in the stored table. ``build_keys`` derives the
+    same rows from the same inputs, but only their keys and attributes, at a fraction of the cost.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Model:
     control_column: str = "total_services"
     partition_by: tuple[str, ...] = ()
     audit_column: str | None = None
+    build_keys: Callable[..., DataFrame] | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.name, self.partition_by)
@@ -79,8 +81,15 @@ MODELS = {
             ("stg_claims_partb", "stg_providers"),
             marts.provider_utilization,
             control_column="total_claims",
+            build_keys=lambda _, providers: marts.provider_utilization_keys(providers),
+        ),
+        Model(
+            "mart_procedure_benchmarks",
+            "marts",
+            ("stg_claims_partb", "state_codes"),
+            marts.procedure_benchmarks,
+            build_keys=marts.procedure_benchmark_keys,
         ),
-        Model("mart_procedure_benchmarks", "marts", ("stg_claims_partb", "state_codes"), marts.procedure_benchmarks),
         Model(
             "mart_ml_features",
             "marts",
@@ -88,6 +97,7 @@ MODELS = {
             features.ml_features,
             partition_by=("claim_year",),
             audit_column="updated_at",
+            build_keys=features.ml_feature_keys,
         ),
     )
 }
@@ -105,11 +115,15 @@ def with_dependents(names: Iterable[str], models: Mapping[str, Model] = MODELS)
 
 
 class UnstoredModels:
-    """Input tables and models by name, where a model is derived when it is first asked for."""
+    """Input tables and models by name, where a model is derived when it is first asked for.
+
+    With ``keys_only`` the marts come without their figures, for checks that look at none.
+    """
 
-    def __init__(self, sources: Tables):
+    def __init__(self, sources: Tables, keys_only: bool = False):
         self.spark = sources.spark
         self._sources = sources
+        self._keys_only = keys_only
         self._derived: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in MODELS}
 
@@ -119,5 +133,6 @@ class UnstoredModels:
         with self._locks[name]:
             if name not in self._derived:
                 model = MODELS[name]
-                self._derived[name] = model.build(*map(self.read, model.inputs))
+                build = model.build_keys if self._keys_only and model.build_keys else model.build
+                self._derived[name] = build(*map(self.read, model.inputs))
             return self._derived[name]

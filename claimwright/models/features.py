@@ -11,7 +11,7 @@ from claimwright.operators import distribution
 from claimwright.operators.lookup import LookupJoin, join_lookup
 from claimwright.operators.peers import with_peer_z_score
 from claimwright.operators.ranking import with_rank
-from claimwright.operators.sizing import measure
+from claimwright.operators.sizing import Measured, distinct_count, measure
 
 PROVIDER_YEAR = ["provider_npi", "claim_year"]
 SPECIALTY_YEAR = ["provider_specialty", "claim_year"]
@@ -45,7 +45,6 @@ def _provider_measures() -> list[Column]:
     charged = mean_amount("avg_submitted_charge")
     services, beneficiaries = F.sum("total_services"), F.sum("total_beneficiaries")
     return [
-        F.count_distinct("hcpcs_code").alias("procedure_diversity"),
         services.alias("total_services"),
         beneficiaries.alias("total_beneficiaries"),
         ratio(services, F.count("*")).alias("avg_services_per_procedure"),
@@ -60,8 +59,17 @@ def _provider_measures() -> list[Column]:
     ]
 
 
+def _procedure_diversity(physician_claims: DataFrame) -> Column:
+    return distinct_count(physician_claims, "hcpcs_code").alias("procedure_diversity")
+
+
 def provider_stats(physician_claims: DataFrame) -> DataFrame:
-    """Volume, payment and markup per year and per name, specialty and state that an NPI used."""
+    """Breadth, volume, payment and markup per year and per name, specialty and state that an NPI used."""
+    return physician_claims.groupBy(*STATS_KEY).agg(_procedure_diversity(physician_claims), *_provider_measures())
+
+
+def provider_figures(physician_claims: DataFrame) -> DataFrame:
+    """``provider_stats`` without ``procedure_diversity``, and so without its pass over the codes."""
     return physician_claims.groupBy(*STATS_KEY).agg(*_provider_measures())
 
 
@@ -113,6 +121,12 @@ def year_over_year(stats: DataFrame) -> DataFrame:
     return pairs.withColumns(_growth_rates()).drop("curr_payment", "prev_payment")
 
 
+def _with_growth_partners(rows: DataFrame, stats: Measured) -> DataFrame:
+    """Each row once for every ``year_over_year`` pair of its NPI and year."""
+    by_provider = LookupJoin.choose(stats.rows, stats, PROVIDER_YEAR, fan_out=2)
+    return by_provider.join(by_provider.join(rows, _as_current(stats.rows)), _as_previous(stats.rows), "left")
+
+
 def ml_features(physician_claims: DataFrame) -> DataFrame:
     """The flat feature table: provider figures, specialty z-scores, growth and the outlier label.
 
@@ -120,20 +134,25 @@ def ml_features(physician_claims: DataFrame) -> DataFrame:
     state in a year and p in the year before therefore has k * k * max(p, 1) rows.
     ``quality.checks.feature_grain`` warns of those, and ``provider_year_features`` avoids them.
     """
-    measured = measure(provider_stats(physician_claims))
-    stats = measured.rows
-    by_provider = LookupJoin.choose(stats, measured, PROVIDER_YEAR, fan_out=2)
-    benchmarked = join_lookup(stats, specialty_benchmarks(stats), SPECIALTY_YEAR, "left")
-    compared = by_provider.join(by_provider.join(benchmarked, _as_current(stats)), _as_previous(stats), "left")
+    stats = measure(provider_stats(physician_claims))
+    benchmarked = join_lookup(stats.rows, specialty_benchmarks(stats.rows), SPECIALTY_YEAR, "left")
+    compared = _with_growth_partners(benchmarked, stats)
     z = z_score("avg_payment", "specialty_avg_payment", "specialty_stddev_payment")
     derived = {"payment_z_score": z, "is_high_cost_outlier": is_outlier(z), **_growth_rates()}
     return compared.withColumns(derived).selectExpr(*STATS_KEY, *NUMERIC_FEATURES, "is_high_cost_outlier")
 
 
+def ml_feature_keys(physician_claims: DataFrame) -> DataFrame:
+    """The rows of ``ml_features``, multiplied just as often, without the features."""
+    stats = measure(provider_figures(physician_claims).select(*STATS_KEY, "total_services", "avg_payment"))
+    return _with_growth_partners(stats.rows.select(*STATS_KEY), stats).select(*STATS_KEY)
+
+
 def provider_year_measures(physician_claims: DataFrame) -> DataFrame:
     """The figures of ``provider_year_features`` that need no other row, in one aggregation."""
     return physician_claims.groupBy(*FEATURE_GRAIN).agg(
         F.min("provider_state").alias("provider_state"),
+        _procedure_diversity(physician_claims),
         *_provider_measures(),
         total_amount("total_services", "avg_medicare_allowed_amount").alias("total_allowed_amount"),
     )

@@ -25,15 +25,24 @@ def provider_totals(physician_claims: DataFrame) -> DataFrame:
     )
 
 
-def provider_utilization(physician_claims: DataFrame, providers: DataFrame) -> DataFrame:
-    """``provider_totals`` with the provider's attributes and rank by allowed amount in its specialty."""
-    directory = providers.selectExpr(
+def provider_utilization_keys(providers: DataFrame) -> DataFrame:
+    """The rows of ``provider_utilization`` without the figures."""
+    return providers.selectExpr(
         "provider_npi", "provider_name", "provider_specialty AS specialty", "provider_state AS state"
     )
-    described = directory.join(provider_totals(physician_claims), "provider_npi")
+
+
+def provider_utilization(physician_claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """``provider_totals`` with the provider's attributes and rank by allowed amount in its specialty."""
+    described = provider_utilization_keys(providers).join(provider_totals(physician_claims), "provider_npi")
     return with_rank(described, ["specialty"], "total_allowed_amount", "rank_in_specialty")
 
 
+def _with_region(claims: DataFrame, state_codes: DataFrame) -> DataFrame:
+    regions = state_codes.selectExpr("state_code AS provider_state", "region_name")
+    return join_lookup(claims, regions, ["provider_state"], "left")
+
+
 def _in_each_area(claims: DataFrame) -> DataFrame:
     """Each row once for the nation and, if it has a ``region_name``, for its region and its state."""
     areas = """stack(3, 'national', 'ALL', 'region', region_name,
@@ -87,11 +96,16 @@ def procedure_benchmarks(physician_claims: DataFrame, state_codes: DataFrame) ->
     Claims from a null or unlisted state count only nationally.
     """
     claims = physician_claims.select(*PHYSICIAN_CLAIM_KEY, "provider_state", "total_services", "avg_medicare_payment")
-    regions = state_codes.selectExpr("state_code AS provider_state", "region_name")
-    located = join_lookup(claims, regions, ["provider_state"], "left")
+    located = _with_region(claims, state_codes)
     return by_group_size(located, PROCEDURE_YEAR, _benchmark_ordinary_procedures, _benchmark_busy_procedures)
 
 
+def procedure_benchmark_keys(physician_claims: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """The rows of ``procedure_benchmarks`` without the figures."""
+    located = _with_region(physician_claims.select(*PROCEDURE_YEAR, "provider_state"), state_codes)
+    return _in_each_area(located).select(*PROCEDURE_AREA).distinct()
+
+
 def paid_stays(inpatient_claims: DataFrame) -> DataFrame:
     """Inpatient staging keeps implausible numbers for the quality tests; the marts leave them out."""
     return inpatient_claims.where("total_discharges > 0 AND avg_medicare_payment >= 0 AND claim_year IS NOT NULL")

@@ -81,13 +81,13 @@ def provider_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialty_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and median of the providers' average payments per specialty and year."""
-    payments = provider_stats(spark, data_dir).select(*features.SPECIALTY_YEAR, "avg_payment")
-    return features.specialty_benchmarks(checkpoint(payments))
+    figures = features.provider_figures(staging.read_staged(spark, data_dir, PART_B))
+    return features.specialty_benchmarks(checkpoint(figures.select(*features.SPECIALTY_YEAR, "avg_payment")))
 
 
 def provider_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's growth in services and average payment against the year before."""
-    return features.year_over_year(provider_stats(spark, data_dir))
+    return features.year_over_year(features.provider_figures(staging.read_staged(spark, data_dir, PART_B)))
 
 
 def mart_ml_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ YEAR_END_RUN_2024 = datetime(2024, 12, 31, 6, tzinfo=UTC)
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the keys and critical fields of the staged tables and marts."""
-    return checks.null_counts(UnstoredModels(InputFolder(spark, data_dir)))
+    return checks.null_counts(UnstoredModels(InputFolder(spark, data_dir), keys_only=True))
 
 
 def dq_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def dq_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary keys that occur more than once in the staged tables and provider marts."""
-    return checks.repeated_keys(UnstoredModels(InputFolder(spark, data_dir)))
+    return checks.repeated_keys(UnstoredModels(InputFolder(spark, data_dir), keys_only=True))
 
 
 def dq_feature_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def dq_feature_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """States and drug indicators outside their accepted values."""
-    return checks.unaccepted_values(UnstoredModels(InputFolder(spark, data_dir)))
+    return checks.unaccepted_values(UnstoredModels(InputFolder(spark, data_dir), keys_only=True))
 
 
 def dq_row_count(spark: SparkSession, data_dir: str, threshold: int = checks.MIN_STAGED_ROWS) -> DataFrame:

@@ -118,12 +118,12 @@ def _request_page(service: WebService, page: dict) -> list[dict]:
 
 def _request_stretches(service: WebService, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for wanted in chain.from_iterable(batch.to_pylist() for batch in batches):
-        first_page = wanted["stretch"] * PAGES_PER_STRETCH
+        first_page, log = wanted["stretch"] * PAGES_PER_STRETCH, []
         for number in range(first_page, min(first_page + PAGES_PER_STRETCH, wanted["max_pages"])):
-            log = _request_page(service, wanted | {"page_offset": number * wanted["page_size"]})
-            yield pa.RecordBatch.from_pylist(log, _ATTEMPT_SCHEMA)
+            log += _request_page(service, wanted | {"page_offset": number * wanted["page_size"]})
             if not log[-1]["is_full"]:
                 break
+        yield pa.RecordBatch.from_pylist(log, _ATTEMPT_SCHEMA)
 
 
 def fetch_pages(

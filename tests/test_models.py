@@ -13,6 +13,7 @@ from claimwright.models.catalog import MODELS, UnstoredModels, with_dependents
 from claimwright.quality.checks import feature_grain
 from claimwright.sources.inputs import EmptyInputs, InputFolder
 from tests.builders import frame, inpatient, physician, staged_physicians, tuples
+from tests.comparing import assert_same_rows
 
 
 def test_staging_trims_spaces_only_and_keeps_repeats(spark):
@@ -106,6 +107,13 @@ def test_the_label_marks_the_low_tail_too_but_never_a_flat_fee_or_a_null_special
     assert table.where("payment_z_score IS NULL AND NOT is_high_cost_outlier").count() == 20
 
 
+@pytest.mark.parametrize("name", [name for name, model in MODELS.items() if model.build_keys])
+def test_a_mart_without_its_figures_has_the_rows_of_the_whole_one(spark, awkward_data, name):
+    inputs = InputFolder(spark, awkward_data)
+    keys = UnstoredModels(inputs, keys_only=True).read(name)
+    assert_same_rows(keys, UnstoredModels(inputs).read(name).select(*keys.columns))
+
+
 def test_the_data_dictionary_describes_every_field_of_every_model(spark):
     dictionary = (Path(__file__).parents[1] / "docs" / "data_dictionary.md").read_text(encoding="utf-8")
     sections = dict(section.split("\n", 1) for section in dictionary.split("\n### "))

@@ -10,7 +10,7 @@ from claimwright.operators.frames import checkpoint_with_range, checkpoint_with_
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.ranking import with_rank
 from claimwright.operators.running import earlier_rows, with_max_before, with_totals_before
-from claimwright.operators.sizing import BROADCAST_BYTES_SETTING, by_group_size, measure
+from claimwright.operators.sizing import BROADCAST_BYTES_SETTING, by_group_size, distinct_count, measure
 from claimwright.operators.streaks import with_streak_number
 from claimwright.operators.versions import keep_greatest
 from tests.builders import tuples
@@ -59,6 +59,14 @@ def test_only_oversized_groups_take_the_plan_for_large_ones(spark_with_hot_group
     assert tuples(routed.where("plan = 'large'").groupBy("key").count()) == [(None, 40), ("hot", 200)]
 
 
+@pytest.mark.parametrize(("column", "uses_sets"), [("copies", True), ("amount", False)])
+def test_distinct_values_are_gathered_in_sets_only_if_they_are_few(spark_with_hot_groups, column, uses_sets):
+    rows = _skewed(spark_with_hot_groups)
+    chosen = distinct_count(rows, column)
+    assert ("collect_set" in str(chosen)) == uses_sets
+    assert tuples(rows.groupBy("key").agg(chosen)) == tuples(rows.groupBy("key").agg(F.count_distinct(column)))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark_at_scale, how):
     figures = [("hot", 1), ("hot", 2), ("5", 3), (None, 4), ("unused", 5)]

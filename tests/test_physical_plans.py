@@ -55,6 +55,10 @@ def test_a_filter_on_the_year_skips_the_other_partitions_of_the_staged_table(spa
     assert re.search(r"PartitionFilters: .*claim_year#\d+ = 2020", plan_of(one_year))
 
 
+def test_provider_features_are_aggregated_with_a_single_shuffle(spark, small_data, plan_of):
+    assert _shuffles(plan_of(models.provider_stats(spark, small_data))) == 1
+
+
 def test_ordinary_procedures_are_benchmarked_with_a_single_shuffle(spark, small_data, plan_of):
     states = InputFolder(spark, small_data).read("state_codes")
     assert _shuffles(plan_of(marts.procedure_benchmarks(read_staged(spark, small_data, PART_B), states))) == 1
