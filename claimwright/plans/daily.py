@@ -89,8 +89,9 @@ class DailyRun:
         return self.report()
 
     def report(self) -> DataFrame:
-        """The stored report of this run date: one row per stage and item."""
-        return self._reports.read().where(self._of_this_run())
+        """The stored report of this run date: one row per stage and item, in the order of the stages."""
+        place = F.array_position(F.lit(list(STAGES)), F.col("stage"))
+        return self._reports.read().where(self._of_this_run()).orderBy(place, "item")
 
     def _of_this_run(self) -> Column:
         return F.col("run_date") == F.lit(self.run_date)
