@@ -116,7 +116,7 @@ def search(
     queries: DataFrame,
     k: int = 5,
     distance_ratio: float = 1.2,
-    min_lists: int = 32,
+    min_lists: int = 16,
     skip_own_id: bool = True,
     block_rows: int = 1536,
 ) -> DataFrame:
