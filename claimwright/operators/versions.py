@@ -1,6 +1,7 @@
 """Choosing one version of each record."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +15,16 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *e
     """
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner"), *extras)
     return winners.select(*keys, "_winner.*", *winners.columns[len(keys) + 1 :])
+
+
+class Merge(NamedTuple):
+    """How the versions of a record become one: the greatest by ``order`` wins, and the ``sums`` add up."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    sums: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key, with the named columns in the order that ``rows`` has them."""
+        merged = keep_greatest(rows, self.keys, self.order, *[F.sum(name).alias(name) for name in self.sums])
+        return merged.select(*[name for name in rows.columns if name in merged.columns])

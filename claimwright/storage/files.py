@@ -32,6 +32,24 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, sorted."""
+    system, location = locate(spark, path)
+    return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes whenever a file does; None for a folder."""
+    system, location = locate(spark, path)
+    status = system.getFileStatus(location)
+    return None if status.isDirectory() else f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if it is absent, or empty because its writer was stopped."""
     system, location = locate(spark, path)

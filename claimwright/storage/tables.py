@@ -1,118 +1,175 @@
-"""Tables as plain Parquet folders, written so that a stopped job can simply be run again.
+"""Tables as Parquet folders, written so that a stopped job can simply be run again.
 
-All replacing is left to Spark's writer. Its dynamic partition overwrite stages the new files and
-swaps them in when the job commits, so a job that fails leaves the stored rows as they were.
+A table that is replaced whole has two version folders. New rows go to the one that is not in use, and
+the note that makes it current is written last, so a stop at any step leaves all old or all new rows.
+Single partitions are replaced by Spark's dynamic overwrite, which swaps them in when its job commits.
 """
 
 import json
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwright.errors import ClaimsError
+from claimwright.operators.versions import Merge
 from claimwright.storage import files
-from claimwright.storage.scratch import checkpoint, new_folder
+from claimwright.storage.scratch import new_folder
 
 # Values of the leading partition columns, one tuple per partition or group of partitions.
 type Scope = Iterable[Sequence]
 
-WHOLE_TABLE: Scope = ((),)
+BATCHES_PER_COMPACTION = 32
 
 _SCHEMA_NOTE = "_schema.json"
+_EMPTIED_NOTE = "_emptied"
+_VERSION_FOLDERS = ("version_a", "version_b")
 _REDO_SUFFIX = "_redo"
+_FOLDERS_WITHOUT_TABLES = ("lake", "stream_inbox", "stream_progress")
+
+
+class _Version(NamedTuple):
+    """A finished write. Of a table's versions, the one of the highest generation is current."""
+
+    generation: int
+    folder: str
+    note: dict
 
 
 class Table:
-    """A Parquet folder that exists once a write has finished and left its schema beside the data."""
+    """A table that exists once a write has finished and left its schema beside the data.
+
+    With ``merge``, it is kept by ``add_changes``, and its last partition column must be ``batch_id``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), merge: Merge | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self._schema_note = f"{path}/{_SCHEMA_NOTE}"
+        self.merge = merge
+
+    def _current(self) -> _Version:
+        current = _Version(0, self.path, {})
+        for folder in (self.path, *(f"{self.path}/{name}" for name in _VERSION_FOLDERS)):
+            # A note that is absent or cut short belongs to no finished write.
+            with suppress(json.JSONDecodeError):
+                note = json.loads(files.read_note(self.spark, f"{folder}/{_SCHEMA_NOTE}") or "")
+                if note.get("generation", 0) >= current.generation:
+                    current = _Version(note.get("generation", 0), folder, note)
+        return current
 
     def exists(self) -> bool:
-        return files.read_note(self.spark, self._schema_note) is not None
+        return bool(self._current().note)
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the column order and types that they were written with."""
-        note = files.read_note(self.spark, self._schema_note)
-        if note is None:
+    def folder(self) -> str:
+        """Where the current Parquet files lie."""
+        return self._current().folder
+
+    def _scan(self, version: _Version) -> DataFrame:
+        if not version.note:
             raise ClaimsError(f"the table {self.path} has not been built")
-        schema = StructType.fromJson(json.loads(note))
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
+        schema = StructType.fromJson(version.note)
+        return self.spark.read.schema(schema).parquet(version.folder).selectExpr(*map("`{}`".format, schema.names))
+
+    def read(self) -> DataFrame:
+        """The stored rows, with the column order and types that they were written with, and any changes merged."""
+        version = self._current()
+        rows, merge = self._scan(version), version.note.get("merge")
+        return Merge(*merge).apply(rows).drop("batch_id") if merge else rows
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
-        self._note_schema(rows)
+        version = self._current()
+        rows.write.partitionBy(*self.partition_by).mode("append").parquet(version.folder)
+        self._finish(version, rows)
 
     def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole table. If they cannot be computed, the old rows stay."""
-        if self.partition_by:
-            self.replace_partitions(rows, WHOLE_TABLE)
-            return self
-        # Without partitions Spark clears the folder before it starts, so compute the rows first.
-        self._overwrite_folder(checkpoint(rows) if self.exists() else rows)
+        """Make ``rows`` the whole table, or else leave it as it is. They may be derived from the table itself."""
+        current = self._current()
+        spare = next(folder for name in _VERSION_FOLDERS if (folder := f"{self.path}/{name}") != current.folder)
+        writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(spare)
+        self._finish(_Version(current.generation + 1, spare, {}), rows)
         return self
 
     def replace_partitions(self, rows: DataFrame, scope: Scope = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other ones in ``scope``."""
-        old_files = self._one_file_per_partition(scope) if files.exists(self.spark, self.path) else []
+        version = self._current()
+        old_files = list(self._one_file_per_filled_partition(version.folder, scope))
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(version.folder)
         for old_file in old_files:
             if files.exists(self.spark, old_file):
-                nothing = rows.drop(*self.partition_by).limit(0)
-                nothing.write.mode("overwrite").parquet(posixpath.dirname(old_file))
-        self._note_schema(rows)
+                partition = posixpath.dirname(old_file)
+                rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(partition)
+                files.write_note(self.spark, f"{partition}/{_EMPTIED_NOTE}", "")
+        self._finish(version, rows)
+
+    def add_changes(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch beside the earlier ones, whose files stay as they are; a repeated batch replaces itself.
+
+        Reading merges the batches. Now and then the earlier ones are merged for good, so that they stay few.
+        """
+
+        def as_batch(changes: DataFrame, number: int) -> DataFrame:
+            return changes.withColumn("batch_id", F.lit(number).cast("bigint"))
+
+        version, changes = self._current(), as_batch(rows, batch_id)
+        if not version.note:
+            self.replace(changes)
+        elif batch_id % BATCHES_PER_COMPACTION:
+            self.replace_partitions(changes)
+        else:
+            earlier = self.merge.apply(self._scan(version).where(F.col("batch_id") < batch_id))
+            self.replace(as_batch(earlier, batch_id - 1).unionByName(changes))
+
+    def next_batch_id(self) -> int:
+        """A number above those of all stored batches, for changes that do not come from a stream."""
+        levels = [f"{column}=*" for column in self.partition_by]
+        batches = files.matching(self.spark, posixpath.join(self.folder(), *levels))
+        return max((int(folder.rpartition("=")[2]) for folder in batches), default=0) + 1
 
     def revise(self, change_id: str, revised: Callable[[], DataFrame], scope: Scope = ()) -> None:
-        """Replace partitions by rows that are derived from the table itself, once per change.
+        """Replace partitions by rows that are derived from those partitions, once per change.
 
         Such rows cannot be derived again once the swap has begun, so they are first saved beside
         the table. A swap that was cut short is finished from that copy by the next call, and a
         repeat of the latest ``change_id`` does nothing more.
         """
         redo = Table(self.spark, self.path + _REDO_SUFFIX)
-        saved = files.read_note(self.spark, f"{redo.path}/_change.json")
+        saved = files.read_note(self.spark, f"{redo.folder()}/_change.json")
         if saved:
             change = json.loads(saved)
-            if not files.exists(self.spark, f"{redo.path}/_applied"):
+            if not files.exists(self.spark, f"{redo.folder()}/_applied"):
                 self._apply(redo, change["scope"])
             if change["id"] == change_id:
                 return
         scope = [[str(value) for value in values] for values in scope]
-        redo._overwrite_folder(revised())
-        files.write_note(self.spark, f"{redo.path}/_change.json", json.dumps({"id": change_id, "scope": scope}))
+        redo.replace(revised())
+        files.write_note(self.spark, f"{redo.folder()}/_change.json", json.dumps({"id": change_id, "scope": scope}))
         self._apply(redo, scope)
 
     def _apply(self, redo: "Table", scope: Scope) -> None:
-        if self.partition_by:
-            self.replace_partitions(redo.read(), scope)
-        else:
-            self._overwrite_folder(redo.read())
-        files.write_note(self.spark, f"{redo.path}/_applied", "")
-
-    def _overwrite_folder(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path)
-        self._note_schema(rows)
+        self.replace_partitions(redo.read(), scope)
+        files.write_note(self.spark, f"{redo.folder()}/_applied", "")
 
-    def _note_schema(self, rows: DataFrame) -> None:
-        schema = rows.schema.toNullable().json()
-        if files.read_note(self.spark, self._schema_note) != schema:
-            files.write_note(self.spark, self._schema_note, schema)
+    def _finish(self, version: _Version, rows: DataFrame) -> None:
+        note = rows.schema.toNullable().jsonValue() | {"generation": version.generation, "merge": self.merge}
+        if json.dumps(note) != json.dumps(version.note):
+            files.write_note(self.spark, f"{version.folder}/{_SCHEMA_NOTE}", json.dumps(note))
 
-    def _one_file_per_partition(self, scope: Scope) -> list[str]:
+    def _one_file_per_filled_partition(self, folder: str, scope: Scope) -> Iterator[str]:
         """A file that outlasts an overwrite shows that no new row fell in its partition."""
-        folders = []
-        for values in scope:
+        for values in scope if files.exists(self.spark, folder) else ():
             given = dict(zip(self.partition_by, values))
             levels = [f"{column}={given.get(column, '*')}" for column in self.partition_by]
-            folders += files.matching(self.spark, posixpath.join(self.path, *levels))
-        found = (files.first_matching(self.spark, f"{folder}/*.parquet") for folder in folders)
-        return [path for path in found if path]
+            for partition in files.matching(self.spark, posixpath.join(folder, *levels)):
+                found = files.first_matching(self.spark, f"{partition}/*.parquet")
+                if found and not files.exists(self.spark, f"{partition}/{_EMPTIED_NOTE}"):
+                    yield found
 
 
 class Warehouse:
@@ -131,8 +188,8 @@ class Warehouse:
                 raise ClaimsError(f"{self.root} is neither empty nor a warehouse")
             files.write_note(spark, marker, "")
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition_by)
+    def table(self, name: str, partition_by: Sequence[str] = (), merge: Merge | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", partition_by, merge)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -141,11 +198,9 @@ class Warehouse:
         """Replace a table by ``rows`` and read it back."""
         return self.table(name, partition_by).replace(rows).read()
 
-    def create_views(self) -> list[str]:
-        """Make each top-level table a temporary view of its name, for Spark SQL; return the names."""
-        notes = files.matching(self.spark, f"{self.root}/*/{_SCHEMA_NOTE}")
-        folders = sorted(posixpath.basename(posixpath.dirname(note)) for note in notes)
-        names = [name for name in folders if not name.endswith(_REDO_SUFFIX)]
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-        return names
+    def table_names(self, prefix: str = "") -> Iterator[str]:
+        """The name of every stored table, such as ``stg_providers`` or ``report/eda_correlations``."""
+        for folder in files.subfolders(self.spark, f"{self.root}/{prefix}"):
+            name = prefix + folder
+            if name not in _FOLDERS_WITHOUT_TABLES and folder not in _VERSION_FOLDERS and _REDO_SUFFIX not in name:
+                yield from [name] if self.table(name).exists() else self.table_names(f"{name}/")

@@ -1,8 +1,8 @@
 """Streaming jobs over the raw claims feeds."""
 
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import DATASETS, PART_A, PART_B
@@ -14,20 +14,21 @@ from claimwright.models.intermediate import (
     INPATIENT_CLAIM_KEY,
     PHYSICIAN_CLAIM_KEY,
     PROCEDURE_YEAR,
-    current_claims,
     physician_payment,
 )
 from claimwright.models.staging import is_dropped, rejected_claims, stage_claims, with_typed_columns
 from claimwright.operators.frames import checkpoint_with_values, union_all
-from claimwright.operators.lookup import join_lookup
+from claimwright.operators.lookup import LookupJoin, join_lookup
 from claimwright.operators.peers import peer_figures
-from claimwright.operators.versions import keep_greatest
+from claimwright.operators.sizing import Measured, measure
+from claimwright.operators.versions import Merge
 from claimwright.session import concurrently
-from claimwright.storage.tables import Table, Warehouse
+from claimwright.storage.tables import Warehouse
 from claimwright.streaming.job import StreamJob, append_batch
 
 MIN_BENCHMARK_ROWS = 10
 
+_BY_YEAR_AND_BATCH = ["claim_year", "batch_id"]
 _ARRIVAL = ["run_date", "loaded_at"]
 _INPATIENT_FIGURES = ["total_discharges", "avg_medicare_payment"]
 _OPTIONAL_COLUMNS = tuple(
@@ -35,11 +36,6 @@ _OPTIONAL_COLUMNS = tuple(
 )
 
 
-def _with_stored(table: Table, rows: DataFrame, is_touched: Column) -> DataFrame:
-    """``rows`` together with the table's touched partitions; no other partition is read."""
-    return rows.unionByName(table.read().where(is_touched)) if table.exists() else rows
-
-
 class PhysicianStaging(StreamJob):
     """Stages physician claims as they arrive, and quarantines the rejected rows with their reasons."""
 
@@ -71,23 +67,15 @@ class InpatientUpsert(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.current = warehouse.table("current_claims_part_a", ["claim_year"])
+        newest = Merge(INPATIENT_CLAIM_KEY, [*_ARRIVAL, *_INPATIENT_FIGURES], sums=["version_count"])
+        self.current = warehouse.table("current_claims_part_a", _BY_YEAR_AND_BATCH, newest)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         claims = stage_claims(raw, PART_A, keep=_ARRIVAL).where("claim_year IS NOT NULL")
         return claims.selectExpr(*INPATIENT_CLAIM_KEY, *_INPATIENT_FIGURES, *_ARRIVAL, "1L AS version_count")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updates, is_touched = checkpoint_with_values(batch, "claim_year")
-
-        def upserted() -> DataFrame:
-            versions = _with_stored(self.current, updates, is_touched)
-            counted = F.sum("version_count").alias("version_count")
-            newest = keep_greatest(versions, INPATIENT_CLAIM_KEY, [*_ARRIVAL, *_INPATIENT_FIGURES], counted)
-            return newest.select(*batch.columns)
-
-        # Version counts add up, so it matters that the table applies each batch only once.
-        self.current.revise(f"batch {batch_id}", upserted)
+        self.current.add_changes(self.current.merge.apply(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -102,26 +90,27 @@ class ProviderTotals(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.claims = warehouse.table("provider_totals_claims", ["claim_year"])
-        self.totals = warehouse.table("provider_totals", ["claim_year"])
+        newest = Merge(PHYSICIAN_CLAIM_KEY, CLAIM_VERSION_ORDER)
+        self.claims = warehouse.table("provider_totals_claims", _BY_YEAR_AND_BATCH, newest)
+        figures = ["procedure_count", "total_services", "total_payment", "last_run_date"]
+        latest = Merge(PROVIDER_YEAR, ["batch_id", *figures])
+        self.totals = warehouse.table("provider_totals", _BY_YEAR_AND_BATCH, latest)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return stage_claims(raw, PART_B, keep=["run_date"]).select(*PHYSICIAN_CLAIM_KEY, *CLAIM_VERSION_ORDER)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updates, is_touched = checkpoint_with_values(batch, "claim_year")
-        self.claims.revise(f"batch {batch_id}", lambda: current_claims(_with_stored(self.claims, updates, is_touched)))
-        self.totals.replace_partitions(
-            self.claims.read()
-            .where(is_touched)
-            .groupBy(*PROVIDER_YEAR)
-            .agg(
-                F.count("*").alias("procedure_count"),
-                F.sum("total_services").alias("total_services"),
-                physician_payment().alias("total_payment"),
-                F.max("run_date").alias("last_run_date"),
-            )
+        updates, in_touched_year = checkpoint_with_values(self.claims.merge.apply(batch), "claim_year")
+        self.claims.add_changes(updates, batch_id)
+        touched = updates.select(*PROVIDER_YEAR).distinct()
+        their_claims = join_lookup(self.claims.read().where(in_touched_year), touched, PROVIDER_YEAR, "left_semi")
+        totals = their_claims.groupBy(*PROVIDER_YEAR).agg(
+            F.count("*").alias("procedure_count"),
+            F.sum("total_services").alias("total_services"),
+            physician_payment().alias("total_payment"),
+            F.max("run_date").alias("last_run_date"),
         )
+        self.totals.add_changes(totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -195,10 +184,15 @@ class OutlierAlerts(StreamJob):
         claims = stage_claims(raw, PART_B, keep=["loaded_at"])
         return claims.select(*PHYSICIAN_CLAIM_KEY, "avg_medicare_payment", "loaded_at")
 
+    @cached_property
+    def _for_next_year(self) -> Measured:
+        """The benchmarks as they are stored at the job's first batch, under the year that they judge."""
+        return measure(self.benchmarks.read().withColumn("claim_year", F.col("claim_year") + 1))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        for_next_year = self.benchmarks.read().withColumn("claim_year", F.col("claim_year") + 1)
+        by_procedure = LookupJoin.choose(batch, self._for_next_year, PROCEDURE_YEAR)
         z = z_score("avg_medicare_payment", "benchmark_avg", "benchmark_stddev")
-        compared = join_lookup(batch, for_next_year, PROCEDURE_YEAR).select(
+        compared = by_procedure.join(batch, self._for_next_year.rows).select(
             *batch.columns, "benchmark_avg", "benchmark_stddev", z.alias("z_score")
         )
         append_batch(self.alerts, compared.where(is_outlier("z_score")), batch_id)

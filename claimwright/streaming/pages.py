@@ -9,6 +9,7 @@ from claimwright.datasets import DATASET_NAMES, DATASETS
 from claimwright.operators.frames import checkpoint_with_range, checkpoint_with_values
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.sizing import broadcast_if_small
+from claimwright.operators.versions import Merge
 from claimwright.session import concurrently
 from claimwright.sources import paging
 from claimwright.sources.json_pages import page_outline, page_values
@@ -17,6 +18,7 @@ from claimwright.storage.scratch import checkpoint, checkpoint_observing
 from claimwright.storage.tables import Table, Warehouse
 from claimwright.streaming.job import StreamJob, append_batch
 
+_STATUS = ["run_date", "outcome", "pages_read", "record_count", "request_count", "last_fetched_at"]
 _ROLES = ["provider_id", "service_code", "volume", "payment"]
 _ROLE_COLUMNS = {
     dataset.name: [dataset.provider, dataset.code, dataset.volume, "avg_mdcr_pymt_amt"] for dataset in DATASETS
@@ -105,7 +107,7 @@ class PageIngest(StreamJob):
 class PullTracker(StreamJob):
     """Tells for each pull whether it is whole yet, as its pages arrive in any order.
 
-    Each batch adds an outline of its requests to a log. The status of the runs that it touches is
+    Each batch adds an outline of its requests to a log. The status of the pulls that it touches is
     then derived from that log by the same stop rules as in batch, a gap meaning 'waiting'.
     """
 
@@ -116,7 +118,7 @@ class PullTracker(StreamJob):
         super().__init__(warehouse)
         self.pulls = pulls.select("pull_id", "run_date", "page_size", "max_pages")
         self.log = warehouse.table("pull_status_pages", ["run_date", "batch_id"])
-        self.status = warehouse.table("pull_status", ["run_date"])
+        self.status = warehouse.table("pull_status", ["batch_id"], Merge(["pull_id"], ["batch_id", *_STATUS]))
 
     @staticmethod
     def _activity() -> list[Column]:
@@ -138,12 +140,14 @@ class PullTracker(StreamJob):
         arrived, is_touched = checkpoint_with_values(join_lookup(outlines, run_of_pull, ["pull_id"]), "run_date")
         append_batch(self.log, arrived, batch_id)
 
-        pulls, pages = self.pulls.where(is_touched), self._per_page(self.log.read().where(is_touched))
+        touched = arrived.select("pull_id").distinct()
+        pulls = checkpoint(self.pulls.where(is_nearby).join(touched, "pull_id", "left_semi"))
+        logged = join_lookup(self.log.read().where(is_touched & is_nearby), touched, ["pull_id"], "left_semi")
+        pages = checkpoint(self._per_page(logged))
         answered = pages.where("answer IS NOT NULL").select(*PAGE_KEY, "answer.record_count")
         outcomes = paging.pull_outcomes(pulls, paging.pages_reached(pulls, answered), on_gap="waiting")
-        self.status.replace_partitions(outcomes.join(pages.groupBy("pull_id").agg(*self._activity()), "pull_id"))
+        status = outcomes.join(pages.groupBy("pull_id").agg(*self._activity()), "pull_id")
+        self.status.add_changes(status.select("pull_id", *_STATUS), batch_id)
 
     def result(self) -> DataFrame:
-        return self.status.read().select(
-            "pull_id", "outcome", "pages_read", "record_count", "request_count", "last_fetched_at"
-        )
+        return self.status.read().drop("run_date")

@@ -5,30 +5,48 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from claimwright.errors import ClaimsError
 from claimwright.session import concurrently
 from claimwright.sources.inputs import InputFolder
 from claimwright.storage import files
 from claimwright.streaming.job import StreamJob, read_feed
 
 DEFAULT_BATCHES = 3
+BATCH_BYTES = 16 << 30
+
+
+def _source_folder(job: StreamJob, history: InputFolder, table: str, batches: int) -> str:
+    """The folder that the job's saved progress refers to for life.
+
+    A table that is a folder is read in place, so it may gain files at any time. One that is a single file
+    cannot grow, and is cut into batches once. If it is exchanged later, the job refuses to go on.
+    """
+    spark, path, rows = job.spark, history.path_of(table), history.read(table).drop(*job.unused_columns)
+    inbox = f"{job.warehouse.root}/stream_inbox/{job.name}/{table}"
+    file_stamp = files.stamp(spark, path)
+    source = file_stamp or "a folder"
+    known_source = files.read_note(spark, f"{inbox}/_source")
+    if known_source is None:
+        if file_stamp:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox, "overwrite")
+        files.write_note(spark, f"{inbox}/_source", source)
+    elif known_source != source:
+        raise ClaimsError(f"{path} was exchanged after it was streamed; make a table that grows a folder of files")
+    return inbox if file_stamp else path
 
 
 def _as_feed(job: StreamJob, history: InputFolder, table: str, batches: int) -> DataFrame:
-    """The table as a stream of that many batches, read in place if it has enough files for them."""
-    spark, rows, folder = job.spark, history.read(table).drop(*job.unused_columns), history.path_of(table)
-    if files.count_matching(spark, f"{folder}/*.parquet") < batches:
-        folder = f"{job.warehouse.root}/stream_inbox/{job.name}/{table}"
-        if not files.exists(spark, f"{folder}/_delivered"):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, "overwrite")
-            files.write_note(spark, f"{folder}/_delivered", "")
-    return read_feed(spark, folder, table, math.ceil(files.count_matching(spark, f"{folder}/*.parquet") / batches))
+    batches = max(batches, math.ceil(files.total_bytes(job.spark, history.path_of(table)) / BATCH_BYTES))
+    folder = _source_folder(job, history, table, batches)
+    files_per_batch = math.ceil(files.count_matching(job.spark, f"{folder}/*.parquet") / batches)
+    return read_feed(job.spark, folder, table, files_per_batch)
 
 
 def replay(job: StreamJob, history: InputFolder, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stream every row of the job's feeds through it, and return the job's table.
+    """Stream every row of the job's feeds that it has not seen yet through it, and return the job's table.
 
-    The job is stopped after its first batch and restarted for the rest, so that progress which
-    cannot be resumed shows at once and not hours later. A second replay finds nothing new.
+    Large feeds take more than ``batches``. The job is stopped after its first batch and restarted for
+    the rest, so that progress which cannot be resumed shows at once and not hours later.
     """
     feeds = concurrently(job.spark, [partial(_as_feed, job, history, table, batches) for table in job.feeds])
     job.run_one_batch(*feeds)

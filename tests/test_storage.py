@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from claimwright.errors import ClaimsError
+from claimwright.operators.versions import Merge
+from claimwright.storage import files, tables
 from claimwright.storage.scratch import SHARED_FOLDER_SETTING, checkpoint, scratch_folder, shared_folder
 from claimwright.storage.tables import Table, Warehouse
 from tests.builders import data_files, tuples
@@ -38,12 +40,41 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, partition_b
     assert tuples(table.read()) == [(1, 1), (2, 1)]
 
 
+@pytest.mark.parametrize("written", [None, 0, 30])
+def test_a_replacement_stopped_before_its_note_is_whole_leaves_all_old_rows(spark, warehouse, monkeypatch, written):
+    table = warehouse.table("numbers", ["part"]).replace(_rows(spark, 4)).replace(_rows(spark, 1, 2))
+    write_note = files.write_note
+
+    def stop(session, path, text):
+        if written is not None:
+            write_note(session, path, text[:written])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_note", stop)
+        table.replace(_rows(spark, 2, 3, figure="7"))
+    assert tuples(table.read()) == [(1, 1), (2, 1)]
+    assert tuples(table.replace(table.read().where("part = 2")).read()) == [(2, 1)]
+
+
+def test_changes_count_once_and_leave_earlier_files_alone_until_they_are_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_COMPACTION", 3)
+    table = warehouse.table("numbers", ["batch_id"], Merge(["part"], ["figure"], ["versions"]))
+    for batch_id, parts in enumerate([(1, 2), (2,), (), (2, 3)]):
+        earlier = data_files(warehouse.root)
+        for _ in range(2):
+            table.add_changes(_rows(spark, *parts, figure=str(batch_id)).selectExpr("*", "1L AS versions"), batch_id)
+        assert batch_id == 3 or earlier.items() <= data_files(warehouse.root).items()
+    assert tuples(warehouse.read("numbers")) == [(1, 0, 1), (2, 3, 3), (3, 3, 1)]
+    assert files.subfolders(spark, table.folder()) == ["batch_id=2", "batch_id=3"]
+
+
 def test_partitions_outside_the_scope_are_not_touched(spark, warehouse):
     table = warehouse.table("numbers", ["part"]).replace(_rows(spark, 1, 2, 3))
-    untouched = data_files(f"{table.path}/part=3")
+    untouched = data_files(f"{table.folder()}/part=3")
     table.replace_partitions(_rows(spark, 1, figure="7"), scope=[(1,), (2,)])
     assert tuples(table.read()) == [(1, 7), (3, 1)]
-    assert data_files(f"{table.path}/part=3") == untouched
+    assert untouched and data_files(f"{table.folder()}/part=3") == untouched
 
 
 def test_a_change_is_applied_once_even_if_its_swap_was_cut_short(spark, warehouse, monkeypatch):
@@ -65,7 +96,7 @@ def test_a_change_is_applied_once_even_if_its_swap_was_cut_short(spark, warehous
         assert tuples(table.read()) == [(1, 2), (2, 2)]
     table.revise("second", counted_up)
     assert tuples(table.read()) == [(1, 3), (2, 3)]
-    assert warehouse.create_views() == ["numbers"]
+    assert list(warehouse.table_names()) == ["numbers"]
 
 
 def test_a_folder_with_other_content_is_not_taken_for_a_warehouse(spark, tmp_path):

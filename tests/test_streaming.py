@@ -1,6 +1,8 @@
 """Streams must lose and double nothing, however batches fall. The small inputs are made up for the tests."""
 
 import os
+import shutil
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -9,14 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimwright.datasets import PART_B
+from claimwright.errors import ClaimsError
 from claimwright.models.staging import read_staged
 from claimwright.session import concurrently
 from claimwright.sources.inputs import InputFolder
 from claimwright.storage.tables import Warehouse
-from claimwright.streaming import claims, pages
+from claimwright.streaming import claims, pages, queries
 from claimwright.streaming.job import StreamJob, read_feed
 from claimwright.streaming.replay import replay
-from tests.builders import arrow_table, data_files, frame, page_of, physician, pull, request, tuples
+from tests.builders import arrow_table, data_files, frame, page_of, physician, pull, request, tuples, write_inputs
 from tests.comparing import assert_same_rows, expected_rows
 
 
@@ -111,3 +114,41 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, warehou
     assert not any(path.startswith("stream_inbox") for path in written)
     assert replay(job, history).count() == 6
     assert data_files(warehouse.root) == written
+
+
+def test_every_stream_takes_in_the_files_that_a_table_gains_between_calls(spark, awkward_data, tmp_path):
+    data_dir, output = tmp_path / "inputs", Warehouse(spark).root
+    feeds = [f"{table}.parquet" for table in ("api_pages", "claims_part_a", "claims_part_b")]
+    shutil.copytree(awkward_data, data_dir, ignore=shutil.ignore_patterns(*feeds))
+    streams = {name: query for name, query in vars(queries).items() if name.startswith("stream_")}
+    for delivery in range(3):
+        for feed in feeds:
+            rows = pq.read_table(f"{awkward_data}/{feed}")
+            (data_dir / feed).mkdir(exist_ok=True)
+            pq.write_table(rows.take(list(range(delivery, len(rows), 3))), data_dir / feed / f"{delivery}.parquet")
+        runs = [partial(query, spark, str(data_dir), output) for query in streams.values()]
+        results = dict(zip(streams, concurrently(spark, runs)))
+        # An alert stays as it was raised against the benchmarks of its day, so no later statement gives it.
+        for name in results.keys() - {"stream_outlier_alerts"}:
+            assert_same_rows(results[name], expected_rows(name, data_dir))
+    alerts = Warehouse(spark, output).read("outlier_alerts")
+    assert len(streams) == 7 and tuples(alerts.select("batch_id").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_a_single_file_that_is_exchanged_after_its_replay_is_not_passed_over(spark, warehouse, tmp_path):
+    job = claims.PhysicianStaging(warehouse)
+    replay(job, InputFolder(spark, write_inputs(tmp_path / "inputs", claims_part_b=[physician()])))
+    with pytest.raises(ClaimsError, match="exchanged"):
+        replay(job, InputFolder(spark, write_inputs(tmp_path / "inputs", claims_part_b=[physician()] * 2)))
+
+
+def test_a_restated_claim_lowers_its_total_and_leaves_the_files_of_its_year_alone(spark, warehouse):
+    job = claims.ProviderTotals(warehouse)
+    job.write_batch(job.transform(frame(spark, "claims_part_b", [physician("A"), physician("B")])), 0)
+    earlier = data_files(warehouse.root)
+    restated = physician("A", services="3", run_date=date(2024, 4, 1))
+    job.write_batch(job.transform(frame(spark, "claims_part_b", [restated])), 1)
+    added = data_files(warehouse.root).items() - earlier.items()
+    assert earlier.items() < data_files(warehouse.root).items()
+    assert [pq.read_metadata(f"{warehouse.root}/{path}").num_rows for path, _ in added] == [1, 1]
+    assert tuples(job.result(), "provider_npi", "total_services") == [("A", 3), ("B", 10)]
