@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import money_ratio, prorate, ratio, total_amount
-from claimwright.models.intermediate import PROCEDURE_YEAR, procedure_totals, provider_counts
+from claimwright.models.intermediate import PAYMENT_VARIANCE, PROCEDURE_YEAR, procedure_totals, provider_counts
 from claimwright.models.marts import paid_stays
 from claimwright.operators.lookup import join_lookup
 from claimwright.storage.scratch import checkpoint
@@ -12,14 +12,21 @@ from claimwright.storage.scratch import checkpoint
 TOP_PROCEDURES = 20
 
 
-def _top_procedures(physician_claims: DataFrame, measure: str, share: str, count: int) -> DataFrame:
+def code_totals(physician_claims: DataFrame) -> DataFrame:
+    """Each procedure's description, services and payments over all years, checkpointed."""
     figures = ["hcpcs_code", "hcpcs_description", "total_services", "total_payment"]
-    totals = checkpoint(procedure_totals(physician_claims, ["hcpcs_code"]).select(*figures))
+    return checkpoint(procedure_totals(physician_claims, ["hcpcs_code"]).select(*figures))
+
+
+def _top_procedures(
+    physician_claims: DataFrame, measure: str, share: str, count: int, totals: DataFrame | None
+) -> DataFrame:
+    totals = code_totals(physician_claims) if totals is None else totals
     leaders = totals.orderBy(F.desc(measure), "hcpcs_code").limit(count)
     # Only the leaders need the costly distinct count. There are ``count`` of them at most, which
     # bounds both the broadcasts and the list that numbers them.
     their_claims = physician_claims.join(F.broadcast(leaders.select("hcpcs_code")), "hcpcs_code", "left_semi")
-    entry = F.struct((-F.col(measure)).alias("sort_key"), *figures, "provider_count")
+    entry = F.struct((-F.col(measure)).alias("sort_key"), *totals.columns, "provider_count")
     return (
         provider_counts(their_claims, ["hcpcs_code"])
         .join(F.broadcast(leaders), "hcpcs_code")
@@ -31,14 +38,18 @@ def _top_procedures(physician_claims: DataFrame, measure: str, share: str, count
     )
 
 
-def top_procedures_by_cost(physician_claims: DataFrame, count: int = TOP_PROCEDURES) -> DataFrame:
+def top_procedures_by_cost(
+    physician_claims: DataFrame, count: int = TOP_PROCEDURES, totals: DataFrame | None = None
+) -> DataFrame:
     """The procedures with the greatest payments over all years, and their share of all payments."""
-    return _top_procedures(physician_claims, "total_payment", "payment_share", count)
+    return _top_procedures(physician_claims, "total_payment", "payment_share", count, totals)
 
 
-def top_procedures_by_volume(physician_claims: DataFrame, count: int = TOP_PROCEDURES) -> DataFrame:
+def top_procedures_by_volume(
+    physician_claims: DataFrame, count: int = TOP_PROCEDURES, totals: DataFrame | None = None
+) -> DataFrame:
     """The procedures with the most services over all years, and their share of all services."""
-    return _top_procedures(physician_claims, "total_services", "service_share", count)
+    return _top_procedures(physician_claims, "total_services", "service_share", count, totals)
 
 
 def cost_growth(rollup: DataFrame) -> DataFrame:
@@ -93,15 +104,19 @@ def hospital_cost_index(inpatient_claims: DataFrame) -> DataFrame:
     return _cost_index(paid_stays(inpatient_claims), "provider_ccn", "drg_code", "total_discharges")
 
 
-def specialty_payment_variance(joined_claims: DataFrame) -> DataFrame:
-    """Per specialty and year, how much of the allowed amount the insurer left to patients and other payers."""
+def specialty_payment_variance(physician_claims: DataFrame) -> DataFrame:
+    """Per specialty and year, how much of the allowed amount the insurer left to patients and other payers.
+
+    A claim counts for the specialty that it was billed under, whatever its provider practises now.
+    """
     return (
-        joined_claims.where("payment_variance IS NOT NULL")
+        physician_claims.selectExpr("*", PAYMENT_VARIANCE)
+        .where("payment_variance IS NOT NULL")
         .groupBy("provider_specialty", "claim_year")
         .agg(
-            F.sum("volume").alias("total_services"),
-            total_amount("volume", "avg_allowed_amount").alias("total_allowed_amount"),
-            total_amount("volume", "payment_variance").alias("total_variance"),
+            F.sum("total_services").alias("total_services"),
+            total_amount("total_services", "avg_medicare_allowed_amount").alias("total_allowed_amount"),
+            total_amount("total_services", "payment_variance").alias("total_variance"),
             F.expr("count_if(payment_variance < 0) AS overpaid_rows"),
         )
         .withColumn("variance_share", money_ratio("total_variance", "total_allowed_amount"))

@@ -1,115 +1,116 @@
-"""Outlier, cost and exploration queries, each run straight from a folder of input tables."""
+"""Outlier, cost and exploration queries, each run from a folder of input tables or from ``LoadedInputs``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.analysis import costs, exploration, outliers, sketches, trimming
 from claimwright.datasets import PART_A, PART_B
-from claimwright.models.catalog import UnstoredModels
+from claimwright.models.catalog import AvailableModels
 from claimwright.models.features import provider_figures
 from claimwright.models.intermediate import PROCEDURE_YEAR, procedure_totals, read_claim_lines
 from claimwright.models.staging import read_staged
-from claimwright.sources.inputs import InputFolder
+from claimwright.sources.inputs import Data, InputFolder, LoadedInputs
 from claimwright.storage.tables import Warehouse
 
 
-def provider_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_outliers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Providers whose payment per claim is over two deviations from their specialty's mean."""
-    return outliers.payment_outliers(UnstoredModels(InputFolder(spark, data_dir)).read("mart_provider_utilization"))
+    return outliers.payment_outliers(AvailableModels(InputFolder.of(spark, data_dir)).read("mart_provider_utilization"))
 
 
-def utilization_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_outliers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Providers whose yearly number of services is over two deviations from their specialty's."""
     return outliers.utilization_outliers(provider_figures(read_staged(spark, data_dir, PART_B)))
 
 
-def procedure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def procedure_outliers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Providers paid unusually much or little for a procedure in a year."""
     return outliers.procedure_outliers(read_staged(spark, data_dir, PART_B))
 
 
-def drg_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def drg_outliers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Hospitals paid unusually much or little for a diagnosis group in a year."""
     return outliers.drg_outliers(read_staged(spark, data_dir, PART_A))
 
 
-def overbilling_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def overbilling_providers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Providers who mark up their charges over twice as much as is usual for the procedure."""
     return outliers.overbilling(read_staged(spark, data_dir, PART_B))
 
 
-def persistent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistent_outliers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Providers who stay payment outliers for several years in a row."""
     return outliers.persistent_outliers(provider_figures(read_staged(spark, data_dir, PART_B)))
 
 
-def trimmed_specialty_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_specialty_benchmarks(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Specialty benchmarks after outliers are removed again and again."""
     return trimming.trimmed_benchmarks(provider_figures(read_staged(spark, data_dir, PART_B)))
 
 
-def provider_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_cost_index(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each provider's yearly payments against the same mix of procedures at national prices."""
     return costs.provider_cost_index(read_staged(spark, data_dir, PART_B))
 
 
-def hospital_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_cost_index(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each hospital's yearly payments against the same case mix at national prices."""
     return costs.hospital_cost_index(read_staged(spark, data_dir, PART_A))
 
 
-def specialty_payment_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def specialty_payment_variance(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How much of each specialty's yearly allowed amount the insurer left to others."""
-    return costs.specialty_payment_variance(UnstoredModels(InputFolder(spark, data_dir)).read("int_claims_joined"))
+    return costs.specialty_payment_variance(read_staged(spark, data_dir, PART_B))
 
 
-def top_procedures_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_procedures_by_cost(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The twenty procedures that cost the most in total."""
     return costs.top_procedures_by_cost(read_staged(spark, data_dir, PART_B))
 
 
-def top_procedures_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_procedures_by_volume(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The twenty procedures that are performed most often."""
     return costs.top_procedures_by_volume(read_staged(spark, data_dir, PART_B))
 
 
-def procedure_cost_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def procedure_cost_growth(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each procedure's yearly change in spending, split into a volume and a price effect."""
     return costs.cost_growth(procedure_totals(read_staged(spark, data_dir, PART_B), PROCEDURE_YEAR))
 
 
-def eda_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_column_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Type, nulls and distinct values of every column of both staged tables."""
     inpatient, physician = read_staged(spark, data_dir, PART_A), read_staged(spark, data_dir, PART_B)
     return exploration.staged_column_profile(inpatient, physician)
 
 
-def eda_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_numeric_summary(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of each measure of the physician claims."""
     measures = [field.staged for field in PART_B.fields if field.kind != "text" and field.staged != "claim_year"]
     return exploration.numeric_summary(read_staged(spark, data_dir, PART_B), measures)
 
 
-def eda_payment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_payment_histogram(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distribution of total payment per claim row on a log scale, for both claim types."""
     return exploration.payment_histogram(read_claim_lines(spark, data_dir))
 
 
-def eda_state_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_state_payment(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The figures behind a map of physician payments by state."""
     return exploration.state_payments(read_staged(spark, data_dir, PART_B))
 
 
-def eda_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_correlations(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The correlation matrix of the feature table's numeric features."""
-    return exploration.feature_correlations(UnstoredModels(InputFolder(spark, data_dir)).read("mart_ml_features"))
+    return exploration.feature_correlations(AvailableModels(InputFolder.of(spark, data_dir)).read("mart_ml_features"))
 
 
-def approx_payment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_payment_percentiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimated payment percentiles for every procedure and year."""
     return sketches.payment_percentiles(read_staged(spark, data_dir, PART_B))
 
 
-def approx_distinct_providers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_providers(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Store yearly sketches of who bills each procedure, and estimate provider counts from them."""
-    yearly = sketches.provider_sketches(read_staged(spark, data_dir, PART_B))
-    return sketches.provider_estimates(Warehouse(spark, output).store("procedure_provider_sketches", yearly))
+    warehouse = Warehouse(spark, output)
+    yearly = sketches.provider_sketches(read_staged(spark, LoadedInputs(data_dir, warehouse), PART_B))
+    return sketches.provider_estimates(warehouse.store("procedure_provider_sketches", yearly))

@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.datasets import PART_B
+from claimwright.datasets import DATASET_NAMES, PART_B
 from claimwright.errors import ClaimsError, UnusablePullError
 from claimwright.models.catalog import LAYERS, MODELS
 from claimwright.models.staging import stage_claims
@@ -18,14 +18,17 @@ from claimwright.plans.build import StoredModels
 from claimwright.plans.daily import STAGES, DailyRun
 from claimwright.plans.fetch import fetch_runs
 from claimwright.plans.incremental import refresh_features
+from claimwright.plans.publish import NamedTables
 from claimwright.plans.report import write_profile_report
+from claimwright.plans.review import review_providers
 from claimwright.quality.checks import MIN_STAGED_ROWS
 from claimwright.quality.freshness import FRESHNESS_LIMIT_HOURS, freshness, require_fresh
 from claimwright.quality.suite import require_passed, run_tests, standard_tests
 from claimwright.registry import all_queries
+from claimwright.schemas import guard
 from claimwright.session import open_session
 from claimwright.sources.file_drop import FileDrop
-from claimwright.sources.inputs import InputFolder, Tables
+from claimwright.sources.inputs import InputFolder, LoadedInputs, Tables
 from claimwright.sources.landing import LandingZone
 from claimwright.sources.paging import DEFAULT_MAX_PAGES, DEFAULT_PAGE_SIZE
 from claimwright.sources.web import DEFAULT_CONNECTIONS, WebService
@@ -50,7 +53,7 @@ class Commands:
         self.folder = InputFolder(spark, options.data)
         self.inputs: Tables = self.folder
         if getattr(options, "drop", None):
-            self.inputs = FileDrop(options.drop, self.folder, options.page_size, options.max_pages)
+            self.inputs = FileDrop(options.drop, self.folder)
 
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
@@ -128,6 +131,21 @@ class Commands:
         """Write the exploration report from the stored models."""
         self._show(write_profile_report(self._stored(), self._warehouse()))
 
+    def review(self) -> None:
+        """List the providers that the outlier analyses and anomaly scores of the stored models find."""
+        self._show(review_providers(self._warehouse()).orderBy("signal_count", ascending=False))
+
+    def tables(self) -> None:
+        """Name every stored table, as the sql command knows it."""
+        print(*NamedTables(self._warehouse()).names(), sep="\n")
+
+    def validate(self) -> None:
+        """Check the columns of a Parquet delivery, tell how they drifted, and save them as a snapshot."""
+        delivery, dataset = self.spark.read.parquet(self.options.path), self.options.dataset
+        added, removed, note = guard.drift(delivery, dataset, self._warehouse())
+        print(note or f"added: {', '.join(added) or 'none'}; removed: {', '.join(removed) or 'none'}")
+        guard.validate(delivery, dataset, self._warehouse())
+
     def stream(self) -> None:
         """Run a streaming job over the Parquet files that arrive in INBOX/<table>/."""
         job, options = self._stream_job(self.options.job), self.options
@@ -145,14 +163,15 @@ class Commands:
         return alerts
 
     def query(self) -> None:
-        """Run one query straight from the data folder; see the list command."""
-        query = all_queries()[self.options.name]
+        """Run one query of the list command; with a warehouse, on the claims and models that it holds."""
+        query, output = all_queries()[self.options.name], self.options.warehouse
+        data = LoadedInputs(self.folder, self._warehouse()) if output else self.folder
         stores = "output" in inspect.signature(query).parameters
-        self._deliver(query(self.spark, self.options.data, **({"output": self.options.warehouse} if stores else {})))
+        self._deliver(query(self.spark, self.options.data, output) if stores else query(self.spark, data))
 
     def sql(self) -> None:
         """Run a Spark SQL statement over the warehouse's tables."""
-        self._warehouse().create_views()
+        NamedTables(self._warehouse()).create_views()
         self._deliver(self.spark.sql(self.options.statement))
 
     def _deliver(self, rows: DataFrame) -> None:
@@ -169,7 +188,6 @@ def _paging_options(option: AddOption) -> None:
 
 def _drop_options(option: AddOption) -> None:
     option("--drop", help="take pages and CSV files from plain files under DROP/<dataset>/<run date>/")
-    _paging_options(option)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,10 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List all queries.")
 
-    def command(method: Callable[[Commands], None], needs_warehouse: bool = True) -> AddOption:
+    def command(method: Callable[[Commands], None], needs_warehouse: bool = True, needs_data: bool = True) -> AddOption:
         own = commands.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
         own.set_defaults(method=method)
-        own.add_argument("--data", required=True, help="folder of the input tables")
+        own.add_argument("--data", required=needs_data, help="folder of the input tables")
         own.add_argument("--warehouse", required=needs_warehouse, help="folder of the stored tables")
         own.add_argument("--rows", type=int, default=30, help="how many result rows to print")
         return own.add_argument
@@ -218,6 +236,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--as-of", type=datetime.fromisoformat, help="UTC unless it names a zone; by default now")
     option("--limit-hours", type=float, default=FRESHNESS_LIMIT_HOURS)
     command(Commands.report)
+    command(Commands.review, needs_data=False)
+    command(Commands.tables, needs_data=False)
+    option = command(Commands.validate, needs_data=False)
+    option("dataset", choices=DATASET_NAMES)
+    option("path")
     option = command(Commands.stream)
     option("job", choices=[*_PAGE_STREAMS, *_CLAIM_STREAMS, OutlierAlerts.name])
     option("--inbox", required=True)
@@ -226,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(Commands.query, needs_warehouse=False)
     option("name", choices=all_queries(), metavar="NAME")
     option("--save", help="write all rows to this new Parquet folder instead of printing some")
-    option = command(Commands.sql)
+    option = command(Commands.sql, needs_data=False)
     option("statement")
     option("--save", help="write all rows to this new Parquet folder instead of printing some")
     return parser

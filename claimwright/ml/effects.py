@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY
 from claimwright.operators.lookup import LookupJoin
-from claimwright.operators.sizing import measure
+from claimwright.operators.sizing import group_limit, measure
 from claimwright.storage.scratch import checkpoint
 
 PRICE_EFFECT_SWEEPS = 10
@@ -61,7 +61,7 @@ def fit_effects(cells: DataFrame, factors: Sequence[Factor], sweeps: int) -> dic
 
 
 def _fit_providers_in_place(cells: DataFrame, procedures: DataFrame, sweeps: int) -> DataFrame:
-    """The sweeps from the first procedure effects on, if those are small enough to be broadcast.
+    """The sweeps from the first procedure effects on, if those are few enough for one task.
 
     The cells are laid out by provider once and never shuffled again: a sweep finds each provider's
     effect where its cells lie. A provider has at most one cell per row of ``procedures``.
@@ -90,7 +90,7 @@ def provider_price_effects(physician_claims: DataFrame, sweeps: int = PRICE_EFFE
         .agg(F.count("*").alias("row_count"), F.sum(F.log("avg_medicare_payment")).alias("total"))
     )
     procedures = measure(_refit(cells, _PROCEDURE, []))
-    if procedures.fits_broadcast:
+    if procedures.fits_broadcast and procedures.row_count <= group_limit(cells.sparkSession):
         effects = _fit_providers_in_place(cells, procedures.rows, sweeps)
     else:
         effects = fit_effects(cells, [_PROCEDURE, _PROVIDER], sweeps)[_PROVIDER]

@@ -1,45 +1,83 @@
-"""The fitted models, each run straight from a folder of input tables.
+"""The fitted models, each run from a folder of input tables or from ``LoadedInputs``.
 
 Models, results and accuracy figures are stored in ``output``, or in a new folder under the shared one.
+If ``output`` holds loaded or staged claims, the models learn from those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.datasets import PART_B
-from claimwright.ml import anomaly, effects, outlier_classifier, peer_groups, procedure_payment, provider_cost
+from claimwright.datasets import PART_A, PART_B
+from claimwright.ml import (
+    anomaly,
+    effects,
+    outlier_classifier,
+    peer_groups,
+    procedure_payment,
+    provider_cost,
+    readmission,
+    stays,
+)
 from claimwright.models.features import provider_year_measures
 from claimwright.models.marts import provider_totals
 from claimwright.models.staging import read_staged
+from claimwright.sources.inputs import Data, LoadedInputs
 from claimwright.storage.tables import Warehouse
 
 
-def provider_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def _claims_and_warehouse(spark: SparkSession, data_dir: Data, output: str | None) -> tuple[DataFrame, Warehouse]:
+    warehouse = Warehouse(spark, output)
+    return read_staged(spark, LoadedInputs(data_dir, warehouse), PART_B), warehouse
+
+
+def provider_price_effects(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each provider's own price level, apart from the prices of the procedures that it bills."""
     return effects.provider_price_effects(read_staged(spark, data_dir, PART_B))
 
 
-def predict_procedure_payment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_procedure_payment(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """The latest year's payment per provider and procedure, predicted from the earlier years."""
-    return procedure_payment.predict_latest_year(read_staged(spark, data_dir, PART_B), Warehouse(spark, output))
+    claims, warehouse = _claims_and_warehouse(spark, data_dir, output)
+    return procedure_payment.predict_latest_year(claims, warehouse)
 
 
-def predict_provider_cost(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_provider_cost(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Each provider's total payments in the latest year, predicted from its earlier years."""
-    return provider_cost.predict_latest_year(read_staged(spark, data_dir, PART_B), Warehouse(spark, output))
+    claims, warehouse = _claims_and_warehouse(spark, data_dir, output)
+    return provider_cost.predict_latest_year(claims, warehouse)
 
 
-def classify_high_cost_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def classify_high_cost_outliers(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """How likely each provider of the latest year is a payment outlier, learned from earlier years."""
-    measures = provider_year_measures(read_staged(spark, data_dir, PART_B))
-    return outlier_classifier.score_latest_year(measures, Warehouse(spark, output))
+    claims, warehouse = _claims_and_warehouse(spark, data_dir, output)
+    measures = provider_year_measures(claims)
+    return outlier_classifier.score_latest_year(measures, warehouse)
 
 
-def provider_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def provider_anomaly_scores(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Each provider's distance from its year's joint pattern of volume, breadth, payment and markup."""
-    measures = provider_year_measures(read_staged(spark, data_dir, PART_B))
-    return anomaly.anomaly_scores(measures, Warehouse(spark, output))
+    claims, warehouse = _claims_and_warehouse(spark, data_dir, output)
+    measures = provider_year_measures(claims)
+    return anomaly.anomaly_scores(measures, warehouse)
 
 
-def provider_peer_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def provider_peer_groups(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Eight groups of providers with similar volume, breadth and price."""
-    return peer_groups.peer_groups(provider_totals(read_staged(spark, data_dir, PART_B)), Warehouse(spark, output))
+    claims, warehouse = _claims_and_warehouse(spark, data_dir, output)
+    return peer_groups.peer_groups(provider_totals(claims), warehouse)
+
+
+def _stay_features(data_dir: Data, warehouse: Warehouse) -> DataFrame:
+    inputs = LoadedInputs(data_dir, warehouse)
+    claims = [read_staged(warehouse.spark, inputs, dataset) for dataset in (PART_A, PART_B)]
+    return stays.store_stay_features(inputs.read("patient_stays"), *claims, warehouse)
+
+
+def stay_readmission_features(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
+    """Store each valid patient stay with its history, its providers' figures and whether a readmission followed."""
+    return _stay_features(data_dir, Warehouse(spark, output))
+
+
+def readmission_risk_scores(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
+    """The risk of readmission after each stay of the latest year, learned from the stays of earlier years."""
+    warehouse = Warehouse(spark, output)
+    return readmission.score_latest_year(_stay_features(data_dir, warehouse), warehouse)

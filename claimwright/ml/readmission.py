@@ -1,92 +1,50 @@
-"""The risk that a patient is back in hospital within thirty days of a discharge.
-
-The summary claims know no patients, so this takes the caller's own table of stays, with the columns
-of ``STAY_SCHEMA``, and adds what the claims say about each stay's hospital and diagnosis group.
-"""
+"""The risk that a patient is back in hospital within thirty days of a discharge."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from claimwright.functions.numbers import money_ratio, total_amount
 from claimwright.ml import classification
 from claimwright.ml.holdout import latest_year, report_accuracy
-from claimwright.models.marts import hospital_totals, paid_stays
-from claimwright.operators.frames import require_columns
 from claimwright.operators.lookup import join_lookup
 from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Warehouse
 
 MODEL_NAME = "readmission_risk"
-STAY_SCHEMA = "patient_id string, provider_ccn string, drg_code string, admitted_on date, discharged_on date, age int"
-READMISSION_DAYS = 30
-HISTORY_DAYS = 365
 
-# What is known on the day of discharge, as SQL over ``_with_claims_context``.
+# A short record is drawn towards this rate, as if it had that many more stays.
+_USUAL_RATE, _PRIOR_STAYS = 0.15, 30
+
+# What is known on the day of discharge, as SQL over the stay features and the earlier rates.
 FEATURES = (
-    "age / 10",
-    "log1p(datediff(discharged_on, admitted_on))",
-    "log1p(earlier_stays)",
-    "log1p(drg_payment)",
-    "log1p(payment_per_discharge)",
-    "log1p(total_discharges)",
-    "log1p(markup_ratio)",
+    "IF(age BETWEEN 0 AND 120, age / 10, NULL)",
+    "log1p(stay_days)",
+    "log1p(prior_stays)",
+    "log1p(hospital_discharges)",
+    "log1p(hospital_payment)",
+    "log1p(physician_services)",
+    "int(physician_outlier)",
+    "drg_code_rate",
+    "provider_ccn_rate",
 )
 
 
-def with_patient_history(stays: DataFrame) -> DataFrame:
-    """Add ``earlier_stays``, the patient's other admissions in the year up to the discharge, and ``readmitted``.
-
-    A readmission begins one to thirty days after the discharge; one on the same day is a transfer.
-    ``readmitted`` is null while there is none and the stays end before those days are over.
-    """
-    events = stays.selectExpr(
-        "patient_id", "stack(2, unix_date(admitted_on), 1, unix_date(discharged_on), 0) AS (day, admissions)"
-    )
-    # Counted per day first, a placeholder id with millions of stays has one row per calendar day.
-    days = events.groupBy("patient_id", "day").agg(F.sum("admissions").alias("admissions"))
-    timeline = Window.partitionBy("patient_id").orderBy("day")
-    around = days.select(
-        "patient_id",
-        F.date_from_unix_date("day").alias("discharged_on"),
-        F.sum("admissions").over(timeline.rangeBetween(-HISTORY_DAYS, 0)).alias("before"),
-        F.sum("admissions").over(timeline.rangeBetween(1, READMISSION_DAYS)).alias("after"),
-    )
-    own_admission = (F.datediff("discharged_on", "admitted_on") <= HISTORY_DAYS).cast("int")
-    is_over = F.date_add("discharged_on", READMISSION_DAYS) <= stays.agg(F.max("admitted_on")).scalar()
-    return join_lookup(stays, around, ["patient_id", "discharged_on"]).select(
-        *stays.columns,
-        (F.col("before") - own_admission).alias("earlier_stays"),
-        F.when(F.col("after") > 0, True).when(is_over, False).alias("readmitted"),
-    )
-
-
-def _with_claims_context(stays: DataFrame, inpatient_claims: DataFrame) -> DataFrame:
-    """Add the hospital's and the diagnosis group's figures of the year before the discharge."""
-    a_year_later = inpatient_claims.withColumn("claim_year", F.try_add("claim_year", F.lit(1)))
-    hospital, drg = ["provider_ccn", "claim_year"], ["drg_code", "claim_year"]
-    figures = ["payment_per_discharge", "total_discharges", "markup_ratio"]
-    hospitals = hospital_totals(a_year_later).select(*hospital, *figures)
-    price = money_ratio(total_amount("total_discharges", "avg_medicare_payment"), F.sum("total_discharges"))
-    drgs = paid_stays(a_year_later).groupBy(*drg).agg(price.alias("drg_payment"))
-    dated = stays.withColumn("claim_year", F.year("discharged_on"))
-    return join_lookup(join_lookup(dated, hospitals, hospital, "left"), drgs, drg, "left")
-
+def _with_earlier_rate(stays: DataFrame, key: str) -> DataFrame:
+    """Add ``<key>_rate``: how often the key's stays of earlier years were followed by a readmission."""
+    counts = [F.count_if("readmitted").alias("hits"), F.count("readmitted").alias("n")]
+    yearly = stays.groupBy(key, "claim_year").agg(*counts)
+    # The window holds one row per year.
+    earlier = Window.partitionBy(key).orderBy("claim_year").rowsBetween(Window.unboundedPreceding, -1)
+    rate = (F.sum("hits").over(earlier) + _USUAL_RATE * _PRIOR_STAYS) / (F.sum("n").over(earlier) + _PRIOR_STAYS)
+    return join_lookup(stays, yearly.select(key, "claim_year", rate.alias(f"{key}_rate")), [key, "claim_year"], "left")
 
-def score_latest_year(stays: DataFrame, inpatient_claims: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Train on the discharges of all years but the latest, and score that year with the stored model.
 
-    Stays without a patient, or that end before they begin, are left out.
-    """
-    columns = StructType.fromDDL(STAY_SCHEMA).names
-    require_columns(stays, columns, "the table of stays")
-    usable = checkpoint(stays.select(*columns).where("patient_id IS NOT NULL AND admitted_on <= discharged_on"))
+def score_latest_year(stay_features: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Train on the discharges of all years but the latest, and score that year with the stored model."""
+    dated = stay_features.withColumn("claim_year", F.year("discharged_on"))
     inputs = [F.expr(f"double({form}({feature}))") for feature in FEATURES for form in ("zeroifnull", "isnull")]
-    examples = checkpoint(
-        _with_claims_context(with_patient_history(usable), inpatient_claims).select(
-            *columns, "claim_year", "readmitted", F.array(*inputs).alias("inputs")
-        )
-    )
+    described = ["stay_id", "patient_id", "provider_ccn", "drg_code", "discharged_on", "claim_year", "readmitted"]
+    rated = _with_earlier_rate(_with_earlier_rate(dated, "drg_code"), "provider_ccn")
+    examples = checkpoint(rated.select(*described, F.array(*inputs).alias("inputs")))
     is_held_out = F.col("claim_year") == latest_year(examples)
     model_path = f"{warehouse.root}/{MODEL_NAME}/model"
     classification.train(examples.where(~is_held_out), "readmitted", len(inputs), model_path)

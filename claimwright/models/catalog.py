@@ -8,9 +8,10 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.datasets import PART_A, PART_B
+from claimwright.datasets import DATASETS, PART_A, PART_B
 from claimwright.models import features, intermediate, marts, staging
 from claimwright.sources.inputs import Tables
+from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Table, Warehouse
 
 LAYERS = ("staging", "intermediate", "marts")
@@ -23,6 +24,7 @@ class Model:
     The sum of ``control_column`` is reported with each build, so that builds can be compared.
     ``audit_column`` holds the time of the build in the stored table. ``build_keys`` derives the
     same rows from the same inputs, but only their keys and attributes, at a fraction of the cost.
+    ``build_unstored`` replaces ``build`` where the claims are not stored, and so costly to read twice.
     """
 
     name: str
@@ -33,6 +35,7 @@ class Model:
     partition_by: tuple[str, ...] = ()
     audit_column: str | None = None
     build_keys: Callable[..., DataFrame] | None = None
+    build_unstored: Callable[..., DataFrame] | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.name, self.partition_by)
@@ -82,6 +85,7 @@ MODELS = {
             marts.provider_utilization,
             control_column="total_claims",
             build_keys=lambda _, providers: marts.provider_utilization_keys(providers),
+            build_unstored=lambda claims, _: marts.provider_utilization_in_one_pass(claims),
         ),
         Model(
             "mart_procedure_benchmarks",
@@ -89,6 +93,7 @@ MODELS = {
             ("stg_claims_partb", "state_codes"),
             marts.procedure_benchmarks,
             build_keys=marts.procedure_benchmark_keys,
+            build_unstored=lambda claims, states: marts.procedure_benchmarks(checkpoint(marts.prices(claims)), states),
         ),
         Model(
             "mart_ml_features",
@@ -117,13 +122,15 @@ def with_dependents(names: Iterable[str], models: Mapping[str, Model] = MODELS)
 class UnstoredModels:
     """Input tables and models by name, where a model is derived when it is first asked for.
 
-    With ``keys_only`` the marts come without their figures, for checks that look at none.
+    With ``keys_only`` the marts come without their figures, for checks that look at none. With
+    ``stage_once`` the staged claims are checkpointed, for callers that derive much from them.
     """
 
-    def __init__(self, sources: Tables, keys_only: bool = False):
+    def __init__(self, sources: Tables, keys_only: bool = False, stage_once: bool = False):
         self.spark = sources.spark
         self._sources = sources
         self._keys_only = keys_only
+        self._kept = [dataset.staged_model for dataset in DATASETS] if stage_once else []
         self._derived: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in MODELS}
 
@@ -132,7 +139,18 @@ class UnstoredModels:
             return self._sources.read(name)
         with self._locks[name]:
             if name not in self._derived:
-                model = MODELS[name]
-                build = model.build_keys if self._keys_only and model.build_keys else model.build
-                self._derived[name] = build(*map(self.read, model.inputs))
+                rows = self._derive(MODELS[name])
+                self._derived[name] = checkpoint(rows) if name in self._kept else rows
             return self._derived[name]
+
+    def _derive(self, model: Model) -> DataFrame:
+        build = model.build_keys if self._keys_only else model.build_unstored
+        return (build or model.build)(*map(self.read, model.inputs))
+
+
+class AvailableModels(UnstoredModels):
+    """``UnstoredModels`` of an ``InputFolder``, except that a model which is built already is read as it is."""
+
+    def _derive(self, model: Model) -> DataFrame:
+        built = self._sources.built_model(model.name)
+        return super()._derive(model) if built is None else built.drop(*filter(None, [model.audit_column]))

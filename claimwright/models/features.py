@@ -11,7 +11,8 @@ from claimwright.operators import distribution
 from claimwright.operators.lookup import LookupJoin, join_lookup
 from claimwright.operators.peers import with_peer_z_score
 from claimwright.operators.ranking import with_rank
-from claimwright.operators.sizing import Measured, distinct_count, measure
+from claimwright.operators.sizing import Measured, measure
+from claimwright.storage.scratch import checkpoint
 
 PROVIDER_YEAR = ["provider_npi", "claim_year"]
 SPECIALTY_YEAR = ["provider_specialty", "claim_year"]
@@ -59,13 +60,13 @@ def _provider_measures() -> list[Column]:
     ]
 
 
-def _procedure_diversity(physician_claims: DataFrame) -> Column:
-    return distinct_count(physician_claims, "hcpcs_code").alias("procedure_diversity")
+def _procedure_diversity() -> Column:
+    return F.count_distinct("hcpcs_code").alias("procedure_diversity")
 
 
 def provider_stats(physician_claims: DataFrame) -> DataFrame:
     """Breadth, volume, payment and markup per year and per name, specialty and state that an NPI used."""
-    return physician_claims.groupBy(*STATS_KEY).agg(_procedure_diversity(physician_claims), *_provider_measures())
+    return physician_claims.groupBy(*STATS_KEY).agg(_procedure_diversity(), *_provider_measures())
 
 
 def provider_figures(physician_claims: DataFrame) -> DataFrame:
@@ -143,16 +144,20 @@ def ml_features(physician_claims: DataFrame) -> DataFrame:
 
 
 def ml_feature_keys(physician_claims: DataFrame) -> DataFrame:
-    """The rows of ``ml_features``, multiplied just as often, without the features."""
-    stats = measure(provider_figures(physician_claims).select(*STATS_KEY, "total_services", "avg_payment"))
-    return _with_growth_partners(stats.rows.select(*STATS_KEY), stats).select(*STATS_KEY)
+    """The distinct keys of ``ml_features``, each with its number of rows there as ``row_weight``."""
+    keys = checkpoint(physician_claims.select(*STATS_KEY).distinct())
+    # The window holds one row per year.
+    year_before = Window.partitionBy("provider_npi").orderBy("claim_year").rangeBetween(-1, -1)
+    pairings = F.col("count") * F.coalesce(F.max("count").over(year_before), F.lit(1))
+    weights = keys.groupBy(*PROVIDER_YEAR).count().select(*PROVIDER_YEAR, pairings.alias("row_weight"))
+    return join_lookup(keys, weights, PROVIDER_YEAR)
 
 
 def provider_year_measures(physician_claims: DataFrame) -> DataFrame:
     """The figures of ``provider_year_features`` that need no other row, in one aggregation."""
     return physician_claims.groupBy(*FEATURE_GRAIN).agg(
         F.min("provider_state").alias("provider_state"),
-        _procedure_diversity(physician_claims),
+        _procedure_diversity(),
         *_provider_measures(),
         total_amount("total_services", "avg_medicare_allowed_amount").alias("total_allowed_amount"),
     )

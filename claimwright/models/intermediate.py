@@ -13,6 +13,7 @@ from claimwright.models.staging import PROVIDER_ATTRIBUTES, read_staged
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.streaks import with_streak_number
 from claimwright.operators.versions import keep_greatest
+from claimwright.sources.inputs import Data
 
 CLAIM_IDENTITY = ["claim_type", "provider_id", "service_code", "claim_year"]
 INPATIENT_CLAIM_KEY = ["provider_ccn", "drg_code", "claim_year"]
@@ -22,6 +23,8 @@ PROCEDURE_YEAR = ["hcpcs_code", "claim_year"]
 # Which of several loads of one physician claim counts: the greatest by these columns.
 CLAIM_VERSION_ORDER = ["run_date", "total_services", "avg_medicare_payment"]
 
+PAYMENT_VARIANCE = f"try_cast(avg_medicare_allowed_amount - avg_medicare_payment AS {AMOUNT}) AS payment_variance"
+
 
 def physician_payment() -> Column:
     """Aggregate over staged physician claims: everything that the insurer paid."""
@@ -62,7 +65,7 @@ def _physician_lines(physician_claims: DataFrame) -> DataFrame:
         "avg_submitted_charge AS avg_charge",
         "avg_medicare_allowed_amount AS avg_allowed_amount",
         "avg_medicare_payment AS avg_payment",
-        f"try_cast(avg_medicare_allowed_amount - avg_medicare_payment AS {AMOUNT}) AS payment_variance",
+        PAYMENT_VARIANCE,
     )
 
 
@@ -72,7 +75,7 @@ def claim_lines(inpatient_claims: DataFrame, physician_claims: DataFrame) -> Dat
     return inpatient.unionByName(_physician_lines(physician_claims))
 
 
-def read_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_claim_lines(spark: SparkSession, data_dir: Data) -> DataFrame:
     """``claim_lines`` over the raw tables in a folder of input tables."""
     return claim_lines(read_staged(spark, data_dir, PART_A), read_staged(spark, data_dir, PART_B))
 

@@ -1,35 +1,42 @@
 """Utilization and benchmark marts for physicians, procedures, hospitals and diagnosis groups."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import AMOUNT, money_ratio, prorate, ratio, total_amount
 from claimwright.functions.statistics import median_of_sorted, sample_stddev
+from claimwright.models import staging
 from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY, PROCEDURE_YEAR, physician_payment, provider_counts
 from claimwright.operators import distribution
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.ranking import with_rank
 from claimwright.operators.sizing import by_group_size
+from claimwright.storage.scratch import checkpoint
 
 PROCEDURE_AREA = [*PROCEDURE_YEAR, "geo_level", "geo_name"]
 
+_DESCRIBED_PROVIDER = ["provider_npi", "provider_name", "provider_specialty AS specialty", "provider_state AS state"]
+
+
+def _provider_figures() -> dict[str, Column]:
+    claims = F.sum("total_services")
+    return {
+        "total_claims": claims,
+        "total_allowed_amount": total_amount("total_services", "avg_medicare_allowed_amount"),
+        "avg_payment_per_claim": prorate(physician_payment(), F.lit(1), claims).cast(AMOUNT),
+        "unique_procedures": F.count_distinct("hcpcs_code"),
+    }
+
 
 def provider_totals(physician_claims: DataFrame) -> DataFrame:
     """Each NPI's volume, cost and breadth over all years; every service counts as a claim."""
-    claims = F.sum("total_services")
-    return physician_claims.groupBy("provider_npi").agg(
-        claims.alias("total_claims"),
-        total_amount("total_services", "avg_medicare_allowed_amount").alias("total_allowed_amount"),
-        prorate(physician_payment(), F.lit(1), claims).cast(AMOUNT).alias("avg_payment_per_claim"),
-        F.count_distinct("hcpcs_code").alias("unique_procedures"),
-    )
+    figures = [figure.alias(name) for name, figure in _provider_figures().items()]
+    return physician_claims.groupBy("provider_npi").agg(*figures)
 
 
 def provider_utilization_keys(providers: DataFrame) -> DataFrame:
     """The rows of ``provider_utilization`` without the figures."""
-    return providers.selectExpr(
-        "provider_npi", "provider_name", "provider_specialty AS specialty", "provider_state AS state"
-    )
+    return providers.selectExpr(*_DESCRIBED_PROVIDER)
 
 
 def provider_utilization(physician_claims: DataFrame, providers: DataFrame) -> DataFrame:
@@ -38,6 +45,18 @@ def provider_utilization(physician_claims: DataFrame, providers: DataFrame) -> D
     return with_rank(described, ["specialty"], "total_allowed_amount", "rank_in_specialty")
 
 
+def provider_utilization_in_one_pass(physician_claims: DataFrame) -> DataFrame:
+    """``provider_utilization`` where there is no provider directory yet: one aggregate finds both."""
+    figures = _provider_figures()
+    described = staging.providers(physician_claims, **figures).selectExpr(*_DESCRIBED_PROVIDER, *figures)
+    return with_rank(described, ["specialty"], "total_allowed_amount", "rank_in_specialty")
+
+
+def prices(physician_claims: DataFrame) -> DataFrame:
+    """The columns that ``procedure_benchmarks`` reads."""
+    return physician_claims.select(*PHYSICIAN_CLAIM_KEY, "provider_state", "total_services", "avg_medicare_payment")
+
+
 def _with_region(claims: DataFrame, state_codes: DataFrame) -> DataFrame:
     regions = state_codes.selectExpr("state_code AS provider_state", "region_name")
     return join_lookup(claims, regions, ["provider_state"], "left")
@@ -75,11 +94,11 @@ def _benchmark_ordinary_procedures(claims: DataFrame) -> DataFrame:
 def _benchmark_busy_procedures(claims: DataFrame) -> DataFrame:
     """Prices are spread over the tasks by their value, and providers by their NPI."""
     # Equal prices are merged per state before the rows are copied to the three levels.
-    prices = claims.groupBy(*PROCEDURE_YEAR, "provider_state", "region_name", "avg_medicare_payment").agg(
+    per_price = claims.groupBy(*PROCEDURE_YEAR, "provider_state", "region_name", "avg_medicare_payment").agg(
         F.count("*").alias("row_count"), F.sum("total_services").alias("total_services")
     )
     placed = distribution.of_large_groups(
-        _in_each_area(prices), PROCEDURE_AREA, "avg_medicare_payment", "row_count", sums=["total_services"]
+        _in_each_area(per_price), PROCEDURE_AREA, "avg_medicare_payment", "row_count", sums=["total_services"]
     )
     payments = placed.groupBy(*PROCEDURE_AREA).agg(
         F.sum("total_services").alias("total_services"),
@@ -93,10 +112,10 @@ def _benchmark_busy_procedures(claims: DataFrame) -> DataFrame:
 def procedure_benchmarks(physician_claims: DataFrame, state_codes: DataFrame) -> DataFrame:
     """What each procedure pays per year in the nation, in each region and in each listed state.
 
-    Claims from a null or unlisted state count only nationally.
+    Claims from a null or unlisted state count only nationally. The claims are read more than once,
+    so they should be stored or checkpointed.
     """
-    claims = physician_claims.select(*PHYSICIAN_CLAIM_KEY, "provider_state", "total_services", "avg_medicare_payment")
-    located = _with_region(claims, state_codes)
+    located = _with_region(prices(physician_claims), state_codes)
     return by_group_size(located, PROCEDURE_YEAR, _benchmark_ordinary_procedures, _benchmark_busy_procedures)
 
 
@@ -140,7 +159,8 @@ def hospital_utilization(inpatient_claims: DataFrame) -> DataFrame:
 def drg_benchmarks(inpatient_claims: DataFrame) -> DataFrame:
     """What hospitals are paid per diagnosis group and year, with percentiles weighted by discharges."""
     keys = ["drg_code", "claim_year"]
-    stays = paid_stays(inpatient_claims)
+    figures = ["provider_ccn", "avg_medicare_payment", "total_discharges"]
+    stays = checkpoint(paid_stays(inpatient_claims).select(*keys, *figures))
     hospitals = stays.groupBy(*keys).agg(F.count_distinct("provider_ccn").alias("hospital_count"))
     payments = (
         distribution.of(stays, keys, "avg_medicare_payment", "total_discharges")

@@ -1,4 +1,4 @@
-"""The models, each run straight from a folder of input tables.
+"""The models, each run from a folder of input tables or from ``LoadedInputs``.
 
 Those that store a table take an ``output`` folder, and use a new one in the shared folder without.
 """
@@ -9,113 +9,116 @@ from claimwright.datasets import DATASETS, PART_A, PART_B
 from claimwright.models import features, intermediate, marts, staging
 from claimwright.models.catalog import MODELS, UnstoredModels
 from claimwright.operators.frames import union_all
-from claimwright.sources.inputs import InputFolder
+from claimwright.sources.inputs import Data, InputFolder, LoadedInputs
 from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Warehouse
 
 
-def _stored_model(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
-    rows = UnstoredModels(InputFolder(spark, data_dir)).read(name)
-    return MODELS[name].write(Warehouse(spark, output), rows).read().selectExpr(*rows.columns)
+def _stored_model(spark: SparkSession, data_dir: Data, output: str | None, name: str) -> DataFrame:
+    """Build from the warehouse's raw tables if it has them, so that no loaded run drops out of the model."""
+    warehouse = Warehouse(spark, output)
+    rows = UnstoredModels(LoadedInputs(data_dir, warehouse)).read(name)
+    return MODELS[name].write(warehouse, rows).read().selectExpr(*rows.columns)
 
 
-def stg_claims_parta(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stg_claims_parta(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Store inpatient claims renamed, trimmed and typed, without those that lack an identity."""
     return _stored_model(spark, data_dir, output, "stg_claims_parta")
 
 
-def stg_claims_partb(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stg_claims_partb(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Store physician claims renamed, trimmed and typed, without the unusable ones."""
     return _stored_model(spark, data_dir, output, "stg_claims_partb")
 
 
-def stg_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_providers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each physician's newest name, specialty and place, and the years in which they billed."""
     return staging.providers(staging.read_staged(spark, data_dir, PART_B))
 
 
-def staging_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def staging_rejects(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Quarantine the physician rows that staging drops, and count them per reason."""
     warehouse = Warehouse(spark, output)
-    raw = InputFolder(spark, data_dir).read(PART_B.raw_table)
+    raw = LoadedInputs(data_dir, warehouse).read(PART_B.raw_table)
     rejected = warehouse.store("quarantined_claims", staging.rejected_claims(raw, PART_B))
     warehouse.store("quarantined_claims_per_reason", staging.rejects_per_reason(rejected))
     return rejected.select("rndrng_npi", "hcpcs_cd", "tot_srvcs", "avg_mdcr_pymt_amt", "year", "run_date", "reasons")
 
 
-def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_cast_failures(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The raw values of both datasets that cannot be read as numbers."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = InputFolder.of(spark, data_dir)
     return union_all(staging.cast_failures(inputs.read(dataset.raw_table), dataset) for dataset in DATASETS)
 
 
-def int_claims_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+def int_claims_joined(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Inpatient and physician claims in one table, with provider attributes and payment variance."""
-    return UnstoredModels(InputFolder(spark, data_dir)).read("int_claims_joined")
+    return UnstoredModels(InputFolder.of(spark, data_dir)).read("int_claims_joined")
 
 
-def claim_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_surrogate_keys(spark: SparkSession, data_dir: Data) -> DataFrame:
     """A stable key for each claim type, provider, code and year."""
     return intermediate.claim_keys(intermediate.read_claim_lines(spark, data_dir))
 
 
-def claims_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_state_year(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Inpatient and physician activity side by side for each state and year."""
     return intermediate.state_year_activity(intermediate.read_claim_lines(spark, data_dir))
 
 
-def int_procedure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def int_procedure_rollup(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Physician claims rolled up to one row per procedure and year."""
     return intermediate.procedure_rollup(staging.read_staged(spark, data_dir, PART_B))
 
 
-def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_history(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Dated versions of each provider, to tie old claims to the attributes of their time."""
     return intermediate.provider_history(staging.read_staged(spark, data_dir, PART_B))
 
 
-def provider_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_stats(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each provider's yearly volume, payment, markup and cost per beneficiary."""
     return features.provider_stats(staging.read_staged(spark, data_dir, PART_B))
 
 
-def specialty_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def specialty_benchmarks(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Mean, spread and median of the providers' average payments per specialty and year."""
     figures = features.provider_figures(staging.read_staged(spark, data_dir, PART_B))
     return features.specialty_benchmarks(checkpoint(figures.select(*features.SPECIALTY_YEAR, "avg_payment")))
 
 
-def provider_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_yoy(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each provider's growth in services and average payment against the year before."""
     return features.year_over_year(features.provider_figures(staging.read_staged(spark, data_dir, PART_B)))
 
 
-def mart_ml_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mart_ml_features(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Store the flat feature table with specialty z-scores, growth rates and the outlier label."""
     return _stored_model(spark, data_dir, output, "mart_ml_features")
 
 
-def provider_year_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def provider_year_features(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Store features with one row per provider, specialty and year, with rank and years active."""
-    rows = features.provider_year_features(staging.read_staged(spark, data_dir, PART_B))
-    return Warehouse(spark, output).store("provider_year_features", rows)
+    warehouse = Warehouse(spark, output)
+    rows = features.provider_year_features(UnstoredModels(LoadedInputs(data_dir, warehouse)).read("stg_claims_partb"))
+    return warehouse.store("provider_year_features", rows)
 
 
-def mart_provider_utilization(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mart_provider_utilization(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Store each provider's volume, cost and rank within the specialty."""
     return _stored_model(spark, data_dir, output, "mart_provider_utilization")
 
 
-def mart_procedure_benchmarks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mart_procedure_benchmarks(spark: SparkSession, data_dir: Data, output: str | None = None) -> DataFrame:
     """Store each procedure's yearly payments at national, regional and state level."""
     return _stored_model(spark, data_dir, output, "mart_procedure_benchmarks")
 
 
-def hospital_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_utilization(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each hospital's yearly discharges, payments and markup, ranked within its state."""
     return marts.hospital_utilization(staging.read_staged(spark, data_dir, PART_A))
 
 
-def drg_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def drg_benchmarks(spark: SparkSession, data_dir: Data) -> DataFrame:
     """What hospitals are paid for each diagnosis group and year, and how widely it varies."""
     return marts.drg_benchmarks(staging.read_staged(spark, data_dir, PART_A))

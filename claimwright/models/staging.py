@@ -9,7 +9,7 @@ from claimwright.datasets import Dataset, Field
 from claimwright.functions.numbers import read_amount, read_count
 from claimwright.functions.text import labels_where, nulls_last
 from claimwright.operators.frames import require_columns
-from claimwright.sources.inputs import InputFolder
+from claimwright.sources.inputs import Data, InputFolder
 
 _READERS = {"text": F.trim, "count": read_count, "amount": read_amount}
 
@@ -47,9 +47,12 @@ def stage_claims(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) ->
     return typed.where(is_kept(dataset)).selectExpr(*dataset.staged_columns, *keep)
 
 
-def read_staged(spark: SparkSession, data_dir: str, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
-    """``stage_claims`` over the dataset's raw table in a folder of input tables."""
-    return stage_claims(InputFolder(spark, data_dir).read(dataset.raw_table), dataset, keep)
+def read_staged(spark: SparkSession, data_dir: Data, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
+    """The dataset's staged claims: as built, if they are and ``keep`` names no raw column, or else from raw."""
+    inputs = InputFolder.of(spark, data_dir)
+    if not keep and (built := inputs.built_model(dataset.staged_model)) is not None:
+        return built.select(*dataset.staged_columns)
+    return stage_claims(inputs.read(dataset.raw_table), dataset, keep)
 
 
 def rejected_claims(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -84,22 +87,28 @@ def cast_failures(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def providers(physician_claims: DataFrame) -> DataFrame:
+def providers(physician_claims: DataFrame, **figures: Column) -> DataFrame:
     """One row per NPI: name, specialty and place from its newest year, and the years it billed.
 
     Among that year's rows the least name wins, then specialty, state and city, with nulls last.
+    ``figures`` are further aggregates over the provider's claims, taken in the same pass.
     """
     attributes = [*PROVIDER_ATTRIBUTES, "provider_city"]
     newest_first = F.struct((-F.col("claim_year")).alias("age"), *nulls_last(*attributes))
     return (
         physician_claims.groupBy("provider_npi")
         # Staging admits only the calendar years since the first claim year, so the set stays tiny.
-        .agg(F.min(newest_first).alias("newest"), F.collect_set("claim_year").alias("years"))
+        .agg(
+            F.collect_set("claim_year").alias("years"),
+            F.min(newest_first).alias("newest"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
         .select(
             "provider_npi",
             *[F.col("newest")[name].alias(name) for name in attributes],
             F.array_min("years").alias("first_year"),
             F.array_max("years").alias("last_year"),
             F.size("years").alias("years_active"),
+            *figures,
         )
     )

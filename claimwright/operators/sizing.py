@@ -60,17 +60,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(measured.rows) if measured.fits_broadcast else measured.rows
 
 
-def distinct_count(rows: DataFrame, column: str) -> Column:
-    """Aggregate over ``rows``: the exact number of distinct values, chosen by how many there are in all.
-
-    Beside other aggregates, ``count_distinct`` shuffles all of their buffers once per value, twice.
-    If the whole column has so few values that any group's set is small, one shuffle of sets does.
-    """
-    if rows.agg(F.approx_count_distinct(column, 0.1)).first()[0] <= group_limit(rows.sparkSession):
-        return F.size(F.collect_set(column)).cast("bigint")
-    return F.count_distinct(column)
-
-
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

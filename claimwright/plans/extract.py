@@ -11,18 +11,19 @@ from claimwright.datasets import DATASET_NAMES, DATASETS, Dataset
 from claimwright.functions.numbers import read_count
 from claimwright.operators.frames import union_all
 from claimwright.schemas.snapshots import save_snapshots, snapshots_of
+from claimwright.schemas.validation import unexpected_columns
 from claimwright.session import concurrently
 from claimwright.sources.csv_files import CsvDeliveries
 from claimwright.sources.landing import LandingZone
 from claimwright.storage.lake import Lake
+from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 PULL_QUARANTINE = "quarantined_pulls"
 CSV_QUARANTINE = "quarantined_csv"
-
-_NAMES_PER_WARNING = 50
+UNEXPECTED_COLUMNS = "unexpected_columns"
 
 
 def _feed() -> Column:
@@ -52,12 +53,18 @@ def _landing_writes(
     return [*[partial(land, dataset) for dataset in DATASETS], set_aside]
 
 
-def _warn_of_unexpected_columns(accepted_pulls: DataFrame) -> None:
-    names = accepted_pulls.where("unexpected_columns <> ''").selectExpr(
-        "dataset", "explode(split(unexpected_columns, ',')) AS name"
-    )
-    if found := names.distinct().orderBy("dataset", "name").take(_NAMES_PER_WARNING):
-        log.warning("columns beyond the required ones include %s", ", ".join(map(".".join, found)))
+def report_unexpected_columns(accepted_pulls: DataFrame, warehouse: Warehouse) -> None:
+    """Store every column beyond the required ones that each run has, and warn of their number per dataset."""
+    found = checkpoint(unexpected_columns(accepted_pulls))
+    warehouse.table(UNEXPECTED_COLUMNS, ["dataset", "run_date"]).replace_partitions(found)
+    for dataset, count in sorted(found.groupBy("dataset").agg(F.count_distinct("column_name")).collect()):
+        log.warning("%s has %d columns beyond the required ones; see the table %s", dataset, count, UNEXPECTED_COLUMNS)
+
+
+def warn_of_capped_pulls(verdicts: DataFrame) -> None:
+    """A pull that stopped at its page cap is usable, but may lack records."""
+    if capped := verdicts.where("outcome = 'capped'").count():
+        log.warning("%d pulls stopped at their page cap and may lack records; see page_completeness", capped)
 
 
 def extract_pages(zone: LandingZone, warehouse: Warehouse) -> Lake:
@@ -75,7 +82,8 @@ def extract_pages(zone: LandingZone, warehouse: Warehouse) -> Lake:
         [
             *_landing_writes(warehouse, lake, zone.pulls, zone.records, PULL_QUARANTINE, refusals),
             partial(save_snapshots, warehouse, snapshots_of(zone.accepted_pulls)),
-            partial(_warn_of_unexpected_columns, zone.accepted_pulls),
+            partial(report_unexpected_columns, zone.accepted_pulls, warehouse),
+            partial(warn_of_capped_pulls, zone.accepted_pulls),
         ],
     )
     return lake

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimwright.datasets import dataset_named
 from claimwright.operators.frames import small_frame
+from claimwright.plans.extract import warn_of_capped_pulls
 from claimwright.sources.inputs import SCHEMAS, InputFolder
 from claimwright.sources.landing import LandingZone
 from claimwright.sources.paging import DEFAULT_MAX_PAGES, DEFAULT_PAGE_SIZE
@@ -43,4 +44,5 @@ def fetch_runs(
     landing.append("api_pages", requests)
     landing.append("api_pulls", pulls)
     verdicts = LandingZone(pulls, requests).verdicts
+    warn_of_capped_pulls(verdicts)
     return verdicts.select("pull_id", "dataset", "run_date", "outcome", "status", "pages_read", "record_count")

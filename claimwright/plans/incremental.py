@@ -1,28 +1,36 @@
-"""Tables that are brought up to date by rewriting only the claim years that new rows touch."""
+"""Tables that are brought up to date at a cost that follows the new rows, not the table."""
 
+import hashlib
 import json
-import uuid
+import re
+from collections import defaultdict
+from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.datasets import PART_B
+from claimwright.functions.clock import instant
 from claimwright.models.catalog import MODELS
-from claimwright.models.intermediate import PHYSICIAN_CLAIM_KEY, current_claims
+from claimwright.models.intermediate import CLAIM_VERSION_ORDER, PHYSICIAN_CLAIM_KEY, current_claims
 from claimwright.models.staging import stage_claims
 from claimwright.operators.frames import checkpoint_with_values
+from claimwright.operators.sizing import broadcast_if_small
+from claimwright.operators.versions import Merge
 from claimwright.storage import files
-from claimwright.storage.tables import Warehouse
+from claimwright.storage.tables import Table, Warehouse
 
 _CLAIM_VALUES = ["total_services", "avg_medicare_payment", "run_date"]
+_NOT_IN_FEATURES = ["provider_city", "hcpcs_description", "is_drug_indicator", "avg_medicare_standardized_amount"]
+_ONLY_LOAD = "all"
 
 _MERGE_ACTION = """CASE
     WHEN old IS NULL THEN 'inserted'
-    WHEN new IS NULL OR new.run_date <= old.run_date THEN NULL
-    WHEN new.total_services <> old.total_services THEN 'updated'
-    WHEN new.avg_medicare_payment <> old.avg_medicare_payment THEN 'updated'
+    WHEN run_date <= old.run_date THEN NULL
+    WHEN total_services <> old.total_services OR avg_medicare_payment <> old.avg_medicare_payment THEN 'updated'
     ELSE 'confirmed'
-END"""
+END AS action"""
 
 
 class CurrentClaims:
@@ -33,61 +41,79 @@ class CurrentClaims:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("current_claims_part_b", ["claim_year"])
+        newest = Merge(PHYSICIAN_CLAIM_KEY, [*CLAIM_VERSION_ORDER, "action"])
+        self.table = warehouse.table("current_claims_part_b", ["claim_year", "batch_id"], newest)
 
     def create(self, raw: DataFrame) -> "CurrentClaims":
         """Start the table from the raw physician claims, unless it exists."""
         if not self.table.exists():
             claims = current_claims(stage_claims(raw, PART_B, keep=["run_date"]))
-            self.table.replace(claims.selectExpr(*PHYSICIAN_CLAIM_KEY, *_CLAIM_VALUES, "'kept' AS action"))
+            self.table.add_changes(claims.selectExpr(*PHYSICIAN_CLAIM_KEY, *_CLAIM_VALUES, "'kept' AS action"), 0)
         return self
 
     def merge(self, records: DataFrame) -> None:
         """Upsert raw records. Only a strictly later run replaces a row, so merging twice is harmless."""
         newest = current_claims(stage_claims(records, PART_B, keep=["run_date"]))
-        updates, is_touched = checkpoint_with_values(newest, "claim_year")
-
-        def merged() -> DataFrame:
-            stored = self.table.read().where(is_touched)
-            old = stored.select(*PHYSICIAN_CLAIM_KEY, F.struct(*_CLAIM_VALUES).alias("old"), "action")
-            new = updates.select(*PHYSICIAN_CLAIM_KEY, F.struct(*_CLAIM_VALUES).alias("new"))
-            return (
-                old.join(new, PHYSICIAN_CLAIM_KEY, "full")
-                .withColumn("change", F.expr(_MERGE_ACTION))
-                .selectExpr(
-                    *PHYSICIAN_CLAIM_KEY,
-                    *[f"IF(change IS NULL, old.{name}, new.{name}) AS {name}" for name in _CLAIM_VALUES],
-                    "coalesce(change, action) AS action",
-                )
-            )
-
-        self.table.revise(uuid.uuid4().hex, merged)
-
-
-def _loads_per_year(claims: DataFrame) -> dict[str, list[int]]:
-    """For each calendar year, its number of staged rows and the time of their latest load."""
-    loads = claims.groupBy("claim_year").agg(F.count("*"), F.unix_micros(F.max("loaded_at")))
-    return {str(year): figures for year, *figures in loads.collect()}
-
-
-def refresh_features(raw: DataFrame, warehouse: Warehouse) -> list[int]:
-    """Bring the stored feature table up to the raw physician claims; return the years affected.
-
-    A year whose rows changed affects itself and, through growth rates, the next. How far loads are
-    processed is kept per year with its row count, as a caught-up run may carry an old ``loaded_at``
-    that a single high-water mark would miss. That record moves last, so a stopped refresh is repeated.
+        updates, in_touched_year = checkpoint_with_values(newest, "claim_year")
+        keys = broadcast_if_small(updates.select(*PHYSICIAN_CLAIM_KEY))
+        stored = self.table.read().where(in_touched_year).join(keys, PHYSICIAN_CLAIM_KEY, "left_semi")
+        old = stored.select(*PHYSICIAN_CLAIM_KEY, F.struct(*_CLAIM_VALUES).alias("old"))
+        compared = updates.join(old, PHYSICIAN_CLAIM_KEY, "left")
+        changes = compared.selectExpr(*PHYSICIAN_CLAIM_KEY, *_CLAIM_VALUES, _MERGE_ACTION).where("action IS NOT NULL")
+        self.table.add_changes(changes, self.table.next_batch_id())
+
+
+def _load_signatures(raw: DataFrame, before: datetime | None) -> dict[str, str | None]:
+    """Per load, a digest of its list of files; None for rows that are not read from files."""
+    listings = defaultdict(list)
+    for path in sorted(raw.inputFiles()):
+        if "load_id" in raw.columns and (load := re.search("/load_id=([^/]+)/", path)):
+            listings[load[1]].append(path)
+        else:
+            listings[_ONLY_LOAD] += [path, files.stamp(raw.sparkSession, unquote(path))]
+    digests = {load: hashlib.sha256(repr((paths, before)).encode()).hexdigest() for load, paths in listings.items()}
+    return digests or {_ONLY_LOAD: None}
+
+
+def _figures_per_load(staged: Table, loads: list[str]) -> dict[str, list[int]]:
+    """For each load and calendar year, its number of staged rows and the time of the latest."""
+    rows = staged.read().where(F.col("load_id").isin(loads))
+    figures = rows.groupBy("load_id", "claim_year").agg(F.count("*"), F.unix_micros(F.max("loaded_at")))
+    return {f"{load}/{year}": counted for load, year, *counted in figures.collect()}
+
+
+def refresh_features(raw: DataFrame, warehouse: Warehouse, before: datetime | None = None) -> list[int]:
+    """Bring the stored feature table up to a whole raw table, or to its rows loaded ``before``; return the years.
+
+    Loads are compared by their lists of files, so only new and changed ones are read. Their staged rows are
+    kept by year. A year whose rows changed affects itself and, through growth rates, the next; its row count
+    tells, as a caught-up run may carry an old ``loaded_at``. The record of what is processed moves last, so
+    a stopped refresh is repeated.
     """
-    spark, model = warehouse.spark, MODELS["mart_ml_features"]
-    table = model.table(warehouse)
-    record_path = f"{table.path}/_loads_processed.json"
-    claims = stage_claims(raw, PART_B, keep=["loaded_at"])
-    loads, processed = _loads_per_year(claims), json.loads(files.read_note(spark, record_path) or "{}")
-
-    changed = [int(year) for year in loads | processed if loads.get(year) != processed.get(year)]
-    years = sorted({*changed, *(year + 1 for year in changed)})
+    model = MODELS["mart_ml_features"]
+    table, staged = model.table(warehouse), warehouse.table("feature_claims", ["load_id", "claim_year"])
+    record_path = f"{table.path}/_refreshed.json"
+    known_loads, known_figures = json.loads(files.read_note(warehouse.spark, record_path) or "[{}, {}]")
+    loads = _load_signatures(raw, before)
+    stale = [load for load in loads | known_loads if loads.get(load) is None or loads[load] != known_loads.get(load)]
+    if not stale:
+        return []
+
+    raw = raw.withColumn("load_id", F.lit(_ONLY_LOAD)) if _ONLY_LOAD in loads else raw
+    due = raw.where(F.col("loaded_at") < instant(before)) if before else raw
+    arrived = stage_claims(due.where(F.col("load_id").isin(stale)), PART_B, keep=["loaded_at", "load_id"])
+    staged.replace_partitions(arrived.drop(*_NOT_IN_FEATURES), zip(stale))
+    figures = {key: counted for key, counted in known_figures.items() if key.partition("/")[0] not in stale}
+    figures |= _figures_per_load(staged, stale)
+
+    changed = [key for key in figures | known_figures if figures.get(key) != known_figures.get(key)]
+    years = sorted({int(key.partition("/")[2]) + later for key in changed for later in (0, 1)})
     if years or not table.exists():
-        needed = claims.where(F.col("claim_year").isin([*years, *(year - 1 for year in years)]))
-        rows = model.build(needed).where(F.col("claim_year").isin(years))
-        table.replace_partitions(model.audited(rows), [(year,) for year in years])
-        files.write_note(spark, record_path, json.dumps(loads))
+        needed = staged.read().where(F.col("claim_year").isin([*years, *(year - 1 for year in years)]))
+        rows = model.audited(model.build(needed).where(F.col("claim_year").isin(years)))
+        if table.exists():
+            table.replace_partitions(rows, zip(years))
+        else:
+            table.replace(rows)
+    files.write_note(warehouse.spark, record_path, json.dumps([loads, figures]))
     return years

@@ -8,21 +8,22 @@ from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.datasets import PART_B
-from claimwright.functions.clock import instant
+from claimwright.datasets import DATASETS, PART_B
 from claimwright.models.catalog import MODELS, UnstoredModels
-from claimwright.operators.frames import small_frame
-from claimwright.plans import extract, incremental, load
+from claimwright.operators.frames import small_frame, union_all
+from claimwright.plans import extract, incremental, load, publish, review
 from claimwright.plans.build import StoredModels
 from claimwright.plans.daily import REPORT_SCHEMA, DailyRun
 from claimwright.plans.report import write_profile_report
+from claimwright.plans.wide_lake import WideLake
 from claimwright.quality.suite import require_passed, run_tests
 from claimwright.session import concurrently
-from claimwright.sources.inputs import EmptyInputs, InputFolder
+from claimwright.sources.inputs import EmptyInputs, InputFolder, LoadedInputs
 from claimwright.sources.landing import LandingZone
 from claimwright.storage.lake import Lake
 from claimwright.storage.raw import RawTable
@@ -115,7 +116,8 @@ def run_model_tests(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def claims_profile_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the six tables of the exploration report; one row per table."""
-    return write_profile_report(UnstoredModels(InputFolder(spark, data_dir)), Warehouse(spark, output))
+    warehouse = Warehouse(spark, output)
+    return write_profile_report(UnstoredModels(LoadedInputs(data_dir, warehouse), stage_once=True), warehouse)
 
 
 def merge_claims_partb(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,10 +137,11 @@ def refresh_ml_features(
 
     If there is no table yet, it is first built from the rows loaded before ``cutoff``.
     """
-    raw, warehouse = InputFolder(spark, data_dir).read(PART_B.raw_table), Warehouse(spark, output)
+    warehouse = Warehouse(spark, output)
+    raw = LoadedInputs(data_dir, warehouse).read(PART_B.raw_table)
     model = MODELS["mart_ml_features"]
     if not model.table(warehouse).exists():
-        incremental.refresh_features(raw.where(F.col("loaded_at") < instant(cutoff)), warehouse)
+        incremental.refresh_features(raw, warehouse, before=cutoff)
     years = incremental.refresh_features(raw, warehouse)
     features = model.table(warehouse).read().drop(model.audit_column)
     return features.withColumn("refreshed", F.col("claim_year").isin(years))
@@ -183,3 +186,27 @@ def rebuild_failed_model(
     rebuilt = models.rebuild(model).require_success().built
     action = F.when(F.col("model_name").isin(rebuilt), "rebuilt").otherwise("kept")
     return models.summary().select("model_name", action.alias("action"), "row_count", "control_total")
+
+
+def review_stored_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the latest run, build the models, and list every provider that an analysis of them finds."""
+    inputs, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output)
+    if (run_date := _latest_run_date(inputs)) is not None:
+        report = DailyRun(inputs, warehouse, run_date).run(through="models")
+        if report.where("stage = 'extract' AND status = 'failed'").isEmpty():
+            return review.review_providers(warehouse)
+    return small_frame(spark, [], review.REVIEW_SCHEMA)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store raw tables, models, test failures, reports and scores, and count each as read back by its name."""
+    return publish.publish(InputFolder(spark, data_dir), Warehouse(spark, output))
+
+
+def evolve_lake_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the records with every column that the source ever sent, and profile each column in each run."""
+    zone, warehouse = LandingZone.of(InputFolder(spark, data_dir)), Warehouse(spark, output)
+    extract.report_unexpected_columns(zone.accepted_pulls, warehouse)
+    lakes = [WideLake(warehouse, dataset) for dataset in DATASETS]
+    concurrently(spark, [partial(lake.land, zone) for lake in lakes])
+    return union_all(lake.column_profile() for lake in lakes)

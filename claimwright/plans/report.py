@@ -16,12 +16,13 @@ from claimwright.storage.tables import Warehouse
 def write_profile_report(models: Tables, warehouse: Warehouse) -> DataFrame:
     """Replace the tables under ``report/``; per table, its rows and a control total read back."""
     inpatient, physician = models.read("stg_claims_parta"), models.read("stg_claims_partb")
-    lines = claim_lines(inpatient, physician)
+    lines, totals = claim_lines(inpatient, physician), costs.code_totals(physician)
+    by_volume, by_cost = costs.top_procedures_by_volume, costs.top_procedures_by_cost
     sections = {
         "eda_column_profile": ("null_count", lambda: exploration.staged_column_profile(inpatient, physician)),
         "eda_payment_histogram": ("row_count", lambda: exploration.payment_histogram(lines)),
-        "top_procedures_by_volume": ("total_services", lambda: costs.top_procedures_by_volume(physician)),
-        "top_procedures_by_cost": ("total_services", lambda: costs.top_procedures_by_cost(physician)),
+        "top_procedures_by_volume": ("total_services", lambda: by_volume(physician, totals=totals)),
+        "top_procedures_by_cost": ("total_services", lambda: by_cost(physician, totals=totals)),
         "eda_state_payment": ("provider_count", lambda: exploration.state_payments(physician)),
         "eda_correlations": ("pair_count", lambda: exploration.feature_correlations(models.read("mart_ml_features"))),
     }

@@ -21,7 +21,7 @@ LOWEST_PAYMENT = 0
 HIGHEST_PAYMENT = 1_000_000
 DRUG_INDICATORS = ["Y", "N"]
 MAX_LOST_SHARE = 0.5
-MIN_COMPARED_ROWS = 10
+SMALL_BASE_CLAIMS = 10
 
 # Keys and critical fields, which must not be null.
 NOT_NULL = {
@@ -56,6 +56,20 @@ STATE_COLUMNS = {
 }
 
 
+def _rows(model: DataFrame, condition: str = "true") -> Column:
+    """Aggregate: how many rows meet a condition. A row with a ``row_weight`` stands for that many."""
+    weight = "row_weight" if "row_weight" in model.columns else "1L"
+    return F.expr(f"zeroifnull(sum(IF({condition}, {weight}, 0)))")
+
+
+def tally(name: str, model: DataFrame) -> DataFrame:
+    """A model cut down to weighted rows on which the null, value, row count and NPI checks find the same."""
+    shown = ("provider_npi", "claim_year", STATE_COLUMNS[name], "is_drug_indicator")
+    values = [column for column in shown if column in model.columns]
+    presence = [F.when(F.isnotnull(column), True).alias(column) for column in NOT_NULL[name] if column not in values]
+    return model.groupBy(*values, *presence).agg(F.count("*").alias("row_weight"))
+
+
 def _per_model(tables: Tables, names: Iterable[str], check: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     """Stack a check's findings under ``model_name``. Unstored models are derived side by side."""
 
@@ -69,8 +83,8 @@ def null_counts(tables: Tables) -> DataFrame:
     """Nulls in each key and critical field, counted in one pass per model."""
 
     def check(name: str, model: DataFrame) -> DataFrame:
-        nulls = [F.count_if(F.isnull(column)).alias(column) for column in NOT_NULL[name]]
-        counts = model.agg(F.count("*").alias("row_count"), *nulls)
+        nulls = [_rows(model, f"{column} IS NULL").alias(column) for column in NOT_NULL[name]]
+        counts = model.agg(_rows(model).alias("row_count"), *nulls)
         return counts.unpivot("row_count", NOT_NULL[name], "column_name", "null_count").selectExpr(
             "column_name", "row_count", "null_count", "null_count = 0 AS passed"
         )
@@ -84,7 +98,7 @@ def repeated_keys(tables: Tables) -> DataFrame:
     def check(name: str, model: DataFrame) -> DataFrame:
         keys = PRIMARY_KEYS[name]
         second, year = keys[1:] or ("string(NULL)", "int(NULL)")
-        repeats = model.dropna(subset=keys).groupBy(*keys).count().where("count > 1")
+        repeats = model.dropna(subset=keys).groupBy(*keys).agg(_rows(model).alias("count")).where("count > 1")
         return repeats.selectExpr(
             f"{keys[0]} AS provider_id", f"{second} AS second_key", f"{year} AS claim_year", "count AS row_count"
         )
@@ -97,8 +111,8 @@ def unaccepted_values(tables: Tables) -> DataFrame:
     states = tables.read("state_codes").select(F.col("state_code").alias("bad_value"))
 
     def occurrences(model: DataFrame, column: str) -> DataFrame:
-        values = model.selectExpr(f"'{column}' AS column_name", f"{column} AS bad_value").dropna()
-        return values.groupBy("column_name", "bad_value").agg(F.count("*").alias("row_count"))
+        values = model.dropna(subset=column).selectExpr("*", f"'{column}' AS column_name", f"{column} AS bad_value")
+        return values.groupBy("column_name", "bad_value").agg(_rows(model).alias("row_count"))
 
     def check(name: str, model: DataFrame) -> DataFrame:
         found = occurrences(model, STATE_COLUMNS[name]).join(states, "bad_value", "left_anti")
@@ -114,7 +128,7 @@ def row_counts(tables: Tables, threshold: int = MIN_STAGED_ROWS) -> DataFrame:
     """Whether each staged table is as large as a healthy ingestion makes it."""
 
     def check(_: str, model: DataFrame) -> DataFrame:
-        counted = model.agg(F.count("*").alias("row_count"), F.lit(threshold).cast("bigint").alias("threshold"))
+        counted = model.agg(_rows(model).alias("row_count"), F.lit(threshold).cast("bigint").alias("threshold"))
         return counted.selectExpr(
             "*", "greatest(threshold - row_count, 0) AS shortfall", "row_count >= threshold AS passed"
         )
@@ -122,27 +136,35 @@ def row_counts(tables: Tables, threshold: int = MIN_STAGED_ROWS) -> DataFrame:
     return _per_model(tables, [dataset.staged_model for dataset in DATASETS], check)
 
 
-def volume_drops(lines: DataFrame, max_lost: float = MAX_LOST_SHARE, min_rows: int = MIN_COMPARED_ROWS) -> DataFrame:
-    """The states and years that lost most of their rows since the year before, or all of them.
+def volume_drops(lines: DataFrame, max_lost: float = MAX_LOST_SHARE) -> DataFrame:
+    """The states and years that lost most of their rows, or of their distinct claims, since the year before.
 
-    A table can pass ``row_counts`` although part of a year never arrived. Years after a claim
-    type's latest are not due yet, and a year with fewer than ``min_rows`` is no yardstick.
+    A table can pass ``row_counts`` although part of a year never arrived. Where only rows were lost, the year
+    before was merely loaded more often. ``is_small_base`` marks a year before with so few claims that chance
+    may explain the drop. Years after a claim type's latest are not due yet.
     """
     keys = ["claim_type", "provider_state", "claim_year"]
     dated = lines.where(f"claim_year BETWEEN {FIRST_CLAIM_YEAR} AND year(current_date())")
-    counts = checkpoint(dated.withColumnRenamed("claim_state", "provider_state").groupBy(*keys).count())
+    claims = dated.groupBy(*CLAIM_IDENTITY, F.col("claim_state").alias("provider_state")).count()
+    counts = checkpoint(claims.groupBy(*keys).agg(F.sum("count").alias("row_count"), F.count("*").alias("claim_count")))
     # One row per claim type.
     latest = F.broadcast(counts.groupBy("claim_type").agg(F.max("claim_year").alias("latest_year")))
+    figures = ["row_count", "previous_rows", "claim_count", "previous_claims"]
     return (
-        counts.where(F.col("count") >= min_rows)
-        .join(latest, "claim_type")
+        counts.join(latest, "claim_type")
         .where("claim_year < latest_year")
-        .selectExpr("claim_type", "provider_state", "claim_year + 1 AS claim_year", "count AS previous_rows")
+        .withColumn("claim_year", F.col("claim_year") + 1)
+        .withColumnsRenamed({"row_count": "previous_rows", "claim_count": "previous_claims"})
         .unionByName(counts, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.expr("zeroifnull(sum(count)) AS row_count"), F.sum("previous_rows").alias("previous_rows"))
-        .withColumn("lost_share", F.expr("1 - row_count / previous_rows"))
-        .where(F.col("lost_share") > max_lost)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
+        .selectExpr(
+            "*",
+            "1 - try_divide(row_count, previous_rows) AS lost_share",
+            "1 - try_divide(claim_count, previous_claims) AS lost_claim_share",
+            f"previous_claims < {SMALL_BASE_CLAIMS} AS is_small_base",
+        )
+        .where(F.greatest("lost_share", "lost_claim_share") > max_lost)
     )
 
 
@@ -167,7 +189,7 @@ def incomplete_claim_ids(tables: Tables) -> DataFrame:
 def invalid_npis(physician_claims: DataFrame) -> DataFrame:
     """The staged provider identifiers that are not valid NPIs, with the reason."""
     providers = physician_claims.groupBy("provider_npi").agg(
-        F.count("*").alias("row_count"),
+        _rows(physician_claims).alias("row_count"),
         F.min("claim_year").alias("first_year"),
         F.max("claim_year").alias("last_year"),
     )

@@ -1,93 +1,105 @@
-"""Data-quality checks, each run straight from a folder of input tables."""
+"""Data-quality checks, each run from a folder of input tables or from ``LoadedInputs``."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.datasets import DATASETS, PART_B
-from claimwright.models.catalog import UnstoredModels
+from claimwright.models.catalog import MODELS, AvailableModels
 from claimwright.models.intermediate import read_claim_lines
 from claimwright.models.staging import read_staged
 from claimwright.operators.frames import union_all
-from claimwright.quality import checks, loads
+from claimwright.quality import benchmark_keys, checks, loads
 from claimwright.quality.freshness import FRESHNESS_LIMIT_HOURS, freshness, require_fresh
-from claimwright.sources.inputs import InputFolder
+from claimwright.sources.inputs import Data, InputFolder, LoadedInputs
 from claimwright.sources.landing import LandingZone
+from claimwright.storage.tables import Warehouse
 
 YEAR_END_RUN_2024 = datetime(2024, 12, 31, 6, tzinfo=UTC)
 
 
-def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_not_null(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Nulls in the keys and critical fields of the staged tables and marts."""
-    return checks.null_counts(UnstoredModels(InputFolder(spark, data_dir), keys_only=True))
+    return checks.null_counts(AvailableModels(InputFolder.of(spark, data_dir), keys_only=True))
 
 
-def dq_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_claim_ids(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Raw claims that lack their provider, code or year."""
-    return checks.incomplete_claim_ids(InputFolder(spark, data_dir))
+    return checks.incomplete_claim_ids(InputFolder.of(spark, data_dir))
 
 
-def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_unique(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Primary keys that occur more than once in the staged tables and provider marts."""
-    return checks.repeated_keys(UnstoredModels(InputFolder(spark, data_dir), keys_only=True))
+    return checks.repeated_keys(AvailableModels(InputFolder.of(spark, data_dir), keys_only=True))
 
 
-def dq_feature_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_feature_grain(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Provider-years that the feature table will multiply."""
     return checks.feature_grain(read_staged(spark, data_dir, PART_B))
 
 
-def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_accepted_values(spark: SparkSession, data_dir: Data) -> DataFrame:
     """States and drug indicators outside their accepted values."""
-    return checks.unaccepted_values(UnstoredModels(InputFolder(spark, data_dir), keys_only=True))
+    return checks.unaccepted_values(AvailableModels(InputFolder.of(spark, data_dir), keys_only=True))
 
 
-def dq_row_count(spark: SparkSession, data_dir: str, threshold: int = checks.MIN_STAGED_ROWS) -> DataFrame:
+def dq_row_count(spark: SparkSession, data_dir: Data, threshold: int = checks.MIN_STAGED_ROWS) -> DataFrame:
     """Whether each staged table has enough rows to rule out a failed ingestion."""
-    return checks.row_counts(UnstoredModels(InputFolder(spark, data_dir)), threshold)
+    return checks.row_counts(AvailableModels(InputFolder.of(spark, data_dir)), threshold)
 
 
-def dq_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_volume_drops(spark: SparkSession, data_dir: Data) -> DataFrame:
     """States and years with under half the rows of the year before, a sign of a partial load."""
     return checks.volume_drops(read_claim_lines(spark, data_dir))
 
 
-def dq_npi_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_npi_validity(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Provider identifiers with a wrong format or check digit."""
     return checks.invalid_npis(read_staged(spark, data_dir, PART_B))
 
 
-def dq_payment_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_payment_range(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Claims whose payment is negative, implausibly high or above the allowed amount."""
     return checks.implausible_payments(read_claim_lines(spark, data_dir))
 
 
-def dq_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_repeated_loads(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How far repeated loads inflate each year's row counts and payments."""
     return loads.repeated_loads(read_staged(spark, data_dir, PART_B, keep=["run_date"]))
 
 
-def run_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_restatements(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Physician claims that the source added, dropped or restated between a year's last two runs."""
-    return loads.restatements(LandingZone.of(InputFolder(spark, data_dir)))
+    return loads.restatements(LandingZone.of(InputFolder.of(spark, data_dir)))
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconciliation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each run's landed records set against what the raw tables hold for that run."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = InputFolder.of(spark, data_dir)
     zone = LandingZone.of(inputs)
     return union_all(loads.reconciliation(zone, inputs.read(dataset.raw_table), dataset) for dataset in DATASETS)
 
 
 def source_freshness(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     as_of: datetime = YEAR_END_RUN_2024,
     limit_hours: float = FRESHNESS_LIMIT_HOURS,
     strict: bool = False,
 ) -> DataFrame:
     """Whether both raw tables were loaded within the limit; with ``strict``, a stale one raises."""
-    report = freshness(InputFolder(spark, data_dir), as_of, limit_hours)
+    report = freshness(InputFolder.of(spark, data_dir), as_of, limit_hours)
     if strict:
         require_fresh(report)
     return report
+
+
+def dq_benchmark_keys(
+    spark: SparkSession, data_dir: Data, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Test the stored benchmark mart's key, building the mart if it is missing; with ``strict``, a failure raises."""
+    warehouse, model = Warehouse(spark, output), MODELS[benchmark_keys.MART]
+    inputs = LoadedInputs(data_dir, warehouse)
+    if not model.table(warehouse).exists():
+        model.write(warehouse, AvailableModels(inputs).read(model.name))
+    return benchmark_keys.check_stored_mart(warehouse, inputs.read("state_codes"), strict)

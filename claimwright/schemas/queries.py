@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.schemas import snapshots, types, validation
+from claimwright.schemas import snapshots, types, validation, watch
 from claimwright.sources.inputs import InputFolder
 from claimwright.sources.landing import LandingZone, has_records
 from claimwright.storage.tables import Warehouse
@@ -21,12 +21,16 @@ def schema_expected_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_snapshot_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a snapshot of each accepted pull's columns, and return the whole stored history."""
-    inputs, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output)
-    history = warehouse.table(snapshots.HISTORY_TABLE)
-    if not history.exists():
-        history.replace(inputs.read("schema_snapshots"))
-    snapshots.save_snapshots(warehouse, snapshots.snapshots_of(LandingZone.of(inputs).accepted_pulls))
-    return snapshots.describe_history(history.read())
+    inputs = InputFolder(spark, data_dir)
+    saved = snapshots.snapshots_of(LandingZone.of(inputs).accepted_pulls)
+    history = snapshots.save_snapshots(Warehouse(spark, output), inputs.read("schema_snapshots"), saved)
+    return snapshots.describe_history(history)
+
+
+def drift_across_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compare each pull's columns with the history that earlier pulls saved, and then save its own."""
+    inputs = InputFolder(spark, data_dir)
+    return watch.check_pulls(LandingZone.of(inputs), inputs.read("schema_snapshots"), Warehouse(spark, output))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +39,10 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.drift(LandingZone.of(inputs).verdicts.where(has_records()), inputs.read("schema_snapshots"))
 
 
-def schema_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column that was added or removed across the whole history of snapshots."""
-    return snapshots.history_changes(InputFolder(spark, data_dir).read("schema_snapshots"))
+def schema_history_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every column that was added or removed across the given snapshots and those that a warehouse saved."""
+    given = InputFolder(spark, data_dir).read("schema_snapshots")
+    return snapshots.history_changes(snapshots.whole_history(Warehouse(spark, output), given) if output else given)
 
 
 def schema_type_check(spark: SparkSession, data_dir: str) -> DataFrame:

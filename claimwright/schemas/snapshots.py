@@ -1,43 +1,51 @@
 """The history of the source's column lists, and drift against it."""
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.clock import utc_stamp
 from claimwright.functions.text import name_set, sorted_list
+from claimwright.operators.frames import small_frame
 from claimwright.operators.running import with_max_before
-from claimwright.operators.versions import keep_greatest
+from claimwright.operators.versions import Merge, keep_greatest
+from claimwright.sources.inputs import SCHEMAS
 from claimwright.storage.tables import Warehouse
 
 HISTORY_TABLE = "schema_snapshots"
 NO_SNAPSHOT_NOTE = "No prior snapshot found"
 
+_HISTORY_SCHEMA = f"{SCHEMAS[HISTORY_TABLE]}, started_at timestamp, pull_id bigint"
+
+
+def snapshot_name() -> Column:
+    """The file name under which a pull saves its columns."""
+    return F.concat("dataset", F.lit("_schema_"), utc_stamp("started_at"), F.lit(".json"))
+
 
 def snapshots_of(accepted_pulls: DataFrame) -> DataFrame:
-    """One snapshot per dataset and second, from the last pull that started in it."""
+    """One snapshot per dataset and second, with the ``pull_id`` and ``started_at`` of the last pull in it."""
     named = accepted_pulls.withColumns(
         {
-            "file_name": F.concat("dataset", F.lit("_schema_"), utc_stamp("started_at"), F.lit(".json")),
+            "file_name": snapshot_name(),
             "captured_at": F.timestamp_seconds(F.unix_seconds("started_at")),
             "column_names": F.col("spelled_columns"),
         }
     )
-    keys = ["file_name", "dataset", "captured_at"]
-    return keep_greatest(named, keys, ["started_at", "pull_id", "column_names"]).select(*keys, "column_names")
+    return keep_greatest(named, ["file_name", "dataset", "captured_at"], ["started_at", "pull_id", "column_names"])
 
 
-def save_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Add snapshots to the stored history; each replaces a stored one of the same file name."""
-    history = warehouse.table(HISTORY_TABLE)
+def whole_history(warehouse: Warehouse, *further: DataFrame) -> DataFrame:
+    """The stored snapshots and further ones. Of those with one name, the last pull's wins over a given one."""
+    stored = warehouse.table(HISTORY_TABLE)
+    versions = small_frame(warehouse.spark, [], _HISTORY_SCHEMA)
+    for snapshots in [*further, stored.read()] if stored.exists() else further:
+        versions = versions.unionByName(snapshots, allowMissingColumns=True)
+    return Merge(["file_name"], ["started_at", "pull_id", "captured_at", "dataset", "column_names"]).apply(versions)
 
-    def merged() -> DataFrame:
-        if not history.exists():
-            return snapshots
-        return history.read().join(snapshots, "file_name", "left_anti").unionByName(snapshots)
 
-    history.revise(uuid.uuid4().hex, merged)
+def save_snapshots(warehouse: Warehouse, *snapshots: DataFrame) -> DataFrame:
+    """Add snapshots to the stored history and return it. The order of the calls does not matter."""
+    return warehouse.store(HISTORY_TABLE, whole_history(warehouse, *snapshots))
 
 
 def describe_history(history: DataFrame) -> DataFrame:
@@ -52,6 +60,16 @@ def describe_history(history: DataFrame) -> DataFrame:
     )
 
 
+def differences() -> list[Column]:
+    """What a row's ``columns`` have ``added`` to and ``removed`` from its ``snapshot``, or a ``note`` without one."""
+    known = F.coalesce("snapshot.names", "columns")
+    return [
+        sorted_list(F.array_except("columns", known)).alias("added"),
+        sorted_list(F.array_except(known, "columns")).alias("removed"),
+        F.when(F.isnull("snapshot"), NO_SNAPSHOT_NOTE).alias("note"),
+    ]
+
+
 def drift(pulls: DataFrame, history: DataFrame) -> DataFrame:
     """The columns that each pull added to or removed from the last snapshot before its start.
 
@@ -68,15 +86,7 @@ def drift(pulls: DataFrame, history: DataFrame) -> DataFrame:
     # A snapshot has no pull id, so it sorts before the pulls that start at its very moment.
     order = ["started_at", F.asc_nulls_first("pull_id"), "file_name"]
     compared = with_max_before(timeline, ["dataset"], order, "saved", "snapshot").where("pull_id IS NOT NULL")
-    known = F.coalesce("snapshot.names", "columns")
-    return compared.select(
-        "pull_id",
-        "dataset",
-        F.col("snapshot.file_name").alias("snapshot_file"),
-        sorted_list(F.array_except("columns", known)).alias("added"),
-        sorted_list(F.array_except(known, "columns")).alias("removed"),
-        F.when(F.isnull("snapshot"), NO_SNAPSHOT_NOTE).alias("note"),
-    )
+    return compared.select("pull_id", "dataset", F.col("snapshot.file_name").alias("snapshot_file"), *differences())
 
 
 def history_changes(history: DataFrame) -> DataFrame:

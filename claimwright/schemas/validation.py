@@ -31,6 +31,13 @@ def with_column_verdict(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def unexpected_columns(accepted_pulls: DataFrame) -> DataFrame:
+    """Per run, each column beyond the required ones, and how many pulls have it."""
+    beyond = F.array_except("columns", _of_dataset(lambda dataset: dataset.required_columns))
+    names = accepted_pulls.select("dataset", "run_date", F.explode(beyond).alias("column_name"))
+    return names.groupBy(*names.columns).agg(F.count("*").alias("pull_count"))
+
+
 def expected_gaps(accepted_pulls: DataFrame) -> DataFrame:
     """Per run and column, the accepted pulls that lack it although it is used, or have it unasked.
 

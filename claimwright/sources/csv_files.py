@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.datasets import Dataset
+from claimwright.datasets import DATASETS, Dataset
 from claimwright.functions.text import lower_name
 from claimwright.operators.frames import spread
 from claimwright.schemas.validation import with_column_verdict
@@ -23,6 +23,9 @@ _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
 _FIELD = rf"\G({_QUOTED}|[^,]*+),"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_KNOWN_COLUMNS = sorted({column for dataset in DATASETS for column in dataset.raw_columns})
+_RECORDS_PER_BLOCK = 10_000
+
 
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
@@ -52,16 +55,18 @@ class CsvDeliveries:
             .withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
             .withColumn("columns", F.transform(_fields(F.get("lines", 0)), lambda name: lower_name(_unquoted(name))))
         )
-        about_file = ["file_id", "dataset", "run_date", "landed_at", "status", "missing_columns", "columns"]
+        about_file = ["file_id", "dataset", "run_date", "landed_at", "status", "missing_columns", "places"]
+        places = F.transform(F.lit(_KNOWN_COLUMNS), lambda name: F.array_position("columns", name).cast("int") - 1)
         records = F.expr("IF(status = 'accepted', slice(lines, 2, size(lines)), NULL)")
-        fits_header = F.expr("array_size(fields) = array_size(columns)")
+        fits_header = F.expr("array_size(fields) = field_count")
         tasks = int(self.files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return checkpoint(
             with_column_verdict(headed)
             .withColumn("status", F.expr("IF(status = 'unknown_dataset' OR size(lines) > 1, status, 'empty')"))
-            .select(*about_file, F.posexplode_outer(records).alias("record_number", "line"))
-            # Ranges share a huge file among tasks, yet keep a run's records together in few files.
-            .repartitionByRange(tasks, "run_date", "dataset", "file_id", "record_number")
+            .withColumns({"places": places, "field_count": F.array_size("columns")})
+            .select(*about_file, "field_count", F.posexplode_outer(records).alias("record_number", "line"))
+            # Blocks of records share a huge file among tasks.
+            .repartition(tasks, "file_id", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))
             .withColumn("fields", _fields(F.col("line")))
             .select(
                 *about_file,
@@ -90,7 +95,7 @@ class CsvDeliveries:
     def records(self, dataset: Dataset) -> DataFrame:
         """The dataset's well-formed records in its raw columns; empty and absent fields are null."""
         values = {
-            name: F.expr(f"nullif(get(fields, int(array_position(columns, '{name}')) - 1), '')")
+            name: F.expr(f"nullif(get(fields, places[{_KNOWN_COLUMNS.index(name)}]), '')")
             for name in dataset.raw_columns
         }
         values["year"] = year_or_run_year(values["year"])

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.sources.inputs import Tables
-from claimwright.sources.paging import DEFAULT_MAX_PAGES, DEFAULT_PAGE_SIZE, HTTP_OK
+from claimwright.sources.paging import HTTP_OK
+
+_NO_LIMIT = 2**31 - 1
 
 
 class FileDrop:
@@ -12,16 +14,15 @@ class FileDrop:
 
     The pages of one dataset and run date form a pull. Ids are hashes of a file's place in the
     folder, so they stay the same as more files arrive. All other tables come from ``others``.
+
+    A drop has no page cap, and its second offset is its page size. It ends with its last file, even
+    if that is a full page. ``delivered_pages`` lets the landing zone refuse one that it cannot read whole.
     """
 
-    def __init__(
-        self, folder: str, others: Tables, page_size: int = DEFAULT_PAGE_SIZE, max_pages: int = DEFAULT_MAX_PAGES
-    ):
+    def __init__(self, folder: str, others: Tables):
         self.spark = others.spark
         self.folder = str(folder)
         self.others = others
-        self.page_size = page_size
-        self.max_pages = max_pages
 
     def read(self, name: str) -> DataFrame:
         own = {"api_pulls": self._pulls, "api_pages": self._pages, "csv_files": self._csv_files}
@@ -38,20 +39,38 @@ class FileDrop:
             "make_valid_utf8(string(content)) AS body",
         )
 
+    def _page_files(self) -> DataFrame:
+        return self._files("json").selectExpr("*", "bigint(split_part(file_name, '.', 1)) AS page_offset")
+
     def _pulls(self) -> DataFrame:
-        runs = self._files("json").groupBy("dataset", "run_date").agg(F.min("written_at").alias("started_at"))
+        runs = self._page_files().groupBy("dataset", "run_date").agg(
+            F.min("written_at").alias("started_at"),
+            F.expr("min(page_offset) FILTER (WHERE page_offset > 0) AS second_offset"),
+            F.count("*").alias("delivered_pages"),
+        )
         return runs.selectExpr(
             "xxhash64(dataset, run_date) AS pull_id",
-            "*",
-            f"{self.page_size:d} AS page_size",
-            f"{self.max_pages:d} AS max_pages",
+            "dataset",
+            "run_date",
+            "started_at",
+            f"int(least(second_offset, {_NO_LIMIT})) AS page_size",
+            f"{_NO_LIMIT} AS max_pages",
+            "delivered_pages",
         )
 
     def _pages(self) -> DataFrame:
-        return self._files("json").selectExpr(
+        closing_pages = self._pulls().selectExpr(
+            "dataset",
+            "run_date",
+            "'' AS file_name",
+            "started_at AS written_at",
+            "'[]' AS body",
+            "delivered_pages * page_size AS page_offset",
+        )
+        return self._page_files().unionByName(closing_pages).selectExpr(
             "xxhash64(dataset, run_date, file_name) AS request_id",
             "xxhash64(dataset, run_date) AS pull_id",
-            "bigint(split_part(file_name, '.', 1)) AS page_offset",
+            "page_offset",
             "1 AS attempt",
             f"{HTTP_OK} AS http_status",
             "written_at AS fetched_at",

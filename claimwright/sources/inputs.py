@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from claimwright.datasets import DATASETS
 from claimwright.operators.frames import require_columns, small_frame
 from claimwright.storage import files
+from claimwright.storage.tables import Warehouse
 
 SCHEMAS = {
     **{dataset.raw_table: dataset.raw_schema for dataset in DATASETS},
@@ -22,6 +23,11 @@ SCHEMAS = {
     "schema_snapshots": "file_name string, dataset string, captured_at timestamp, column_names array<string>",
     "column_specs": "spec_id bigint, dataset string, valid_from date, column_name string, value_type string",
     "state_codes": "state_code string, state_name string, region_name string",
+    "retry_headers": "request_id bigint, retry_after string",
+    "patient_stays": (
+        "stay_id bigint, patient_id bigint, provider_ccn string, attending_npi string, drg_code string, "
+        "admitted_on date, discharged_on date, age int"
+    ),
 }
 
 
@@ -40,6 +46,17 @@ class InputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def __str__(self) -> str:
+        return self.path
+
+    @staticmethod
+    def of(spark: SparkSession, data: "Data") -> "InputFolder":
+        return data if isinstance(data, InputFolder) else InputFolder(spark, data)
+
+    def built_model(self, name: str) -> DataFrame | None:
+        """A model that need not be derived again. A plain folder holds none."""
+        return None
+
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path_of(name))
 
@@ -62,6 +79,27 @@ class InputFolder:
         return f"{self.path}/{name}.parquet"
 
 
+# What a query reads: the path of an input folder, or ``LoadedInputs``.
+type Data = str | InputFolder
+
+
+class LoadedInputs(InputFolder):
+    """Input tables whose raw claims and models come from a warehouse, as far as that has them."""
+
+    def __init__(self, data: Data, warehouse: Warehouse):
+        self._given = InputFolder.of(warehouse.spark, data)
+        self._warehouse = warehouse
+        super().__init__(warehouse.spark, self._given.path)
+
+    def built_model(self, name: str) -> DataFrame | None:
+        stored = self._warehouse.table(name)
+        return stored.read() if stored.exists() else self._given.built_model(name)
+
+    def read(self, name: str) -> DataFrame:
+        stored, is_raw = self._warehouse.table(name), any(name == dataset.raw_table for dataset in DATASETS)
+        return stored.read() if is_raw and stored.exists() else self._given.read(name)
+
+
 class EmptyInputs:
     """Every input table without rows, which shows the columns of whatever is derived from them."""
 

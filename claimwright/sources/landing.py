@@ -30,10 +30,10 @@ def has_records() -> Column:
 
 
 def _spelled_columns(pages: DataFrame) -> DataFrame:
-    """Each pull's keys in order of first appearance. Pages with the same keys are merged beforehand."""
-    outlines = pages.where("record_count > 0").groupBy("pull_id", "keys").agg(F.min("page_offset").alias("since"))
-    in_order = "sort_array(collect_list(struct(since, keys))).keys"
-    return outlines.groupBy("pull_id").agg(F.expr(f"array_distinct(flatten({in_order})) AS spelled_columns"))
+    """Each pull's keys in order of first appearance. One entry per key is gathered, however many pages it has."""
+    keys = pages.where("record_count > 0").select("pull_id", "page_offset", F.posexplode("keys").alias("place", "key"))
+    firsts = keys.groupBy("pull_id", "key").agg(F.min(F.struct("page_offset", "place")).alias("since"))
+    return firsts.groupBy("pull_id").agg(F.expr("sort_array(collect_list(struct(since, key))).key AS spelled_columns"))
 
 
 class LandingZone:
@@ -67,10 +67,13 @@ class LandingZone:
         """One row per pull: how reading it ended, which columns it has, and its ``status``.
 
         The status is 'accepted' or the reason for refusing the pull: 'failed', 'empty',
-        'unknown_dataset' or 'missing_columns'.
+        'unknown_dataset', 'missing_columns' or, if it states its ``delivered_pages``, 'unread_pages'.
         """
         reached = self._pages_reached
         outcomes = paging.pull_outcomes(self.pulls, reached).join(_spelled_columns(reached), "pull_id", "left")
+        if "delivered_pages" in outcomes.columns:
+            cut_short = F.expr("outcome <> 'failed' AND pages_read < delivered_pages")
+            outcomes = outcomes.withColumn("outcome", F.when(cut_short, "unread_pages").otherwise(F.col("outcome")))
         judged = with_column_verdict(outcomes.withColumn("columns", name_set("spelled_columns")))
         status = F.when(has_records(), F.col("status")).otherwise(F.col("outcome"))
         return checkpoint(judged.withColumn("status", status))

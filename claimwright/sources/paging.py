@@ -19,6 +19,12 @@ DEFAULT_PAGE_SIZE = 5000
 DEFAULT_MAX_PAGES = 500
 MAX_ATTEMPTS = 5
 
+# The waits that the source expects, in seconds: after each failed attempt but the last, and after a
+# rate limit that names none. One that it names must be written in this notation.
+BACKOFF = (4, 4, 4, 8)
+DEFAULT_RATE_LIMIT_WAIT = 30
+WAIT_NOTATION = " *[0-9]{1,9} *"
+
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
 

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.datasets import PART_A, PART_B
-from claimwright.sources import paging
+from claimwright.sources import attempts, paging
 from claimwright.sources.inputs import InputFolder
 from claimwright.sources.landing import LandingZone
+from claimwright.storage.tables import Warehouse
+
+
+def fetch_source_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Log each attempt and wait that fetching every pull takes, given the source's recorded answers."""
+    return attempts.store_fetch_log(InputFolder(spark, data_dir), Warehouse(spark, output))
 
 
 def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

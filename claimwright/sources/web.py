@@ -6,11 +6,12 @@ is shared among tasks and 500 pages take four waves. A stretch past a pull's end
 which reading ignores. Every wave is checkpointed, so a lost executor never repeats a finished one.
 """
 
+import re
 import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -28,18 +29,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from claimwright.operators.frames import union_all
 from claimwright.operators.sizing import measure
 from claimwright.sources.json_pages import count_records
-from claimwright.sources.paging import HTTP_OK, HTTP_RATE_LIMITED, MAX_ATTEMPTS
+from claimwright.sources.paging import (
+    BACKOFF,
+    DEFAULT_RATE_LIMIT_WAIT,
+    HTTP_OK,
+    HTTP_RATE_LIMITED,
+    MAX_ATTEMPTS,
+    WAIT_NOTATION,
+)
 from claimwright.storage.scratch import checkpoint_observing
 
 # The request loop travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The waits that the source expects of its clients, in seconds.
 TIMEOUT = 30
-SHORTEST_BACKOFF = 4
-LONGEST_BACKOFF = 60
-DEFAULT_RATE_LIMIT_WAIT = 30
-
 DEFAULT_CONNECTIONS = 8
 PAGES_PER_STRETCH = 8
 
@@ -62,7 +65,7 @@ class Answer(NamedTuple):
 
     status: int | None
     body: str | None = None
-    retry_after: int | None = None
+    retry_after: str | None = None
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,7 @@ class WebService:
             with urllib.request.urlopen(call, timeout=self.timeout) as response:
                 return Answer(response.status, response.read().decode(errors="replace"))
         except urllib.error.HTTPError as refusal:
-            retry_after = refusal.headers.get("Retry-After", "")
-            return Answer(refusal.code, retry_after=int(retry_after) if retry_after.isdecimal() else None)
+            return Answer(refusal.code, retry_after=refusal.headers.get("Retry-After"))
         except (OSError, HTTPException):
             return Answer(None)
 
@@ -89,16 +91,18 @@ class WebService:
 
 
 def attempts_at(service: WebService, page: dict) -> Iterator[tuple[int, Answer]]:
-    """Ask for a page until it is settled. Only timeouts and rate limits are worth another try."""
-    for attempt in range(1, MAX_ATTEMPTS + 1):
+    """Ask for a page until it is settled. Only timeouts, and rate limits that can be waited out, get another try."""
+    for attempt, pause in zip(range(1, MAX_ATTEMPTS + 1), (*BACKOFF, 0), strict=True):
         answer = service.request(page, attempt)
         yield attempt, answer
-        if attempt == MAX_ATTEMPTS or answer.status not in (None, HTTP_RATE_LIMITED):
-            return
-        pause = min(SHORTEST_BACKOFF * 2 ** (attempt - 1), LONGEST_BACKOFF)
         if answer.status == HTTP_RATE_LIMITED:
-            pause = max(pause, DEFAULT_RATE_LIMIT_WAIT if answer.retry_after is None else answer.retry_after)
-        service.wait(pause)
+            if answer.retry_after is not None and not re.fullmatch(WAIT_NOTATION, answer.retry_after):
+                return
+            pause += int(answer.retry_after or DEFAULT_RATE_LIMIT_WAIT)
+        elif answer.status is not None:
+            return
+        if pause:
+            service.wait(pause)
 
 
 def _request_page(service: WebService, page: dict) -> list[dict]:
@@ -131,13 +135,11 @@ def fetch_pages(
     service: WebService,
     connections: int = DEFAULT_CONNECTIONS,
     first_request_id: int = 1,
-    prepare: Callable[[DataFrame], DataFrame] = lambda stretches: stretches,
 ) -> DataFrame:
     """Carry out the pulls and return the log of all requests, in the columns of ``api_pages``.
 
     ``connections`` is the greatest number of requests under way at once. Request ids start at
     ``first_request_id``, have gaps, and rise from wave to wave and from attempt to attempt.
-    ``prepare`` may add columns to a wave's stretches, for a service whose requests need more.
     """
     unfinished = pulls.where("page_size > 0 AND max_pages > 0").selectExpr(
         "pull_id", "dataset", "year(run_date) AS year", "page_size", "max_pages"
@@ -146,7 +148,7 @@ def fetch_pages(
     while True:
         last = f"least({end - 1}L, (max_pages - 1) div {PAGES_PER_STRETCH})"
         requests = (
-            prepare(unfinished.selectExpr("*", f"explode(sequence({first}L, {last})) AS stretch"))
+            unfinished.selectExpr("*", f"explode(sequence({first}L, {last})) AS stretch")
             .repartition(connections, "pull_id", "stretch")
             .mapInArrow(partial(_request_stretches, service), from_arrow_schema(_ATTEMPT_SCHEMA))
             .select((F.monotonically_increasing_id() + first_request_id).alias("request_id"), "*")

@@ -137,6 +137,21 @@ def _specs() -> list[dict]:
     return [dict(zip(names, (spec_id, *spec), strict=True)) for spec_id, spec in enumerate(specs)]
 
 
+def _stay(chance: random.Random, stay_id: int) -> dict:
+    """A third of the stays share one patient. Their days repeat, overlap and lie at the limits of the windows."""
+    admitted = date(2021, 1, 1) + timedelta(chance.choice([0, 1, 30, 31, 33, 365, 366, 368, 700, 725, 730]))
+    return {
+        "stay_id": stay_id,
+        "patient_id": 0 if chance.random() < 1 / 3 else chance.choice([None, *range(1, 70)]),
+        "provider_ccn": chance.choice(["H1", " H1 ", "h1", "H2", "", None]),
+        "attending_npi": chance.choice([VALID_NPI, *_NPIS]),
+        "drg_code": chance.choice(["039", " 470", None]),
+        "admitted_on": _mostly(chance, admitted, [None]),
+        "discharged_on": _mostly(chance, admitted + timedelta(chance.choice([-1, 0, 0, 1, 3, 3])), [None]),
+        "age": chance.choice([70, 85, -1, 999, None]),
+    }
+
+
 def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
     chance = random.Random(seed)
     pulls, requests = _landing_zone(chance)
@@ -148,4 +163,5 @@ def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
         api_pages=requests,
         schema_snapshots=_snapshots(chance),
         column_specs=_specs(),
+        patient_stays=[_stay(chance, stay_id) for stay_id in range(400, 0, -1)],
     )

@@ -59,14 +59,20 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

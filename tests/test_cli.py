@@ -2,6 +2,8 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimwright.cli import main
@@ -44,6 +46,27 @@ def test_dropped_files_reach_the_marts(run, tmp_path):
     assert "30 claims" in run("sql", "SELECT total_claims || ' claims' FROM mart_provider_utilization")[1]
     status, output = run("test")
     assert status == 1 and "failed tests: dq_row_count (2)\n" in output
+    assert {"dq_row_count", "stg_providers"} <= set(run("tables")[1].split())
+
+
+def test_queries_see_the_loaded_run_and_do_not_take_it_out_of_the_marts(run, tmp_path):
+    peers = [physician_record(f"P{number}", payment="900" if number == 7 else "50") for number in range(12)]
+    for dataset, records in (("part_a", [inpatient_record()]), ("part_b", peers)):
+        (folder := tmp_path / "drop" / dataset / str(RUN_DATE)).mkdir(parents=True)
+        (folder / "0.json").write_text(json.dumps(records))
+    assert run("daily", RUN_DATE, "--drop", tmp_path / "drop", "--through", "models")[0] == 0
+    assert "P7" in run("query", "provider_outliers")[1]
+    assert "P7" in run("query", "provider_anomaly_scores")[1]
+    assert run("query", "mart_provider_utilization")[0] == 0
+    assert "120 claims" in run("sql", "SELECT sum(total_claims) || ' claims' FROM mart_provider_utilization")[1]
+
+
+def test_a_delivery_is_compared_with_the_one_validated_before_it(run, tmp_path):
+    for name, record in (("first", inpatient_record()), ("second", inpatient_record(Ward="3"))):
+        pq.write_table(pa.Table.from_pylist([record]), tmp_path / name)
+    assert "No prior snapshot" in run("validate", "part_a", tmp_path / "first")[1]
+    assert "added: ward; removed: none" in run("validate", "part_a", tmp_path / "second")[1]
+    assert run("validate", "part_b", tmp_path / "first")[0] == 1
 
 
 def test_a_failure_is_told_in_one_line_and_by_the_exit_status(run):

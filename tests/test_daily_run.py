@@ -1,6 +1,7 @@
 """The daily run: its gates, and that stopping it anywhere changes nothing. Small inputs are made up."""
 
 import shutil
+from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,8 +10,10 @@ import pytest
 
 from claimwright.datasets import DATASETS
 from claimwright.duckdb_sql import statement
+from claimwright.errors import ClaimsError
 from claimwright.plans import queries
 from claimwright.plans.daily import STAGES, DailyRun
+from claimwright.plans.review import review_providers
 from claimwright.quality.suite import standard_tests
 from claimwright.session import concurrently
 from claimwright.sources.inputs import InputFolder
@@ -78,3 +81,19 @@ def test_a_dataset_without_records_stops_the_run_before_anything_is_loaded(spark
     assert report.where("status = 'skipped' AND quantity IS NULL").count() == 19
     assert not warehouse.table("claims_part_b").exists()
     assert queries.resume_stopped_run(spark, data_dir).isEmpty()
+
+
+def test_the_review_counts_each_analysis_over_the_loaded_claims(spark, warehouse, small_data, loaded_data):
+    with pytest.raises(ClaimsError, match="stg_claims_partb has not been built"):
+        review_providers(warehouse)
+    listed = queries.review_stored_models(spark, small_data, warehouse.root).collect()
+    analyses = ["utilization_outliers", "procedure_outliers", "overbilling_providers", "persistent_outliers"]
+    counts = [Counter(expected_rows(name, loaded_data)["provider_npi"].to_pylist()) for name in analyses]
+    anomalies = warehouse.read("provider_anomaly/scores").where("is_anomaly").collect()
+    counts.append(Counter(row.provider_npi for row in anomalies))
+    z = {row["provider_npi"]: row["z_score"] for row in expected_rows("provider_outliers", loaded_data).to_pylist()}
+    assert sorted(row.provider_npi for row in listed) == sorted(set(z).union(*counts))
+    for row in listed:
+        flags = tuple(count[row.provider_npi] for count in counts)
+        assert row[6:] == (*flags, sum(map(bool, flags)) + (row.provider_npi in z))
+        assert row.payment_z_score == pytest.approx(z.get(row.provider_npi))

@@ -26,8 +26,10 @@ from tests.builders import (
     data_files,
     frame,
     inpatient,
+    inpatient_record,
     page_of,
     physician,
+    physician_record,
     pull,
     request,
     staged_physicians,
@@ -35,6 +37,7 @@ from tests.builders import (
     write_inputs,
 )
 from tests.comparing import assert_same_rows
+from tests.scans import ScanLog
 
 LAST_YEAR = date(2023, 6, 1)
 NEXT_DAY = RUN_DATE + timedelta(days=1)
@@ -125,7 +128,9 @@ def test_merging_the_same_records_again_changes_no_value(spark, warehouse):
         physician(code="updated", payment="7", run_date=NEXT_DAY),
     ]
     for _ in range(2):
+        earlier = data_files(warehouse.root)
         current.merge(frame(spark, "claims_part_b", records))
+        assert earlier.items() <= data_files(warehouse.root).items()
         assert tuples(current.table.read(), "hcpcs_code", "action", "avg_medicare_payment") == [
             ("confirmed", "confirmed", Decimal(50)),
             ("inserted", "inserted", Decimal(50)),
@@ -146,3 +151,28 @@ def test_a_refresh_rewrites_the_years_of_a_late_load_even_if_its_stamp_is_old(sp
     unchanged = before.items() & data_files(warehouse.root).items()
     assert {Path(path).parent.name for path, _ in unchanged} == {"claim_year=2018", "claim_year=2021"}
     assert_same_rows(warehouse.read("mart_ml_features").drop("updated_at"), ml_features(staged_physicians(spark, rows)))
+
+
+def test_a_refresh_reads_only_the_new_loads_and_an_idle_one_no_claims(spark, warehouse, tmp_path):
+    raw = RawTable(warehouse, PART_B).create(frame(spark, "claims_part_b", [physician(year="2015")] * 5))
+    assert refresh_features(raw.read(), warehouse) == [2015, 2016]
+    lake = extract.extract_pages(_zone(spark, {NEXT_DAY: page_of(2)}), warehouse)
+    raw.load(lake)
+    for years, rows in (([2022, 2023], 2), ([], 0)):
+        with ScanLog(spark, tmp_path / f"events_{rows}") as log:
+            assert refresh_features(raw.read(), warehouse) == years
+        assert (log.rows_read("claims_part_b"), log.rows_read("feature_claims")) == (rows, 2 * rows)
+    raw.replace_years(lake)
+    assert refresh_features(raw.read(), warehouse) == [2015, 2016]
+    assert tuples(warehouse.read("mart_ml_features"), "claim_year", "total_services") == [(2022, 20)]
+
+
+def test_every_unexpected_column_of_either_dataset_is_reported(spark, warehouse, caplog):
+    extra = [f"a_{number}" for number in range(60)]
+    bodies = [[inpatient_record(**dict.fromkeys(extra, "x"))], [physician_record(**{"z,1": "x"})]]
+    pulls = frame(spark, "api_pulls", [pull(0, "part_a"), pull(1, "part_b")])
+    requests = frame(spark, "api_pages", [request(number, 0, body) for number, body in enumerate(bodies)])
+    extract.extract_pages(LandingZone(pulls, requests), warehouse)
+    reported = set(tuples(warehouse.read(extract.UNEXPECTED_COLUMNS), "dataset", "column_name"))
+    assert {("part_b", "z,1"), *(("part_a", name) for name in extra)} <= reported
+    assert "part_a has 65 columns" in caplog.text and "part_b has 11 columns" in caplog.text

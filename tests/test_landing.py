@@ -104,8 +104,29 @@ def test_plain_files_are_served_as_the_landing_tables(spark, tmp_path):
     (run / "0.json").write_text(json.dumps(page_of(2)))
     (run / "2.json").write_text(json.dumps([physician_record(code="é")], ensure_ascii=False), encoding="utf-8")
     (run / "late.csv").write_text("a,b\n1,2\n")
-    drop = FileDrop(tmp_path, EmptyInputs(spark), page_size=2)
+    drop = FileDrop(tmp_path, EmptyInputs(spark))
 
-    assert all(drop.read(table).dtypes == EmptyInputs(spark).read(table).dtypes for table in SCHEMAS)
+    for table in SCHEMAS:
+        assert drop.read(table).drop("delivered_pages").dtypes == EmptyInputs(spark).read(table).dtypes
     assert tuples(LandingZone.of(drop).records(PART_B), "record_number", "hcpcs_cd") == [(0, "C0"), (1, "C1"), (2, "é")]
     assert tuples(drop.read("csv_files"), "dataset", "run_date", "body") == [("part_b", date(2024, 3, 1), "a,b\n1,2\n")]
+
+
+def test_a_drop_lands_whole_whatever_its_page_size_and_length_or_is_refused(spark, tmp_path):
+    # The number of records by offset, and what comes of them.
+    cases = [
+        ({0: 1000, 1000: 1000, 2000: 1000}, ("accepted", 3000)),
+        (dict.fromkeys(range(510), 1), ("accepted", 510)),
+        ({0: 6000}, ("accepted", 6000)),
+        ({0: 2, 2: 1, 4: 2}, ("unread_pages", 3)),
+        ({0: 2, 4: 2, 6: 2}, ("unread_pages", 2)),
+        ({0: 2, 2: 2, 6: 2}, ("failed", 4)),
+    ]
+    for day, (pages, _) in enumerate(cases, 1):
+        (run := tmp_path / "part_b" / str(date(2024, 3, day))).mkdir(parents=True)
+        for offset, count in pages.items():
+            (run / f"{offset}.json").write_text(json.dumps(page_of(count)))
+    zone = LandingZone.of(FileDrop(tmp_path, EmptyInputs(spark)))
+    verdicts = tuples(zone.verdicts, "run_date", "status", "record_count")
+    assert [verdict[1:] for verdict in verdicts] == [expected for _, expected in cases]
+    assert zone.records(PART_B).count() == 3000 + 510 + 6000

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.datasets import PART_B
-from claimwright.ml import procedure_payment, provider_cost, queries, readmission
+from claimwright.ml import procedure_payment, provider_cost, queries, stays
 from claimwright.models.staging import read_staged
 from claimwright.operators.frames import small_frame
 from claimwright.session import concurrently
@@ -153,14 +153,20 @@ def test_readmissions_are_counted_from_the_day_after_discharge_through_the_thirt
         ("back on day 30", 32, 33, 1, False),
         ("back on day 31", 0, 2, 0, False),
         ("back on day 31", 33, 33, 1, False),
-        ("transferred", 0, 2, 1, False),
+        ("transferred", 0, 2, 0, False),
         ("transferred", 2, 400, 0, False),
         ("too recent", 500, 501, 0, None),
     ]
     first_day = date(2020, 1, 1)
-    stays = [
-        (patient, "H1", "039", first_day + timedelta(start), first_day + timedelta(end), 70)
-        for patient, start, end, *_ in cases
-    ]
-    history = readmission.with_patient_history(small_frame(spark, stays, readmission.STAY_SCHEMA))
-    assert tuples(history) == sorted((*stay, *case[3:]) for stay, case in zip(stays, cases))
+    rows = [(patient, first_day + timedelta(start), first_day + timedelta(end)) for patient, start, end, *_ in cases]
+    table = small_frame(spark, rows, "patient_id string, admitted_on date, discharged_on date")
+    history = stays.with_patient_history(table)
+    assert tuples(history) == sorted((*stay, *case[3:]) for stay, case in zip(rows, cases))
+
+
+def test_readmission_scores_rank_the_held_out_year_better_than_chance(spark, medium_data):
+    scores = queries.readmission_risk_scores(spark, medium_data).collect()
+    returned = np.array([row.risk_score for row in scores if row.readmitted])
+    others = np.array([row.risk_score for row in scores if row.readmitted is False])
+    assert all(0 <= row.risk_score <= 1 for row in scores)
+    assert (returned[:, None] > others).mean() > 0.6

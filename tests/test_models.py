@@ -111,6 +111,8 @@ def test_the_label_marks_the_low_tail_too_but_never_a_flat_fee_or_a_null_special
 def test_a_mart_without_its_figures_has_the_rows_of_the_whole_one(spark, awkward_data, name):
     inputs = InputFolder(spark, awkward_data)
     keys = UnstoredModels(inputs, keys_only=True).read(name)
+    if "row_weight" in keys.columns:
+        keys = keys.selectExpr("*", "explode(sequence(1, row_weight)) AS copy").drop("row_weight", "copy")
     assert_same_rows(keys, UnstoredModels(inputs).read(name).select(*keys.columns))
 
 

@@ -8,9 +8,11 @@ from claimwright.datasets import PART_B
 from claimwright.models import marts
 from claimwright.models import queries as models
 from claimwright.models.staging import read_staged
+from claimwright.plans import queries as plans
 from claimwright.quality import queries as quality
 from claimwright.sources import queries as sources
 from claimwright.sources.inputs import InputFolder
+from tests.scans import ScanLog
 
 # The JVM never compiles a longer method, and would interpret it for every row.
 LONGEST_COMPILED_METHOD = 8000
@@ -55,8 +57,26 @@ def test_a_filter_on_the_year_skips_the_other_partitions_of_the_staged_table(spa
     assert re.search(r"PartitionFilters: .*claim_year#\d+ = 2020", plan_of(one_year))
 
 
-def test_provider_features_are_aggregated_with_a_single_shuffle(spark, small_data, plan_of):
-    assert _shuffles(plan_of(models.provider_stats(spark, small_data))) == 1
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.provider_stats,
+        models.provider_year_features,
+        models.mart_ml_features,
+        models.mart_provider_utilization,
+        models.mart_procedure_benchmarks,
+        models.drg_benchmarks,
+        plans.claims_profile_report,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_all_jobs_of_a_query_scan_the_raw_claims_once_even_with_hot_groups(
+    spark_with_hot_groups, awkward_data, tmp_path, query
+):
+    table = "claims_part_a" if query is models.drg_benchmarks else "claims_part_b"
+    with ScanLog(spark_with_hot_groups, tmp_path) as log:
+        query(spark_with_hot_groups, awkward_data).collect()
+    assert log.rows_read(table) == InputFolder(spark_with_hot_groups, awkward_data).read(table).count()
 
 
 def test_ordinary_procedures_are_benchmarked_with_a_single_shuffle(spark, small_data, plan_of):

@@ -2,6 +2,7 @@
 
 import io
 import urllib.request
+from collections import defaultdict
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -11,8 +12,9 @@ from claimwright.datasets import PART_B
 from claimwright.plans.fetch import fetch_runs
 from claimwright.sources.inputs import InputFolder
 from claimwright.sources.landing import LandingZone
+from claimwright.sources.queries import fetch_source_pages
 from claimwright.sources.web import WebService, attempts_at, fetch_pages
-from tests.builders import RUN_DATE, frame, page_of, pull, tuples
+from tests.builders import RUN_DATE, frame, page_of, pull, request, tuples, write_inputs
 from tests.fake_service import FakeService
 
 PAGE = {"dataset": "part_b", "year": 2021, "page_size": 40, "page_offset": 80}
@@ -53,15 +55,36 @@ def test_a_request_names_the_year_the_size_and_the_offset(ask):
 
 
 def test_timeouts_get_five_attempts_with_growing_waits(ask):
-    assert ask(*[TimeoutError()] * 9)[:2] == ([None] * 5, [4, 8, 16, 32])
+    assert ask(*[TimeoutError()] * 9)[:2] == ([None] * 5, [4, 4, 4, 8])
 
 
 def test_a_rate_limit_is_waited_out_as_the_source_asks(ask):
-    assert ask(_refusal(429, "90"), _refusal(429), b"[]")[:2] == ([429, 429, 200], [90, 30])
+    assert ask(_refusal(429, "90"), _refusal(429), b"[]")[:2] == ([429, 429, 200], [94, 34])
 
 
 def test_other_errors_are_not_tried_again(ask):
     assert ask(_refusal(500), b"[]")[:2] == ([500], [])
+    assert ask(_refusal(429, "1.5"), b"[]")[:2] == ([429], [])
+
+
+def test_the_log_of_recorded_answers_follows_the_same_rules(spark, warehouse, tmp_path, caplog):
+    statuses = {1: [429, 429, None, 200], 2: [429, 200], 3: [503, 200], 4: [429] * 6, 5: [200]}
+    requests = [request(pull_id, 0, page_of(2), status) for pull_id in statuses for status in statuses[pull_id]]
+    waits = [{"request_id": number, "retry_after": text} for number, text in {1: " 090 ", 5: "1.5", 7: "9"}.items()]
+    pulls = [*map(pull, range(1, 5)), pull(5, "PART_B")]
+    data_dir = write_inputs(tmp_path / "inputs", api_pulls=pulls, api_pages=requests, retry_headers=waits)
+    attempts = defaultdict(list)
+    for row in sorted(fetch_source_pages(spark, data_dir, warehouse.root).collect()):
+        attempts[row.pull_id, row.page_offset].append((row.request_id, row.result, row.wait_seconds))
+    assert attempts == {
+        (1, 0): [(1, "retry", 94), (2, "retry", 34), (3, "retry", 4), (4, "fetched", 0)],
+        (1, 2): [*[(None, "retry", 4)] * 3, (None, "retry", 8), (None, "exhausted", 0)],
+        (2, 0): [(5, "error", 0)],
+        (3, 0): [(7, "error", 0)],
+        (4, 0): [(9, "retry", 34), (10, "retry", 34), (11, "retry", 34), (12, "retry", 38), (13, "exhausted", 30)],
+    }
+    assert tuples(warehouse.read("fetched_pages"), "request_id") == [(4,)]
+    assert "4 pulls ended failed" in caplog.text
 
 
 def test_a_long_pull_is_fetched_whole_with_few_requests_past_its_end_and_none_past_its_cap(spark):
@@ -72,12 +95,13 @@ def test_a_long_pull_is_fetched_whole_with_few_requests_past_its_end_and_none_pa
     assert requests.select("request_id").distinct().count() == 2 * len(asked)
 
 
-def test_fetched_runs_read_back_as_the_records_of_the_source(spark, tmp_path):
+def test_fetched_runs_read_back_as_the_records_of_the_source(spark, tmp_path, caplog):
     landing, service = InputFolder(spark, tmp_path), FakeService({"part_b": page_of(9), "part_a": []})
     first = fetch_runs(landing, service, [RUN_DATE], page_size=2, connections=2)
     assert tuples(first, "pull_id", "outcome", "status") == [(1, "complete", "accepted"), (2, "empty", "empty")]
     second = fetch_runs(landing, FakeService({"part_b": page_of(9)}), [RUN_DATE], page_size=2, max_pages=1)
     assert tuples(second, "pull_id", "outcome") == [(3, "capped")]
+    assert "1 pulls stopped at their page cap" in caplog.text
 
     records = tuples(LandingZone.of(landing).records(PART_B), "pull_id", "record_number", "hcpcs_cd")
     assert records == [(pull_id, n, f"C{n}") for pull_id, count in ((1, 9), (3, 2)) for n in range(count)]
