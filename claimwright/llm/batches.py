@@ -66,9 +66,17 @@ def flat_map(
     return map_slices(chosen, run, StructType([*chosen.schema.fields[:width], *made]))
 
 
+def python_values(column: pa.Array) -> list:
+    """A column's values. Spark lets a string hold bytes that are not UTF-8; those read as U+FFFD."""
+    try:
+        return column.to_pylist()
+    except UnicodeDecodeError:
+        return [None if text is None else text.decode(errors="replace") for text in column.view("binary").to_pylist()]
+
+
 def per_row(work: Callable[..., Iterable[tuple]]) -> SliceWork:
     """Adapt a function of one row's Python values to ``flat_map``."""
-    return lambda *columns: map(work, *(column.to_pylist() for column in columns))
+    return lambda *columns: map(work, *map(python_values, columns))
 
 
 def collect_sample(

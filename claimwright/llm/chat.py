@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimwright.llm import transcript_lines as seen
-from claimwright.llm.batches import flat_map, map_slices, per_row
+from claimwright.llm.batches import flat_map, map_slices, per_row, python_values
 from claimwright.llm.chains import Chains
 from claimwright.llm.transcript_lines import FEATURE_SIZES, ROLES, Line, line_features, split_lines
 from claimwright.storage.scratch import checkpoint
@@ -144,6 +144,6 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel, keep: Seq
     """
 
     def format_slice(texts: pa.Array) -> list[list[tuple]]:
-        return [[(turns, *render_turns(turns))] for turns in parse_turns(texts.to_pylist(), model)]
+        return [[(turns, *render_turns(turns))] for turns in parse_turns(python_values(texts), model)]
 
     return flat_map(transcripts, ["transcript"], format_slice, _RESULT, keep)

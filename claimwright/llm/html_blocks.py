@@ -49,19 +49,24 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as "has-sidebar" or "tag-social" describes an element's contents and not the element.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[a-z]+")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with what it inherits. ``container`` numbers the element that holds it and its like."""
+    """An element with what it inherits. ``container`` numbers the element that holds it and its like.
+
+    ``furniture`` is the outermost menu, advert, form or the like that it is or lies in.
+    """
 
     tag: str
     number: int
     container: int
     ancestry: frozenset[str]
     landmark: int
-    in_furniture: bool
+    furniture: "Element | None"
 
 
 @dataclass(slots=True)
@@ -85,33 +90,49 @@ def _name_words(attributes: str) -> set[str]:
 
 
 class _Walk:
-    """The open elements and the unfinished block, part of the way through a page."""
+    """The open elements and the unfinished block, part of the way through a page.
+
+    ``frame`` is the number of an element that is no furniture, whatever it is called.
+    """
 
-    def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._stack = [Element("body", 0, 0, frozenset(), UNMARKED, False)]
+    def __init__(self, frame: int | None = None):
+        self._blocks: list[Block] = []
+        self._frame = frame
+        self._stack = [Element("body", 0, 0, frozenset(), UNMARKED, None)]
         self._open: Counter[str] = Counter()
         self._elements = 0
         self._link_depth = 0
         self._parts: list[str] = []
         self._linked = 0
 
-    def text(self, raw: str) -> None:
-        self._parts.append(unescape(raw))
+    def read(self, html: str) -> list[Block]:
+        parts = [*_MARKUP.split(html), None, None, None, None]
+        for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+            if text:
+                self._text(text)
+            if closing:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+        self._end_block()
+        return self._blocks
+
+    def _text(self, raw: str) -> None:
+        self._parts.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
         if self._link_depth:
             self._linked += len(self._parts[-1].strip())
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._stack[-1], min(self._linked / len(text), 1.0)))
+                self._blocks.append(Block(text, self._stack[-1], min(self._linked / len(text), 1.0)))
             self._parts, self._linked = [], 0
 
-    def start_tag(self, tag: str, attributes: str) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._parts.append(" ")
         elif tag == "hr" or tag == "svg" and attributes.endswith("/"):
-            self.end_block()
+            self._end_block()
         elif tag not in _VOID_TAGS and tag not in _PAGE_TAGS:
             # Inside preformatted text, classes mark syntax, such as the comments of a program.
             words = _name_words(attributes) if attributes and not self._open["pre"] else set()
@@ -121,18 +142,18 @@ class _Walk:
             if tag == "a":
                 self._link_depth = len(self._stack)
 
-    def end_tag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
         if self._open.get(tag):
-            self.end_block()
+            self._end_block()
             while self._pop() != tag:
                 pass
         elif tag in ("p", "br"):
-            self.end_block()
+            self._end_block()
 
     def _push(self, tag: str, words: set[str], furniture: bool) -> None:
-        self.end_block()
+        self._end_block()
         while tag in _BLOCK_TAGS and (self._stack[-1].tag == "p" or self._stack[-1].tag in _IMPLIED_ENDS.get(tag, ())):
             self._pop()
         parent = self._stack[-1]
@@ -140,10 +161,13 @@ class _Walk:
         ancestry = parent.ancestry | {tag} if tag in _BLOCK_TAGS else parent.ancestry
         landmark = IN_ARTICLE if words & _ARTICLE_WORDS else IN_MAIN if words & _MAIN_WORDS else UNMARKED
         # Whatever is wrapped around the main element is layout, whatever it is called.
-        furniture = tag != "main" and (furniture or parent.in_furniture)
+        inherited = None if tag == "main" else parent.furniture
         self._elements += 1
+        element = Element(tag, self._elements, container, ancestry, max(landmark, parent.landmark), inherited)
+        if furniture and not inherited and tag != "main" and element.number != self._frame:
+            element.furniture = element
         self._open[tag] += 1
-        self._stack.append(Element(tag, self._elements, container, ancestry, max(landmark, parent.landmark), furniture))
+        self._stack.append(element)
 
     def _pop(self) -> str:
         tag = self._stack.pop().tag
@@ -157,16 +181,11 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """A page's blocks in order, with references decoded and white space collapsed; any text is accepted.
 
     Scripts, styles, comments and the title are no text. Unclosed elements end with their parents, and
-    stray end tags are passed over.
+    stray end tags are passed over. A form or box around a whole page with a headline is no furniture.
     """
-    walk = _Walk()
-    parts = [*_MARKUP.split(html or ""), None, None, None, None]
-    for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text:
-            walk.text(text)
-        if closing:
-            walk.end_tag(tag.lower())
-        elif tag:
-            walk.start_tag(tag.lower(), attributes)
-    walk.end_block()
-    return walk.blocks
+    blocks = _Walk().read(html or "")
+    frame = blocks[0].element.furniture if blocks else None
+    if frame and frame.tag in ("form", "div") and all(block.element.furniture is frame for block in blocks):
+        if any(block.element.tag == "h1" for block in blocks):
+            return _Walk(frame.number).read(html)
+    return blocks

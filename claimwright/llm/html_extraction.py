@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.llm.batches import collect_sample, flat_map, per_row
+from claimwright.llm.batches import collect_sample, flat_map, per_row, python_values
 from claimwright.llm.chains import Chains
 from claimwright.llm.html_blocks import HEADINGS, LANDMARK_TAGS, UNMARKED, Block, leaf_blocks
 from claimwright.llm.optimize import minimize
@@ -40,7 +40,7 @@ class ExtractionModel:
 
 def _zones(blocks: Sequence[Block], view: int = _ALL_MARKUP) -> list[str]:
     """What the ancestors of each block say that it is."""
-    furniture = [view != _NO_MARKUP and block.element.in_furniture for block in blocks]
+    furniture = [view != _NO_MARKUP and block.element.furniture is not None for block in blocks]
     marks = [block.element.landmark if view == _ALL_MARKUP else UNMARKED for block in blocks]
     best = max((mark for mark, excluded in zip(marks, furniture) if not excluded), default=UNMARKED)
     return [
@@ -92,7 +92,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def marked(htmls: pa.Array) -> pa.Array:
-        return pa.array([_marked_blocks(html.as_py()) for html in htmls], pa.list_(pa.int32()))
+        return pa.array(list(map(_marked_blocks, python_values(htmls))), pa.list_(pa.int32()))
 
     return pages.select("html", marked("html").alias("main_blocks"))
 
@@ -175,6 +175,6 @@ def extract_main_text(
     """
 
     def extract(htmls: pa.Array) -> list[list[tuple[str]]]:
-        return [[(text,)] for text in main_texts(htmls.to_pylist(), model, separator)]
+        return [[(text,)] for text in main_texts(python_values(htmls), model, separator)]
 
     return flat_map(pages, ["html"], extract, "text string", keep)

@@ -7,6 +7,7 @@ dense region nor a common vector overloads a task.
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -146,3 +147,16 @@ def search(
     found = asking.cogroup(answering).applyInArrow(best_in_block, "query_id long, vec_id long, score double")
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+
+
+def measure_recall(index: VectorIndex, queries: DataFrame, **settings) -> float:
+    """The share of their true neighbours that ``search`` finds for the queries; 1 if they have none.
+
+    The truth comes from comparing every query with every vector, block by block, so use few queries.
+    """
+    exhaustive = build_index(index.postings, list_size=sys.maxsize, max_sample_rows=1)
+    pair = ["query_id", "vec_id"]
+    true = search(exhaustive, queries, **settings).select(*pair)
+    compared = true.join(search(index, queries, **settings), pair, "left")
+    found, wanted = compared.agg(F.count("rank"), F.count("*")).first()
+    return found / wanted if wanted else 1.0

@@ -37,6 +37,7 @@ def model(spark, small_data):
         ("<title>t</title><script>x='<p>'</script><!-- <p>no --><STYLE>p{}</style >text", ["text"]),
         ("<p title='a > b'>1 < 2 &lt;b&gt; &#228;&#x41;&amp;amp;<p>next", ["1 < 2 <b> äA&amp;", "next"]),
         ("<div>one<div>two</div>three</span></div></div>four<a href='", ["one", "two", "three", "four"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \N{REPLACEMENT CHARACTER}"], id="endless references"),
     ],
 )
 def test_blocks_are_the_text_between_block_tags(page, texts):
@@ -67,9 +68,10 @@ def test_held_out_pages_give_exactly_their_article(spark, medium_data, model):
         f"<div class=menu>{LINKS}</div><div class=x1>{STORY}</div><div class=sidebar><p>{CHATTER}</p></div>",
         f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div><p>Copyright by us.</p></div>",
         f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr></table>",
+        f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>{CHATTER}</footer></form>",
         STORY,
     ],
-    ids=["landmarks", "classes", "furniture inside", "only furniture named", "anonymous", "table", "bare"],
+    ids=["landmarks", "classes", "furniture inside", "only furniture named", "anonymous", "table", "in a form", "bare"],
 )
 def test_other_layouts_give_the_story_alone(model, page):
     assert main_texts([page], model) == [STORY_TEXT]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from claimwright.llm.centroids import balanced_centroids, centroid_graph, home_lists, lists_to_search, unit_length
-from claimwright.llm.neighbours import build_index, search
+from claimwright.llm.neighbours import build_index, measure_recall, search
 from claimwright.llm.queries import nearest_neighbours, read_table
 from claimwright.operators.frames import small_frame
 from tests.llm.corpus import with_clashing_columns
@@ -46,6 +46,15 @@ def test_recall_is_high_although_the_index_is_fitted_on_a_sample(spark, shape):
     assert_recall(search(index, table.where("vec_id % 50 = 0")).collect(), exact_neighbours(vectors))
 
 
+def test_measured_recall_is_that_against_exact_search(spark):
+    vectors = np.random.default_rng(8).normal(size=(1000, 16)).tolist()
+    table, narrow = embeddings(spark, enumerate(vectors)), {"distance_ratio": 1.0, "min_lists": 1}
+    index, queries = build_index(table, list_size=20), table.where("vec_id % 50 = 0")
+    expected = exact_neighbours(vectors)
+    found = set(search(index, queries, **narrow).select("query_id", "vec_id").collect())
+    assert measure_recall(index, queries, **narrow) == len(found & expected.keys()) / len(expected) < 0.9
+
+
 def test_the_query_finds_the_true_neighbours(spark, small_data):
     vectors = [row.embedding for row in read_table(spark, small_data, "embeddings").orderBy("vec_id").collect()]
     assert_recall(nearest_neighbours(spark, small_data).collect(), exact_neighbours(vectors))

@@ -40,3 +40,21 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_not_utf8_and_nested_columns_pass_through_unchanged(spark, tmp_path):
+    # The broken byte at the end of each text is put there for the test.
+    write_tables(spark, tmp_path, [(number, prose(number)) for number in range(5)])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr(
+        "doc_id",
+        "concat(text, string(X'C3')) AS text",
+        "n_chars",
+        "map('seen', array(timestamp'2024-03-01 06:00:00')) AS visits",
+        "named_struct('price', 1.5, 'raw', X'00') AS details",
+    )
+    expected = sorted(docs.selectExpr("doc_id", "hex(text)", "visits", "details").collect())
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    assert sorted(docs.selectExpr("doc_id", "hex(text)", "visits", "details").collect()) == expected
+    assert corpus_pipeline.pack(spark, docs, str(tmp_path)).count() == 5

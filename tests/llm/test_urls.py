@@ -21,10 +21,8 @@ def pages(spark, rows):
 def made_up_urls(seed, count):
     rng = random.Random(seed)
     kinds = [rng.random() < 0.3 for _ in range(count)]
-    return [
-        ("https://{}-{}.example.com/{}/{}".format(*rng.choices(SPAM if spam else PLAIN, k=3), rng.randrange(9999)), spam)
-        for spam in kinds
-    ]
+    address = "https://{}-{}.example.com/{}/{}".format
+    return [(address(*rng.choices(SPAM if spam else PLAIN, k=3), rng.randrange(9999)), spam) for spam in kinds]
 
 
 def mean_log_likelihood(url, training, order=4):
