@@ -43,6 +43,10 @@ type AddOption = Callable[..., argparse.Action]
 _CLAIM_STREAMS = {job.name: job for job in (PhysicianStaging, InpatientUpsert, ProviderTotals, LoadMonitor)}
 _PAGE_STREAMS = {job.name: job for job in (PageIngest, PullTracker)}
 
+# Page bodies and CSV files run to megabytes, so Parquet's usual batch of 4,096 rows would not fit in memory.
+_COMMANDS_READING_BODIES = ("daily", "backfill", "extract", "stream", "query")
+_LARGE_VALUE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
+
 
 class Commands:
     """One method per command; its docstring is the command's help."""
@@ -167,7 +171,7 @@ class Commands:
         query, output = all_queries()[self.options.name], self.options.warehouse
         data = LoadedInputs(self.folder, self._warehouse()) if output else self.folder
         stores = "output" in inspect.signature(query).parameters
-        self._deliver(query(self.spark, self.options.data, output) if stores else query(self.spark, data))
+        self._deliver(query(self.spark, self.options.data, output=output) if stores else query(self.spark, data))
 
     def sql(self) -> None:
         """Run a Spark SQL statement over the warehouse's tables."""
@@ -264,8 +268,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimwright").setLevel(logging.INFO)
+    settings = _LARGE_VALUE_SETTINGS if options.command in _COMMANDS_READING_BODIES else {}
     try:
-        options.method(Commands(SparkSession.getActiveSession() or open_session(), options))
+        options.method(Commands(SparkSession.getActiveSession() or open_session(settings=settings), options))
     except ClaimsError as error:
         print(f"claimwright: {error}", file=sys.stderr)
         return 1

@@ -125,7 +125,7 @@ class DailyRun:
 
     def _build_models(self) -> list[Item]:
         result = self.stored.build()
-        built = self.stored.summary(result.built).collect() if result.built else []
+        built = self.stored.summary(result.built).drop("control_total").collect() if result.built else []
         return [
             *[Item(row.model_name, "passed", row.row_count) for row in built],
             *[Item(name, "failed") for name in result.failed],

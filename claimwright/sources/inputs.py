@@ -47,6 +47,7 @@ class InputFolder:
         self.path = str(path).rstrip("/")
 
     def __str__(self) -> str:
+        """The path, so that the folder can be given wherever its path can."""
         return self.path
 
     @staticmethod
