@@ -127,6 +127,7 @@ PART_B = Dataset(
 
 DATASETS = (PART_A, PART_B)
 DATASET_NAMES = [dataset.name for dataset in DATASETS]
+ALL_RAW_COLUMNS = sorted({column for dataset in DATASETS for column in dataset.raw_columns})
 
 
 def dataset_named(name: str) -> Dataset:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.datasets import DATASET_NAMES, DATASETS, Dataset
+from claimwright.datasets import DATASET_NAMES, DATASETS
 from claimwright.functions.numbers import read_count
 from claimwright.operators.frames import union_all
 from claimwright.schemas.snapshots import save_snapshots, snapshots_of
@@ -35,7 +35,7 @@ def _landing_writes(
     warehouse: Warehouse,
     lake: Lake,
     deliveries: DataFrame,
-    records: Callable[[Dataset], DataFrame],
+    records: DataFrame,
     quarantine: str,
     refusals: DataFrame,
 ) -> list[Callable[[], None]]:
@@ -43,14 +43,10 @@ def _landing_writes(
     # Three rows per calendar day at most.
     runs = deliveries.select(_feed(), "run_date").distinct().collect()
 
-    def land(dataset: Dataset) -> None:
-        if run_dates := [run.run_date for run in runs if run.feed == dataset.name]:
-            lake.write(dataset, records(dataset), run_dates)
-
     def set_aside() -> None:
         warehouse.table(quarantine, ["feed", "run_date"]).replace_partitions(refusals.select("*", _feed()), runs)
 
-    return [*[partial(land, dataset) for dataset in DATASETS], set_aside]
+    return [partial(lake.write, records, runs), set_aside]
 
 
 def report_unexpected_columns(accepted_pulls: DataFrame, warehouse: Warehouse) -> None:
@@ -80,7 +76,7 @@ def extract_pages(zone: LandingZone, warehouse: Warehouse) -> Lake:
     concurrently(
         zone.spark,
         [
-            *_landing_writes(warehouse, lake, zone.pulls, zone.records, PULL_QUARANTINE, refusals),
+            *_landing_writes(warehouse, lake, zone.pulls, zone.all_records(), PULL_QUARANTINE, refusals),
             partial(save_snapshots, warehouse, snapshots_of(zone.accepted_pulls)),
             partial(report_unexpected_columns, zone.accepted_pulls, warehouse),
             partial(warn_of_capped_pulls, zone.accepted_pulls),
@@ -112,7 +108,7 @@ def ingest_csv(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     ``files`` must hold all deliveries of its runs, as a run's earlier content is replaced.
     """
     deliveries, lake = CsvDeliveries(files), Lake(warehouse, "csv")
-    writes = _landing_writes(warehouse, lake, files, deliveries.records, CSV_QUARANTINE, deliveries.refusals())
+    writes = _landing_writes(warehouse, lake, files, deliveries.all_records(), CSV_QUARANTINE, deliveries.refusals())
     concurrently(warehouse.spark, writes)
     records = union_all(
         lake.read(dataset).select("file_id", read_count(dataset.volume).alias("volume")) for dataset in DATASETS

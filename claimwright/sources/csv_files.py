@@ -4,12 +4,12 @@ Spark's CSV reader applies one header to all files and cannot tell how many fiel
 so bodies are cut with built-in pattern functions instead.
 """
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.datasets import DATASETS, Dataset
+from claimwright.datasets import ALL_RAW_COLUMNS, DATASETS, Dataset
 from claimwright.functions.text import lower_name
 from claimwright.operators.frames import spread
 from claimwright.schemas.validation import with_column_verdict
@@ -23,7 +23,6 @@ _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
 _FIELD = rf"\G({_QUOTED}|[^,]*+),"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_KNOWN_COLUMNS = sorted({column for dataset in DATASETS for column in dataset.raw_columns})
 _RECORDS_PER_BLOCK = 10_000
 
 
@@ -56,7 +55,7 @@ class CsvDeliveries:
             .withColumn("columns", F.transform(_fields(F.get("lines", 0)), lambda name: lower_name(_unquoted(name))))
         )
         about_file = ["file_id", "dataset", "run_date", "landed_at", "status", "missing_columns", "places"]
-        places = F.transform(F.lit(_KNOWN_COLUMNS), lambda name: F.array_position("columns", name).cast("int") - 1)
+        places = F.transform(F.lit(ALL_RAW_COLUMNS), lambda name: F.array_position("columns", name).cast("int") - 1)
         records = F.expr("IF(status = 'accepted', slice(lines, 2, size(lines)), NULL)")
         fits_header = F.expr("array_size(fields) = field_count")
         tasks = int(self.files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -95,7 +94,7 @@ class CsvDeliveries:
     def records(self, dataset: Dataset) -> DataFrame:
         """The dataset's well-formed records in its raw columns; empty and absent fields are null."""
         values = {
-            name: F.expr(f"nullif(get(fields, places[{_KNOWN_COLUMNS.index(name)}]), '')")
+            name: F.expr(f"nullif(get(fields, places[{ALL_RAW_COLUMNS.index(name)}]), '')")
             for name in dataset.raw_columns
         }
         values["year"] = year_or_run_year(values["year"])
@@ -106,3 +105,8 @@ class CsvDeliveries:
             *[value.alias(name) for name, value in values.items()],
             F.col("landed_at").alias("received_at"),
         )
+
+    def all_records(self) -> DataFrame:
+        """The ``records`` of both datasets, each with its ``dataset`` and null in the other's columns."""
+        parts = (self.records(dataset).withColumn("dataset", F.lit(dataset.name)) for dataset in DATASETS)
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.datasets import Dataset, dataset_named
+from claimwright.datasets import ALL_RAW_COLUMNS, DATASETS, Dataset, dataset_named
 from claimwright.errors import MissingColumnsError, UnusablePullError
 from claimwright.functions.text import name_set
 from claimwright.operators.frames import checkpoint_with_range, spread
@@ -36,6 +36,20 @@ def _spelled_columns(pages: DataFrame) -> DataFrame:
     return firsts.groupBy("pull_id").agg(F.expr("sort_array(collect_list(struct(since, key))).key AS spelled_columns"))
 
 
+def _decoded(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = {name: F.expr(f"record[{place}]") for place, name in enumerate(columns)}
+    if "year" in values:
+        values["year"] = year_or_run_year(values["year"])
+    return pages.select("*", F.posexplode(page_values("body", columns)).alias("position", "record")).select(
+        "dataset",
+        "pull_id",
+        F.expr("first_record + position AS record_number"),
+        "run_date",
+        *[value.alias(name) for name, value in values.items()],
+        F.col("started_at").alias("received_at"),
+    )
+
+
 class LandingZone:
     """Pulls with the log of their requests.
 
@@ -95,21 +109,13 @@ class LandingZone:
         ``received_at`` is when the pull started. Spark cannot prune inside the decoder, so a caller
         that needs only some raw ``columns`` should name them.
         """
-        columns = columns or dataset.raw_columns
-        values = {name: F.expr(f"record[{place}]") for place, name in enumerate(columns)}
-        if "year" in values:
-            values["year"] = year_or_run_year(values["year"])
-        return (
-            self.accepted_pages(dataset)
-            .select("*", F.posexplode(page_values("body", columns)).alias("position", "record"))
-            .select(
-                "pull_id",
-                F.expr("first_record + position AS record_number"),
-                "run_date",
-                *[value.alias(name) for name, value in values.items()],
-                F.col("started_at").alias("received_at"),
-            )
-        )
+        return _decoded(self.accepted_pages(dataset), columns or dataset.raw_columns).drop("dataset")
+
+    def all_records(self) -> DataFrame:
+        """The ``records`` of both datasets from one pass, each with its ``dataset`` and null in the other's columns."""
+        owners = {name: [each.name for each in DATASETS if name in each.raw_columns] for name in ALL_RAW_COLUMNS}
+        own_values = {name: F.when(F.col("dataset").isin(names), F.col(name)) for name, names in owners.items()}
+        return _decoded(self.accepted_pages(), ALL_RAW_COLUMNS).withColumns(own_values)
 
     def read_year(self, dataset_name: str, year: int) -> DataFrame:
         """The records pulled in one year, for callers that want an error instead of no rows."""

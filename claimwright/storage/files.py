@@ -50,6 +50,14 @@ def stamp(spark: SparkSession, path: str) -> str | None:
     return None if status.isDirectory() else f"{status.getLen()} bytes at {status.getModificationTime()}"
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not in use yet, on the same file system."""
+    system, destination = locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if it is absent, or empty because its writer was stopped."""
     system, location = locate(spark, path)

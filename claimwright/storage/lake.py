@@ -1,5 +1,9 @@
-"""The lake: validated source records as Parquet under ``year=YYYY/<dataset>/run_date=...``."""
+"""The lake: validated source records as Parquet under ``year=YYYY/<dataset>/run_date=...``.
 
+Both datasets are written together, so a file also has the other's columns, all null.
+"""
+
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -26,23 +30,29 @@ class Lake:
         self.channel = channel
         self.root = f"{warehouse.root}/lake/{channel}"
 
-    def write(self, dataset: Dataset, records: DataFrame, run_dates: Collection[date]) -> None:
-        """Make ``records`` the dataset's content for ``run_dates``, leaving other dates alone."""
-        years = sorted({run_date.year for run_date in run_dates})
-        stamped = records.withColumns({"extracted_at": F.current_timestamp(), "lake_year": F.year("run_date")})
-
-        def write_year(rows: DataFrame, year: int) -> None:
-            folder = Table(self.spark, f"{self.root}/year={year}/{dataset.name}", ["run_date"])
-            scope = [(run_date,) for run_date in run_dates if run_date.year == year]
-            folder.replace_partitions(rows.where(F.col("lake_year") == year).drop("lake_year"), scope)
-
-        if len(years) == 1:
-            write_year(stamped, *years)
-            return
-        # Each year folder takes a write of its own; sorted out first, the source is decoded only once.
-        with scratch_folder(self.spark) as scratch:
-            by_year = Table(self.spark, scratch, ["lake_year"]).replace(stamped).read()
-            concurrently(self.spark, [partial(write_year, by_year, year) for year in years])
+    def write(self, records: DataFrame, runs: Collection[tuple[str, date]]) -> None:
+        """Make ``records`` the content of these pairs of ``dataset`` and ``run_date``, leaving others alone.
+
+        All runs are written in one job, and each new one is then moved into its folder. Only a run that the
+        lake already holds is written again, by an overwrite of its partition.
+        """
+        with scratch_folder(self.spark, self.root) as scratch:
+            stamped = records.withColumn("extracted_at", F.current_timestamp())
+            incoming = Table(self.spark, scratch, ["dataset", "run_date"]).replace(stamped)
+            repeated, incoming_folder = defaultdict(list), incoming.folder()
+            for name, run_date in runs:
+                folder = f"{self.root}/year={run_date.year}/{name}"
+                written = f"{incoming_folder}/dataset={name}/run_date={run_date}"
+                if files.exists(self.spark, f"{folder}/run_date={run_date}"):
+                    repeated[name, folder].append(run_date)
+                elif files.exists(self.spark, written):
+                    files.move(self.spark, written, f"{folder}/run_date={run_date}")
+
+            def overwrite(name: str, folder: str, run_dates: list[date]) -> None:
+                rows = incoming.read().where((F.col("dataset") == name) & F.col("run_date").isin(run_dates))
+                Table(self.spark, folder, ["run_date"]).replace_partitions(rows.drop("dataset"), zip(run_dates))
+
+            concurrently(self.spark, [partial(overwrite, *place, run_dates) for place, run_dates in repeated.items()])
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The dataset's records of all years; a filter on ``run_date`` skips the other folders."""

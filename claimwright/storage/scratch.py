@@ -42,9 +42,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A folder of a new random name in the shared one, made here and removed when the block ends."""
-    path = new_folder(spark, "scratch")
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A folder of a new random name in ``parent`` or the shared one, made here and removed when the block ends."""
+    path = f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     system, location = files.locate(spark, path)
     system.mkdirs(location)
     try:

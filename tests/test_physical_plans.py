@@ -9,9 +9,11 @@ from claimwright.models import marts
 from claimwright.models import queries as models
 from claimwright.models.staging import read_staged
 from claimwright.plans import queries as plans
+from claimwright.plans.extract import extract_pages
 from claimwright.quality import queries as quality
 from claimwright.sources import queries as sources
 from claimwright.sources.inputs import InputFolder
+from claimwright.sources.landing import LandingZone
 from tests.scans import ScanLog
 
 # The JVM never compiles a longer method, and would interpret it for every row.
@@ -82,3 +84,11 @@ def test_all_jobs_of_a_query_scan_the_raw_claims_once_even_with_hot_groups(
 def test_ordinary_procedures_are_benchmarked_with_a_single_shuffle(spark, small_data, plan_of):
     states = InputFolder(spark, small_data).read("state_codes")
     assert _shuffles(plan_of(marts.procedure_benchmarks(read_staged(spark, small_data, PART_B), states))) == 1
+
+
+def test_an_extract_scans_the_bodies_twice_and_never_reads_back_what_it_lands(spark, warehouse, awkward_data, tmp_path):
+    inputs = InputFolder(spark, awkward_data)
+    with ScanLog(spark, tmp_path / "events") as log:
+        extract_pages(LandingZone.of(inputs), warehouse)
+    assert log.rows_read("api_pages") == 2 * inputs.read("api_pages").count()
+    assert log.rows_read("lake/") == 0
