@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from claimwright.llm.batches import flat_map, per_row
-from claimwright.llm.columns import text_key, unused_name
+from claimwright.llm.columns import text_key
+from claimwright.llm.findings import join_findings
 from claimwright.operators.lookup import join_lookup
-from claimwright.operators.sizing import Measured, broadcast_if_small, measure
+from claimwright.operators.sizing import Measured, measure
 from claimwright.storage.scratch import checkpoint
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -162,7 +163,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, criteria: LeakCriteria) -
         .groupBy("document")
         .agg(F.collect_list(F.struct("item.item_id", "item_text", "seeds")).alias("candidates"))
     )
-    suspects = texts.join(broadcast_if_small(candidates), "document")
+    suspects = join_findings(texts, F.col("document"), candidates)
     ddl = "item_id long, score double, start long, end long, passage string"
     return flat_map(suspects, ["text", "candidates"], per_row(partial(_align, criteria=criteria)), ddl, ["document"])
 
@@ -181,6 +182,4 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, criteria: LeakCriteri
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    key = unused_name(documents, "_document")
-    leaked = _leaks(documents, benchmark, criteria).select(F.col("document").alias(key))
-    return documents.join(broadcast_if_small(leaked), text_key() == F.col(key), "left_anti")
+    return join_findings(documents, text_key(), _leaks(documents, benchmark, criteria).select("document"), "left_anti")

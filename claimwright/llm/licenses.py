@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.llm.columns import literal_rows, text_key
+from claimwright.llm.findings import join_findings
 from claimwright.llm.license_templates import LICENSE_TEMPLATES
 from claimwright.operators.lookup import join_lookup
-from claimwright.operators.sizing import broadcast_if_small
 from claimwright.storage.scratch import checkpoint_observing
 
 # A match may spread over this many times its template's length, to allow for inserted names and dates.
@@ -162,4 +162,4 @@ def scan_licenses(
     retrieved = join_lookup(windows, _template_bands(prepared, settings), ["band_key"]).drop("band_key").distinct()
     candidates = join_lookup(retrieved, prepared.select("template_id", "template"), ["template_id"])
     per_document = candidates.groupBy("document").agg(F.collect_list("template").alias("templates"))
-    return _verify(texts.join(broadcast_if_small(per_document), "document"), settings)
+    return _verify(join_findings(texts, F.col("document"), per_document), settings)

@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from claimwright.llm.batches import flat_map, per_row
 from claimwright.llm.columns import text_key, unused_name
+from claimwright.llm.findings import join_findings
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.sizing import broadcast_if_small
 from claimwright.storage.scratch import checkpoint
@@ -125,7 +126,7 @@ def _lines_sharing_a_piece(texts: DataFrame, lines: DataFrame) -> DataFrame:
     sharing = join_lookup(pieces, shared.select("piece"), ["piece"], "left_semi")
     firsts = sharing.groupBy("digest").agg(F.min("place").alias("place"))
     wanted = firsts.select("place.*").groupBy("document").agg(F.collect_list("line").alias("numbers"))
-    found = texts.join(broadcast_if_small(wanted), "document")
+    found = join_findings(texts, F.col("document"), wanted)
 
     def pick(text: str, numbers: list[int]) -> list[tuple[int, str]]:
         contents = text.split("\n")
@@ -186,9 +187,9 @@ def remove_repeated_lines(
     id are ordered by their hash. Blank lines stay, a null text stays null, and a text that loses every line is
     empty. Repeated rows are one document, and each gets its result. ``count_column`` is added or replaced.
     """
-    key, gone = unused_name(documents, "_document"), unused_name(documents, "_gone")
+    gone = unused_name(documents, "_gone")
     removals = _repeats(documents, bound).select("place.*").groupBy("document").agg(F.sort_array(F.collect_set("line")))
-    joined = documents.join(broadcast_if_small(removals.toDF(key, gone)), text_key() == F.col(key), "left")
+    joined = join_findings(documents, text_key(), removals.toDF("document", gone), "left")
     # Copying the stretches between removed lines takes linear time, however many there are.
     kept = F.expr(f"""
         transform(array(split(text, '\\n')), lines -> flatten(zip_with(
@@ -197,4 +198,4 @@ def remove_repeated_lines(
     """)
     changed = F.col(gone).isNotNull()
     text = F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return joined.withColumns({"text": text, count_column: F.when(changed, F.size(gone)).otherwise(0)}).drop(key, gone)
+    return joined.withColumns({"text": text, count_column: F.when(changed, F.size(gone)).otherwise(0)}).drop(gone)

@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 
 from claimwright.llm.batches import flat_map, per_row
 from claimwright.llm.components import connected_components
+from claimwright.llm.findings import join_findings
 from claimwright.operators.frames import union_all
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.sizing import broadcast_if_small
@@ -136,6 +137,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     per_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.expr("any(doc_id = component_id) AS leads"))
-    affected = broadcast_if_small(per_id.where("rows > 1 OR NOT leads"))
-    repeated = documents.join(affected.where("leads"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return documents.join(affected, "doc_id", "left_anti").union(repeated).to(documents.schema.toNullable())
+    affected = checkpoint(per_id.where("rows > 1 OR NOT leads").drop("rows"))
+    single = join_findings(documents, F.col("doc_id"), affected.select("doc_id"), "left_anti")
+    repeated = join_findings(documents, F.col("doc_id"), affected.where("leads").select("doc_id"), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -10,8 +10,9 @@ from claimwright.operators.frames import small_frame
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
-    "_document _gone _key _removed _salt _score _verdict blocked bucket component_id content count document draw "
-    "fingerprint host item keep length line lists lot path place row rows score seed start words odd.name"
+    "_bits _cell _document _found _gone _key _removed _salt _score _verdict blocked bucket component_id content "
+    "count document draw fingerprint host item keep length line lists lot path place row rows score seed start "
+    "words odd.name"
 ).split()
 
 _SYLLABLES = "an be co da el fi go hu in jo ka lu me no or pa qui ra so tu".split()
