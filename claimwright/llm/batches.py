@@ -84,9 +84,14 @@ def collect_sample(
 ) -> pa.Table:
     """At most ``limit`` rows of distinct ``content``, chosen and ordered by its hash, whatever the partitioning.
 
-    ``prepare`` transforms the drawn rows on the executors, and must keep their column ``draw``.
+    ``prepare`` transforms the drawn rows on the executors, and must keep their column ``draw``. If copies and
+    the rows that it drops leave under half of ``limit``, more are drawn.
     """
     share = min(1.0, limit / max(rows.count(), 1))
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(content), F.lit(_DRAWS)))
-    drawn = drawn.where(F.col("draw") < int(share * _DRAWS)).dropDuplicates(["draw"])
-    return prepare(drawn).orderBy("draw").limit(limit).toArrow().drop_columns("draw")
+    numbered = rows.withColumn("draw", F.pmod(F.xxhash64(content), F.lit(_DRAWS)))
+    while True:
+        drawn = numbered.where(F.col("draw") < int(share * _DRAWS)).dropDuplicates(["draw"])
+        sample = prepare(drawn).orderBy("draw").limit(limit).toArrow().drop_columns("draw")
+        if share == 1 or 2 * sample.num_rows >= limit:
+            return sample
+        share = min(1.0, share * limit / max(sample.num_rows, 0.5))

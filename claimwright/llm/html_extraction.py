@@ -142,11 +142,12 @@ def _emissions(main_scores: Sequence[float]) -> np.ndarray:
 def train_extractor(labelled: DataFrame, max_training_pages: int = 300) -> ExtractionModel:
     """Fit the field on at most ``max_training_pages`` rows of ``html`` and ``main_blocks``, and the starter pages.
 
-    ``main_blocks`` holds numbers as in ``page_blocks``; rows in which it is null are passed over.
+    ``main_blocks`` holds numbers as in ``page_blocks``; rows in which it is null are passed over, and do not
+    count towards the bound.
     """
 
     def describe(drawn: DataFrame) -> DataFrame:
-        examples = per_row(lambda *page: [(list(_examples(*page)),)])
+        examples = per_row(lambda *page: [(chains,)] if (chains := list(_examples(*page))) else [])
         return flat_map(drawn, ["html", "main_blocks"], examples, f"chains array<struct<{_EXAMPLE}>>", ["draw"])
 
     sample = collect_sample(labelled.select("html", "main_blocks"), "html", max_training_pages, describe)

@@ -77,13 +77,16 @@ def test_other_layouts_give_the_story_alone(model, page):
     assert main_texts([page], model) == [STORY_TEXT]
 
 
-def test_labels_given_by_hand_teach_a_layout_of_its_own(spark):
+@pytest.mark.parametrize("unlabelled", [0, 100_000])
+def test_labels_given_by_hand_teach_a_layout_of_its_own_however_rare_they_are(spark, unlabelled):
     def page(seed):
         return f"<div><p>{prose(seed, 70)}</p></div><address>{prose(-seed, 5)}</address>"
 
     table = pages(spark, [(seed, None, page(seed)) for seed in range(1, 200)])
     labels = page_blocks(table).where("length(text) < 100").selectExpr("page_id", "array(block) AS main_blocks")
-    assert main_texts([page(999)], train_extractor(table.join(labels, "page_id"))) == [prose(-999, 5)]
+    others = spark.range(unlabelled).selectExpr("'<p>' || id AS html")
+    model = train_extractor(table.join(labels, "page_id").unionByName(others, allowMissingColumns=True))
+    assert main_texts([page(999)], model) == [prose(-999, 5)]
 
 
 def test_odd_pages_have_defined_texts(spark, model):
