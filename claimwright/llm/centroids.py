@@ -1,8 +1,11 @@
 """The in-memory part of the vector index: balanced centroids on the unit sphere, and a graph to search them."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 _SPLIT_ITERATIONS = 8
+_REFINEMENTS = 3
 _GRAPH_DEGREE = 24
 _MATRIX_CELLS = 1 << 21
 
@@ -27,7 +30,7 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarr
     return np.concatenate(found)
 
 
-def balanced_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
+def _equal_clusters(vectors: np.ndarray, count: int) -> np.ndarray:
     """Centres of ``count`` clusters of equal size, by splitting unit vectors in two again and again."""
     if count == 1:
         return unit_length(vectors.mean(axis=0, keepdims=True))
@@ -36,7 +39,19 @@ def balanced_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
     for _ in range(_SPLIT_ITERATIONS):
         low, high = np.split(vectors[np.argsort(vectors @ axis, kind="stable")], [cut])
         axis = high.mean(axis=0) - low.mean(axis=0)
-    return np.concatenate([balanced_centroids(low, count // 2), balanced_centroids(high, count - count // 2)])
+    return np.concatenate([_equal_clusters(low, count // 2), _equal_clusters(high, count - count // 2)])
+
+
+def balanced_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Centres of ``count`` clusters of about equal size.
+
+    A few steps of k-means mend what the splits cut apart, and are too few to upset the balance.
+    """
+    centroids = _equal_clusters(vectors, count)
+    for _ in range(_REFINEMENTS):
+        np.add.at(centroids, _nearest(vectors, centroids, 1)[:, 0], vectors)
+        centroids = unit_length(centroids)
+    return centroids
 
 
 def centroid_graph(centroids: np.ndarray) -> np.ndarray:
@@ -83,3 +98,10 @@ def lists_to_search(
         frontier = graph[found[within & ~expanded]].ravel()
         expanded |= within
     return found[within]
+
+
+def ratio_to_reach(query: np.ndarray, lists: Sequence[int], centroids: np.ndarray, least: int) -> float:
+    """The lowest ``ratio`` at which a query opens one of the ``lists``."""
+    distances = _distances(centroids @ query)
+    reach = distances[lists].min()
+    return 1.0 if np.count_nonzero(distances < reach) < least else float(reach / distances.min())

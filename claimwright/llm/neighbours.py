@@ -2,13 +2,14 @@
 
 Centroids are fitted on a bounded sample. Every vector is posted to its nearest list, and to several if it
 lies on a boundary. A query walks a graph of the centroids and opens the lists within a ratio of the nearest
-one's distance. Long lists and their queries are cut into blocks, and every block is searched, so neither a
-dense region nor a common vector overloads a task.
+one's distance. The ratio that a given recall takes depends on the vectors' number and shape, so it is measured
+when the index is built. Long lists and their queries are cut into blocks, and every block is searched, so
+neither a dense region nor a common vector overloads a task.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.llm.batches import collect_sample, flat_map
-from claimwright.llm.centroids import balanced_centroids, centroid_graph, home_lists, lists_to_search, unit_length
+from claimwright.llm.batches import collect_sample, flat_map, map_slices
+from claimwright.llm.centroids import (
+    balanced_centroids,
+    centroid_graph,
+    home_lists,
+    lists_to_search,
+    ratio_to_reach,
+    unit_length,
+)
 from claimwright.storage.scratch import checkpoint
 
 _SAMPLED_PER_LIST = 4
@@ -26,13 +34,27 @@ _ROUNDING_SLACK = 1e-12
 _RESCORED_AT_ONCE = 4096
 
 
+@dataclass(frozen=True)
+class RecallTarget:
+    """The share of their ``k`` true neighbours that queries are to find, as tried on ``max_trials`` indexed vectors."""
+
+    recall: float = 0.97
+    k: int = 5
+    max_trials: int = 256
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has each ``vec_id`` and ``embedding`` with its ``lists``; ``head`` the centroids and their graph."""
+    """``postings`` has each ``vec_id`` and ``embedding`` with its ``lists``; ``head`` the centroids and their graph.
+
+    ``min_lists`` and ``distance_ratio`` are the search settings that meet the index's recall target.
+    """
 
     postings: DataFrame
     head: Broadcast
     dimensions: int
+    min_lists: int
+    distance_ratio: float
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -54,12 +76,40 @@ def _with_lists(vectors: DataFrame, choose: Callable[[np.ndarray], Iterable[np.n
     return checkpoint(flat_map(distinct, ["embedding"], work, "lists array<int>", ["vec_id", "embedding"]))
 
 
+def _lists_of_true_neighbours(postings: DataFrame, ids: np.ndarray, units: np.ndarray, k: int) -> DataFrame:
+    """Each ``trial`` vector's number with the ``lists`` of each of its ``k`` nearest, from one pass over all rows."""
+
+    def nearest(vec_ids: pa.Array, embeddings: pa.Array, lists: pa.Array) -> Iterator[list]:
+        cosines, count = units @ unit_length(_matrix(embeddings)).T, min(k + 1, len(vec_ids))
+        rows, columns = np.repeat(np.arange(len(ids)), count), np.argpartition(-cosines, count - 1)[:, :count].ravel()
+        other = ids[rows] != vec_ids.to_numpy()[columns]
+        rows, columns = rows[other], columns[other]
+        yield [rows, vec_ids.take(columns), cosines[rows, columns], lists.take(columns)]
+
+    found = map_slices(postings, nearest, "trial long, vec_id long, score double, lists array<int>")
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("trial", "lists")
+
+
+def _calibrated_ratio(
+    postings: DataFrame, sample: pa.Table, centroids: np.ndarray, min_lists: int, target: RecallTarget
+) -> float:
+    if len(centroids) <= min_lists:
+        return 1.0
+    trials = sample.slice(0, target.max_trials)
+    units = unit_length(_matrix(trials["embedding"]))
+    wanted = _lists_of_true_neighbours(postings, trials["vec_id"].to_numpy(), units, target.k).collect()
+    ratios = [ratio_to_reach(units[trial], lists, centroids, min_lists) for trial, lists in wanted]
+    return float(np.quantile(ratios, target.recall, method="higher"))
+
+
 def build_index(
     vectors: DataFrame,
-    list_size: int = 256,
+    list_size: int = 128,
     max_replicas: int = 4,
     boundary_ratio: float = 1.15,
     max_sample_rows: int = 65_536,
+    target: RecallTarget = RecallTarget(),
 ) -> VectorIndex:
     """Index every usable row of ``vec_id`` and ``embedding``; other columns are ignored.
 
@@ -71,12 +121,16 @@ def build_index(
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimensions)
-    sample = collect_sample(usable, "vec_id", max_sample_rows)["embedding"]
+    sample = collect_sample(usable, "vec_id", max_sample_rows)
+    units = unit_length(_matrix(sample["embedding"]) if len(sample) else np.ones((1, dimensions)))
     lists = max(min(math.ceil(count / list_size), len(sample) // _SAMPLED_PER_LIST), 1)
-    centroids = balanced_centroids(unit_length(_matrix(sample) if len(sample) else np.ones((1, dimensions))), lists)
+    centroids = balanced_centroids(units, lists)
     head = vectors.sparkSession.sparkContext.broadcast((centroids, centroid_graph(centroids)))
     postings = _with_lists(usable, lambda units: home_lists(units, head.value[0], max_replicas, boundary_ratio))
-    return VectorIndex(postings, head, dimensions)
+    # Without a floor, a query that happens to lie close to one centroid would open that list alone.
+    min_lists = math.ceil(2 * math.sqrt(lists))
+    ratio = _calibrated_ratio(postings, sample, centroids, min_lists, target)
+    return VectorIndex(postings, head, dimensions, min_lists, ratio)
 
 
 def _best_in_block(queries: pa.Table, postings: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
@@ -116,18 +170,18 @@ def search(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 5,
-    distance_ratio: float = 1.2,
-    min_lists: int = 16,
+    distance_ratio: float | None = None,
+    min_lists: int | None = None,
     skip_own_id: bool = True,
     block_rows: int = 1536,
 ) -> DataFrame:
     """The ``k`` nearest found for each usable query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the lower id. A query
-    opens every list within ``distance_ratio`` of its nearest, and ``min_lists`` at least; raise either for more
-    recall. A repeated id counts once, with its least vector. An empty index or query table gives no rows.
+    opens every list within ``distance_ratio`` of its nearest, and ``min_lists`` at least; both default to the
+    index's. A repeated id counts once, with its least vector. An empty index or query table gives no rows.
     """
-    head = index.head
+    head, min_lists, distance_ratio = index.head, min_lists or index.min_lists, distance_ratio or index.distance_ratio
     probes = _with_lists(
         _usable(queries).where(F.size("embedding") == index.dimensions),
         lambda units: (lists_to_search(unit, *head.value, min_lists, distance_ratio) for unit in units),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from claimwright.llm.centroids import balanced_centroids, centroid_graph, home_lists, lists_to_search, unit_length
-from claimwright.llm.neighbours import build_index, measure_recall, search
+from claimwright.llm.neighbours import RecallTarget, build_index, measure_recall, search
 from claimwright.llm.queries import nearest_neighbours, read_table
 from claimwright.operators.frames import small_frame
 from tests.llm.corpus import with_clashing_columns
@@ -46,6 +46,16 @@ def test_recall_is_high_although_the_index_is_fitted_on_a_sample(spark, shape):
     assert_recall(search(index, table.where("vec_id % 50 = 0")).collect(), exact_neighbours(vectors))
 
 
+@pytest.mark.parametrize("recall", [0.85, 0.97])
+def test_the_distance_ratio_is_no_wider_than_the_recall_target_takes(spark, recall):
+    vectors = np.random.default_rng(9).normal(size=(8000, 96)).tolist()
+    table, expected = embeddings(spark, enumerate(vectors)), exact_neighbours(vectors)
+    index = build_index(table, list_size=16, target=RecallTarget(recall))
+    found = set(search(index, table.where("vec_id % 50 = 0")).select("query_id", "vec_id").collect())
+    assert index.distance_ratio > 1
+    assert len(found & expected.keys()) / len(expected) == pytest.approx(recall, abs=0.05)
+
+
 def test_measured_recall_is_that_against_exact_search(spark):
     vectors = np.random.default_rng(8).normal(size=(1000, 16)).tolist()
     table, narrow = embeddings(spark, enumerate(vectors)), {"distance_ratio": 1.0, "min_lists": 1}
