@@ -1,4 +1,4 @@
-"""CSV deliveries that lie whole in a table column, read by their own headers.
+"""CSV deliveries that lie in a table column, whole or in parts, read by their own headers.
 
 Spark's CSV reader applies one header to all files and cannot tell how many fields a record had,
 so bodies are cut with built-in pattern functions instead.
@@ -6,21 +6,23 @@ so bodies are cut with built-in pattern functions instead.
 
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.datasets import ALL_RAW_COLUMNS, DATASETS, Dataset
 from claimwright.functions.text import lower_name
 from claimwright.operators.frames import spread
+from claimwright.operators.running import earlier_rows
+from claimwright.operators.sizing import broadcast_if_small
 from claimwright.schemas.validation import with_column_verdict
 from claimwright.sources.landing import year_or_run_year
 from claimwright.storage.scratch import checkpoint
 
 # RFC 4180: a record runs up to a line break outside quotes, and a field up to a comma outside
 # quotes. A quote that opens no field is taken as plain text, so that it spoils only its own record.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
-_FIELD = rf"\G({_QUOTED}|[^,]*+),"
+QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:(?<![^,\n]){QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
+_FIELD = rf"\G({QUOTED}|[^,]*+),"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _RECORDS_PER_BLOCK = 10_000
@@ -35,8 +37,36 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
+def _cut_whole_files(files: DataFrame) -> DataFrame:
+    body = F.col("body")
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.expr("substring(body, 2)")).otherwise(body)
+    cut = spread(files, "file_id").withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    return cut.selectExpr(
+        "*", "get(lines, 0) AS header", "size(lines) AS line_count", "0L AS lines_before", "true AS is_first"
+    )
+
+
+def _cut_parts(parts: DataFrame) -> DataFrame:
+    cut = checkpoint(parts.withColumn("lines", F.regexp_extract_all("body", F.lit(_RECORD), 0)).drop("body"))
+    # The windows hold one short row per part.
+    earlier = earlier_rows(["file_id"], ["part"])
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = cut.selectExpr("file_id", "part", "get(lines, 0) AS first_line", "size(lines) AS size").select(
+        "file_id",
+        "part",
+        F.first("first_line", ignorenulls=True).over(whole).alias("header"),
+        F.sum("size").over(whole).alias("line_count"),
+        F.zeroifnull(F.sum("size").over(earlier)).alias("lines_before"),
+        (F.count("*").over(earlier) == 0).alias("is_first"),
+    )
+    return cut.join(broadcast_if_small(places), ["file_id", "part"])
+
+
 class CsvDeliveries:
-    """CSV files with a verdict for each file and for each record of the accepted ones."""
+    """CSV files with a verdict for each file and for each record of the accepted ones.
+
+    With a column ``part``, a file is spread in that order over several rows, each holding whole records.
+    """
 
     def __init__(self, files: DataFrame):
         self.files = files
@@ -47,29 +77,27 @@ class CsvDeliveries:
 
         A record that fits its header has its ``fields``; any other keeps its ``line``.
         """
-        body = F.col("body")
-        text = F.when(body.startswith(_BYTE_ORDER_MARK), F.expr("substring(body, 2)")).otherwise(body)
-        headed = (
-            spread(self.files, "file_id")
-            .withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-            .withColumn("columns", F.transform(_fields(F.get("lines", 0)), lambda name: lower_name(_unquoted(name))))
-        )
+        cut = _cut_parts(self.files) if "part" in self.files.columns else _cut_whole_files(self.files)
+        columns = F.transform(_fields(F.col("header")), lambda name: lower_name(_unquoted(name)))
         about_file = ["file_id", "dataset", "run_date", "landed_at", "status", "missing_columns", "places"]
         places = F.transform(F.lit(ALL_RAW_COLUMNS), lambda name: F.array_position("columns", name).cast("int") - 1)
-        records = F.expr("IF(status = 'accepted', slice(lines, 2, size(lines)), NULL)")
+        records = F.posexplode_outer(F.expr("IF(status = 'accepted', lines, NULL)")).alias("position", "line")
         fits_header = F.expr("array_size(fields) = field_count")
         tasks = int(self.files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return checkpoint(
-            with_column_verdict(headed)
-            .withColumn("status", F.expr("IF(status = 'unknown_dataset' OR size(lines) > 1, status, 'empty')"))
+            with_column_verdict(cut.withColumn("columns", columns))
+            .withColumn("status", F.expr("IF(status = 'unknown_dataset' OR line_count > 1, status, 'empty')"))
+            .where("is_first OR status = 'accepted'")
             .withColumns({"places": places, "field_count": F.array_size("columns")})
-            .select(*about_file, "field_count", F.posexplode_outer(records).alias("record_number", "line"))
+            .select(*about_file, "field_count", "lines_before", records)
+            .withColumn("record_number", F.expr("lines_before + position - 1"))
+            .where("status <> 'accepted' OR record_number >= 0")
             # Blocks of records share a huge file among tasks.
             .repartition(tasks, "file_id", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))
             .withColumn("fields", _fields(F.col("line")))
             .select(
                 *about_file,
-                F.col("record_number").cast("bigint"),
+                "record_number",
                 F.when(fits_header, F.transform("fields", _unquoted)).alias("fields"),
                 F.when(~fits_header, F.col("line")).alias("line"),
             )

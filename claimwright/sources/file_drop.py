@@ -1,14 +1,21 @@
 """Pages and CSV deliveries that lie as plain files, served as the landing zone's tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.sources.csv_parts import whole_record_parts
 from claimwright.sources.inputs import Tables
 from claimwright.sources.paging import HTTP_OK
 
 _NO_LIMIT = 2**31 - 1
 
 
+def _place(path: str) -> list[Column]:
+    """What a file's path says of it. A folder that is not named for a date fails the job; it is not passed over."""
+    dataset, run_date, name = (F.split_part(path, F.lit("/"), F.lit(level)) for level in (-3, -2, -1))
+    return [dataset.alias("dataset"), run_date.cast("date").alias("run_date"), name.alias("file_name")]
+
+
 class FileDrop:
     """A folder of ``<dataset>/<run date>/<page offset>.json`` and ``<dataset>/<run date>/<name>.csv``.
 
@@ -17,30 +24,30 @@ class FileDrop:
 
     A drop has no page cap, and its second offset is its page size. It ends with its last file, even
     if that is a full page. ``delivered_pages`` lets the landing zone refuse one that it cannot read whole.
+    A CSV file may be of any size, and comes in parts of about ``csv_part_lines`` lines.
     """
 
-    def __init__(self, folder: str, others: Tables):
+    def __init__(self, folder: str, others: Tables, csv_part_lines: int = 10_000):
         self.spark = others.spark
         self.folder = str(folder)
         self.others = others
+        self.csv_part_lines = csv_part_lines
 
     def read(self, name: str) -> DataFrame:
         own = {"api_pulls": self._pulls, "api_pages": self._pages, "csv_files": self._csv_files}
         return own[name]() if name in own else self.others.read(name)
 
-    def _files(self, extension: str) -> DataFrame:
-        """One row per file. A folder that is not named for a date fails the job; it is not passed over."""
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-        return reader.load(self.folder).selectExpr(
-            "split_part(path, '/', -3) AS dataset",
-            "date(split_part(path, '/', -2)) AS run_date",
-            "split_part(path, '/', -1) AS file_name",
-            "modificationTime AS written_at",
-            "make_valid_utf8(string(content)) AS body",
-        )
+    def _load(self, source: str, extension: str, **options: str) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}", **options)
+        return reader.format(source).load(self.folder)
 
     def _page_files(self) -> DataFrame:
-        return self._files("json").selectExpr("*", "bigint(split_part(file_name, '.', 1)) AS page_offset")
+        pages = self._load("binaryFile", "json").select(
+            *_place("path"),
+            F.col("modificationTime").alias("written_at"),
+            F.expr("make_valid_utf8(string(content)) AS body"),
+        )
+        return pages.selectExpr("*", "bigint(split_part(file_name, '.', 1)) AS page_offset")
 
     def _pulls(self) -> DataFrame:
         runs = self._page_files().groupBy("dataset", "run_date").agg(
@@ -78,10 +85,7 @@ class FileDrop:
         )
 
     def _csv_files(self) -> DataFrame:
-        return self._files("csv").selectExpr(
-            "xxhash64(dataset, run_date, file_name) AS file_id",
-            "dataset",
-            "run_date",
-            "written_at AS landed_at",
-            "body",
-        )
+        dataset, run_date, name = _place("_metadata.file_path")
+        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+        file = F.struct(F.xxhash64(dataset, run_date, name).alias("file_id"), dataset, run_date, landed_at)
+        return whole_record_parts(self._load("text", "csv", lineSep="\n"), file, self.csv_part_lines)

@@ -3,13 +3,18 @@
 import csv
 import io
 import random
+from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from claimwright.datasets import DATASET_NAMES, PART_B, dataset_named
 from claimwright.plans.extract import CSV_QUARANTINE, ingest_csv
 from claimwright.plans.queries import ingest_csv_files
 from claimwright.sources.csv_files import CsvDeliveries
+from claimwright.sources.file_drop import FileDrop
+from claimwright.sources.inputs import InputFolder
 from claimwright.storage.lake import Lake
 from tests.builders import csv_file, frame, tuples
 
@@ -52,6 +57,29 @@ def test_awkward_fields_survive_a_round_trip(spark):
     assert tuples(landed, "record_number", *columns) == expected
 
 
+@pytest.mark.parametrize("part_lines", [1, 4])
+def test_dropped_files_read_in_parts_as_they_do_whole_wherever_their_quotes_fall(spark, tmp_path, part_lines):
+    chance, session = random.Random(part_lines), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    fields = ["", "é", 'a"b', '"a,b"', '"\n"', '"a\r\n\n""\n,"', '""', '"' + "long\n" * 9 + '"']
+    sound = "".join(",".join(chance.choices(fields, k=6)) + chance.choice(["\n", "\r\n"]) for _ in range(60))
+    noise = ["".join(chance.choices('a,,,""\n', k=300)) for _ in range(6)]
+    bodies = [f"{BYTE_ORDER_MARK}\n\n{HEADER}\n{text}" for text in [sound, *noise, '1,"open\n' + "1,,,,,\n" * 90, ""]]
+    files = [csv_file(day, body) | {"run_date": date(2024, 1, day)} for day, body in enumerate([*bodies, "a\n" * 9], 1)]
+    for file in files:
+        (folder := tmp_path / "part_b" / str(file["run_date"])).mkdir(parents=True)
+        (folder / "claims.csv").write_bytes(file["body"].encode())
+
+    def outcome(table) -> list[Counter]:
+        deliveries = CsvDeliveries(table)
+        results = deliveries.records(PART_B), deliveries.refusals()
+        return [Counter(rows.drop("file_id", "received_at").collect()) for rows in results]
+
+    parts = FileDrop(tmp_path, InputFolder(session, tmp_path), part_lines).read("csv_files")
+    assert outcome(parts) == outcome(frame(spark, "csv_files", files))
+    assert parts.selectExpr("max(length(body))").first()[0] < 400
+
+
 def test_bad_files_and_records_are_quarantined_and_a_rerun_adds_nothing(spark, warehouse):
     files = [
         csv_file(1, f"\n{HEADER}\r\n1,Eye,AA,C1,12.5,9\n\n1,Eye\n1,Eye,AA,C2,n/a,9\n1,Eye,AA,C3,5,9,surplus"),
