@@ -25,6 +25,7 @@ class Model:
     ``audit_column`` holds the time of the build in the stored table. ``build_keys`` derives the
     same rows from the same inputs, but only their keys and attributes, at a fraction of the cost.
     ``build_unstored`` replaces ``build`` where the claims are not stored, and so costly to read twice.
+    Neither of those two is given the ``shortcuts``: the inputs that only save work once they are stored.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Model:
     audit_column: str | None = None
     build_keys: Callable[..., DataFrame] | None = None
     build_unstored: Callable[..., DataFrame] | None = None
+    shortcuts: tuple[str, ...] = ()
 
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.name, self.partition_by)
@@ -90,10 +92,11 @@ MODELS = {
         Model(
             "mart_procedure_benchmarks",
             "marts",
-            ("stg_claims_partb", "state_codes"),
+            ("stg_claims_partb", "state_codes", "int_procedure_rollup"),
             marts.procedure_benchmarks,
             build_keys=marts.procedure_benchmark_keys,
             build_unstored=lambda claims, states: marts.procedure_benchmarks(checkpoint(marts.prices(claims)), states),
+            shortcuts=("int_procedure_rollup",),
         ),
         Model(
             "mart_ml_features",
@@ -145,7 +148,7 @@ class UnstoredModels:
 
     def _derive(self, model: Model) -> DataFrame:
         build = model.build_keys if self._keys_only else model.build_unstored
-        return (build or model.build)(*map(self.read, model.inputs))
+        return (build or model.build)(*[self.read(name) for name in model.inputs if name not in model.shortcuts])
 
 
 class AvailableModels(UnstoredModels):

@@ -109,14 +109,16 @@ def _benchmark_busy_procedures(claims: DataFrame) -> DataFrame:
     return _with_national_ratio(provider_counts(_in_each_area(claims), PROCEDURE_AREA).join(payments, PROCEDURE_AREA))
 
 
-def procedure_benchmarks(physician_claims: DataFrame, state_codes: DataFrame) -> DataFrame:
+def procedure_benchmarks(
+    physician_claims: DataFrame, state_codes: DataFrame, rollup: DataFrame | None = None
+) -> DataFrame:
     """What each procedure pays per year in the nation, in each region and in each listed state.
 
     Claims from a null or unlisted state count only nationally. The claims are read more than once,
-    so they should be stored or checkpointed.
+    so they should be stored or checkpointed. Their ``procedure_rollup`` saves the pass that finds the busy procedures.
     """
     located = _with_region(prices(physician_claims), state_codes)
-    return by_group_size(located, PROCEDURE_YEAR, _benchmark_ordinary_procedures, _benchmark_busy_procedures)
+    return by_group_size(located, PROCEDURE_YEAR, _benchmark_ordinary_procedures, _benchmark_busy_procedures, rollup)
 
 
 def procedure_benchmark_keys(physician_claims: DataFrame, state_codes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from claimwright.storage.scratch import checkpoint_observing
 
@@ -41,7 +41,7 @@ def _row_bytes(schema: StructType) -> Column:
     """About what a row takes in memory, where it is not compressed."""
     terms = [f"{_FIXED_FIELD_BYTES * (len(schema) + 1)}L"]
     for field in schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"zeroifnull(octet_length(`{field.name}`))")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"zeroifnull(octet_length(to_json(`{field.name}`)))")
@@ -65,17 +65,20 @@ def by_group_size(
     keys: Sequence[str],
     small: Callable[[DataFrame], DataFrame],
     large: Callable[[DataFrame], DataFrame],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Hand each group to one of two plans that compute the same thing, and stack their results.
 
     ``small`` gets the groups that were counted to be within the limit, so it may sort or collect
     each in one task. ``large`` must work for a group of any size. Null keys form groups too.
-    ``rows`` is read up to three times, so it should be a scan or a checkpoint.
+    ``rows`` is read up to three times, so it should be a scan or a checkpoint. One of those passes
+    is saved by ``sizes``, a table that has each group's ``row_count`` already.
     """
     limit = group_limit(rows.sparkSession)
     # Structs compare null fields as equal.
     group = F.struct(*keys)
-    oversized = measure(rows.groupBy(*keys).count().where(f"count > {limit}").select(group.alias("_group")))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count")) if sizes is None else sizes
+    oversized = measure(sizes.where(f"row_count > {limit}").select(group.alias("_group")))
     if oversized.row_count == 0:
         return small(rows)
     if not oversized.fits_broadcast:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimwright.errors import ModelBuildError
@@ -20,9 +20,9 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class BuildResult:
-    """Which models were built, which failed and why, and which were skipped for a failed input."""
+    """The models that were built and their row counts, those that failed and why, and those skipped for that."""
 
-    built: list[str] = field(default_factory=list)
+    built: dict[str, int] = field(default_factory=dict)
     failed: dict[str, Exception] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
 
@@ -85,8 +85,9 @@ class StoredModels:
             result.skipped.append(model.name)
             return
         try:
-            model.write(self.warehouse, model.build(*map(self.read, model.inputs)))
-            result.built.append(model.name)
+            rows, written = model.build(*map(self.read, model.inputs)), Observation()
+            model.write(self.warehouse, rows.observe(written, F.count("*").alias("rows")))
+            result.built[model.name] = written.get["rows"]
         except Exception as error:
             log.error("model %s failed: %s", model.name, error)
             result.failed[model.name] = error

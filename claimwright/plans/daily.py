@@ -125,9 +125,8 @@ class DailyRun:
 
     def _build_models(self) -> list[Item]:
         result = self.stored.build()
-        built = self.stored.summary(result.built).drop("control_total").collect() if result.built else []
         return [
-            *[Item(row.model_name, "passed", row.row_count) for row in built],
+            *[Item(name, "passed", row_count) for name, row_count in result.built.items()],
             *[Item(name, "failed") for name in result.failed],
             *[Item(name, "skipped") for name in result.skipped],
         ]

@@ -63,11 +63,23 @@ def _rows(model: DataFrame, condition: str = "true") -> Column:
 
 
 def tally(name: str, model: DataFrame) -> DataFrame:
-    """A model cut down to weighted rows on which the null, value, row count and NPI checks find the same."""
+    """A model cut down in one pass to weighted rows, of two kinds, on which checks find the same as on the model.
+
+    Where ``tally`` is 'values' they serve the null, value, row count and NPI checks; where it is 'keys', the key check.
+    """
     shown = ("provider_npi", "claim_year", STATE_COLUMNS[name], "is_drug_indicator")
     values = [column for column in shown if column in model.columns]
-    presence = [F.when(F.isnotnull(column), True).alias(column) for column in NOT_NULL[name] if column not in values]
-    return model.groupBy(*values, *presence).agg(F.count("*").alias("row_weight"))
+    keys = PRIMARY_KEYS[name]
+
+    def reduced(column: str) -> Column:
+        """A column that is only tested for nulls has one stand-in for all its values."""
+        presence = F.when(F.isnotnull(column), F.lit(0).cast(model.schema[column].dataType))
+        by_kind = F.when(F.col("tally") == "values", F.col(column) if column in values else presence)
+        return by_kind.otherwise(F.col(column) if column in keys else None).alias(column)
+
+    both = model.withColumn("tally", F.explode(F.lit(["values", "keys"])))
+    groups = both.groupBy("tally", *map(reduced, dict.fromkeys([*values, *NOT_NULL[name], *keys])))
+    return groups.agg(F.count("*").alias("row_weight")).where("tally = 'values' OR row_weight > 1")
 
 
 def _per_model(tables: Tables, names: Iterable[str], check: Callable[[str, DataFrame], DataFrame]) -> DataFrame:

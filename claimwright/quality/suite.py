@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 from threading import Lock
+from types import SimpleNamespace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,43 +23,45 @@ REPORT_TABLE = "test_report"
 _REPORT_SCHEMA = "test_name string, failures bigint, passed boolean, suite_passed boolean"
 
 
-class _Tallied:
-    """Tables by name, where each staged claims table is replaced by a tally that is taken once."""
+class _Tallies:
+    """Tables by name, where each staged claims table is replaced by one kind of a tally that is taken once."""
 
     def __init__(self, tables: Tables):
-        self.spark = tables.spark
         self._tables = tables
         self._tallies: dict[str, DataFrame] = {}
         self._locks = {dataset.staged_model: Lock() for dataset in DATASETS}
 
-    def read(self, name: str) -> DataFrame:
+    def of_kind(self, kind: str) -> Tables:
+        return SimpleNamespace(spark=self._tables.spark, read=partial(self._read, kind))
+
+    def _read(self, kind: str, name: str) -> DataFrame:
         if name not in self._locks:
             return self._tables.read(name)
         with self._locks[name]:
             if name not in self._tallies:
                 self._tallies[name] = checkpoint(checks.tally(name, self._tables.read(name)))
-            return self._tallies[name]
+            return self._tallies[name].where(F.col("tally") == kind)
 
 
 class ModelTest(NamedTuple):
     """A test passes when the aggregate ``failures`` over its ``failing_rows`` is zero.
 
-    The tests that work ``on_tallies`` share one pass over each staged claims table.
+    The tests that name a kind of ``tally`` share one pass over each staged claims table.
     """
 
     name: str
     failing_rows: Callable[[Tables], DataFrame]
     failures: str = "count(*)"
-    on_tallies: bool = False
+    tally: str | None = None
 
 
 def standard_tests(min_rows: int = checks.MIN_STAGED_ROWS) -> list[ModelTest]:
     """The suite of the daily run; ``min_rows`` is the least size of a healthy staged table."""
-    tallied = partial(ModelTest, on_tallies=True)
+    tallied = partial(ModelTest, tally="values")
     return [
         tallied("dq_not_null", lambda tables: checks.null_counts(tables).where("NOT passed"), "sum(null_count)"),
         ModelTest("dq_claim_ids", checks.incomplete_claim_ids),
-        ModelTest("dq_unique", checks.repeated_keys),
+        ModelTest("dq_unique", checks.repeated_keys, tally="keys"),
         tallied("dq_accepted_values", checks.unaccepted_values),
         tallied("dq_row_count", lambda tables: checks.row_counts(tables, min_rows).where("NOT passed")),
         tallied("dq_npi_validity", lambda tables: checks.invalid_npis(tables.read("stg_claims_partb"))),
@@ -69,10 +72,10 @@ def standard_tests(min_rows: int = checks.MIN_STAGED_ROWS) -> list[ModelTest]:
 def run_tests(tables: Tables, warehouse: Warehouse, tests: list[ModelTest] | None = None) -> DataFrame:
     """Test ``tables``, store failing rows under ``test_failures/``, and return the stored report."""
     tests = standard_tests() if tests is None else tests
-    tallied = _Tallied(tables)
+    tallies = _Tallies(tables)
 
     def count_failures(test: ModelTest) -> int:
-        rows = test.failing_rows(tallied if test.on_tallies else tables)
+        rows = test.failing_rows(tallies.of_kind(test.tally) if test.tally else tables)
         failing = warehouse.store(f"test_failures/{test.name}", rows)
         return failing.agg(F.expr(test.failures)).first()[0] or 0
 

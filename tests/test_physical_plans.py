@@ -9,11 +9,13 @@ from claimwright.models import marts
 from claimwright.models import queries as models
 from claimwright.models.staging import read_staged
 from claimwright.plans import queries as plans
+from claimwright.plans.daily import DailyRun
 from claimwright.plans.extract import extract_pages
 from claimwright.quality import queries as quality
 from claimwright.sources import queries as sources
 from claimwright.sources.inputs import InputFolder
 from claimwright.sources.landing import LandingZone
+from tests.builders import RUN_DATE, healthy_tables, write_inputs
 from tests.scans import ScanLog
 
 # The JVM never compiles a longer method, and would interpret it for every row.
@@ -86,6 +88,14 @@ def test_ordinary_procedures_are_benchmarked_with_a_single_shuffle(spark, small_
     assert _shuffles(plan_of(marts.procedure_benchmarks(read_staged(spark, small_data, PART_B), states))) == 1
 
 
+def test_a_daily_run_reads_the_staged_physician_claims_at_most_eight_times(spark, warehouse, tmp_path):
+    inputs = InputFolder(spark, write_inputs(tmp_path / "inputs", **healthy_tables()))
+    with ScanLog(spark, tmp_path / "events") as log:
+        report = DailyRun(inputs, warehouse, RUN_DATE).run(through="tests")
+    assert report.where("status = 'skipped'").isEmpty()
+    assert 0 < log.rows_read("stg_claims_partb") <= 8 * warehouse.read("stg_claims_partb").count()
+
+
 def test_an_extract_scans_the_bodies_twice_and_never_reads_back_what_it_lands(spark, warehouse, awkward_data, tmp_path):
     inputs = InputFolder(spark, awkward_data)
     with ScanLog(spark, tmp_path / "events") as log:
