@@ -184,7 +184,7 @@ def rebuild_failed_model(
         StoredModels(warehouse, inputs, MODELS | {model: replace(MODELS[model], build=fail)}).build()
     models = StoredModels(warehouse, inputs)
     rebuilt = models.rebuild(model).require_success().built
-    action = F.when(F.col("model_name").isin(rebuilt), "rebuilt").otherwise("kept")
+    action = F.when(F.col("model_name").isin(*rebuilt), "rebuilt").otherwise("kept")
     return models.summary().select("model_name", action.alias("action"), "row_count", "control_total")
 
 
