@@ -14,6 +14,7 @@ from claimwright.llm.columns import named
 # Takes one Arrow array per input column, and gives each input row's output rows.
 SliceWork = Callable[..., Iterable[Iterable[tuple]]]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 21
 _OUTPUT_ROWS = 4096
 _DRAWS = 1 << 62
@@ -28,7 +29,13 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def map_slices(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema: StructType | str) -> DataFrame:
-    """Call ``work`` with the columns of each slice of 2 MB or one row; it yields lists of output columns."""
+    """Call ``work`` with the columns of each slice of 2 MB or one row; it yields lists of output columns.
+
+    Unless the session bounds the bytes of its Arrow batches, they are bounded to a slice from here on, since
+    an executor holds each batch several times over outside its heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_BYTES))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -41,6 +48,9 @@ def map_slices(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema:
                         for values, field in zip(columns, arrow_schema, strict=True)
                     ]
                     yield pa.record_batch(arrays, names=arrow_schema.names)
+        # The worker lives on for other tasks, and would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.toDF(*[f"c{number}" for number in range(len(rows.columns))]).mapInArrow(run, schema)
 
