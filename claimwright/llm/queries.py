@@ -12,7 +12,7 @@ from claimwright.llm.packing import Capacity, pack_pieces
 from claimwright.llm.quality import score_quality, train_quality_model
 from claimwright.llm.simhash import near_duplicate_groups
 from claimwright.llm.tokens import token_pieces, tokenizer_file
-from claimwright.llm.url_filter import Rule, apply_rules, judge_urls, train_url_classifier
+from claimwright.llm.url_filter import Rule, judge_urls, label_by_host_words, train_url_classifier
 
 TOKENIZER = "word_bpe_49k.json"
 # Neither further capacity binds, since these sequences are to be as few as possible.
@@ -83,6 +83,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow each page's URL: by the rules, or else by models of the URLs that the rules decide."""
+    """Whether to allow each page's URL: by the rules, or else by models of unwanted and of other hosts' URLs.
+
+    The rules are not the models' labels. They choose domains and languages, which tells nothing of other sites.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, train_url_classifier(apply_rules(pages, URL_RULES)), URL_RULES)
+    return judge_urls(pages, train_url_classifier(label_by_host_words(pages)), URL_RULES)

@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 from claimwright.llm.url_model import UrlModels, fit_url_models, log_likelihood_ratios, url_key
 from claimwright.operators.lookup import join_lookup
 
+# Words by which gambling, adult, pill, piracy, advertising and link-farm sites commonly name themselves.
+UNWANTED_HOST_WORDS = """
+    bet bets betting casino gambling jackpot poker slots
+    adult escort porn sex xxx
+    cialis pills viagra
+    keygen torrent warez
+    ads adserver popunder
+    backlinks spam
+""".split()
+
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CALIBRATION_FOLDS = 5
 _NEWTON_STEPS = 50
@@ -34,6 +44,10 @@ class UrlClassifier:
     intercept: float
 
 
+def _host() -> Column:
+    return F.translate(F.regexp_extract("url", "://([^/?#]*)", 1), _CAPITALS, _CAPITALS.lower())
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     choice = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block")):
@@ -53,13 +67,22 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     parts = pages.select(
         "page_id",
         "url",
-        F.translate(F.regexp_extract("url", "://([^/?#]*)", 1), _CAPITALS, _CAPITALS.lower()).alias("host"),
+        _host().alias("host"),
         F.regexp_extract("url", "://[^/?#]*([^?#]*)", 1).alias("path"),
     ).fillna("", ["host", "path"])
     fitting = _longest_rule(rules)
     return parts.select("*", fitting.rule.alias("rule"), (fitting.verdict == "block").alias("blocked"))
 
 
+def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
+    """Weak labels for a crawl without block lists: ``url``, and ``blocked`` if its host has one of the ``words``.
+
+    Only whole runs of letters count, so "essex" and "alphabet" are accepted; it is for the models to find the
+    names that run such words together. A null URL has a null label, and one without a host is accepted.
+    """
+    return pages.select("url", F.exists(F.split(_host(), "[^a-z]+"), lambda word: word.isin(*words)).alias("blocked"))
+
+
 def platt_scaling(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
     """The slope and intercept of the log odds, from (score, rejected, accepted) counts, by Newton's method."""
     all_rejected, all_accepted = sum(row[1] for row in bins), sum(row[2] for row in bins)

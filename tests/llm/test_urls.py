@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from claimwright.llm.queries import URL_RULES
-from claimwright.llm.url_filter import apply_rules, judge_urls, platt_scaling, train_url_classifier
+from claimwright.llm.queries import URL_RULES, url_verdicts
+from claimwright.llm.url_filter import apply_rules, judge_urls, label_by_host_words, platt_scaling, train_url_classifier
 from claimwright.operators.frames import small_frame
 from tests.llm.corpus import assert_native, with_clashing_columns
 
@@ -81,6 +81,39 @@ def test_held_out_urls_are_judged_rightly_unless_a_rule_says_otherwise(spark, cl
     assert {row.url: row.verdict == "block" for row in judged.collect()} == held_out
 
 
+def test_only_whole_words_of_the_host_give_a_weak_label(spark):
+    cases = {
+        "https://WWW.Casino24.example/": True,
+        "http://a.b-pills.example:80": True,
+        "https://essex-alphabet.example/casino?ads": False,
+        "casino.example": False,
+        None: None,
+    }
+    assert dict(label_by_host_words(pages(spark, enumerate(cases))).collect()) == cases
+
+
+def test_weak_labels_teach_names_that_the_word_list_misses(spark):
+    crawl = pages(spark, enumerate(url for url, _ in made_up_urls(4, 400)))
+    cases = {
+        "https://casinobonus.example.com/jackpot/1": True,
+        "https://bonus-jackpots.example.com/pills/2": True,
+        "https://gardentravel.example.com/library/3": False,
+    }
+    unseen = pages(spark, enumerate(cases))
+    assert label_by_host_words(unseen).where("blocked").isEmpty()
+    judged = judge_urls(unseen, train_url_classifier(label_by_host_words(crawl)))
+    assert {row.url: row.verdict == "block" for row in judged.collect()} == cases
+
+
+def test_a_rule_against_one_path_does_not_turn_the_models_against_its_whole_domain(spark, tmp_path):
+    ruled = {f"https://garden.example.com/de/{number}": True for number in range(50)}
+    ruled |= {f"https://garden.example.org/fr/{number}": False for number in range(50)}
+    # One made-up host has no word of the list, so its weak label is wrong.
+    unruled = {url: spam for url, spam in made_up_urls(5, 300) if "bonus-bonus" not in url}
+    pages(spark, enumerate(ruled | unruled)).write.parquet(f"{tmp_path}/pages.parquet")
+    assert {row.url: row.verdict == "block" for row in url_verdicts(spark, tmp_path).collect()} == ruled | unruled
+
+
 def test_calibration_recovers_a_known_logistic_curve_and_survives_separated_classes():
     shares = {score / 10: 1 / (1 + math.exp(1 - 0.3 * score)) for score in range(-20, 21)}
     bins = [(score, round(9999 * share), round(9999 * (1 - share))) for score, share in shares.items()]
