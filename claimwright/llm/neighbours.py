@@ -3,8 +3,8 @@
 Centroids are fitted on a bounded sample. Every vector is posted to its nearest list, and to several if it
 lies on a boundary. A query walks a graph of the centroids and opens the lists within a ratio of the nearest
 one's distance. The ratio that a given recall takes depends on the vectors' number and shape, so it is measured
-when the index is built. Long lists and their queries are cut into blocks, and every block is searched, so
-neither a dense region nor a common vector overloads a task.
+when the index is built. Long lists and their queries are cut into blocks, and every block is searched, so a
+dense region overloads no task. Copies of a vector tie, so only those that can win the tie are compared.
 """
 
 import math
@@ -154,6 +154,12 @@ def _best_in_block(queries: pa.Table, postings: pa.Table, k: int, skip_own_id: b
     return pa.table({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
 
 
+def first_copies(postings: DataFrame, count: int) -> DataFrame:
+    """Of each ``embedding``, the ``count`` rows of lowest id. No task sends more than that of it to the shuffle."""
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
+    return postings.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
+
+
 def _entries(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding", F.explode("lists").alias("list"))
 
@@ -193,11 +199,13 @@ def search(
     def best_in_block(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _best_in_block(asked, stored, k, skip_own_id)
 
+    # A later copy ranks behind k others even if the query itself is among the first, so this changes no result.
+    postings = checkpoint(first_copies(index.postings, k + 1))
     # One row per list, so it is smaller than the centroids.
-    grid = checkpoint(block_counts(probes, "query_block").join(block_counts(index.postings, "posting_block"), "list"))
+    grid = checkpoint(block_counts(probes, "query_block").join(block_counts(postings, "posting_block"), "list"))
     block = ("list", "query_block", "posting_block")
     asking = _in_blocks(probes, grid, "query_block", "posting_block").groupBy(*block)
-    answering = _in_blocks(index.postings, grid, "posting_block", "query_block").groupBy(*block)
+    answering = _in_blocks(postings, grid, "posting_block", "query_block").groupBy(*block)
     found = asking.cogroup(answering).applyInArrow(best_in_block, "query_id long, vec_id long, score double")
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from claimwright.llm.centroids import balanced_centroids, centroid_graph, home_lists, lists_to_search, unit_length
-from claimwright.llm.neighbours import RecallTarget, build_index, measure_recall, search
+from claimwright.llm.neighbours import RecallTarget, build_index, first_copies, measure_recall, search
 from claimwright.llm.queries import nearest_neighbours, read_table
 from claimwright.operators.frames import small_frame
 from tests.llm.corpus import with_clashing_columns
@@ -89,6 +89,13 @@ def test_a_vector_that_a_third_of_the_rows_share_ties_to_the_lowest_ids_across_b
     assert [row.vec_id for row in sorted(found)] == [0, 3, 9, 12, 15]
 
 
+def test_later_copies_of_a_vector_are_left_out_before_the_shuffle(spark):
+    table = spark.range(300, numPartitions=4).selectExpr("id AS vec_id", "array(float(least(id, 2))) AS embedding")
+    kept = first_copies(table, 3)
+    assert "Partial" in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.vec_id for row in kept.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-3e38, 0.0]), (3, [0.0, 1e-40]), (None, [1.0, 1.0])]
