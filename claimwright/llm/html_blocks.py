@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate, pairwise
 
 # HTML elements by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -11,6 +13,7 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav sel
 _GROUPING_TAGS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 _OTHER_BLOCK_TAGS = frozenset("address caption center details div dt fieldset figcaption p pre summary td th".split())
 LANDMARK_TAGS = _FURNITURE_TAGS | {"article", "main", "section"}
+_FRAME_TAGS = frozenset("article div form section table td".split())
 _BLOCK_TAGS = HEADINGS | LANDMARK_TAGS | _GROUPING_TAGS | _OTHER_BLOCK_TAGS
 _VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
 _PAGE_TAGS = frozenset("body head html".split())
@@ -39,6 +42,9 @@ _MAIN_WORDS = frozenset("content main".split())
 
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
 
+# More prose than this beside a headline is a story, and not a site's motto or a byline.
+_LEAST_STORY_CHARACTERS = 200
+
 # Every alternative also ends at the end of the page, so unclosed markup costs no backtracking.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z) | [!?][^>]*+>?
@@ -58,15 +64,27 @@ _NAME_WORD = re.compile("[a-z]+")
 class Element:
     """An element with what it inherits. ``container`` numbers the element that holds it and its like.
 
-    ``furniture`` is the outermost menu, advert, form or the like that it is or lies in.
+    ``furniture`` is the outermost menu, advert, form or the like that it is or lies in. It holds the page's
+    blocks from ``start`` to ``end`` (exclusive).
     """
 
     tag: str
+    names: set[str]
+    parent: "Element | None"
     number: int
     container: int
     ancestry: frozenset[str]
     landmark: int
     furniture: "Element | None"
+    start: int = 0
+    end: int = 0
+
+    def upwards(self) -> Iterator["Element"]:
+        """This element and then its ancestors."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass(slots=True)
@@ -77,6 +95,18 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def prose(self) -> int:
+        """The characters that are neither links nor a heading."""
+        return 0 if self.element.tag in HEADINGS else round(len(self.text) * (1 - self.link_share))
+
+    @property
+    def container(self) -> int:
+        """The number of the element that holds this block and its like, also for loose text between elements."""
+        element = self.element
+        loose = element.end - element.start > 1 and element.tag not in _GROUPING_TAGS
+        return element.number if loose else element.container
+
 
 def _name_words(attributes: str) -> set[str]:
     """The words that an element is named by, and "hidden" if it is not displayed."""
@@ -89,16 +119,22 @@ def _name_words(attributes: str) -> set[str]:
     return words
 
 
+def _inherited_furniture(tag: str, around: Element | None) -> Element | None:
+    """What is wrapped around the main element is layout, and the headline in an article's header is its own."""
+    titles_article = tag == "h1" and around and "header" in around.names and around.parent.landmark == IN_ARTICLE
+    return None if tag == "main" or titles_article else around
+
+
 class _Walk:
     """The open elements and the unfinished block, part of the way through a page.
 
-    ``frame`` is the number of an element that is no furniture, whatever it is called.
+    ``frames`` are the numbers of elements that are no furniture, whatever they are called.
     """
 
-    def __init__(self, frame: int | None = None):
+    def __init__(self, frames: Container[int] = ()):
         self._blocks: list[Block] = []
-        self._frame = frame
-        self._stack = [Element("body", 0, 0, frozenset(), UNMARKED, None)]
+        self._frames = frames
+        self._stack = [Element("body", set(), None, 0, 0, frozenset(), UNMARKED, None)]
         self._open: Counter[str] = Counter()
         self._elements = 0
         self._link_depth = 0
@@ -115,6 +151,8 @@ class _Walk:
             elif tag:
                 self._start_tag(tag.lower(), attributes)
         self._end_block()
+        while self._stack:
+            self._pop()
         return self._blocks
 
     def _text(self, raw: str) -> None:
@@ -160,32 +198,53 @@ class _Walk:
         container = parent.container if parent.tag in _GROUPING_TAGS else parent.number
         ancestry = parent.ancestry | {tag} if tag in _BLOCK_TAGS else parent.ancestry
         landmark = IN_ARTICLE if words & _ARTICLE_WORDS else IN_MAIN if words & _MAIN_WORDS else UNMARKED
-        # Whatever is wrapped around the main element is layout, whatever it is called.
-        inherited = None if tag == "main" else parent.furniture
+        landmark, inherited = max(landmark, parent.landmark), _inherited_furniture(tag, parent.furniture)
         self._elements += 1
-        element = Element(tag, self._elements, container, ancestry, max(landmark, parent.landmark), inherited)
-        if furniture and not inherited and tag != "main" and element.number != self._frame:
+        element = Element(tag, words, parent, self._elements, container, ancestry, landmark, inherited)
+        element.start = len(self._blocks)
+        if furniture and not inherited and tag != "main" and element.number not in self._frames:
             element.furniture = element
         self._open[tag] += 1
         self._stack.append(element)
 
     def _pop(self) -> str:
-        tag = self._stack.pop().tag
-        self._open[tag] -= 1
+        element = self._stack.pop()
+        element.end = len(self._blocks)
+        self._open[element.tag] -= 1
         if len(self._stack) < self._link_depth:
             self._link_depth = 0
-        return tag
+        return element.tag
+
+
+def story_element(blocks: Sequence[Block]) -> Element | None:
+    """The smallest element around a top-level headline and some prose; of several, the one with most prose."""
+    before = [0, *accumulate(block.prose for block in blocks)]
+
+    def prose(element: Element) -> int:
+        return before[element.end] - before[element.start]
+
+    visited, found = set(), []
+    for headline in (block.element for block in blocks if block.element.tag == "h1"):
+        for element in headline.upwards():
+            if element in visited:
+                break
+            visited.add(element)
+            if prose(element) >= min(before[-1], _LEAST_STORY_CHARACTERS):
+                found.append(element)
+                break
+    found.sort(key=lambda element: element.number)
+    innermost = [element for element, following in pairwise(found) if following.start >= element.end]
+    return max([*innermost, *found[-1:]], key=prose, default=None)
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """A page's blocks in order, with references decoded and white space collapsed; any text is accepted.
 
-    Scripts, styles, comments and the title are no text. Unclosed elements end with their parents, and
-    stray end tags are passed over. A form or box around a whole page with a headline is no furniture.
+    Scripts, styles, comments and the title are no text. Unclosed elements end with their parents, and stray
+    end tags are passed over. A form or box around the story is no furniture, even if named "sidebar-right".
     """
     blocks = _Walk().read(html or "")
-    frame = blocks[0].element.furniture if blocks else None
-    if frame and frame.tag in ("form", "div") and all(block.element.furniture is frame for block in blocks):
-        if any(block.element.tag == "h1" for block in blocks):
-            return _Walk(frame.number).read(html)
+    story = story_element(blocks)
+    if story and story.furniture:
+        return _Walk({element.number for element in story.upwards() if element.tag in _FRAME_TAGS}).read(html)
     return blocks

@@ -1,8 +1,8 @@
 """Extracting a page's main text with a linear-chain conditional random field over its leaf blocks.
 
 Each block is labelled main or not from its ancestors and its text, and from its neighbours' labels. A
-labelled page is learned three times: as it is, without its article's marking, and without any landmark.
-So pages with good markup also teach the model to read pages that are nothing but anonymous boxes.
+labelled page is learned four times: as it is, and then without the marking of its article, of its main part
+and of its furniture. So pages with good markup also teach the model to read pages of anonymous boxes.
 """
 
 from collections import Counter
@@ -17,11 +17,22 @@ from pyspark.sql import functions as F
 
 from claimwright.llm.batches import collect_sample, flat_map, per_row, python_values
 from claimwright.llm.chains import Chains
-from claimwright.llm.html_blocks import HEADINGS, LANDMARK_TAGS, UNMARKED, Block, leaf_blocks
+from claimwright.llm.html_blocks import (
+    HEADINGS,
+    IN_ARTICLE,
+    IN_MAIN,
+    LANDMARK_TAGS,
+    UNMARKED,
+    Block,
+    leaf_blocks,
+    story_element,
+)
 from claimwright.llm.optimize import minimize
 from claimwright.llm.starter_pages import starter_pages
 
-_ALL_MARKUP, _FURNITURE_ONLY, _NO_MARKUP = _VIEWS = range(3)
+_ALL_MARKUP, _NO_ARTICLE, _FURNITURE_ONLY, _NO_MARKUP = _VIEWS = range(4)
+_HIGHEST_LANDMARK = {_ALL_MARKUP: IN_ARTICLE, _NO_ARTICLE: IN_MAIN, _FURNITURE_ONLY: UNMARKED, _NO_MARKUP: UNMARKED}
+_ZONE_OF_LANDMARK = {IN_ARTICLE: "article", IN_MAIN: "main", UNMARKED: "unmarked"}
 _LABELS = 2
 _RIDGE = 1.0
 # Training takes as many steps as the longest chain, so long pages are learned in stretches.
@@ -41,44 +52,46 @@ class ExtractionModel:
 def _zones(blocks: Sequence[Block], view: int = _ALL_MARKUP) -> list[str]:
     """What the ancestors of each block say that it is."""
     furniture = [view != _NO_MARKUP and block.element.furniture is not None for block in blocks]
-    marks = [block.element.landmark if view == _ALL_MARKUP else UNMARKED for block in blocks]
+    marks = [min(block.element.landmark, _HIGHEST_LANDMARK[view]) for block in blocks]
     best = max((mark for mark, excluded in zip(marks, furniture) if not excluded), default=UNMARKED)
     return [
-        "furniture" if excluded else "unmarked" if best == UNMARKED else "article" if mark == best else "outside"
+        "furniture" if excluded else _ZONE_OF_LANDMARK[best] if mark == best else "outside"
         for mark, excluded in zip(marks, furniture)
     ]
 
 
 def _joined(blocks: Sequence[Block]) -> list[bool]:
-    containers = [block.element.container for block in blocks]
+    containers = [block.container for block in blocks]
     return [container == previous for container, previous in zip(containers, [None, *containers])]
 
 
 def block_features(blocks: Sequence[Block], view: int = _ALL_MARKUP) -> Iterator[str]:
     """The names of each block's features, separated by spaces."""
     prose: Counter[int] = Counter()
+    opening: dict[int, str] = {}
     for block in blocks:
-        prose[block.element.container] += len(block.text) * (1 - block.link_share)
-    titled = {block.element.container for block in blocks if block.element.tag == "h1"}
+        prose[block.container] += block.prose
+        opening.setdefault(block.container, block.element.tag if block.element.tag in HEADINGS else "text")
+    story = story_element(blocks)
     densest, total, side = max(prose, key=prose.get, default=None), prose.total() + 1, "before"
-    for block, zone in zip(blocks, _zones(blocks, view)):
-        element = block.element
-        tag, ancestry = element.tag, element.ancestry
+    for number, (block, zone) in enumerate(zip(blocks, _zones(blocks, view))):
+        tag, ancestry, container = block.element.tag, block.element.ancestry, block.container
         if view != _ALL_MARKUP and zone != "furniture" and ancestry & LANDMARK_TAGS:
             tag, ancestry = "div" if tag in LANDMARK_TAGS else tag, ancestry - LANDMARK_TAGS | {"div"}
-        if element.container == densest:
+        if container == densest:
             side = "after"
+        in_story = story.start <= number < story.end if story and story.end - story.start < len(blocks) else None
         yield (
             f"zone={zone} tag={'heading' if tag in HEADINGS else tag} in={' in='.join(sorted(ancestry))}"
             f" length={min(len(block.text).bit_length(), 10)} links={round(3 * block.link_share)}"
-            f" sentence={block.text[-1] in '.!?。'} titled={element.container in titled}"
-            f" place={'densest' if element.container == densest else side}"
-            f" prose={int(5 * prose[element.container] / total)}"
+            f" sentence={block.text[-1] in '.!?。'} story={in_story}"
+            f" opening={opening[container]},{min(prose[container].bit_length() // 4, 2)}"
+            f" place={'densest' if container == densest else side} prose={5 * prose[container] // total}"
         )
 
 
 def _marked_blocks(html: str | None) -> list[int] | None:
-    return [number for number, zone in enumerate(_zones(leaf_blocks(html))) if zone == "article"] or None
+    return [number for number, zone in enumerate(_zones(leaf_blocks(html))) if zone in ("article", "main")] or None
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
@@ -111,26 +124,30 @@ def _fit(examples: Sequence[tuple]) -> ExtractionModel:
     """Maximise the conditional likelihood of the labels, with a ridge penalty."""
     described, joined, labels = ([value for chain in column for value in chain] for column in zip(*examples))
     joined, labels = np.array(joined, dtype=int), np.array(labels, dtype=int)
-    per_block = [description.split() for description in described]
+    # Blocks with the same features are of one kind, and are scored once.
+    descriptions, kinds = np.unique(np.array(described, dtype=object), return_inverse=True)
+    per_kind = [description.split() for description in descriptions]
     numbers: dict[str, int] = {}
-    features = np.array([numbers.setdefault(name, len(numbers)) for names in per_block for name in names])
-    rows = np.repeat(np.arange(len(labels)), list(map(len, per_block)))
+    features = np.array([numbers.setdefault(name, len(numbers)) for names in per_kind for name in names])
+    rows = np.repeat(np.arange(len(per_kind)), list(map(len, per_kind)))
     chains = Chains([len(example[0]) for example in examples])
     later = np.setdiff1d(np.arange(len(labels)), chains.firsts)
     seen_steps = np.zeros((2, _LABELS, _LABELS))
     np.add.at(seen_steps, (joined[later], labels[later - 1], labels[later]), 1)
-    seen = np.append(np.bincount(features, labels[rows]), seen_steps)
+
+    def uses(main: np.ndarray, steps: Sequence[np.ndarray]) -> np.ndarray:
+        return np.append(np.bincount(features, np.bincount(kinds, main)[rows]), steps)
 
     def unpack(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return vector[: len(numbers)], vector[len(numbers) :].reshape(seen_steps.shape)
 
     def objective(vector: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = unpack(vector)
-        marginals = chains.marginals(_emissions(np.bincount(rows, weights[features])), transitions[joined])
-        steps = [marginals.steps[joined == kind].sum(axis=0) for kind in (0, 1)]
-        expected = np.append(np.bincount(features, marginals.states[rows, 1]), steps)
+        marginals = chains.marginals(_emissions(np.bincount(rows, weights[features])[kinds]), transitions[joined])
+        expected = uses(marginals.states[:, 1], [marginals.steps[joined == flag].sum(axis=0) for flag in (0, 1)])
         return marginals.log_partition - vector @ (seen - _RIDGE / 2 * vector), expected - seen + _RIDGE * vector
 
+    seen = uses(labels, seen_steps)
     weights, transitions = unpack(minimize(objective, len(seen)))
     return ExtractionModel(dict(zip(numbers, weights.tolist())), transitions)
 

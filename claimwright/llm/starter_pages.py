@@ -3,12 +3,22 @@
 import random
 from collections.abc import Iterator
 
-_PAGES = 150
+_PAGES = 250
 _FRAMES = (
-    "{}{}{}",
-    "<div>{}<div>{}</div>{}</div>",
-    "{}<main>{}{}</main>",
-    "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>",
+    "{before}{article}{after}",
+    "<div>{before}<div>{article}</div>{after}</div>",
+    "{before}<main>{article}{after}</main>",
+    "<table><tr><td>{before}</td><td>{article}</td><td>{after}</td></tr></table>",
+    "{before}<table><tr><td>{motto}<tr><td>{links}<td>{article}<td>{blurb}<tr><td>{motto}</table>{after}",
+)
+_TITLES = ("<h1>{}</h1>", "<h1>{}</h1>", "<header><h1>{}</h1></header>", "<div><h1>{}</h1></div>", "<h2>{}</h2>", "")
+_PARAGRAPHS = ("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br><br>")
+_SECTIONS = ("{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>")
+_ARTICLES = (
+    "<article>{}{}</article>",
+    "<article>{}<div>{}</div></article>",
+    "<div class=post>{}{}</div>",
+    "<table><tr><td class=story>{}{}</td></tr></table>",
 )
 
 
@@ -21,8 +31,8 @@ class _Composer:
     def _words(self, least: int, most: int) -> str:
         return " ".join(["words"] * self._random.randint(least, most))
 
-    def _paragraph(self, least: int, most: int) -> str:
-        return f"<p>{self._words(least, most)}{self._random.choice('....?! ')}</p>"
+    def _paragraph(self, least: int, most: int, template: str = "<p>{}</p>") -> str:
+        return template.format(self._words(least, most) + self._random.choice("....?! "))
 
     def _repeat(self, template: str, words: int, most: int) -> str:
         return "".join(template.format(self._words(1, words)) for _ in range(self._random.randint(2, most)))
@@ -50,7 +60,8 @@ class _Composer:
         return f"<section id=comments>{self._some(f'<h2>{self._words(1, 2)}</h2>')}{''.join(comments)}</section>"
 
     def _article(self) -> str:
-        parts = [f"<h1>{self._words(1, 12)}</h1>"] if self._random.random() < 0.8 else []
+        title, paragraph, section, article = map(self._random.choice, (_TITLES, _PARAGRAPHS, _SECTIONS, _ARTICLES))
+        parts = []
         for _ in range(self._random.randint(1, 8)):
             extras = [
                 self._paragraph(1, 8),
@@ -64,19 +75,23 @@ class _Composer:
                 self._links(6),
                 self._advert(),
             ]
-            parts += [self._paragraph(8, 140), self._some(self._random.choice(extras))]
-        return self._random.choice(["<article>{}</article>", "<div class=post>{}</div>"]).format("".join(parts))
+            parts.append(section.format(self._paragraph(8, 140, paragraph) + self._some(self._random.choice(extras))))
+        return article.format(title.format(self._words(1, 12)), "".join(parts))
 
     def page(self) -> str:
-        header = f"<header>{self._some(f'<div>{self._words(1, 8)}</div>')}<nav>{self._links(2)}</nav></header>"
+        name = self._random.choice(["<div>{}</div>", "<h1>{}</h1>"]).format(self._words(1, 8))
+        menu = self._random.choice(["{}", "<nav>{}</nav>"]).format(self._links(2))
+        header = f"<header>{self._some(name)}{menu}</header>"
         notice = f"<div class=cookie>{self._paragraph(8, 50)}<button>{self._words(1, 2)}</button></div>"
         form = f"<form>{self._paragraph(2, 20)}<button>{self._words(1, 2)}</button></form>"
         footer = f"<footer>{self._some(self._links(2))}{self._paragraph(3, 30)}</footer>"
         loose = f"<div>{self._random.choice([self._links(3), self._paragraph(2, 40)])}</div>"
         before = self._some(header, notice, self._advert(), self._some(self._sidebar(), loose))
         after = self._some(self._comments(), self._sidebar(), form, self._advert(), loose)
+        blurb = self._paragraph(5, 40, self._random.choice(["{}", "<p>{}</p>"]))
+        cells = {"motto": self._words(1, 10), "links": self._links(2), "blurb": blurb}
         frame = self._random.choice(_FRAMES)
-        return frame.format(before, self._article(), after) + self._some(footer)
+        return frame.format(before=before, article=self._article(), after=after, **cells) + self._some(footer)
 
 
 def starter_pages() -> Iterator[str]:

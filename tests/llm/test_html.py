@@ -8,17 +8,43 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimwright.llm.html_blocks import leaf_blocks
+from claimwright.llm.html_blocks import leaf_blocks, story_element
 from claimwright.llm.html_extraction import extract_main_text, label_by_markup, main_texts, page_blocks, train_extractor
 from claimwright.llm.queries import read_table
 from claimwright.operators.frames import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
 
 PARAGRAPHS = [prose(1, 60), prose(2, 4), prose(3, 90)]
-STORY = "<h1>Tides &amp; moons</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+HEADLINE, BODY = "<h1>Tides &amp; moons</h1>", "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+STORY = HEADLINE + BODY
 STORY_TEXT = " ".join(["Tides & moons", *PARAGRAPHS])
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/shop>Shop</a></ul>"
 CHATTER = prose(4, 45)
+LAYOUTS = {
+    "landmarks": f"<header>Daily{LINKS}</header><main>{STORY}</main><aside><p>{CHATTER}</aside>"
+    f"<footer>{CHATTER}</footer>",
+    "classes": f"<div id=cookie-notice><p>{CHATTER}</p></div><div class='post has-sidebar'>{STORY}</div>"
+    f"<div id=comments>{f'<article><p>{CHATTER}</p></article>' * 8}</div>",
+    "furniture inside": f"<article>{STORY}<div class=ad-slot>{CHATTER}</div><form><p>{CHATTER}<button>Send</button>"
+    f"</form><p hidden>{CHATTER}</p><section class=comments><p>{CHATTER}</p></section></article>",
+    "only furniture named": f"<div class=menu>{LINKS}</div><div class=x1>{STORY}</div>"
+    f"<div class=sidebar><p>{CHATTER}</p></div>",
+    "anonymous": f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div>"
+    "<div><p>Copyright by us.</p></div>",
+    "table": f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr></table>",
+    "in a form": f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>{CHATTER}</footer></form>",
+    "bare": STORY,
+    "wrapper named like furniture": f"<nav>{LINKS}</nav><div class=sidebar-right><article class=comments-open>{STORY}"
+    f"</article><div class=sidebar><p>{CHATTER}</p></div></div>",
+    "headline in a header": f"<header><h1>Daily</h1>{LINKS}</header><article><header>{HEADLINE}{LINKS}</header>{BODY}"
+    "</article>",
+    "sections": f"<div>{LINKS}</div><div>{HEADLINE}{''.join(f'<div><p>{text}</p></div>' for text in PARAGRAPHS)}</div>"
+    f"<div>{LINKS}<p>{CHATTER}</p></div>",
+    "loose text": f"<table><tr><td>Daily news<tr><td>{LINKS}<td>{HEADLINE}{'<br><br>'.join(PARAGRAPHS)}"
+    "<tr><td>Copyright by us</table>",
+    "anonymous comments in the main part": f"<div>{LINKS}</div><main><div>{STORY}</div>"
+    f"<div>{f'<div><p>{CHATTER}</p><a href=/reply>Reply</a></div>' * 3}</div></main>",
+}
 
 
 def pages(spark, rows):
@@ -57,24 +83,20 @@ def test_held_out_pages_give_exactly_their_article(spark, medium_data, model):
         assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header>Daily{LINKS}</header><main>{STORY}</main><aside><p>{CHATTER}</aside><footer>{CHATTER}</footer>",
-        f"<div id=cookie-notice><p>{CHATTER}</p></div><div class='post has-sidebar'>{STORY}</div>"
-        f"<div id=comments>{f'<article><p>{CHATTER}</p></article>' * 8}</div>",
-        f"<article>{STORY}<div class=ad-slot>{CHATTER}</div><form><p>{CHATTER}<button>Send</button></form>"
-        f"<p hidden>{CHATTER}</p><section class=comments><p>{CHATTER}</p></section></article>",
-        f"<div class=menu>{LINKS}</div><div class=x1>{STORY}</div><div class=sidebar><p>{CHATTER}</p></div>",
-        f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div><p>Copyright by us.</p></div>",
-        f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr></table>",
-        f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>{CHATTER}</footer></form>",
-        STORY,
-    ],
-    ids=["landmarks", "classes", "furniture inside", "only furniture named", "anonymous", "table", "in a form", "bare"],
-)
-def test_other_layouts_give_the_story_alone(model, page):
-    assert main_texts([page], model) == [STORY_TEXT]
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_other_layouts_give_the_story_alone(model, layout):
+    assert main_texts([LAYOUTS[layout]], model) == [STORY_TEXT]
+
+
+def test_a_site_name_makes_no_story_of_a_page_without_one(model):
+    page = f"<div class=header><h1>Daily</h1><p>All the news.</p></div><div class=cookie>{CHATTER}</div>"
+    assert main_texts([page], model) == [""]
+
+
+def test_the_story_is_the_innermost_headlined_element_with_most_prose():
+    page = f"<header><h1>Daily</h1></header><div><section>{STORY}</section><aside><h1>About</h1>{CHATTER}</aside></div>"
+    assert story_element(leaf_blocks(page)).tag == "section"
+    assert story_element(leaf_blocks(BODY)) is None
 
 
 @pytest.mark.parametrize("unlabelled", [0, 100_000])
