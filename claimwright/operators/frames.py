@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from claimwright.errors import MissingColumnsError
 from claimwright.storage.scratch import checkpoint_observing
 
+_MOST_LISTED_KEYS = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -53,6 +55,16 @@ def checkpoint_with_values(rows: DataFrame, column: str) -> tuple[DataFrame, Col
     return saved, F.col(column).isin(found["values"])
 
 
+def skipping_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that each ``key`` of stored ``rows`` meets, to put ahead of a join with a table sorted by it.
+
+    A few keys are listed, so that the scan reads only their Parquet pages. Many would touch most pages
+    anyway, and the condition is then true. The join's result is the same either way.
+    """
+    keys = [value for (value,) in rows.select(key).distinct().take(_MOST_LISTED_KEYS + 1)]
+    return F.col(key).isin(keys) if len(keys) <= _MOST_LISTED_KEYS else F.lit(True)
+
+
 def require_columns(rows: DataFrame, needed: Iterable[str], what: str) -> None:
     """Raise, naming every absent column, unless ``rows`` has all of ``needed`` in any case."""
     absent = sorted(set(needed) - {column.lower() for column in rows.columns})

@@ -15,7 +15,7 @@ from claimwright.functions.clock import instant
 from claimwright.models.catalog import MODELS
 from claimwright.models.intermediate import CLAIM_VERSION_ORDER, PHYSICIAN_CLAIM_KEY, current_claims
 from claimwright.models.staging import stage_claims
-from claimwright.operators.frames import checkpoint_with_values
+from claimwright.operators.frames import checkpoint_with_values, skipping_filter
 from claimwright.operators.sizing import broadcast_if_small
 from claimwright.operators.versions import Merge
 from claimwright.storage import files
@@ -56,7 +56,8 @@ class CurrentClaims:
         newest = current_claims(stage_claims(records, PART_B, keep=["run_date"]))
         updates, in_touched_year = checkpoint_with_values(newest, "claim_year")
         keys = broadcast_if_small(updates.select(*PHYSICIAN_CLAIM_KEY))
-        stored = self.table.read().where(in_touched_year).join(keys, PHYSICIAN_CLAIM_KEY, "left_semi")
+        nearby = self.table.read().where(in_touched_year & skipping_filter(updates, "provider_npi"))
+        stored = nearby.join(keys, PHYSICIAN_CLAIM_KEY, "left_semi")
         old = stored.select(*PHYSICIAN_CLAIM_KEY, F.struct(*_CLAIM_VALUES).alias("old"))
         compared = updates.join(old, PHYSICIAN_CLAIM_KEY, "left")
         changes = compared.selectExpr(*PHYSICIAN_CLAIM_KEY, *_CLAIM_VALUES, _MERGE_ACTION).where("action IS NOT NULL")

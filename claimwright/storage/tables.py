@@ -112,19 +112,21 @@ class Table:
         """Store a batch beside the earlier ones, whose files stay as they are; a repeated batch replaces itself.
 
         Reading merges the batches. Now and then the earlier ones are merged for good, so that they stay few.
+        Every file is sorted by the merge's keys, so looking a few of them up skips most of its pages.
         """
 
         def as_batch(changes: DataFrame, number: int) -> DataFrame:
             return changes.withColumn("batch_id", F.lit(number).cast("bigint"))
 
         version, changes = self._current(), as_batch(rows, batch_id)
+        order = [*self.partition_by, *self.merge.keys]
         if not version.note:
-            self.replace(changes)
+            self.replace(changes.sortWithinPartitions(order))
         elif batch_id % BATCHES_PER_COMPACTION:
-            self.replace_partitions(changes)
+            self.replace_partitions(changes.sortWithinPartitions(order))
         else:
             earlier = self.merge.apply(self._scan(version).where(F.col("batch_id") < batch_id))
-            self.replace(as_batch(earlier, batch_id - 1).unionByName(changes))
+            self.replace(as_batch(earlier, batch_id - 1).unionByName(changes).sortWithinPartitions(order))
 
     def next_batch_id(self) -> int:
         """A number above those of all stored batches, for changes that do not come from a stream."""

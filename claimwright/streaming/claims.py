@@ -17,7 +17,7 @@ from claimwright.models.intermediate import (
     physician_payment,
 )
 from claimwright.models.staging import is_dropped, rejected_claims, stage_claims, with_typed_columns
-from claimwright.operators.frames import checkpoint_with_values, union_all
+from claimwright.operators.frames import checkpoint_with_values, skipping_filter, union_all
 from claimwright.operators.lookup import LookupJoin, join_lookup
 from claimwright.operators.peers import peer_figures
 from claimwright.operators.sizing import Measured, measure
@@ -103,7 +103,8 @@ class ProviderTotals(StreamJob):
         updates, in_touched_year = checkpoint_with_values(self.claims.merge.apply(batch), "claim_year")
         self.claims.add_changes(updates, batch_id)
         touched = updates.select(*PROVIDER_YEAR).distinct()
-        their_claims = join_lookup(self.claims.read().where(in_touched_year), touched, PROVIDER_YEAR, "left_semi")
+        nearby = self.claims.read().where(in_touched_year & skipping_filter(updates, "provider_npi"))
+        their_claims = join_lookup(nearby, touched, PROVIDER_YEAR, "left_semi")
         totals = their_claims.groupBy(*PROVIDER_YEAR).agg(
             F.count("*").alias("procedure_count"),
             F.sum("total_services").alias("total_services"),

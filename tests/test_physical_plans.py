@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs' cost on a large input depends on."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -11,15 +12,20 @@ from claimwright.models.staging import read_staged
 from claimwright.plans import queries as plans
 from claimwright.plans.daily import DailyRun
 from claimwright.plans.extract import extract_pages
+from claimwright.plans.incremental import CurrentClaims
 from claimwright.quality import queries as quality
 from claimwright.sources import queries as sources
 from claimwright.sources.inputs import InputFolder
 from claimwright.sources.landing import LandingZone
-from tests.builders import RUN_DATE, healthy_tables, write_inputs
+from claimwright.storage.tables import Warehouse
+from claimwright.streaming.claims import ProviderTotals
+from tests.builders import RUN_DATE, frame, healthy_tables, physician, tuples, write_inputs
 from tests.scans import ScanLog
 
 # The JVM never compiles a longer method, and would interpret it for every row.
 LONGEST_COMPILED_METHOD = 8000
+# A Parquet page holds 20,000 rows at most.
+PAGE_ROWS = 20_000
 
 
 @pytest.fixture
@@ -102,3 +108,22 @@ def test_an_extract_scans_the_bodies_twice_and_never_reads_back_what_it_lands(sp
         extract_pages(LandingZone.of(inputs), warehouse)
     assert log.rows_read("api_pages") == 2 * inputs.read("api_pages").count()
     assert log.rows_read("lake/") == 0
+
+
+def test_a_small_batch_reads_only_the_stored_pages_of_its_providers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    year = frame(session, "claims_part_b", [physician()]).drop("rndrng_npi")
+    year = year.selectExpr("*", f"explode(cast(sequence(1, {5 * PAGE_ROWS}) AS array<string>)) AS rndrng_npi")
+    restated = frame(session, "claims_part_b", [physician("777", services="4", run_date=RUN_DATE + timedelta(1))])
+    warehouse = Warehouse(session, tmp_path / "warehouse")
+    totals, current = ProviderTotals(warehouse), CurrentClaims(warehouse).create(year)
+    totals.write_batch(totals.transform(year), 0)
+    with ScanLog(session, tmp_path / "events") as log:
+        totals.write_batch(totals.transform(restated), 1)
+        current.merge(restated)
+    # The totals also read the row that the batch has just stored.
+    assert 0 < log.rows_read("provider_totals_claims") <= PAGE_ROWS + 1
+    assert 0 < log.rows_read("current_claims_part_b") <= PAGE_ROWS
+    for table in (totals.result(), current.table.read()):
+        assert tuples(table.where("total_services <> 10"), "provider_npi", "total_services") == [("777", 4)]
