@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.driver.memory": "6g",
         # Thousands of tiny plans gain nothing from the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
