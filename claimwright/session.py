@@ -27,6 +27,12 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_default(spark: SparkSession, setting: str, value: int) -> None:
+    """Give a setting this value from here on, unless the session has chosen one itself."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(value))
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

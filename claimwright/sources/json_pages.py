@@ -14,13 +14,18 @@ from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from claimwright.session import set_default
+
 # The helpers travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 21
+
 _TEXT_OR_NULL = {str, type(None)}
 _JSON_TYPES = {list: "array", bool: "boolean", float: "number", tuple: "object", str: "string"}
 _SEPARATORS = re.compile(r"[ \t\r\n,:]*")
@@ -89,8 +94,20 @@ def _encodable(value):
     return type(value)(map(_encodable, value)) if isinstance(value, list | tuple) else value
 
 
+def in_small_batches(pages: DataFrame) -> DataFrame:
+    """The pages, after bounding their session's Arrow batches to 2 MB unless it has a bound of its own.
+
+    Spark would otherwise hand over thousands of pages at once, and a worker keeps all that it ever allocated.
+    """
+    set_default(pages.sparkSession, BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return pages
+
+
 def _per_page(decode: Callable, result_type: pa.DataType, body: str) -> Column:
     def decode_pages(bodies: pa.Array) -> pa.Array:
+        # As Python objects, pages take several times the room of their text.
+        if (half := len(bodies) // 2) and bodies.nbytes > _BATCH_BYTES:
+            return pa.concat_arrays([decode_pages(bodies[:half]), decode_pages(bodies[half:])])
         decoded = [decode(page.as_py()) for page in bodies]
         try:
             return pa.array(decoded, result_type)

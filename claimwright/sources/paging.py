@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimwright.operators.lookup import join_lookup
 from claimwright.operators.running import earlier_rows, with_totals_before
 from claimwright.operators.sizing import by_group_size, group_limit
-from claimwright.sources.json_pages import page_outline
+from claimwright.sources.json_pages import in_small_batches, page_outline
 from claimwright.storage.scratch import checkpoint
 
 # The source's paging and retry limits.
@@ -42,7 +42,8 @@ def first_answers(requests: DataFrame) -> DataFrame:
     ``record_count`` is null if that answer is unreadable.
     """
     return (
-        requests.where(is_answered())
+        in_small_batches(requests)
+        .where(is_answered())
         .select(*PAGE_KEY, F.struct("request_id", page_outline("body").alias("outline")).alias("answer"))
         .groupBy(*PAGE_KEY)
         .agg(F.min("answer").alias("answer"), F.count("*").alias("answer_count"))

@@ -1,4 +1,4 @@
-"""Counting the rows that all the jobs of a piece of code read, from Spark's event log."""
+"""What all the jobs of a piece of code read, sort and shuffle, from Spark's event log."""
 
 import json
 from collections.abc import Iterator
@@ -37,9 +37,21 @@ class ScanLog:
         self._context.removeSparkListener(self._listener)
         self._listener.stop()
 
+    def _events(self) -> list[dict]:
+        return [json.loads(line) for line in self._file.read_text().splitlines()]
+
+    def steps(self, name: str) -> list[str]:
+        """The description of each planned step of this name, such as ``Sort``."""
+        plans = (event["sparkPlanInfo"] for event in self._events() if "sparkPlanInfo" in event)
+        return [node["simpleString"] for plan in plans for node in _nodes(plan) if node["nodeName"] == name]
+
+    def rows_shuffled(self) -> int:
+        tasks = (event["Task Metrics"] for event in self._events() if "Task Metrics" in event)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
     def rows_read(self, table: str) -> int:
         """The rows that came out of scans of a path with this name in it."""
-        events = [json.loads(line) for line in self._file.read_text().splitlines()]
+        events = self._events()
         counters = {
             metric["accumulatorId"]
             for event in events
