@@ -86,17 +86,17 @@ class PaymentModel:
 def _median_payments(training: DataFrame) -> DataFrame:
     """The median payment of each code and, under a null code, of all."""
     twice = training.selectExpr("explode(array(hcpcs_code, NULL)) AS hcpcs_code", "avg_medicare_payment")
-    counted = checkpoint(twice.groupBy(*twice.columns).count())
-    medians = distribution.of(counted, ["hcpcs_code"], "avg_medicare_payment", weight="count").groupBy("hcpcs_code")
-    return checkpoint(medians.agg(distribution.percentile(0.5).alias("median_payment")))
+    return checkpoint(distribution.medians(twice, ["hcpcs_code"], "avg_medicare_payment", "median_payment"))
 
 
-def predict_latest_year(physician_claims: DataFrame, warehouse: Warehouse) -> DataFrame:
+def predict_latest_year(physician_claims: DataFrame, warehouse: Warehouse, stored: bool = False) -> DataFrame:
     """Train on all years but the latest, store the model, and predict that year with the stored one.
 
-    The error is reported beside that of predicting each code's median payment.
+    The error is reported beside that of predicting each code's median payment. Claims that are
+    ``stored`` are cheap to read again, so no copy of them is made.
     """
-    claims = checkpoint(physician_claims.select(*PHYSICIAN_CLAIM_KEY, "provider_state", "avg_medicare_payment"))
+    payments = physician_claims.select(*PHYSICIAN_CLAIM_KEY, "provider_state", "avg_medicare_payment")
+    claims = payments if stored else checkpoint(payments)
     is_held_out = F.col("claim_year") == latest_year(claims)
     training = claims.where(~is_held_out)
     _, medians = concurrently(

@@ -13,9 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwright.operators.lookup import join_lookup
 from claimwright.operators.running import earlier_rows, with_totals_before
 from claimwright.operators.sizing import by_group_size
 
+# Never falls as the value rises. A bin spans under one percent of a large value, so a group has few of them.
+_BIN = "floor(sign(value) * log1p(abs(value)) * 128)"
+
 
 def _group_sums() -> dict[str, Column]:
     return {"group_weight": F.col("weight"), "group_sum": F.expr("double(value) * weight")}
@@ -69,6 +73,43 @@ def percentile(fraction: float) -> Column:
     return F.expr(f"{lower} + ({upper} - {lower}) * max({position} % 1)")
 
 
+def medians_of_large_groups(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """``medians`` for groups that are known to be large, without shuffling their rows.
+
+    One pass counts the values by bin, which tells the one or two bins that hold a group's middle and how many
+    values lie before them. A second pass places only the values in those bins, across tasks.
+    """
+    values = rows.where(F.isnotnull(value)).selectExpr(*keys, f"double({value}) AS value")
+    binned = values.withColumn("_bin", F.expr(_BIN))
+    # Structs compare null fields as equal.
+    place = F.struct(*keys, "_bin").alias("_place")
+    before = F.zeroifnull(F.sum("count").over(earlier_rows(keys, ["_bin"]))).alias("before_bin")
+    whole = F.sum("count").over(Window.partitionBy(*keys)).alias("group_weight")
+    bins = binned.groupBy(*keys, "_bin").count().select(place, "count", before, whole)
+    middle = bins.where("before_bin <= group_weight div 2 AND before_bin + count > (group_weight - 1) div 2")
+    near = join_lookup(binned.select("*", place), middle.drop("count"), ["_place"])
+    merged = near.groupBy(*keys, "_bin", "before_bin", "group_weight", "value").count()
+    return (
+        with_totals_before(merged, [*keys, "_bin"], ["value"], {"within_bin": "count"})
+        .withColumn("weight_below", F.expr("before_bin + within_bin"))
+        .groupBy(*keys)
+        .agg(percentile(0.5).alias(name))
+    )
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per group, the exact median of its non-null values, none of which may be NaN.
+
+    ``rows`` should be a scan or a checkpoint.
+    """
+    return by_group_size(
+        rows,
+        keys,
+        lambda small: _of_small_groups(small, keys, value, "1").groupBy(*keys).agg(percentile(0.5).alias(name)),
+        lambda large: medians_of_large_groups(large, keys, value, name),
+    )
+
+
 def least_value_covering(percent: int) -> Column:
     """The least value such that it and all smaller ones hold at least ``percent`` of the weight."""
     return F.expr(f"min(IF((weight_below + weight) * 100 >= group_weight * {percent:d}, value, NULL))")

@@ -75,7 +75,7 @@ def publish(sources: Tables, warehouse: Warehouse) -> DataFrame:
     jobs = [
         lambda: run_tests(models, warehouse),
         lambda: write_profile_report(models, warehouse),
-        lambda: procedure_payment.predict_latest_year(claims, warehouse),
+        lambda: procedure_payment.predict_latest_year(claims, warehouse, stored=True),
         lambda: anomaly.anomaly_scores(provider_year_measures(claims), warehouse),
         lambda: warehouse.store("data_dictionary", data_dictionary(models)),
     ]

@@ -74,3 +74,18 @@ def test_pages_reach_python_in_small_batches(spark):
     session = spark.newSession()
     assert _zone(session).records(PART_B).count() == 1
     assert _largest_batch(session) < 3 * MEGABYTE
+
+
+def test_medians_are_exact_with_ties_gaps_signs_and_nulls(any_spark):
+    rows = any_spark.range(1003).selectExpr(
+        "nullif(id % 6, 5) AS key",
+        """CASE id % 6
+            WHEN 0 THEN IF(id % 12 = 0, -1e12, 3e15)
+            WHEN 1 THEN 7
+            WHEN 2 THEN 2 + id * 1e-12
+            WHEN 3 THEN IF(id % 7 = 0, NULL, hash(id) % 5)
+            ELSE hash(id) / 1e6
+        END AS amount""",
+    )
+    found = dict(tuples(distribution.medians(rows, ["key"], "amount", "middle")))
+    assert found == pytest.approx(dict(tuples(rows.groupBy("key").agg(F.median("amount")))), rel=1e-14, abs=0)
