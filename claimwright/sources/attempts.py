@@ -14,7 +14,7 @@ from claimwright.operators.frames import spread
 from claimwright.operators.sizing import broadcast_if_small
 from claimwright.sources import paging
 from claimwright.sources.inputs import Tables
-from claimwright.sources.json_pages import page_outline
+from claimwright.sources.json_pages import in_small_batches, page_outline
 from claimwright.sources.paging import HTTP_RATE_LIMITED, MAX_ATTEMPTS, PAGE_KEY
 from claimwright.storage.scratch import checkpoint
 from claimwright.storage.tables import Warehouse
@@ -34,7 +34,8 @@ def _answers_per_page(requests: DataFrame, headers: DataFrame) -> DataFrame:
     record_count = F.when(paging.is_answered(), page_outline("body")["record_count"]).alias("record_count")
     turn = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy("request_id"))
     answers = (
-        requests.select(*PAGE_KEY, "request_id", "http_status", record_count)
+        in_small_batches(requests)
+        .select(*PAGE_KEY, "request_id", "http_status", record_count)
         .join(headers, "request_id", "left")
         .withColumns({"turn": turn, "rate_limit_wait": F.expr(_RATE_LIMIT_WAIT)})
         .where(F.col("turn") <= MAX_ATTEMPTS)

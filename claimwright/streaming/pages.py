@@ -12,7 +12,7 @@ from claimwright.operators.sizing import broadcast_if_small
 from claimwright.operators.versions import Merge
 from claimwright.session import concurrently
 from claimwright.sources import paging
-from claimwright.sources.json_pages import page_outline, page_values
+from claimwright.sources.json_pages import in_small_batches, page_outline, page_values
 from claimwright.sources.paging import PAGE_KEY
 from claimwright.storage.scratch import checkpoint, checkpoint_observing
 from claimwright.storage.tables import Table, Warehouse
@@ -77,7 +77,7 @@ class PageIngest(StreamJob):
         table.revise(f"batch {batch_id}", remaining, partitions)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        answers = batch.where(paging.is_answered())
+        answers = in_small_batches(batch).where(paging.is_answered())
         # Two partitions per earlier batch at most.
         outdated = F.expr("collect_set(IF(displaced_batch IS NULL, NULL, struct(dataset, displaced_batch)))")
         winners, found = checkpoint_observing(self._earliest_so_far(answers, batch_id), partitions=outdated)
@@ -129,7 +129,7 @@ class PullTracker(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         answer = F.struct("request_id", page_outline("body")["record_count"].alias("record_count"))
-        requests = batch.select(
+        requests = in_small_batches(batch).select(
             *PAGE_KEY,
             F.when(paging.is_answered(), answer).alias("answer"),
             F.lit(1).alias("request_count"),

@@ -89,3 +89,18 @@ def test_medians_are_exact_with_ties_gaps_signs_and_nulls(any_spark):
     )
     found = dict(tuples(distribution.medians(rows, ["key"], "amount", "middle")))
     assert found == pytest.approx(dict(tuples(rows.groupBy("key").agg(F.median("amount")))), rel=1e-14, abs=0)
+
+
+def test_a_large_batch_of_pages_is_decoded_piece_by_piece(spark, monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda decode, _: lambda body: decode)
+    decode_pages = json_pages.page_values("body", ["a"])
+    bodies = pa.array(json.dumps([{"a": f"{page:0200}"}] * 100) for page in range(1000))
+    decode_pages(bodies[:1])
+    tracemalloc.start()
+    try:
+        decoded = decode_pages(bodies)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [int(page[99][0].as_py()) for page in decoded] == list(range(1000))
+    assert peak < bodies.nbytes / 4
