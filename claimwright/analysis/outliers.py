@@ -75,15 +75,15 @@ def drg_outliers(inpatient_claims: DataFrame, deviations: float = OUTLIER_DEVIAT
     return _price_outliers(paid_stays(inpatient_claims), "provider_ccn", "drg_code", "total_discharges", deviations)
 
 
-def overbilling(physician_claims: DataFrame, factor: float = OVERBILLING_FACTOR) -> DataFrame:
-    """Provider-years with a claim marked up over ``factor`` times its procedure's median markup."""
+def overbilling(physician_claims: DataFrame, factor: float = OVERBILLING_FACTOR, stored: bool = False) -> DataFrame:
+    """Provider-years with a claim marked up over ``factor`` times its procedure's median markup.
+
+    Claims that are ``stored`` are cheap to read again, so no copy of them is made.
+    """
     markup = money_ratio("avg_submitted_charge", "avg_medicare_allowed_amount").alias("markup")
-    markups = checkpoint(physician_claims.select(*PHYSICIAN_CLAIM_KEY, "total_services", markup)).where("markup > 0")
-    medians = (
-        distribution.of(markups, PROCEDURE_YEAR, "markup")
-        .groupBy(*PROCEDURE_YEAR)
-        .agg(distribution.percentile(0.5).alias("median_markup"))
-    )
+    marked_up = physician_claims.select(*PHYSICIAN_CLAIM_KEY, "total_services", markup)
+    markups = (marked_up if stored else checkpoint(marked_up)).where("markup > 0")
+    medians = distribution.medians(markups, PROCEDURE_YEAR, "markup", "median_markup")
     relative = ratio("markup", "median_markup")
     # Rounding keeps a markup of exactly the factor from being flagged for its last bit.
     flagged = (relative > factor) & (F.round(relative, 6) > factor)

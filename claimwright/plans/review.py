@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from claimwright.analysis import outliers
 from claimwright.ml.anomaly import anomaly_scores
-from claimwright.models.features import provider_figures, provider_year_measures
+from claimwright.models.features import STATS_KEY, provider_figures, provider_year_measures
 from claimwright.operators.frames import union_all
 from claimwright.session import concurrently
 from claimwright.storage.scratch import checkpoint
@@ -26,11 +26,11 @@ def review_providers(warehouse: Warehouse) -> DataFrame:
     Only the stored models are read, and none is changed. A missing one raises before anything is written.
     """
     claims, utilization = warehouse.read("stg_claims_partb"), warehouse.read("mart_provider_utilization")
-    figures = checkpoint(provider_figures(claims))
+    figures = checkpoint(provider_figures(claims).select(*STATS_KEY, "total_services", "avg_payment"))
     analyses = {
         "utilization_flags": lambda: outliers.utilization_outliers(figures),
         "procedure_flags": lambda: outliers.procedure_outliers(claims),
-        "overbilling_years": lambda: outliers.overbilling(claims),
+        "overbilling_years": lambda: outliers.overbilling(claims, stored=True),
         "outlier_streaks": lambda: outliers.persistent_outliers(figures),
         "anomaly_flags": lambda: anomaly_scores(provider_year_measures(claims), warehouse).where("is_anomaly"),
     }

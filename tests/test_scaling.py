@@ -104,3 +104,12 @@ def test_a_large_batch_of_pages_is_decoded_piece_by_piece(spark, monkeypatch):
         tracemalloc.stop()
     assert [int(page[99][0].as_py()) for page in decoded] == list(range(1000))
     assert peak < bodies.nbytes / 4
+
+
+def test_the_median_markup_of_a_busy_procedure_is_found_without_shuffling_its_claims(spark_with_hot_groups, tmp_path):
+    charge = "IF(id = 1, 900, 100 + id / 100)"
+    claims = _claims(spark_with_hot_groups, avg_submitted_charge=charge, avg_medicare_allowed_amount="100")
+    with ScanLog(spark_with_hot_groups, tmp_path) as log:
+        assert tuples(overbilling(claims), "row_count", "flagged_rows") == [(CLAIMS, 1)]
+    assert log.rows_shuffled() < CLAIMS / 10
+    assert_same_rows(overbilling(claims, stored=True), overbilling(claims))
