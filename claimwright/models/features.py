@@ -1,6 +1,6 @@
 """Provider features for cost prediction and anomaly detection."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import growth, mean_amount, money_ratio, ratio, total_amount
@@ -60,13 +60,23 @@ def _provider_measures() -> list[Column]:
     ]
 
 
+def _grouped_with_new_codes(physician_claims: DataFrame, keys: list[str]) -> GroupedData:
+    """The claims per provider and year, with the first row of each code marked ``is_new_code``.
+
+    The rows are shuffled once, as they are. Beside a distinct count, every other measure would instead be
+    held per code, which is nearly per row and several times as wide, and be shuffled twice.
+    """
+    code_before = F.lag("hcpcs_code").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("hcpcs_code")))
+    return physician_claims.withColumn("is_new_code", ~code_before.eqNullSafe(F.col("hcpcs_code"))).groupBy(*keys)
+
+
 def _procedure_diversity() -> Column:
-    return F.count_distinct("hcpcs_code").alias("procedure_diversity")
+    return F.count_if("is_new_code").alias("procedure_diversity")
 
 
 def provider_stats(physician_claims: DataFrame) -> DataFrame:
     """Breadth, volume, payment and markup per year and per name, specialty and state that an NPI used."""
-    return physician_claims.groupBy(*STATS_KEY).agg(_procedure_diversity(), *_provider_measures())
+    return _grouped_with_new_codes(physician_claims, STATS_KEY).agg(_procedure_diversity(), *_provider_measures())
 
 
 def provider_figures(physician_claims: DataFrame) -> DataFrame:
@@ -155,7 +165,7 @@ def ml_feature_keys(physician_claims: DataFrame) -> DataFrame:
 
 def provider_year_measures(physician_claims: DataFrame) -> DataFrame:
     """The figures of ``provider_year_features`` that need no other row, in one aggregation."""
-    return physician_claims.groupBy(*FEATURE_GRAIN).agg(
+    return _grouped_with_new_codes(physician_claims, FEATURE_GRAIN).agg(
         F.min("provider_state").alias("provider_state"),
         _procedure_diversity(),
         *_provider_measures(),

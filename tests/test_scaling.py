@@ -113,3 +113,12 @@ def test_the_median_markup_of_a_busy_procedure_is_found_without_shuffling_its_cl
         assert tuples(overbilling(claims), "row_count", "flagged_rows") == [(CLAIMS, 1)]
     assert log.rows_shuffled() < CLAIMS / 10
     assert_same_rows(overbilling(claims, stored=True), overbilling(claims))
+
+
+@pytest.mark.parametrize("measures", [features.provider_stats, features.provider_year_measures])
+def test_provider_measures_shuffle_each_claim_once_and_are_not_held_per_code(spark, tmp_path, measures):
+    claims = _claims(spark, provider_npi="id % 2", hcpcs_code="IF(id <= 4, NULL, id % 100)").repartition(3).checkpoint()
+    with ScanLog(spark, tmp_path) as log:
+        assert tuples(measures(claims), "procedure_diversity", "total_services") == [(50, 5 * CLAIMS)] * 2
+    assert log.rows_shuffled() <= CLAIMS
+    assert not any("hcpcs_code" in step for step in log.steps("HashAggregate"))
