@@ -122,3 +122,11 @@ def test_provider_measures_shuffle_each_claim_once_and_are_not_held_per_code(spa
         assert tuples(measures(claims), "procedure_diversity", "total_services") == [(50, 5 * CLAIMS)] * 2
     assert log.rows_shuffled() <= CLAIMS
     assert not any("hcpcs_code" in step for step in log.steps("HashAggregate"))
+
+
+def test_the_wide_lake_decodes_in_small_batches_too(spark):
+    session = spark.newSession()
+    lake = WideLake(Warehouse(session), PART_B)
+    lake.land(_zone(session))
+    assert lake.table.read().count() == 1
+    assert _largest_batch(session) < 3 * MEGABYTE
