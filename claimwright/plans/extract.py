@@ -102,14 +102,23 @@ def extraction_report(zone: LandingZone, lake: Lake) -> DataFrame:
     return pulls.join(landed, ["dataset", "run_date"], "left").fillna(0, ["record_count", "provider_count"])
 
 
+def _by_run(lines: DataFrame) -> DataFrame:
+    """Give each task a stretch of runs, so that a run gets one file, or several if it is large.
+
+    Otherwise every task writes a file for each run that it sees, which comes to about one per delivery.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartitionByRange(tasks, "run_date", "dataset", "file_id", "record_number")
+
+
 def ingest_csv(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Land CSV deliveries and quarantine bad files and records; one report row per file.
 
     ``files`` must hold all deliveries of its runs, as a run's earlier content is replaced.
     """
     deliveries, lake = CsvDeliveries(files), Lake(warehouse, "csv")
-    writes = _landing_writes(warehouse, lake, files, deliveries.all_records(), CSV_QUARANTINE, deliveries.refusals())
-    concurrently(warehouse.spark, writes)
+    accepted, refused = _by_run(deliveries.all_records()), _by_run(deliveries.refusals())
+    concurrently(warehouse.spark, _landing_writes(warehouse, lake, files, accepted, CSV_QUARANTINE, refused))
     records = union_all(
         lake.read(dataset).select("file_id", read_count(dataset.volume).alias("volume")) for dataset in DATASETS
     )

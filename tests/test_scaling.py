@@ -130,3 +130,13 @@ def test_the_wide_lake_decodes_in_small_batches_too(spark):
     lake.land(_zone(session))
     assert lake.table.read().count() == 1
     assert _largest_batch(session) < 3 * MEGABYTE
+
+
+def test_the_files_of_a_csv_ingest_grow_with_its_runs_and_not_with_its_deliveries(spark, warehouse):
+    body = ",".join(PART_B.required_columns) + "\n" + ",".join("1" * len(PART_B.required_columns)) + "\nshort\n"
+    deliveries = [csv_file(number, body, run_date=date(2024, 1, 1 + number % 10)) for number in range(300)]
+    report = ingest_csv(frame(spark, "csv_files", deliveries), warehouse)
+    assert tuples(report) == [(number, "accepted", 1, 1, 1) for number in range(300)]
+    per_table = Counter(Path(path).parts[0] for path in data_files(warehouse.root))
+    assert len(per_table) == 2
+    assert max(per_table.values()) < 10 + int(spark.conf.get("spark.sql.shuffle.partitions"))
