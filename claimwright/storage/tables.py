@@ -11,12 +11,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwright.errors import ClaimsError
 from claimwright.operators.versions import Merge
+from claimwright.session import set_default
 from claimwright.storage import files
 from claimwright.storage.scratch import new_folder
 
@@ -25,6 +26,9 @@ type Scope = Iterable[Sequence]
 
 BATCHES_PER_COMPACTION = 32
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 48
+
 _SCHEMA_NOTE = "_schema.json"
 _EMPTIED_NOTE = "_emptied"
 _VERSION_FOLDERS = ("version_a", "version_b")
@@ -81,17 +85,21 @@ class Table:
         rows, merge = self._scan(version), version.note.get("merge")
         return Merge(*merge).apply(rows).drop("batch_id") if merge else rows
 
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        """A task keeps a file open per partition, so it sorts its rows only if they fall in very many."""
+        set_default(rows.sparkSession, OPEN_FILES_SETTING, _OPEN_FILES)
+        return rows.write.partitionBy(*self.partition_by).mode(mode)
+
     def append(self, rows: DataFrame) -> None:
         version = self._current()
-        rows.write.partitionBy(*self.partition_by).mode("append").parquet(version.folder)
+        self._writer(rows, "append").parquet(version.folder)
         self._finish(version, rows)
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole table, or else leave it as it is. They may be derived from the table itself."""
         current = self._current()
         spare = next(folder for name in _VERSION_FOLDERS if (folder := f"{self.path}/{name}") != current.folder)
-        writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(spare)
+        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").parquet(spare)
         self._finish(_Version(current.generation + 1, spare, {}), rows)
         return self
 
@@ -99,8 +107,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and empty the other ones in ``scope``."""
         version = self._current()
         old_files = list(self._one_file_per_filled_partition(version.folder, scope))
-        writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(version.folder)
+        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(version.folder)
         for old_file in old_files:
             if files.exists(self.spark, old_file):
                 partition = posixpath.dirname(old_file)

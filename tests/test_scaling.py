@@ -140,3 +140,12 @@ def test_the_files_of_a_csv_ingest_grow_with_its_runs_and_not_with_its_deliverie
     per_table = Counter(Path(path).parts[0] for path in data_files(warehouse.root))
     assert len(per_table) == 2
     assert max(per_table.values()) < 10 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_raw_table_is_written_by_year_without_sorting_its_rows(spark, tmp_path):
+    session, years = spark.newSession(), [2013 + number % 12 for number in range(36)]
+    rows = frame(session, "claims_part_b", [physician(run_date=date(year, 1, 1)) for year in years])
+    with ScanLog(session, tmp_path) as log:
+        raw = RawTable(Warehouse(session), PART_B).create(rows.coalesce(1))
+    assert not log.steps("Sort")
+    assert tuples(raw.read(), "lake_year") == sorted(zip(years))
