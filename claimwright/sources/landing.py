@@ -11,7 +11,7 @@ from claimwright.errors import MissingColumnsError, UnusablePullError
 from claimwright.functions.text import name_set
 from claimwright.operators.frames import checkpoint_with_range, spread
 from claimwright.operators.lookup import join_lookup
-from claimwright.operators.sizing import broadcast_if_small
+from claimwright.operators.sizing import measure
 from claimwright.schemas.validation import with_column_verdict
 from claimwright.sources import paging
 from claimwright.sources.inputs import Tables
@@ -101,7 +101,10 @@ class LandingZone:
         pulls = self.accepted_pulls.where(F.col("dataset") == dataset.name) if dataset else self.accepted_pulls
         pages = self._pages_reached.where("record_count > 0").select("pull_id", "request_id", "first_record")
         wanted = join_lookup(pages, pulls.select("pull_id", "dataset", "run_date", "started_at"), ["pull_id"])
-        return self.requests.select("request_id", "body").join(broadcast_if_small(wanted), "request_id")
+        known = measure(wanted)
+        # Either way the bodies stream past the short rows. A merge join would hold them all to sort them.
+        strategy = "broadcast" if known.fits_broadcast else "shuffle_hash"
+        return self.requests.select("request_id", "body").join(known.rows.hint(strategy), "request_id")
 
     def records(self, dataset: Dataset, columns: Sequence[str] = ()) -> DataFrame:
         """Every record of the dataset's accepted pulls as raw text, numbered within its pull.

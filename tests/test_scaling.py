@@ -149,3 +149,10 @@ def test_a_raw_table_is_written_by_year_without_sorting_its_rows(spark, tmp_path
         raw = RawTable(Warehouse(session), PART_B).create(rows.coalesce(1))
     assert not log.steps("Sort")
     assert tuples(raw.read(), "lake_year") == sorted(zip(years))
+
+
+def test_bodies_are_not_sorted_when_the_accepted_pages_are_too_many_to_broadcast(spark_at_scale, tmp_path):
+    pages = _zone(spark_at_scale).accepted_pages()
+    with ScanLog(spark_at_scale, tmp_path) as log:
+        assert tuples(pages, "body") == [(json.dumps(page_of(1)),)]
+    assert not log.steps("Sort")
