@@ -156,3 +156,12 @@ def test_bodies_are_not_sorted_when_the_accepted_pages_are_too_many_to_broadcast
     with ScanLog(spark_at_scale, tmp_path) as log:
         assert tuples(pages, "body") == [(json.dumps(page_of(1)),)]
     assert not log.steps("Sort")
+
+
+def test_a_year_is_replaced_without_sorting_its_rows(spark, warehouse, tmp_path):
+    lake = extract_pages(_zone(spark), warehouse)
+    raw = RawTable(warehouse, PART_B).create(frame(spark, "claims_part_b", [physician(code="old")]))
+    with ScanLog(spark, tmp_path / "events") as log:
+        raw.replace_years(lake)
+    assert not _sorts_by(log, "lake_year")
+    assert tuples(raw.read(), "hcpcs_cd") == [("C0",)]
