@@ -165,3 +165,11 @@ def test_a_year_is_replaced_without_sorting_its_rows(spark, warehouse, tmp_path)
         raw.replace_years(lake)
     assert not _sorts_by(log, "lake_year")
     assert tuples(raw.read(), "hcpcs_cd") == [("C0",)]
+
+
+def test_a_stored_feature_table_is_built_without_holding_measures_per_code(spark, warehouse, tmp_path):
+    MODELS["stg_claims_partb"].write(warehouse, staged_physicians(spark, [physician(code=code) for code in "ABA"]))
+    with ScanLog(spark, tmp_path / "events") as log:
+        StoredModels(warehouse, warehouse).rebuild("mart_ml_features").require_success()
+    assert not any("hcpcs_code" in step for step in log.steps("HashAggregate"))
+    assert tuples(warehouse.read("mart_ml_features"), "procedure_diversity", "total_services") == [(2, 30)]
