@@ -173,3 +173,10 @@ def test_a_stored_feature_table_is_built_without_holding_measures_per_code(spark
         StoredModels(warehouse, warehouse).rebuild("mart_ml_features").require_success()
     assert not any("hcpcs_code" in step for step in log.steps("HashAggregate"))
     assert tuples(warehouse.read("mart_ml_features"), "procedure_diversity", "total_services") == [(2, 30)]
+
+
+def test_a_refresh_neither_sorts_to_write_nor_holds_measures_per_code(spark, warehouse, tmp_path):
+    with ScanLog(spark, tmp_path / "events") as log:
+        assert refresh_features(frame(spark, "claims_part_b", [physician(year="2020")] * 2), warehouse) == [2020, 2021]
+    assert not _sorts_by(log, "load_id") and not _sorts_by(log, "claim_year")
+    assert not any("hcpcs_code" in step for step in log.steps("HashAggregate"))
