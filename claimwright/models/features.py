@@ -135,7 +135,7 @@ def year_over_year(stats: DataFrame) -> DataFrame:
 def _with_growth_partners(rows: DataFrame, stats: Measured) -> DataFrame:
     """Each row once for every ``year_over_year`` pair of its NPI and year."""
     by_provider = LookupJoin.choose(stats.rows, stats, PROVIDER_YEAR, fan_out=2)
-    return by_provider.join(by_provider.join(rows, _as_current(stats.rows)), _as_previous(stats.rows), "left")
+    return by_provider.join_each(rows, [(_as_current(stats.rows), "inner"), (_as_previous(stats.rows), "left")])
 
 
 def ml_features(physician_claims: DataFrame) -> DataFrame:

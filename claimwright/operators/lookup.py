@@ -47,15 +47,23 @@ class LookupJoin:
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The rows of ``facts.join(lookup, keys, how)``, for inner, left, semi and anti joins."""
+        return self.join_each(facts, [(lookup, how)])
+
+    def join_each(self, facts: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+        """``join`` with each lookup in turn and in its own way. The facts are shuffled once at most."""
         if self.hot_keys is None:
-            return facts.join(F.broadcast(lookup), self.keys, how)
+            for lookup, how in lookups:
+                facts = facts.join(F.broadcast(lookup), self.keys, how)
+            return facts
         # A retried task computes the same salts. The partition id parts exact copies of a row.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_salts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         salted = self._with_salts(facts).select(*facts.columns, salt.alias("_salt"))
-        copies = self._with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-        # The measured size overrules Spark's estimate, which starts from compressed files.
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        for lookup, how in lookups:
+            copies = self._with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+            # The measured size overrules Spark's estimate, which starts from compressed files.
+            salted = salted.join(copies.hint("merge"), [*self.keys, "_salt"], how)
+        return salted.drop("_salt")
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.struct(*self.keys))

@@ -180,3 +180,14 @@ def test_a_refresh_neither_sorts_to_write_nor_holds_measures_per_code(spark, war
         assert refresh_features(frame(spark, "claims_part_b", [physician(year="2020")] * 2), warehouse) == [2020, 2021]
     assert not _sorts_by(log, "load_id") and not _sorts_by(log, "claim_year")
     assert not any("hcpcs_code" in step for step in log.steps("HashAggregate"))
+
+
+def test_facts_are_shuffled_once_for_several_lookups(spark_at_scale, tmp_path):
+    facts = spark_at_scale.range(CLAIMS).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 9, 8)) AS key")
+    first = spark_at_scale.range(12).selectExpr("id % 6 AS key", "id AS first")
+    second = spark_at_scale.range(6).selectExpr("id % 3 AS key", "id AS second")
+    joined = LookupJoin.choose(facts, measure(first), ["key"]).join_each(facts, [(first, "inner"), (second, "left")])
+    with ScanLog(spark_at_scale, tmp_path) as log:
+        found = tuples(joined)
+    assert found == tuples(facts.join(first, "key").join(second, "key", "left"))
+    assert log.rows_shuffled() < 1.1 * CLAIMS
