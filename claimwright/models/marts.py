@@ -92,21 +92,17 @@ def _benchmark_ordinary_procedures(claims: DataFrame) -> DataFrame:
 
 
 def _benchmark_busy_procedures(claims: DataFrame) -> DataFrame:
-    """Prices are spread over the tasks by their value, and providers by their NPI."""
-    # Equal prices are merged per state before the rows are copied to the three levels.
-    per_price = claims.groupBy(*PROCEDURE_YEAR, "provider_state", "region_name", "avg_medicare_payment").agg(
-        F.count("*").alias("row_count"), F.sum("total_services").alias("total_services")
-    )
-    placed = distribution.of_large_groups(
-        _in_each_area(per_price), PROCEDURE_AREA, "avg_medicare_payment", "row_count", sums=["total_services"]
-    )
-    payments = placed.groupBy(*PROCEDURE_AREA).agg(
+    """Sums and spreads combine before they are shuffled, and providers are spread over the tasks by their NPI."""
+    located = _in_each_area(claims)
+    payments = located.groupBy(*PROCEDURE_AREA).agg(
         F.sum("total_services").alias("total_services"),
-        money_ratio(total_amount("total_services", "value"), F.sum("total_services")).alias("avg_payment"),
-        distribution.percentile(0.5).alias("median_payment"),
-        distribution.stddev().alias("stddev_payment"),
+        money_ratio(physician_payment(), F.sum("total_services")).alias("avg_payment"),
+        sample_stddev("avg_medicare_payment").alias("stddev_payment"),
     )
-    return _with_national_ratio(provider_counts(_in_each_area(claims), PROCEDURE_AREA).join(payments, PROCEDURE_AREA))
+    medians = distribution.medians_of_large_groups(located, PROCEDURE_AREA, "avg_medicare_payment", "median_payment")
+    areas = provider_counts(located, PROCEDURE_AREA).join(payments, PROCEDURE_AREA).join(medians, PROCEDURE_AREA)
+    figures = ["provider_count", "total_services", "avg_payment", "median_payment", "stddev_payment"]
+    return _with_national_ratio(areas.select(*PROCEDURE_AREA, *figures))
 
 
 def procedure_benchmarks(

@@ -25,17 +25,12 @@ def _group_sums() -> dict[str, Column]:
     return {"group_weight": F.col("weight"), "group_sum": F.expr("double(value) * weight")}
 
 
-def of_large_groups(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", sums: Sequence[str] = ()
-) -> DataFrame:
-    """``of`` for groups that are known to be large: equal values are merged, then placed across tasks.
-
-    The columns in ``sums`` are summed per value and carried along.
-    """
+def of_large_groups(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+    """``of`` for groups that are known to be large: equal values are merged, then placed across tasks."""
     values = (
         rows.where(F.isnotnull(value))
         .groupBy(*keys, F.col(value).alias("value"))
-        .agg(F.expr(f"sum({weight}) AS weight"), *[F.sum(column).alias(column) for column in sums])
+        .agg(F.expr(f"sum({weight}) AS weight"))
     )
     return with_totals_before(values, keys, ["value"], {"weight_below": "weight"}, _group_sums())
 

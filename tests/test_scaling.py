@@ -191,3 +191,15 @@ def test_facts_are_shuffled_once_for_several_lookups(spark_at_scale, tmp_path):
         found = tuples(joined)
     assert found == tuples(facts.join(first, "key").join(second, "key", "left"))
     assert log.rows_shuffled() < 1.1 * CLAIMS
+
+
+def test_a_busy_procedure_is_benchmarked_without_shuffling_its_prices(spark, spark_with_hot_groups, tmp_path):
+    def benchmarks(session: SparkSession) -> list[tuple]:
+        claims = _claims(session, provider_npi="id % 7", avg_medicare_payment="id / 100")
+        return tuples(MODELS["mart_procedure_benchmarks"].build(claims, frame(session, "state_codes", STATES)))
+
+    with ScanLog(spark_with_hot_groups, tmp_path) as log:
+        found = benchmarks(spark_with_hot_groups)
+    for area, expected in zip(found, benchmarks(spark), strict=True):
+        assert area[:6] == expected[:6] and area[6:] == pytest.approx(expected[6:], rel=1e-12)
+    assert log.rows_shuffled() < CLAIMS / 2
