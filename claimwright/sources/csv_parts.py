@@ -51,6 +51,7 @@ def whole_record_parts(lines: DataFrame, file: Column, block_lines: int) -> Data
     """The fields of the struct ``file``, with a ``body`` of about ``block_lines`` lines and its sortable ``part``.
 
     ``lines`` must come straight from Spark's text reader, with a line feed as the only line separator.
+    If no file needs more than one part, the files come whole and without ``part``.
     """
     numbered = lines.select(
         file.alias("file"),
@@ -61,6 +62,8 @@ def whole_record_parts(lines: DataFrame, file: Column, block_lines: int) -> Data
     )
     block = F.expr(f"struct(split_start, number div {block_lines} AS stretch) AS block")
     blocks = checkpoint(numbered.groupBy("file", block).agg(_joined_in_order("number").alias("text")))
+    if blocks.groupBy("file").count().where("count > 1").isEmpty():
+        return blocks.selectExpr("file.*", "text AS body")
     shares = """inline(CASE
         WHEN owner IS NULL THEN array(struct(block AS part, text))
         WHEN owed IS NULL THEN array(struct(owner AS part, text))
