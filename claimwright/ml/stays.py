@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.text import labels_where
-from claimwright.models.features import FEATURE_GRAIN, provider_year_measures, with_outlier_label
+from claimwright.models.features import FEATURE_GRAIN, provider_year_figures, with_outlier_label
 from claimwright.models.marts import hospital_totals
 from claimwright.operators.lookup import join_lookup
 from claimwright.storage.scratch import checkpoint
@@ -71,7 +71,7 @@ def _with_provider_figures(stays: DataFrame, inpatient_claims: DataFrame, physic
         "total_discharges AS hospital_discharges",
         "payment_per_discharge AS hospital_payment",
     )
-    measures = provider_year_measures(physician_claims).select(*FEATURE_GRAIN, "total_services", "avg_payment")
+    measures = provider_year_figures(physician_claims).select(*FEATURE_GRAIN, "total_services", "avg_payment")
     physicians = (
         with_outlier_label(checkpoint(measures))
         .groupBy(F.col("provider_npi").alias("attending_npi"), "claim_year")

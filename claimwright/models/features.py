@@ -11,7 +11,7 @@ from claimwright.operators import distribution
 from claimwright.operators.lookup import LookupJoin, join_lookup
 from claimwright.operators.peers import with_peer_z_score
 from claimwright.operators.ranking import with_rank
-from claimwright.operators.sizing import Measured, measure
+from claimwright.operators.sizing import Measured, deal_by_size, measure
 from claimwright.storage.scratch import checkpoint
 
 PROVIDER_YEAR = ["provider_npi", "claim_year"]
@@ -67,7 +67,8 @@ def _grouped_with_new_codes(physician_claims: DataFrame, keys: list[str]) -> Gro
     held per code, which is nearly per row and several times as wide, and be shuffled twice.
     """
     code_before = F.lag("hcpcs_code").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("hcpcs_code")))
-    return physician_claims.withColumn("is_new_code", ~code_before.eqNullSafe(F.col("hcpcs_code"))).groupBy(*keys)
+    claims = deal_by_size(physician_claims, keys)
+    return claims.withColumn("is_new_code", ~code_before.eqNullSafe(F.col("hcpcs_code"))).groupBy(*keys)
 
 
 def _procedure_diversity() -> Column:
@@ -173,6 +174,11 @@ def provider_year_measures(physician_claims: DataFrame) -> DataFrame:
     )
 
 
+def provider_year_figures(physician_claims: DataFrame) -> DataFrame:
+    """``provider_figures`` per NPI, specialty and year. They combine before they are shuffled."""
+    return physician_claims.groupBy(*FEATURE_GRAIN).agg(*_provider_measures())
+
+
 def with_outlier_label(measures: DataFrame) -> DataFrame:
     """Add ``payment_z_score`` within the specialty and year, and ``is_high_cost_outlier``."""
     return with_peer_z_score(measures, SPECIALTY_YEAR, "avg_payment").select(

@@ -17,6 +17,10 @@ DEFAULT_GROUP_ROWS = 50_000
 
 _FIXED_FIELD_BYTES = 16
 
+# Rows that are being sorted take some twenty times the room that they have in Parquet.
+_STORED_BYTES_PER_TASK = 4 * 1024 * 1024
+_MOST_TASKS_PER_SPLIT = 32
+
 
 class Measured(NamedTuple):
     """Checkpointed rows, their number, and whether every executor may hold a copy of them."""
@@ -60,6 +64,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(measured.rows) if measured.fits_broadcast else measured.rows
 
 
+def deal_by_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a window over ``keys``, deal the rows out to as many tasks as their stored size calls for.
+
+    More rows then make more tasks, where the session's fixed number of partitions would make longer sorts.
+    The window needs no further shuffle. Few rows are left to Spark. ``rows`` should be a scan or a checkpoint.
+    """
+    spark = rows.sparkSession
+    tasks = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // _STORED_BYTES_PER_TASK
+    if tasks <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows
+    # Spark takes rows of unknown size to be vast.
+    return rows.repartition(min(tasks, _MOST_TASKS_PER_SPLIT * max(rows.rdd.getNumPartitions(), 1)), *keys)
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

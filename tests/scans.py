@@ -49,6 +49,10 @@ class ScanLog:
         tasks = (event["Task Metrics"] for event in self._events() if "Task Metrics" in event)
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
+    def most_rows_dealt_to_a_task(self) -> int:
+        tasks = (event["Task Metrics"] for event in self._events() if "Task Metrics" in event)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
     def rows_read(self, table: str) -> int:
         """The rows that came out of scans of a path with this name in it."""
         events = self._events()

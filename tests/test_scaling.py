@@ -203,3 +203,23 @@ def test_a_busy_procedure_is_benchmarked_without_shuffling_its_prices(spark, spa
     for area, expected in zip(found, benchmarks(spark), strict=True):
         assert area[:6] == expected[:6] and area[6:] == pytest.approx(expected[6:], rel=1e-12)
     assert log.rows_shuffled() < CLAIMS / 2
+
+
+def test_a_refresh_of_more_claims_sorts_them_in_more_tasks_and_not_in_larger_ones(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    # Long codes that do not compress let few rows fill many megabytes.
+    code = F.expr("array_join(transform(sequence(1, 8), part -> sha2(concat(id, '/', part), 512)), '')")
+
+    def largest_task(claims: int) -> int:
+        copies = frame(session, "claims_part_b", [physician()]).selectExpr("*", f"explode(sequence(1, {claims})) AS id")
+        raw = copies.withColumns({"rndrng_npi": F.expr("string((id - 1) div 20)"), "hcpcs_cd": code})
+        warehouse = Warehouse(session)
+        with ScanLog(session, tmp_path / str(claims)) as log:
+            refresh_features(raw, warehouse)
+        stored = warehouse.read("mart_ml_features")
+        assert tuples(stored, "procedure_diversity", "total_services") == [(20, 200)] * (claims // 20)
+        assert log.rows_shuffled() < 1.5 * claims
+        return log.most_rows_dealt_to_a_task()
+
+    assert largest_task(3 * CLAIMS) < 1.5 * largest_task(CLAIMS)
