@@ -24,7 +24,9 @@ def _provider_figures() -> dict[str, Column]:
         "total_claims": claims,
         "total_allowed_amount": total_amount("total_services", "avg_medicare_allowed_amount"),
         "avg_payment_per_claim": prorate(physician_payment(), F.lit(1), claims).cast(AMOUNT),
-        "unique_procedures": F.count_distinct("hcpcs_code"),
+        # The set is no longer than the list of procedure codes. Beside a distinct count, the sums would be
+        # held per code, which is nearly per claim, and be shuffled twice.
+        "unique_procedures": F.size(F.collect_set("hcpcs_code")).cast("bigint"),
     }
 
 

@@ -223,3 +223,13 @@ def test_a_refresh_of_more_claims_sorts_them_in_more_tasks_and_not_in_larger_one
         return log.most_rows_dealt_to_a_task()
 
     assert largest_task(3 * CLAIMS) < 1.5 * largest_task(CLAIMS)
+
+
+@pytest.mark.parametrize("totals", [marts.provider_totals, marts.provider_utilization_in_one_pass])
+def test_provider_totals_are_shuffled_per_provider_and_not_per_code(spark, tmp_path, totals):
+    code = "IF(id % 10 = 0 OR id <= 10, NULL, id % 999)"
+    claims = _claims(spark, provider_npi="id % 10", hcpcs_code=code).repartition(3).checkpoint()
+    with ScanLog(spark, tmp_path) as log:
+        found = tuples(totals(claims), "unique_procedures", "total_claims")
+    assert found == [(0, CLAIMS)] + [(999, CLAIMS)] * 9
+    assert log.rows_shuffled() < CLAIMS / 100
